@@ -46,9 +46,13 @@ class Block:
         """The elements of an array column, row after row."""
         return self.arrow[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
 
+    def lengths(self, name: str) -> np.ndarray:
+        """The length of each value of an array column."""
+        return self.arrow[name].combine_chunks().value_lengths().to_numpy()
+
     def ragged(self, name: str) -> list[np.ndarray]:
         """An array column whose rows differ in length."""
-        return [row.values.to_numpy(zero_copy_only=False) for row in self.arrow[name]]
+        return np.split(self.flat(name), self.lengths(name).cumsum()[:-1])
 
     def pick(self, *names: str, rows: np.ndarray | slice = slice(None)) -> dict[str, np.ndarray]:
         """Some columns, ready to be passed on in a kernel's output."""

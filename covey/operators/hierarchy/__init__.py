@@ -9,11 +9,13 @@ id is its lowest point id, and equal heights go to the lowest pair of ids.
 * ``spanning`` does single linkage as a minimum spanning tree.
 * ``cuts`` turns a merge table into labels.
 * ``clustering`` holds the operators that tie these together.
+* ``micro`` approximates all linkages on a compressed summary, for the largest tables.
 """
 
-from covey.operators.hierarchy.clustering import agglomerative, merge_tree, micro_cluster_hierarchies
+from covey.operators.hierarchy.clustering import agglomerative, merge_tree
 from covey.operators.hierarchy.cuts import cut_tree
 from covey.operators.hierarchy.linkages import AVERAGE, COMPLETE, LINKAGES, SINGLE, WARD
+from covey.operators.hierarchy.micro import micro_cluster_hierarchies
 
 __all__ = [
     "AVERAGE",

@@ -10,6 +10,8 @@ at any time without changing the tree (Murtagh, 1983), which lets tasks merge si
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from covey.functions.matrices import exact_squares, row_chunks
@@ -18,6 +20,17 @@ SINGLE, COMPLETE, WARD, AVERAGE = "single", "complete", "ward", "average"
 LINKAGES = (SINGLE, COMPLETE, WARD, AVERAGE)
 
 
+def check_linkage(linkage: str, known: Sequence[str] = LINKAGES) -> None:
+    """Refuse a linkage that is not among ``known``."""
+    if linkage not in known:
+        raise ValueError(f"The linkage must be one of {', '.join(known)}, not {linkage!r}.")
+
+
+def heights_between_means(linkage: str, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All mutual heights under Ward's linkage, or under any other if each cluster's points lie on its mean."""
+    return ward_heights(means, sizes, means, sizes) if linkage == WARD else np.sqrt(exact_squares(means, means))
+
+
 def ward_heights(means: np.ndarray, sizes: np.ndarray, other_means: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
     """Ward's height from each cluster to each of the others."""
     heights = exact_squares(means, other_means)
@@ -35,5 +48,7 @@ def least_height(linkage: str, gap, size):
 
 
 def merged_heights(linkage: str, first: np.ndarray, second: np.ndarray, second_share: np.ndarray) -> np.ndarray:
-    """Complete or average heights of a merged cluster from those of its parts (Lance and Williams, 1967)."""
-    return np.maximum(first, second) if linkage == COMPLETE else first + (second - first) * second_share
+    """A merged cluster's heights from those of its parts (Lance and Williams, 1967), except for Ward's."""
+    if linkage == AVERAGE:
+        return first + (second - first) * second_share
+    return np.maximum(first, second) if linkage == COMPLETE else np.minimum(first, second)

@@ -28,6 +28,7 @@ RESTARTS = 20
 
 _RESTARTS_PER_TASK = 5
 _SAMPLE_PER_CENTRE = 100
+_COMPRESSION_STEPS = 4
 
 # Besides moving little, a settled fit changes the cluster of at most this share of the points in a step.
 _SETTLED_CHANGES = 0.005
@@ -43,7 +44,10 @@ class Centres:
 
     def ascending(self) -> Centres:
         """The same centres, numbered by their first coordinate, then the second, and so on."""
-        order = np.lexsort(self.positions.T[::-1])
+        return self.reordered(np.lexsort(self.positions.T[::-1]))
+
+    def reordered(self, order: np.ndarray) -> Centres:
+        """The same centres, numbered as they appear in ``order``."""
         return replace(self, positions=self.positions[order], sizes=self.sizes[order])
 
     def transform(self, points: DataFrame) -> DataFrame:
@@ -60,6 +64,7 @@ class Step:
 
     centres: Centres
     means: np.ndarray
+    lowest_ids: np.ndarray
     n_changed: float
     farthest_point: np.ndarray
     farthest_square: float
@@ -78,29 +83,39 @@ def lloyd_steps(
     ``n_changed`` counts the points that had another cluster under the ``earlier`` centres, if given.
     """
     dim = fits[0].shape[1]
-    size, cost, changed, farthest = range(dim, dim + 4)
+    size, cost, changed, id_high, id_low, farthest = range(dim, dim + 6)
 
-    def summarize_fit(rows, centres, before):
+    def summarize_fit(block: Block, centres: np.ndarray, before: np.ndarray | None) -> np.ndarray:
+        rows = block["features"]
         labels, squares = nearest_row(rows, centres)
         moved = labels != (labels if before is None else nearest_row(rows, before)[0])
         # Summing offsets keeps a centre that sits on a pile of equal points exactly where it is.
-        sums = sums_by(labels, np.column_stack([rows - centres[labels], np.ones(len(rows)), squares, moved]), len(centres))
-        return np.hstack([sums, np.tile([squares.max(), *rows[squares.argmax()]], (len(centres), 1))])
-
-    def summarize(block: Block):
-        return np.vstack([summarize_fit(block["features"], *fit) for fit in zip(fits, earlier or [None] * len(fits))])
-
-    def combine(left, right):
+        amounts = np.column_stack([rows - centres[labels], np.ones(len(rows)), squares, moved])
+        lowest_ids = np.full(len(centres), np.iinfo(np.int64).max)
+        np.minimum.at(lowest_ids, labels, block["id"])
+        remotest = np.tile([squares.max(), *rows[squares.argmax()]], (len(centres), 1))
+        # An id travels in two halves, as a double cannot hold all of its 64 bits.
+        return np.column_stack([sums_by(labels, amounts, len(centres)), *np.divmod(lowest_ids, 2**32), remotest])
+
+    def summarize(block: Block) -> np.ndarray:
+        return np.vstack([summarize_fit(block, *fit) for fit in zip(fits, earlier or [None] * len(fits))])
+
+    def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lower = np.where((ids_of(right) < ids_of(left))[:, None], right, left)
         farther = np.where(right[:, [farthest]] > left[:, [farthest]], right, left)
-        return np.hstack([left[:, :farthest] + right[:, :farthest], farther[:, farthest:]])
+        return np.hstack([left[:, :id_high] + right[:, :id_high], lower[:, id_high:farthest], farther[:, farthest:]])
+
+    def ids_of(sums: np.ndarray) -> np.ndarray:
+        return sums[:, id_high].astype(np.int64) * 2**32 + sums[:, id_low].astype(np.int64)
 
     lengths = np.cumsum([len(centres) for centres in fits])
-    totals = fold_blocks(points.select("features"), summarize, combine)
-    totals = np.zeros((lengths[-1], 2 * dim + 4)) if totals is None else totals
+    totals = fold_blocks(points.select("id", "features"), summarize, combine)
+    totals = np.zeros((lengths[-1], farthest + 1 + dim)) if totals is None else totals
     return [
         Step(
             centres=Centres(centres, sums[:, size].astype(np.int64), float(sums[:, cost].sum())),
             means=centres + sums[:, :dim] / np.maximum(sums[:, [size]], 1),
+            lowest_ids=ids_of(sums),
             n_changed=sums[:, changed].sum(),
             farthest_point=sums[0, farthest + 1 :],
             farthest_square=sums[0, farthest],
@@ -114,8 +129,8 @@ def fit_kmeans(
 ) -> dict[int, Centres]:
     """Fit centres for every k in ``ks``, sharing all scans. Checkpoint ``points`` first.
 
-    No cluster is empty, there are fewer than k only if distinct points run out, and inertia never rises
-    with k.
+    Clusters count from 0 by their lowest id. None is empty, there are fewer than k only if distinct points
+    run out, and inertia never rises with k.
     """
     ks = sorted(set(ks))
     if not ks or ks[0] < 1 or restarts < 1 or max_steps < 1:
@@ -139,7 +154,12 @@ def fit_kmeans(
         if fits[k].centres.inertia > fits[fewer].centres.inertia:
             (restart,) = lloyd_steps(points, [fits[fewer].centres.positions])
             fits |= _refine(points, {k: restart}, settled_shift, max_steps)
-    return {k: fits[k].centres for k in ks}
+    return {k: fits[k].centres.reordered(fits[k].lowest_ids.argsort()) for k in ks}
+
+
+def compress(points: DataFrame, dim: int, n_centres: int, seed: int = 0) -> Centres:
+    """Summarize the points by many centres. These only have to be compact, which a few steps achieve."""
+    return fit_kmeans(points, dim, [n_centres], restarts=1, max_steps=_COMPRESSION_STEPS, seed=seed)[n_centres]
 
 
 def kmeans(points: DataFrame, dim: int, k: int, restarts: int = RESTARTS, seed: int = 0) -> DataFrame:
@@ -148,19 +168,11 @@ def kmeans(points: DataFrame, dim: int, k: int, restarts: int = RESTARTS, seed:
 
 
 def label_by_fits(points: DataFrame, fits: dict[int, Centres]) -> DataFrame:
-    """One row per point and ``k``, with ``cluster_no`` numbered from 0 by each cluster's lowest id."""
+    """One row per point and ``k``, with the ``cluster_no`` of the nearest centre of that fit."""
     positions = [centres.positions for centres in fits.values()]
     nearest = vector_function(lambda rows: np.column_stack([nearest_row(rows, p)[0] for p in positions]), "array<int>")
     each_fit = F.explode(F.map_from_arrays(F.lit(list(fits)), nearest("features"))).alias("k", "cluster_no")
-    return number_by_lowest_id(points.select("*", each_fit), ["k"]).select("k", *points.columns, "cluster_no")
-
-
-def number_by_lowest_id(labelled: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Renumber the few clusters of each labeling from 0, in the order of their lowest id."""
-    keys = [*by, "cluster_no"]
-    number = F.row_number().over(Window.partitionBy(*by).orderBy("lowest_id")) - 1
-    numbers = labelled.groupBy(*keys).agg(F.min("id").alias("lowest_id")).select(*keys, number.alias("number"))
-    return attach(labelled, numbers, keys, width=3).withColumn("cluster_no", F.col("number")).drop("number")
+    return points.select("*", each_fit).select("k", *points.columns, "cluster_no")
 
 
 def kmeans_by(
@@ -193,7 +205,14 @@ def kmeans_by(
                 break
         fits = fits.filter("settled").union(large)
     labelled = _nearest_in_row(attach(points, fits.select(group, "centres"), [group], width=k * dim), dim, k)
-    return number_by_lowest_id(labelled, [group]).select(*points.columns, "cluster_no")
+    return _number_by_lowest_id(labelled, group).select(*points.columns, "cluster_no")
+
+
+def _number_by_lowest_id(labelled: DataFrame, group: str) -> DataFrame:
+    keys = [group, "cluster_no"]
+    number = F.row_number().over(Window.partitionBy(group).orderBy("lowest_id")) - 1
+    numbers = labelled.groupBy(*keys).agg(F.min("id").alias("lowest_id")).select(*keys, number.alias("number"))
+    return attach(labelled, numbers, keys, width=3).withColumn("cluster_no", F.col("number")).drop("number")
 
 
 def _spread(dim: int):

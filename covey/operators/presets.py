@@ -63,17 +63,21 @@ def assign_to_presets(points: DataFrame, centres: DataFrame, dim: int) -> DataFr
     return nearest.select("preset", "id", "best.cluster_no", "best.squared_distance", "best.offset")
 
 
+def zero_totals(centres: DataFrame, dim: int) -> DataFrame:
+    """What :func:`centre_totals` gives before any point has been seen."""
+    return centres.selectExpr(
+        "preset", "cluster_no", "0L AS n_points", "0D AS inertia", f"array_repeat(0D, {dim}) AS offset"
+    )
+
+
 def centre_totals(points: DataFrame, centres: DataFrame, dim: int, earlier: DataFrame | None = None) -> DataFrame:
     """Per centre: ``n_points`` nearest to it, their ``inertia`` and their summed ``offset`` from it.
 
     Every centre has a row. The totals are additive, so those of ``earlier`` points can be carried on.
     """
-    nothing = centres.selectExpr(
-        "preset", "cluster_no", "0L AS n_points", "0D AS inertia", f"array_repeat(0D, {dim}) AS offset"
-    )
     assigned = assign_to_presets(points, centres, dim).selectExpr("preset", "cluster_no", "1L", "squared_distance", "offset")
     return (
-        (nothing if earlier is None else earlier)
+        (zero_totals(centres, dim) if earlier is None else earlier)
         .union(assigned)
         .groupBy("preset", "cluster_no")
         .agg(

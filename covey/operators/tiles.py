@@ -146,12 +146,7 @@ class Tiles:
         route = vector_function(_router(self.directory, wanted, nearest), "array<int>")
         destinations = route(GROUP, self.on, "radius", "label" if wanted else GROUP)
         visits = visitors.withColumn("tile", F.explode(destinations) if self.directory else F.lit(WHOLE_GROUP))
-        residents, keys = self.points, TILE_KEYS
-        n_rows = max(self.n_rows, n_visitors or 0)
-        if n_rows > TASK_ROWS.of(visitors):
-            visits, residents = _in_lanes(visits, residents)
-            keys = [GROUP, "lane", "tile"]
-        return map_cogroups(visits, residents, keys, kernel, schema, task_count(visitors, n_rows)).drop("lane", "tile")
+        return meet(visits, self.points, kernel, schema, max(self.n_rows, n_visitors or 0))
 
     @cached_property
     def directory(self) -> dict[int, Boxes]:
@@ -175,6 +170,17 @@ class Tiles:
         return {group: Boxes(*(tiles[name][rows] for name in fields)) for group, rows in runs_of(tiles[GROUP])}
 
 
+def meet(
+    visits: DataFrame, residents: DataFrame, kernel: Callable[[Block, Block], KernelRows], schema: str, n_rows: int
+) -> DataFrame:
+    """Run ``kernel`` on the visits and residents of each tile. No tile has more than ``n_rows`` visits."""
+    keys = TILE_KEYS
+    if n_rows > TASK_ROWS.of(visits):
+        visits, residents = _in_lanes(visits, residents)
+        keys = [GROUP, "lane", "tile"]
+    return map_cogroups(visits, residents, keys, kernel, schema, task_count(visits, n_rows)).drop("lane", "tile")
+
+
 def _router(directory: dict[int, Boxes], wanted: LabelTest | None, nearest: int | None):
     def route(groups, positions, radii, labels) -> pa.Array:
         senders, tiles = [], []

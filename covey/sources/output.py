@@ -8,7 +8,7 @@ leaves the previous table in force, and nothing is ever deleted. A table has one
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,8 +19,7 @@ from covey.operators.skew import latest_rows
 from covey.runtime import fresh_folder
 
 _FULL, _CHANGES = "full", "changes"
-_FINISHED_FOLDER = re.compile(rf"/((\d+)-({_FULL}|{_CHANGES})(?:-batch(\d+))?)/_SUCCESS")
-_ANY_FOLDER = re.compile(rf"/(\d+)-(?:{_FULL}|{_CHANGES})(?:-batch\d+)?[,\]]")
+_FOLDER = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})(?:-batch(\d+))?")
 
 # An upserted table is rewritten in full once it consists of this many folders.
 _MAX_FOLDERS = 16
@@ -29,12 +28,13 @@ _MAX_FOLDERS = 16
 _MAX_FOLDER_NAME = 64
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Version:
     number: int
     path: str
     is_full: bool
-    batch: int | None
+    batch: int
+    is_finished: bool
 
 
 @dataclass(frozen=True)
@@ -104,33 +104,40 @@ class Output:
 
     def holds(self, name: str, batch: int | None) -> bool:
         """Whether the table already includes this micro-batch."""
-        return batch is not None and any(v.batch is not None and v.batch >= batch for v in self._versions(name))
+        if batch is None:
+            return False
+        return batch <= next((version.batch for version in self._newest_first(name) if version.is_finished), -1)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up the table now, for other tools to read. Older ones may be expired."""
         return [version.path for version in self._versions(name)]
 
     def _write(self, name: str, rows: DataFrame, kind: str, batch: int | None, partition_by: Sequence[str] = ()):
-        number = 1 + max(map(int, _ANY_FOLDER.findall(self._listing(name, "*"))), default=0)
+        number = 1 + next((version.number for version in self._newest_first(name)), 0)
         folder = f"{self.location(name)}/{number:08d}-{kind}" + ("" if batch is None else f"-batch{batch}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
 
     def _versions(self, name: str) -> list[_Version]:
         """The finished folders from the last full one on, oldest first."""
-        finished = sorted(
-            _Version(int(number), f"{self.location(name)}/{folder}", kind == _FULL, int(batch) if batch else None)
-            for folder, number, kind, batch in _FINISHED_FOLDER.findall(self._listing(name, "*/_SUCCESS"))
-        )
-        return finished[max((i for i, version in enumerate(finished) if version.is_full), default=0) :]
-
-    def _listing(self, name: str, pattern: str) -> str:
-        """The matching paths under the table as one text, ``[path, path]``, from any Hadoop file system."""
-        jvm = self.spark._jvm
-        literal_prefix = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location(name))
-        path = jvm.org.apache.hadoop.fs.Path(f"{literal_prefix}/{pattern}")
-        found = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return jvm.java.util.Arrays.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        current = []
+        for version in self._newest_first(name):
+            if version.is_finished:
+                current.append(version)
+                if version.is_full:
+                    break
+        return current[::-1]
+
+    def _newest_first(self, name: str) -> Iterator[_Version]:
+        """The table's folders on any Hadoop file system, looked at only as far as the caller reads."""
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
+        pattern = hadoop_path(re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location(name)) + "/*")
+        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        for status in reversed(file_system.globStatus(pattern) or []):
+            if found := _FOLDER.fullmatch(status.getPath().getName()):
+                number, kind, batch = found.groups("-1")
+                is_finished = file_system.exists(hadoop_path(status.getPath(), "_SUCCESS"))
+                yield _Version(int(number), f"{self.location(name)}/{found[0]}", kind == _FULL, int(batch), is_finished)
 
 
 def folder_name(text: str) -> Column:

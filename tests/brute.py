@@ -48,25 +48,24 @@ def dbscan(points, eps, min_samples):
 
 
 def merges(points, linkage):
-    """``(left, right, height, size)`` in merge order, recomputing each new cluster's heights from its points."""
-    gaps = np.sqrt(squares(points, points))
-    heights = np.where(np.triu(np.ones(gaps.shape, dtype=bool), 1), gaps, np.inf)
-    clusters, done = {i: [i] for i in range(len(points))}, []
-
-    def height(a, b):
+    """``(left, right, height, size)`` in merge order: always the lowest pair, by the textbook recurrences."""
+    heights, sizes, done = np.sqrt(squares(points, points)), np.ones(len(points)), []
+    np.fill_diagonal(heights, np.inf)
+    lowest = heights.min(axis=1, initial=np.inf)
+    for _ in range(len(points) - 1):
+        left = lowest.argmin()
+        right = heights[left].argmin()
+        a, b, p, q, height = heights[left].copy(), heights[right].copy(), sizes[left], sizes[right], lowest[left]
         if linkage == "ward":
-            square = np.sum((points[a].mean(axis=0) - points[b].mean(axis=0)) ** 2)
-            return np.sqrt(2 * len(a) * len(b) / (len(a) + len(b)) * square) if gaps[np.ix_(a, b)].any() else 0.0
-        return {"single": np.min, "complete": np.max, "average": np.mean}[linkage](gaps[np.ix_(a, b)])
-
-    while len(clusters) > 1:
-        left, right = np.unravel_index(heights.argmin(), heights.shape)
-        clusters[left] += clusters.pop(right)
-        done.append((left, right, heights[left, right], len(clusters[left])))
-        heights[right, :] = heights[:, right] = np.inf
-        for other, members in clusters.items():
-            if other != left:
-                heights[min(left, other), max(left, other)] = height(clusters[left], members)
+            merged = np.sqrt(((p + sizes) * a**2 + (q + sizes) * b**2 - sizes * height**2) / (p + q + sizes))
+        else:
+            merged = {"single": np.fmin(a, b), "complete": np.fmax(a, b), "average": (p * a + q * b) / (p + q)}[linkage]
+        heights[left, :] = heights[:, left] = merged
+        heights[right, :] = heights[:, right] = heights[left, left] = np.inf
+        sizes[left] = p + q
+        stale = np.isfinite(lowest) & ((a == lowest) | (b == lowest))
+        lowest[stale] = heights[stale].min(axis=1)
+        done.append((left, right, height, int(p + q)))
     return done
 
 
@@ -108,6 +107,16 @@ def best_kmeans_sse(points, k, runs=10):
     return best
 
 
+def settle(points, centres):
+    """Lloyd steps until the centres hardly move; returns them with the number of steps."""
+    for step in range(1, 301):
+        labels, before = squares(points, centres).argmin(axis=1), centres
+        centres = np.array([points[labels == c].mean(axis=0) if c in labels else old for c, old in enumerate(before)])
+        if np.sum((centres - before) ** 2) <= 1e-4 * points.var(axis=0).mean():
+            return centres, step
+    return centres, 300
+
+
 def neighbours(points, k):
     """Positions and squared distances of each point's nearest others; ties go to the earlier point."""
     gaps = squares(points, points)
@@ -116,6 +125,25 @@ def neighbours(points, k):
     return nearest, np.take_along_axis(gaps, nearest, axis=1)
 
 
+def affinities(points, perplexity):
+    """``{(i, j): affinity}`` for i < j."""
+    pairs = {}
+    for i, (nearest, gaps) in enumerate(zip(*neighbours(points, 3 * perplexity + 1))):
+        if len(gaps) <= perplexity:
+            shares = np.ones(len(gaps))
+        elif np.sum(gaps == gaps[0]) >= perplexity:
+            shares = 1.0 * (gaps == gaps[0])
+        else:
+            low, high = 1e-20, 1e20
+            for _ in range(70):
+                shares = np.exp(-np.sqrt(low * high) * (gaps - gaps[0]))
+                p = shares[shares > 1e-300] / shares.sum()
+                low, high = (np.sqrt(low * high), high) if -p @ np.log(p) > np.log(perplexity) else (low, np.sqrt(low * high))
+        for j, share in zip(nearest, shares / shares.sum()):
+            pairs[min(i, j), max(i, j)] = pairs.get((min(i, j), max(i, j)), 0) + share / (2 * len(points))
+    return pairs
+
+
 def kept_neighbours(points, view, k=10):
     return sum(len(set(a) & set(b)) for a, b in zip(neighbours(points, k)[0], neighbours(view, k)[0]))
 

@@ -17,6 +17,10 @@ TINY_LIMITS = {
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--data", default="sf0.001", help="the folder under TEST_DATA_DIR on which queries are checked")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,8 +35,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_dir(request):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data"))
 
 
 @pytest.fixture
