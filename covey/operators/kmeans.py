@@ -127,7 +127,7 @@ def lloyd_steps(
 def fit_kmeans(
     points: DataFrame, dim: int, ks: Iterable[int], restarts: int = RESTARTS, max_steps: int = MAX_STEPS, seed: int = 0
 ) -> dict[int, Centres]:
-    """Fit centres for every k in ``ks``, sharing all scans. Checkpoint ``points`` first.
+    """Fit centres for every k in ``ks``, sharing all scans.
 
     Clusters count from 0 by their lowest id. None is empty, there are fewer than k only if distinct points
     run out, and inertia never rises with k.
@@ -137,6 +137,7 @@ def fit_kmeans(
         raise ValueError("k-means needs at least one cluster, one restart and one step.")
     if sum(ks) * dim > BROADCAST_VALUES.of(points):
         raise ValueError(f"{sum(ks)} centres of {dim} features exceed {BROADCAST_VALUES.setting}.")
+    points = materialize(points)
     n_points, mean, variance = points.agg(*_spread(dim)).first()
     if not n_points:
         return dict.fromkeys(ks, Centres(np.empty((0, dim)), np.empty(0, dtype=np.int64), 0.0))
@@ -164,6 +165,7 @@ def compress(points: DataFrame, dim: int, n_centres: int, seed: int = 0) -> Cent
 
 def kmeans(points: DataFrame, dim: int, k: int, restarts: int = RESTARTS, seed: int = 0) -> DataFrame:
     """Add ``cluster_no``, numbered from 0 by each cluster's lowest id."""
+    points = materialize(points)
     return label_by_fits(points, fit_kmeans(points, dim, [k], restarts, seed=seed)).drop("k")
 
 

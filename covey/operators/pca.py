@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from covey.functions.matrices import project
 from covey.functions.vectors import vector
 from covey.limits import TASK_ROWS
-from covey.operators.blocks import Block, fold_blocks, local_table, map_groups, vector_function
+from covey.operators.blocks import Block, local_table, map_groups, vector_function
+from covey.operators.moments import Moments, summarize
 from covey.operators.skew import attach
 from covey.runtime import materialize_counted, task_count
 
@@ -27,40 +28,6 @@ VARIANCE_CUT_OFF = 0.9
 NEGLIGIBLE = 1e-12
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Count, mean and summed outer products about the mean of a set of vectors."""
-
-    count: int
-    mean: np.ndarray
-    scatter: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> Moments:
-        """The moments of the rows of a matrix."""
-        if not np.isfinite(vectors).all():
-            raise ValueError("Principal components need complete features: impute or reject rows with gaps first.")
-        # Offsets from one of the rows keep the scatter of a constant column at exactly 0.
-        offsets = vectors - vectors[0]
-        centred = offsets - offsets.mean(axis=0)
-        return cls(len(vectors), vectors[0] + offsets.mean(axis=0), centred.T @ centred)
-
-    def __add__(self, other: Moments) -> Moments:
-        count = self.count + other.count
-        step, share = other.mean - self.mean, other.count / max(count, 1)
-        scatter = self.scatter + other.scatter + np.outer(step, step) * (self.count * share)
-        return Moments(count, self.mean + step * share, scatter)
-
-    def packed(self) -> np.ndarray:
-        """One matrix for transport: a row of counts, the mean, then the scatter."""
-        return np.vstack([np.full(len(self.mean), self.count), self.mean, self.scatter])
-
-    @classmethod
-    def unpacked(cls, matrix: np.ndarray) -> Moments:
-        """The inverse of :meth:`packed`."""
-        return cls(int(matrix[0, 0]), matrix[1], matrix[2:])
-
-
 @dataclass(frozen=True)
 class Components:
     """Unit directions (rows of ``axes``) by falling variance, with their sample variances and shares.
@@ -143,19 +110,9 @@ class Components:
         return local_table(spark, columns, schema)
 
 
-def moments(points: DataFrame, dim: int) -> Moments:
-    """The moments of all feature vectors, in one pass."""
-    packed = fold_blocks(
-        points.select("features"),
-        lambda block: Moments.of(block["features"]).packed(),
-        lambda left, right: (Moments.unpacked(left) + Moments.unpacked(right)).packed(),
-    )
-    return Moments.unpacked(np.zeros((dim + 2, dim)) if packed is None else packed)
-
-
 def fit_components(points: DataFrame, dim: int) -> Components:
     """All principal components of points with ``dim`` features. A missing feature is an error."""
-    return Components.from_moments(moments(points, dim))
+    return Components.from_moments(summarize(points, dim, Moments))
 
 
 def pca(points: DataFrame, dim: int, n_components: int) -> DataFrame:
@@ -175,7 +132,7 @@ def pca_by(points: DataFrame, dim: int, n_components: int, group: str) -> DataFr
         group, "features", F.pmod(F.xxhash64("id"), "n_shards").alias("shard")
     )
 
-    def summarize(shard: Block):
+    def measure(shard: Block):
         yield {"moments": Moments.of(shard["features"]).packed().reshape(1, -1)}
 
     def solve(shards: Block):
@@ -183,7 +140,7 @@ def pca_by(points: DataFrame, dim: int, n_components: int, group: str) -> DataFr
         fitted = Components.from_moments(total).top(n_components)
         yield {"group_mean": fitted.mean[None], "group_axes": fitted.axes.reshape(1, -1)}
 
-    partials = map_groups(sharded, [group, "shard"], summarize, "moments array<double>", partitions)
+    partials = map_groups(sharded, [group, "shard"], measure, "moments array<double>", partitions)
     models = map_groups(partials, [group], solve, "group_mean array<double>, group_axes array<double>", partitions)
     scores = vector(
         " + ".join(f"(features[{i}] - group_mean[{i}]) * group_axes[{axis * dim + i}]" for i in range(dim)) + " + 0D"

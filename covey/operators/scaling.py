@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.vectors import double_sql, finite_sql, quoted, vector
+from covey.functions.vectors import double_sql, finite, finite_sql, quoted, vector
 from covey.operators.columns import require_columns
 from covey.operators.skew import attach
 
@@ -29,12 +30,21 @@ class Scaler:
     @classmethod
     def fit(cls, frame: DataFrame, names: Sequence[str]) -> Scaler:
         """Measure the columns ``names`` over all rows."""
-        values = _finite_values(frame, names)
-        statistics = [vector(f"{function}({quoted(name)})" for name in names) for function in ("avg", "min", "max")]
-        means, lows, highs = values.agg(*statistics).first()
+        require_columns(frame, names)
+        # In long form the generated code stays small, however many columns there are.
+        values = frame.select(F.posexplode(vector(map(quoted, names))).alias("place", "value"))
+        known = values.filter(finite("value").isNotNull())
+        statistics = np.tile([0.0, np.inf, -np.inf], (len(names), 1))
+        for place, *figures in known.groupBy("place").agg(F.avg("value"), F.min("value"), F.max("value")).collect():
+            statistics[place] = figures
+        return cls.from_statistics(names, *statistics.T)
+
+    @classmethod
+    def from_statistics(cls, names: Sequence[str], means: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Scaler:
+        """A scaler from figures per column, where a low above the high marks a column without values."""
         # Rounding can put the mean of a nearly constant column just outside its bounds.
-        means = [None if mean is None else min(max(mean, low), high) for mean, low, high in zip(means, lows, highs)]
-        return cls(list(names), means, lows, highs)
+        figures = (np.clip(means, lows, highs), lows, highs)
+        return cls(list(names), *(np.where(lows <= highs, values, None).tolist() for values in figures))
 
     def impute(self, frame: DataFrame) -> DataFrame:
         """Fill missing values with the means, and count in ``n_filled`` how many each row received."""

@@ -122,7 +122,7 @@ class Tiles:
         return cls(points.withColumn("tile", tile), n_rows, tiling, on)
 
     def holding(self, points: DataFrame) -> Tiles:
-        """The same tiles over a subset or relabelling of the points."""
+        """The same tiles over a subset or relabelling of the points, with boxes and labels measured anew."""
         return replace(self, points=points)
 
     def each_tile(self, kernel: Callable[[Block], KernelRows], schema: str) -> DataFrame:
@@ -137,16 +137,19 @@ class Tiles:
         wanted: LabelTest | None = None,
         nearest: int | None = None,
         n_visitors: int | None = None,
+        residents: DataFrame | None = None,
     ) -> DataFrame:
         """Run ``kernel(visitors, residents)`` in each tile on the visitors whose ``radius`` reaches it.
 
         ``wanted`` skips tiles by their labels. ``nearest`` makes a scouting visit to only that many
         tiles. ``n_visitors`` is needed when the visitors are not among the points themselves.
+        ``residents`` replaces the points by a subset of them, for which the known boxes still hold.
         """
         route = vector_function(_router(self.directory, wanted, nearest), "array<int>")
         destinations = route(GROUP, self.on, "radius", "label" if wanted else GROUP)
         visits = visitors.withColumn("tile", F.explode(destinations) if self.directory else F.lit(WHOLE_GROUP))
-        return meet(visits, self.points, kernel, schema, max(self.n_rows, n_visitors or 0))
+        residents = self.points if residents is None else residents
+        return meet(visits, residents, kernel, schema, max(self.n_rows, n_visitors or 0))
 
     @cached_property
     def directory(self) -> dict[int, Boxes]:

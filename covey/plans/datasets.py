@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from covey.functions.text import date_parts, epoch_seconds, is_blank, parse_currency, parse_date, parse_datetime
 from covey.functions.vectors import quoted
 from covey.operators.columns import assemble, clean_currency, drop_by_prefix, feature_columns, require_columns
+from covey.operators.moments import RawSummary, summarize
 from covey.operators.scaling import Scaler
 from covey.sources import layouts
 from covey.sources.layouts import PLANT_MEASURES, POST_COUNTS, PRICES, Layout
@@ -69,9 +70,13 @@ class Dataset:
         """The other rows as they came, with a ``reason``."""
         return raw.withColumn("reason", self._reason(raw)).filter("reason IS NOT NULL")
 
-    def fit_scaler(self, raw: DataFrame) -> Scaler:
-        """The means and bounds of the features over the usable rows."""
-        return Scaler.fit(self.accepted(raw), self.feature_names(raw))
+    def unscaled_points(self, raw: DataFrame) -> DataFrame:
+        """The usable rows as points in their own units, with any gaps left open."""
+        return assemble(self.accepted(raw), "row_id", self.feature_names(raw))
+
+    def summarize(self, raw: DataFrame) -> RawSummary:
+        """The means, bounds and moments of the features over the usable rows."""
+        return summarize(self.unscaled_points(raw), len(self.feature_names(raw)), RawSummary)
 
     def points(self, raw: DataFrame, scaler: Scaler, keep: Sequence[str] = ()) -> DataFrame:
         """The usable rows as scaled points, with the columns ``keep`` in their own units."""
@@ -86,7 +91,7 @@ class Dataset:
 def prepare(dataset: Dataset, source: Source, output: Output, keep: Sequence[str] = ()) -> DataFrame:
     """Publish a dataset's ``points`` and its ``rejected`` rows; returns the matrix with named columns."""
     raw = dataset.load(source, output)
-    scaler = dataset.fit_scaler(raw)
+    scaler = Scaler.fit(dataset.accepted(raw), dataset.feature_names(raw))
     points = dataset.points(raw, scaler, keep).withColumnRenamed("id", "row_id")
     return feature_columns(output.replace("points", points), scaler.names)
 

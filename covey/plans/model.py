@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 
 from covey.operators.blocks import local_table
 from covey.operators.kmeans import Centres, fit_kmeans
-from covey.operators.pca import Components, fit_components
+from covey.operators.pca import Components
 from covey.operators.scaling import Scaler
 from covey.plans.datasets import DATASETS, Dataset
 from covey.runtime import materialize
@@ -37,10 +37,12 @@ class Model:
 
     @classmethod
     def fit(cls, dataset: Dataset, raw: DataFrame, n_components: int | None = None) -> Model:
-        """Learn the scaling and the top ``n_components`` (by default all), in two scans."""
-        scaler = dataset.fit_scaler(raw)
-        components = fit_components(dataset.points(raw, scaler), len(scaler.names))
-        return cls(dataset, scaler, components).reduced_to(len(scaler.names) if n_components is None else n_components)
+        """Learn the scaling and the top ``n_components`` (by default all), in a single scan."""
+        names = dataset.feature_names(raw)
+        summary = dataset.summarize(raw)
+        scaler = Scaler.from_statistics(names, summary.means, summary.lows, summary.highs)
+        model = cls(dataset, scaler, Components.from_moments(summary.scaled()))
+        return model if n_components is None else model.reduced_to(n_components)
 
     @property
     def dim(self) -> int:

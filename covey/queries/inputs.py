@@ -50,7 +50,7 @@ def reduced_by(spark: SparkSession, data_dir: str, dataset: Dataset, group: str)
 
 def unscaled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products without a missing week, as points of their 52 weekly quantities."""
-    return assemble(SALES.accepted(load(spark, data_dir, SALES.layout)), "row_id", WEEKS)
+    return SALES.unscaled_points(load(spark, data_dir, SALES.layout))
 
 
 def usable_points(rows: DataFrame) -> DataFrame:

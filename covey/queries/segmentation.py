@@ -16,7 +16,6 @@ from covey.plans.datasets import ENGAGEMENT, SALES, SENSOR, STOCK
 from covey.plans.sweep import DEFAULT_GRID
 from covey.queries import inputs
 from covey.queries.inputs import AXES, EMBEDDING_DIM, POINT_DIM, USABLE_CENTRES_SQL, USABLE_POINTS_SQL, each
-from covey.runtime import materialize
 from covey.sources.output import Output
 from covey.sources.tables import load
 
@@ -26,7 +25,7 @@ WIDE_VECTOR_CLUSTERS = 10
 
 def kmeans_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied feature matrix split by k-means at the default settings."""
-    labelled = kmeans(materialize(inputs.points(spark, data_dir)), POINT_DIM, Settings().k)
+    labelled = kmeans(inputs.points(spark, data_dir), POINT_DIM, Settings().k)
     return labelled.selectExpr("id AS point_id", "cluster_no")
 
 
@@ -82,7 +81,7 @@ def kmeans_wide_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = assemble(minmax_scale(feature_columns(inputs.embeddings(spark, data_dir), names), names), "id", names)
     components = fit_components(scaled, EMBEDDING_DIM)
     dim = components.needed_for()
-    labelled = kmeans(materialize(components.top(dim).transform(scaled)), dim, WIDE_VECTOR_CLUSTERS)
+    labelled = kmeans(components.top(dim).transform(scaled), dim, WIDE_VECTOR_CLUSTERS)
     return labelled.select(F.col("id").alias("vec_id"), F.lit(dim).alias("n_components"), "cluster_no")
 
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -33,6 +34,9 @@ SESSION_SETTINGS = {
 
 _FOLDER_LOCK = threading.Lock()
 
+# The row counts of live checkpoints, by which operators avoid checkpointing what their caller just did.
+_CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit these jobs. The operators run in any other session too."""
@@ -61,22 +65,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once and checkpoint it in the shared folder."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` once and checkpoint it in the shared folder, unless it is such a checkpoint already."""
+    return materialize_counted(frame)[0]
 
 
-def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and evaluate ``aggregates`` over it in the same pass."""
-    observation = Observation()
-    saved = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the number of rows."""
+    saved = frame if frame in _CHECKPOINT_ROWS else materialize_measured(frame)[0]
+    return saved, _CHECKPOINT_ROWS[saved]
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``frame`` and count its rows in the same pass."""
-    saved, measures = materialize_measured(frame, rows=F.count("*"))
-    return saved, measures["rows"]
+def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint ``frame`` and evaluate ``aggregates`` over it in the same pass."""
+    shared_folder(frame.sparkSession)
+    observation, measures = Observation(), {**aggregates, "n_rows": F.count("*")}
+    saved = frame.observe(observation, *(value.alias(name) for name, value in measures.items())).checkpoint()
+    figures = observation.get
+    _CHECKPOINT_ROWS[saved] = figures["n_rows"]
+    return saved, figures
 
 
 def stage(frame: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from covey.functions.matrices import nearest_row, sums_by
 from covey.operators.blocks import Block, local_table
-from covey.operators.columns import assemble
 from covey.operators.kmeans import RESTARTS, compress, lloyd_steps
-from covey.operators.pca import Components, Moments, cumulative_variance, moments
+from covey.operators.moments import RawSummary
+from covey.operators.pca import Components, cumulative_variance
 from covey.operators.presets import centre_totals, zero_totals
 from covey.operators.seeding import best_centres
 from covey.plans.datasets import Dataset
@@ -24,38 +24,32 @@ from covey.streaming.sinks import append_to_files, for_each_batch
 # Weighted points that stand for everything a k-means stream has seen, per centre to be learnt.
 SUMMARY_PER_CENTRE = 30
 
-_MOMENTS_SCHEMA = "moments array<double>, lows array<double>, highs array<double>"
+_MOMENTS_SCHEMA = "packed array<array<double>>"
 _CURVE_SCHEMA = "component int, n_rows bigint, ratio double, cumulative double, reached boolean"
 _SUMMARY_SCHEMA = "features array<double>, weight bigint"
 _CENTRES_SCHEMA = "cluster_no int, n_points bigint, n_absorbed bigint, features array<double>"
 
 
 def track_variance(dataset: Dataset, rows: DataFrame, output: Output, interval: str | None = None) -> StreamingQuery:
-    """Keep the ``variance_curve`` of a min-max scaled dataset current.
+    """Keep the ``variance_curve`` of an imputed and min-max scaled dataset current.
 
-    The state holds the moments of the unscaled features. Scaling only divides them by the ranges, so a late
-    row that widens a bound needs no second look at earlier rows.
+    The state is a summary of the unscaled features, so a late row that widens a bound or moves a mean needs
+    no second look at earlier rows.
     """
-    if dataset.imputes:
-        raise ValueError(f"The {dataset.name} dataset fills gaps with means, which change with every batch.")
-    names = dataset.feature_names(rows)
+
+    def stored() -> RawSummary:
+        return RawSummary.unpacked(np.array(output.read("summary", schema=_MOMENTS_SCHEMA).first().packed))
 
     def absorb(raw: DataFrame, batch: int) -> None:
-        bounds = dataset.fit_scaler(raw)
-        lows, highs = np.array(bounds.lows, dtype=float), np.array(bounds.highs, dtype=float)
-        total = moments(assemble(dataset.accepted(raw), "row_id", names), len(names))
-        if earlier := output.read("moments", schema=_MOMENTS_SCHEMA).first():
-            total = Moments.unpacked(np.reshape(earlier.moments, (-1, len(names)))) + total
-            lows, highs = np.fmin(lows, earlier.lows), np.fmax(highs, earlier.highs)
-        state = {"moments": total.packed().reshape(1, -1), "lows": lows[None], "highs": highs[None]}
-        saved = output.replace("moments", local_table(output.spark, state, _MOMENTS_SCHEMA), batch=batch).first()
-
-        total = Moments.unpacked(np.reshape(saved.moments, (-1, len(names))))
-        ranges = np.subtract(saved.highs, saved.lows)
-        factors = np.divide(1, ranges, out=np.zeros(len(names)), where=ranges > 0)
-        scaled = Components.from_moments(Moments(total.count, total.mean, total.scatter * np.outer(factors, factors)))
-        curve = cumulative_variance(scaled.spectrum(output.spark)).withColumn("n_rows", F.lit(total.count).cast("long"))
-        output.replace("variance_curve", curve, batch=batch)
+        if output.holds("summary", batch):
+            summary = stored()
+        else:
+            summary = stored() + dataset.summarize(raw) if output.exists("summary") else dataset.summarize(raw)
+            state = local_table(output.spark, {"packed": [summary.packed().tolist()]}, _MOMENTS_SCHEMA)
+            output.replace("summary", state, batch=batch)
+        components = Components.from_moments(summary.scaled())
+        curve = cumulative_variance(components.spectrum(output.spark))
+        output.replace("variance_curve", curve.withColumn("n_rows", F.lit(components.n_rows).cast("long")), batch=batch)
 
     return for_each_batch(rows, output, absorb, interval)
 
