@@ -63,7 +63,9 @@ def _compare(options: argparse.Namespace, output: Output) -> DataFrame:
     for dataset, setting, value in options.set:
         overrides.setdefault(dataset, {})[setting] = value
     compare_algorithms(_sources(options), output, overrides)
-    return output.read("report").orderBy("algorithm", "dataset").select("algorithm", "run_label", "time_text", "sse_text", "csm_text")
+    return output.read("report").orderBy("algorithm", "dataset").select(
+        "algorithm", "run_label", "time_text", "sse_text", "csm_text"
+    )
 
 
 def _sweep(options: argparse.Namespace, output: Output) -> DataFrame:
@@ -82,7 +84,9 @@ def _segment(options: argparse.Namespace, output: Output) -> DataFrame:
 def _score(options: argparse.Namespace, output: Output) -> DataFrame:
     """Label new rows with a saved model."""
     model = Model.load(Output(output.spark, options.model))
-    return output.replace("scored", model.label(model.dataset.load(_source(options), output)).withColumnRenamed("id", "row_id"))
+    return output.replace(
+        "scored", model.label(model.dataset.load(_source(options), output)).withColumnRenamed("id", "row_id")
+    )
 
 
 def _embed(options: argparse.Namespace, output: Output) -> DataFrame:

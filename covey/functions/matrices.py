@@ -7,15 +7,18 @@ from collections.abc import Iterator
 import numpy as np
 
 # Entries of a temporary matrix that still fit in the processor's cache.
-_CHUNK_ENTRIES = 1 << 16
+_CHUNK_ENTRIES = 1 << 15
+
+# Up to this many features, a sum over features is quickest one feature at a time.
+_NARROW = 8
 
 # A matrix product loses about this share of the squared lengths involved, with room to spare.
 _PRODUCT_ERROR = 1e-13
 
 
-def row_chunks(n_rows: int, n_columns: int) -> Iterator[slice]:
+def row_chunks(n_rows: int, n_columns: int, at_least: int = 1) -> Iterator[slice]:
     """Slices of rows whose product with ``n_columns`` makes a cache-sized matrix."""
-    step = max(16, _CHUNK_ENTRIES // max(n_columns, 1))
+    step = max(at_least, _CHUNK_ENTRIES // max(n_columns, 1))
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
@@ -35,63 +38,94 @@ def project(points: np.ndarray, axes: np.ndarray) -> np.ndarray:
 
 
 def paired_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between corresponding points, summed in feature order; shapes broadcast."""
-    total = np.zeros(np.broadcast_shapes(left.shape[:-1], right.shape[:-1]))
-    for axis in range(left.shape[-1]):
-        step = np.ascontiguousarray(left[..., axis]) - np.ascontiguousarray(right[..., axis])
-        total += np.square(step, out=step)
-    return total
+    """Squared distances between corresponding points, or from each left point to a single right one."""
+    steps = np.square(left - right)
+    return steps.sum(axis=1) if steps.shape[1] > _NARROW else sum(steps.T, np.zeros(len(steps)))
 
 
 def exact_squares(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared distances from every left point to every right point. Symmetric, and ties stay ties."""
-    squares = np.empty((len(left), len(right)))
-    right = np.asfortranarray(right)
+    squares, columns = np.zeros((len(left), len(right))), np.ascontiguousarray(right.T)
     for rows in row_chunks(len(left), len(right)):
-        squares[rows] = paired_squares(left[rows, None], right)
+        total = squares[rows]
+        step = np.empty_like(total)
+        for own, others in zip(left[rows].T, columns):
+            total += np.square(np.subtract(others, own[:, None], out=step), out=step)
     return squares
 
 
 def quick_squares(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Squared distances by matrix product, a chunk of left rows at a time.
+    """Squared distances by matrix product, a chunk of left rows at a time, in a buffer that is reused.
 
     Yields the rows, their squared distances to all right points, and per row a bound on the rounding
     error of the small entries; that of the large ones is negligible in proportion.
     """
     origin = right.mean(axis=0)
     left, right = left - origin, right - origin
-    left_norms, right_norms = np.square(left).sum(axis=1), np.square(right).sum(axis=1)
-    left_terms = np.column_stack([left, left_norms, np.ones(len(left))])
-    right_terms = np.vstack([-2 * right.T, np.ones(len(right)), right_norms])
-    for rows in row_chunks(len(left), len(right)):
-        yield rows, left_terms[rows] @ right_terms, _PRODUCT_ERROR * left_norms[rows, None]
-
-
-def distances(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """Euclidean distances, a chunk of left rows at a time; very short ones are recomputed exactly."""
+    left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
+    left_terms = np.column_stack([-2 * left, left_norms, np.ones(len(left))])
+    right_terms = np.column_stack([right, np.ones(len(right)), right_norms]).T
+    squares = None
+    for rows in row_chunks(len(left), len(right), at_least=4 * len(right_terms)):
+        terms = left_terms[rows]
+        squares = np.matmul(terms, right_terms, out=None if squares is None else squares[: len(terms)])
+        yield rows, squares, _PRODUCT_ERROR * left_norms[rows]
+
+
+def distance_sums(left: np.ndarray, right: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each left point's weighted sum of distances to the right points; very short ones are taken exactly."""
+    sums = np.zeros(len(left))
+    for part in row_chunks(len(right), 24):
+        for rows, squares, error in quick_squares(left, right[part]):
+            if len(close := np.flatnonzero(squares.min(axis=1) <= 1e7 * error)):
+                i, j = np.nonzero(squares[close] <= 1e7 * error[close, None])
+                squares[close[i], j] = paired_squares(left[rows][close[i]], right[part][j])
+            sums[rows] += np.sqrt(squares, out=squares) @ weights[part]
+    return sums
+
+
+def shortlist(
+    left: np.ndarray, right: np.ndarray, k: int, limits: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that include each left point's ``k`` nearest right points within its squared ``limits``.
+
+    Gives left positions, right positions and squared distances that are only as good as a matrix product's.
+    """
+    places, values = [np.empty(0, dtype=np.int64)], [np.empty(0)]
     for rows, squares, error in quick_squares(left, right):
-        i, j = np.divmod(np.flatnonzero(squares <= 1e7 * error), len(right))
-        squares[i, j] = np.square(left[rows][i] - right[j]).sum(axis=1)
-        yield rows, np.sqrt(squares, out=squares)
+        cuts = np.full(len(squares), np.inf) if limits is None else limits[rows]
+        if k == 1:
+            cuts = np.minimum(cuts, squares.min(axis=1))
+        elif limits is None or np.count_nonzero(squares <= cuts[:, None]) > 2 * k * len(squares):
+            last = min(k, len(right)) - 1
+            cuts = np.minimum(cuts, np.partition(squares, last, axis=1)[:, last])
+        within = np.flatnonzero(squares <= (np.abs(cuts) * (1 + 1e-11) + error)[:, None])
+        places.append(within + rows.start * len(right))
+        values.append(squares.ravel()[within])
+    return *np.divmod(np.concatenate(places), len(right)), np.concatenate(values)
+
+
+def lowest_per_row(rows: np.ndarray, values: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each row's ``k`` lowest values, by row and then by value; ties keep their order."""
+    order = np.lexsort((values, rows.astype(np.min_scalar_type(rows.max(initial=0)))))
+    ordered_rows = rows[order]
+    return np.concatenate([order[:k], order[k:][ordered_rows[k:] != ordered_rows[:-k]]])
+
+
+def nearest_pairs(
+    left: np.ndarray, right: np.ndarray, k: int, limits: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like :func:`shortlist`, but exact, at most ``k`` per left point and nearest first; earlier points win ties."""
+    i, j, _ = shortlist(left, right, k, limits)
+    squares = paired_squares(left[i], right[j])
+    kept = slice(None) if k == 1 and np.diff(i).all() else lowest_per_row(i, squares, k)
+    return i[kept], j[kept], squares[kept]
 
 
 def nearest_rows(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and exact squared distances of the ``k`` right points nearest to each left point.
-
-    They come nearest first, ties going to the earlier right point. ``k`` shrinks to ``len(right)``.
-    """
-    k = min(k, len(right))
-    shortlist = [np.empty(0, dtype=np.int64)]
-    for rows, squares, error in quick_squares(left, right):
-        cut = squares.min(axis=1) if k == 1 else np.partition(squares, k - 1, axis=1)[:, k - 1]
-        within = squares <= np.abs(cut)[:, None] * (1 + 1e-11) + error
-        shortlist.append(np.flatnonzero(within) + rows.start * len(right))
-    i, j = np.divmod(np.concatenate(shortlist), len(right))
-    squares = paired_squares(left[i], right[j])
-    if k == 1 and len(i) == len(left):
-        return j[:, None], squares[:, None]
-    chosen = np.lexsort((squares, i))[np.searchsorted(i, np.arange(len(left)))[:, None] + np.arange(k)]
-    return j[chosen], squares[chosen]
+    """For each left point a row of its ``k`` nearest right points, or all, and one of their squared distances."""
+    _, positions, squares = nearest_pairs(left, right, k)
+    return positions.reshape(-1, min(k, len(right))), squares.reshape(-1, min(k, len(right)))
 
 
 def nearest_row(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

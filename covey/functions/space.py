@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,19 @@ LEAF_ROWS = 96
 # Pruning gives way by this share, so that rounding never hides a point exactly on the radius.
 SLACK = 1e-9
 
+# Decides from a seeker's label and a box's lowest and highest label whether the box can matter to it.
+LabelTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def has_other_label(label: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """The box holds a point whose label is not the seeker's."""
+    return (lowest != label) | (highest != label)
+
+
+def has_lower_label(label: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    """The box holds a point whose label is below the seeker's."""
+    return lowest < label
+
 
 @dataclass(frozen=True)
 class Splits:
@@ -44,22 +57,16 @@ def split(positions: np.ndarray, size: float) -> tuple[Splits, list[np.ndarray]]
     nodes, cells, pending = [None], [], [(0, np.arange(len(positions)), -everywhere, everywhere)]
     while pending:
         node, rows, low, high = pending.pop()
-        n_cells = round(len(rows) / size)
-        if n_cells > 1:
-            coordinates = columns[:, rows]
-            axis = (coordinates - coordinates[:, :1]).var(axis=1).argmax()
-            values = coordinates[axis]
-            below_top = values[values < values.max()]
-        if n_cells <= 1 or not len(below_top):
+        if (chosen := _choose_cut(columns, rows, round(len(rows) / size))) is None:
             nodes[node] = (0, 0.0, -1 - len(cells))
             cells.append((rows, low, high))
             continue
-        place = min(len(rows) * (n_cells // 2) // n_cells, len(below_top)) - 1
-        cut = np.partition(below_top, place)[place]
+        axis, cut = chosen
+        is_above = columns[axis, rows] > cut
         on_axis = np.arange(len(columns)) == axis
         nodes[node] = (axis, cut, len(nodes))
-        pending.append((len(nodes) + 1, rows[values > cut], np.where(on_axis, cut, low), high))
-        pending.append((len(nodes), rows[values <= cut], low, np.where(on_axis, cut, high)))
+        pending.append((len(nodes) + 1, rows[is_above], np.where(on_axis, cut, low), high))
+        pending.append((len(nodes), rows[~is_above], low, np.where(on_axis, cut, high)))
         nodes += [None, None]
     members, lows, highs = zip(*cells)
     return Splits(*map(np.array, zip(*nodes)), np.array(lows), np.array(highs)), list(members)
@@ -70,34 +77,83 @@ def leaves(positions: np.ndarray, size: int = LEAF_ROWS) -> list[np.ndarray]:
     return split(positions, size)[1]
 
 
-def boxes_in_reach(
-    positions: np.ndarray, radii: np.ndarray, low: np.ndarray, high: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each leaf of ``positions``: its rows, the boxes near it, and the squared gap from each row to each.
+@dataclass(frozen=True)
+class Boxes:
+    """Bounding boxes of sets of points, with the range of the labels in each."""
 
-    A gap beyond the row's radius is reported as infinite.
-    """
-    for rows in leaves(positions):
-        leaf, limits = positions[rows], np.square(radii[rows] * (1 + SLACK))
-        apart = np.maximum(np.maximum(low - leaf.max(axis=0), leaf.min(axis=0) - high), 0)
-        boxes = np.flatnonzero(np.square(apart).sum(axis=1) <= limits.max())
-        gaps = np.zeros((len(rows), len(boxes)))
-        for values, floor, ceiling in zip(leaf.T[:, :, None], low[boxes].T, high[boxes].T):
-            gaps += np.square(values - np.clip(values, floor, ceiling))
-        yield rows, boxes, np.where(gaps <= limits[:, None], gaps, np.inf)
+    low: np.ndarray
+    high: np.ndarray
+    lowest_label: np.ndarray
+    highest_label: np.ndarray
+
+    def reached_by(
+        self, leaf: np.ndarray, radii: np.ndarray, labels: np.ndarray | None = None, wanted: LabelTest | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The boxes near a compact ``leaf`` of positions, and the squared gap from each position to each.
+
+        The gap is infinite if the box lies beyond the position's radius or is not ``wanted`` by its label.
+        """
+        limits = np.square(radii * (1 + SLACK))
+        apart = np.maximum(np.maximum(self.low - leaf.max(axis=0), leaf.min(axis=0) - self.high), 0)
+        boxes = np.flatnonzero(np.einsum("ij,ij->i", apart, apart) <= limits.max())
+        if wanted:
+            kinds, kind_of_row = np.unique(labels, return_inverse=True)
+            is_useful = wanted(kinds[:, None], self.lowest_label[boxes], self.highest_label[boxes])
+            boxes, is_useful = boxes[is_useful.any(axis=0)], is_useful[:, is_useful.any(axis=0)]
+        gaps = np.where(is_useful[kind_of_row], 0.0, np.inf) if wanted else np.zeros((len(leaf), len(boxes)))
+        for values, floor, ceiling in zip(leaf.T[:, :, None], self.low[boxes].T, self.high[boxes].T):
+            gaps += np.square(values - np.minimum(np.maximum(values, floor), ceiling))
+        return boxes, np.where(gaps <= limits[:, None], gaps, np.inf)
+
+
+class LeafIndex:
+    """A block of positions in leaves with their boxes, to look up the rows near other positions."""
+
+    def __init__(self, positions: np.ndarray, labels: np.ndarray | None = None, size: int = LEAF_ROWS):
+        self.leaves = leaves(positions, size)
+        order, starts = np.concatenate(self.leaves), np.cumsum([0, *map(len, self.leaves[:-1])])
+        values = positions[order], order if labels is None else labels[order]
+        self.boxes = Boxes(*(extreme.reduceat(each, starts) for each in values for extreme in (np.minimum, np.maximum)))
+
+    def near(
+        self, leaf: np.ndarray, radii: np.ndarray, labels: np.ndarray | None = None, wanted: LabelTest | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which positions of a compact ``leaf`` reach anything, and rows that include all they reach, nearest first."""
+        boxes, gaps = self.boxes.reached_by(leaf, radii, labels, wanted)
+        least = gaps.min(axis=0)
+        reached = boxes[np.argsort(least, kind="stable")[: np.isfinite(least).sum()]]
+        return np.isfinite(gaps).any(axis=1), np.concatenate([boxes[:0], *(self.leaves[box] for box in reached)])
 
 
 def near_blocks(
-    positions: np.ndarray, radii: np.ndarray, others: np.ndarray
+    positions: np.ndarray,
+    radii: np.ndarray,
+    others: np.ndarray,
+    unlike: tuple[np.ndarray, np.ndarray] | None = None,
+    size: int = LEAF_ROWS,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each leaf of ``positions``: its rows, and rows of ``others`` that include all within their radii.
 
-    The nearest leaves of ``others`` come first. Rows with nothing in reach are skipped.
+    Rows with nothing in reach are skipped. With the labels of both sides as ``unlike``, others that share
+    a row's label need not be included.
     """
-    members = leaves(others)
-    low, high = (np.array([corner(others[rows], axis=0) for rows in members]) for corner in (np.min, np.max))
-    for rows, boxes, gaps in boxes_in_reach(positions, radii, low, high):
-        reached = np.isfinite(gaps)
-        if reached.any():
-            nearest_first = boxes[np.argsort(gaps.min(axis=0), kind="stable")[: reached.any(axis=0).sum()]]
-            yield rows[reached.any(axis=1)], np.concatenate([members[box] for box in nearest_first])
+    index = LeafIndex(others, unlike and unlike[1])
+    for rows in leaves(positions, size):
+        only_unlike = (unlike[0][rows], has_other_label) if unlike else ()
+        reaches, near = index.near(positions[rows], radii[rows], *only_unlike)
+        if len(near):
+            yield rows[reaches], near
+
+
+def _choose_cut(columns: np.ndarray, rows: np.ndarray, n_cells: int) -> tuple[int, float] | None:
+    """The axis and value that part ``rows`` in the ratio of their future cells; ``None`` if they stay together."""
+    if n_cells <= 1:
+        return None
+    for some_rows in (rows[:: len(rows) // 64 + 1], rows):
+        spreads = (columns[:, some_rows] - columns[:, rows[:1]]).var(axis=1)
+        if spreads.any():
+            values = columns[spreads.argmax(), rows]
+            below_top = values[values < values.max()]
+            place = min(len(rows) * (n_cells // 2) // n_cells, len(below_top)) - 1
+            return spreads.argmax(), np.partition(below_top, place)[place]
+    return None

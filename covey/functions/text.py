@@ -25,7 +25,7 @@ def is_blank(text: Column | str) -> Column:
 
 def parse_currency(text: Column | str) -> Column:
     """``' $1,234.50'`` as the double 1234.5."""
-    digits = F.translate(F.trim(text), "$,", "")
+    digits = F.replace(F.replace(F.trim(text), F.lit("$")), F.lit(","))
     return F.when(_is_exactly(digits, _DECIMAL), digits.try_cast("double"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 INFINITY_SQL = "double('Infinity')"
 
 # Longer sums make generated methods too large for the JVM to compile.
-_MAX_UNROLLED = 64
+_MAX_UNROLLED = 16
 
 
 def quoted(name: str) -> str:
@@ -59,7 +59,7 @@ def squared_distance(left: str, right: str, dim: int) -> Column:
     a, b = quoted(left), quoted(right)
     if dim > _MAX_UNROLLED:
         return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0D, (total, z) -> total + z)")
-    return F.expr(" + ".join(f"({a}[{i}] - {b}[{i}]) * ({a}[{i}] - {b}[{i}])" for i in range(dim)) or "0D")
+    return F.expr(" + ".join(f"pow({a}[{i}] - {b}[{i}], 2)" for i in range(dim)) or "0D")
 
 
 def mean_vector(name: str, dim: int) -> Column:

@@ -43,3 +43,6 @@ TASK_EDGES = Limit("spark.covey.taskEdges", 1_000_000)
 
 # Rows of the weighted sample on which k-means looks for its starting centres.
 SEEDING_ROWS = Limit("spark.covey.seedingRows", 4_000)
+
+# No stage is given more tasks than this; beyond it, each task works through several bounded groups.
+MAX_PARTITIONS = 200_000

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from covey.limits import MAX_PARTITIONS
+
 KernelRows = Iterable[Mapping[str, Any]]
 
 # Partial results that are combined in one place at each level of a fold.
@@ -148,7 +150,7 @@ def fold_blocks(
     while n_partials > _FAN_IN:
         n_partials = math.ceil(n_partials / _FAN_IN)
         partials = partials.repartition(n_partials).mapInArrow(folder(unpack), struct)
-    matrices = [np.reshape(row.entries, (-1, row.width)) for row in partials.collect()]
+    matrices = unpack(Block(partials.toArrow()))
     return reduce(combine, matrices) if matrices else None
 
 
@@ -166,6 +168,7 @@ def vector_function(function: Callable[..., np.ndarray], return_type: str) -> Ca
 
 def _dealt(frame: DataFrame, keys: Sequence[str], partitions: int) -> GroupedData:
     """Group by ``keys`` over a fixed number of partitions, which adaptive execution leaves alone."""
+    partitions = min(partitions, MAX_PARTITIONS)
     offset = F.hash(F.lit(0), *keys[:-1]).cast("long")
     slot = F.pmod(offset + F.pmod(F.col(keys[-1]), partitions), partitions).cast("int")
     # toDF gives the columns new identities; a cogroup of two views of one table needs that to keep them apart.

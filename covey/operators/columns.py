@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from covey.functions.text import parse_currency
 from covey.functions.vectors import quoted, vector
@@ -34,6 +35,15 @@ def drop_by_prefix(frame: DataFrame, prefix: str, also: Sequence[str] = ()) -> D
     return drop_columns(frame, [*also, *(name for name in frame.columns if name.startswith(prefix))])
 
 
+def evaluated_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns through a generator, which keeps later filters on them from being pushed below it.
+
+    A pushed filter would compute a costly column twice. And from a filter on dozens of inputs at once, the
+    optimizer derives a number of constraints that doubles with each renamed input.
+    """
+    return frame.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def clean_currency(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn price texts such as ``$1,234.50`` into doubles, in place."""
     require_columns(frame, names)
@@ -49,7 +59,9 @@ def assemble(frame: DataFrame, id_column: str, names: Sequence[str], keep: Seque
 def feature_columns(frame: DataFrame, names: Sequence[str], source: str = "features") -> DataFrame:
     """Replace the array column ``source``, where it stands, by its leading elements under ``names``."""
     elements = [f"get({quoted(source)}, {i}) AS {quoted(name)}" for i, name in enumerate(names)]
-    return frame.selectExpr(*(sql for name in frame.columns for sql in (elements if name == source else [quoted(name)])))
+    return frame.selectExpr(
+        *(sql for name in frame.columns for sql in (elements if name == source else [quoted(name)]))
+    )
 
 
 def numbered_names(prefix: str, count: int, start: int = 0) -> list[str]:

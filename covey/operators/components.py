@@ -6,12 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.matrices import exact_squares, unite
-from covey.functions.space import near_blocks
+from covey.functions.matrices import exact_squares, paired_squares, unite
+from covey.functions.space import has_other_label, near_blocks
 from covey.limits import TASK_EDGES
 from covey.operators.blocks import Block, map_groups
 from covey.operators.skew import attach, top_rows
-from covey.operators.tiles import GROUP, TILE_KEYS, WHOLE_GROUP, Tiles, has_other_label
+from covey.operators.tiles import GROUP, TILE_KEYS, WHOLE_GROUP, Tiles
 from covey.runtime import materialize, materialize_counted, stage, task_count
 
 EDGE_SCHEMA = "left_id bigint, right_id bigint"
@@ -93,30 +93,58 @@ def _resolve(edges: Block):
 
 
 def _link_residents(tile: Block):
-    labels, united = _united_labels(tile, tile, "id")
-    yield {**tile.pick("id", "features", "radius"), "label": united[np.searchsorted(labels, tile["id"])]}
+    everyone = np.arange(len(tile))
+    labels = _linked_labels(tile["features"], tile["id"], tile["radius"][0], everyone, everyone)
+    yield {**tile.pick("id", "features", "radius"), "label": labels}
 
 
 def _link_visitors(visitors: Block, residents: Block):
-    labels, united = _united_labels(visitors, residents, "label")
-    yield {"left_id": united[united != labels], "right_id": labels[united != labels]}
-
-
-def _united_labels(visitors: Block, residents: Block, label: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct labels on both sides, and for each the lowest label that it is linked to."""
-    labels, codes = np.unique(np.concatenate([visitors[label], residents[label]]), return_inverse=True)
-    visitor_codes, resident_codes = np.split(codes, [len(visitors)])
-    roots = np.arange(len(labels))
-    for rows, waiting in near_blocks(visitors["features"], visitors["radius"], residents["features"]):
-        while True:
-            rows = rows[np.argsort(roots[visitor_codes[rows]], kind="stable")]
-            sets, starts = np.unique(roots[visitor_codes[rows]], return_index=True)
-            if len(sets) == 1:
-                waiting = waiting[roots[resident_codes[waiting]] != sets[0]]
-            if not len(waiting):
-                break
-            near, waiting = waiting[:_LINK_STEP], waiting[_LINK_STEP:]
-            gaps = np.sqrt(exact_squares(visitors["features"][rows], residents["features"][near]))
-            which_set, which_near = np.nonzero(np.logical_or.reduceat(gaps <= visitors["radius"][0], starts))
-            roots = unite(roots, sets[which_set], resident_codes[near[which_near]])
-    return labels, labels[roots]
+    points, labels = (np.concatenate([visitors[name], residents[name]]) for name in ("features", "label"))
+    linked = _linked_labels(points, labels, visitors["radius"][0], *np.split(np.arange(len(points)), [len(visitors)]))
+    _, each_label = np.unique(labels, return_index=True)
+    changed = each_label[linked[each_label] != labels[each_label]]
+    yield {"left_id": linked[changed], "right_id": labels[changed]}
+
+
+def _linked_labels(
+    points: np.ndarray, labels: np.ndarray, radius: float, seekers: np.ndarray, others: np.ndarray
+) -> np.ndarray:
+    """Each point's lowest linked label, once all ``seekers`` are linked to the ``others`` within the radius.
+
+    Two cheap steps find most links: points join the first point of their grid cell, and those leaders join
+    each other. The full search that follows skips whatever already shares a label.
+    """
+    names, codes = np.unique(labels, return_inverse=True)
+    cells = np.floor((points - points[0]) / (radius / 2 or 1.0))
+    order = np.lexsort(cells.T)
+    starts_cell = np.append(True, (cells[order[1:]] != cells[order[:-1]]).any(axis=1))
+    leaders = order[starts_cell]
+    own_leader = leaders[starts_cell.cumsum() - 1]
+    joins = np.sqrt(paired_squares(points[order], points[own_leader])) <= radius
+    roots = unite(np.arange(len(names)), codes[order[joins]], codes[own_leader[joins]])
+    if 2 * len(leaders) < len(points):
+        roots = _link_all(points, codes, roots, radius, leaders, leaders)
+    return names[_link_all(points, codes, roots, radius, seekers, others)[codes]]
+
+
+def _link_all(
+    points: np.ndarray, codes: np.ndarray, roots: np.ndarray, radius: float, seekers: np.ndarray, others: np.ndarray
+) -> np.ndarray:
+    """``roots`` after uniting the sets of every seeker and other that lie within the radius."""
+    lowest_codes, set_of_code = np.unique(roots, return_inverse=True)
+    sets, parents = set_of_code[codes], np.arange(len(lowest_codes))
+    if len(parents) == 1:
+        return roots
+    radii, unlike = np.full(len(seekers), radius), (sets[seekers], sets[others])
+    for leaf, near in near_blocks(points[seekers], radii, points[others], unlike):
+        rows, waiting = seekers[leaf], others[near]
+        while len(waiting):
+            batch, waiting = waiting[:_LINK_STEP], waiting[_LINK_STEP:]
+            rows = rows[np.argsort(parents[sets[rows]], kind="stable")]
+            own_sets, starts = np.unique(parents[sets[rows]], return_index=True)
+            is_near = np.sqrt(exact_squares(points[rows], points[batch])) <= radius
+            which_set, which_other = np.nonzero(np.logical_or.reduceat(is_near, starts))
+            parents = unite(parents, own_sets[which_set], sets[batch[which_other]])
+            if (parents[own_sets] == parents[own_sets[0]]).all():
+                waiting = waiting[parents[sets[waiting]] != parents[own_sets[0]]]
+    return lowest_codes[parents[set_of_code]]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from covey.functions.matrices import exact_squares, row_chunks
+from covey.functions.matrices import exact_squares
 
 SINGLE, COMPLETE, WARD, AVERAGE = "single", "complete", "ward", "average"
 LINKAGES = (SINGLE, COMPLETE, WARD, AVERAGE)
@@ -26,16 +26,11 @@ def check_linkage(linkage: str, known: Sequence[str] = LINKAGES) -> None:
         raise ValueError(f"The linkage must be one of {', '.join(known)}, not {linkage!r}.")
 
 
-def heights_between_means(linkage: str, means: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All mutual heights under Ward's linkage, or under any other if each cluster's points lie on its mean."""
-    return ward_heights(means, sizes, means, sizes) if linkage == WARD else np.sqrt(exact_squares(means, means))
-
-
 def ward_heights(means: np.ndarray, sizes: np.ndarray, other_means: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
     """Ward's height from each cluster to each of the others."""
     heights = exact_squares(means, other_means)
-    for rows in row_chunks(*heights.shape):
-        heights[rows] *= 2 * sizes[rows, None] * other_sizes / (sizes[rows, None] + other_sizes)
+    heights *= 2 * sizes[:, None] * other_sizes
+    heights /= sizes[:, None] + other_sizes
     return np.sqrt(heights, out=heights)
 
 

@@ -206,7 +206,7 @@ def kmeans_by(
             if large.filter("NOT settled").isEmpty():
                 break
         fits = fits.filter("settled").union(large)
-    labelled = _nearest_in_row(attach(points, fits.select(group, "centres"), [group], width=k * dim), dim, k)
+    labelled = _nearest_in_row(attach(points, fits.select(group, "centres"), [group], width=k * dim), dim)
     return _number_by_lowest_id(labelled, group).select(*points.columns, "cluster_no")
 
 
@@ -260,10 +260,13 @@ def _refine(points: DataFrame, moving: dict[int, Step], settled_shift: float, ma
         outcomes = lloyd_steps(points, proposals, [step.centres.positions for step in moving.values()])
         earlier, moving = moving, {}
         for (k, before), step in zip(earlier.items(), outcomes):
-            is_calm = step.shift <= settled_shift and step.n_changed <= _SETTLED_CHANGES * step.centres.sizes.sum()
-            if is_calm and _is_complete(step, k) and _is_complete(before, k):
-                # The count of changes vouches for the earlier centres; without changes the later are their means.
-                fits[k] = before if step.n_changed else step
+            is_sound = _is_complete(before, k) and _is_complete(step, k)
+            few_changed = step.n_changed <= _SETTLED_CHANGES * step.centres.sizes.sum()
+            if is_sound and not step.n_changed:
+                fits[k] = step
+            elif is_sound and few_changed and before.shift <= settled_shift:
+                # Both figures describe the earlier centres, so those are the ones known to have settled.
+                fits[k] = before
             else:
                 moving[k] = step
     return fits | moving
@@ -280,21 +283,19 @@ def _next_centres(step: Step, k: int) -> np.ndarray:
     return np.vstack([means, step.farthest_point]) if len(means) < k and step.farthest_square > 0 else means
 
 
-def _nearest_in_row(rows: DataFrame, dim: int, k: int) -> DataFrame:
-    """Add ``cluster_no`` and ``square`` for rows that carry up to ``k`` flattened ``centres``."""
-
-    def candidate(number: int) -> str:
-        offsets = (f"(features[{i}] - get(centres, {number * dim + i}))" for i in range(dim))
-        square = " + ".join(f"{offset} * {offset}" for offset in offsets)
-        return f"if(size(centres) > {number * dim}, struct({square} AS square, {number} AS cluster_no), NULL)"
-
-    nearest = F.expr(f"least({', '.join(map(candidate, range(k)))}, NULL)")
-    return rows.withColumn("nearest", nearest).select(*rows.columns, "nearest.*")
+def _nearest_in_row(rows: DataFrame, dim: int) -> DataFrame:
+    """Add ``cluster_no`` and ``square`` for rows that carry their group's flattened ``centres``."""
+    offsets = (f"features[{i}] - centres[number * {dim} + {i}]" for i in range(dim))
+    square = " + ".join(f"pow({offset}, 2)" for offset in offsets)
+    squares = F.expr(f"transform(sequence(0, int(size(centres) / {dim}) - 1), number -> {square})")
+    return rows.withColumn("squares", squares).selectExpr(
+        *rows.columns, "array_min(squares) AS square", "int(array_position(squares, square)) - 1 AS cluster_no"
+    )
 
 
 def _step_by(points: DataFrame, fits: DataFrame, dim: int, k: int, group: str) -> DataFrame:
     """One Lloyd step for a table of fits, by partial aggregation so that no group is gathered."""
-    assigned = _nearest_in_row(attach(points, fits, [group], width=k * dim), dim, k)
+    assigned = _nearest_in_row(attach(points, fits, [group], width=k * dim), dim)
     centre = [f"centres[cluster_no * {dim} + {i}]" for i in range(dim)]
     moves = [f"avg(features[{i}] - {centre[i]})" for i in range(dim)]
     clusters = assigned.groupBy(group, "variance", "cluster_no").agg(

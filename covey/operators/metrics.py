@@ -16,6 +16,7 @@ from covey import NOISE
 from covey.functions.scores import clustering_rate
 from covey.functions.vectors import mean_vector, squared_distance, total_variance
 from covey.operators.skew import attach, top_rows
+from covey.runtime import materialize
 
 # Distances and agreement indices are rounded to this many decimals, so that rounding noise decides no tie.
 _DECIMALS = 9
@@ -53,9 +54,8 @@ def count_clusters(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def centroids(labelled: DataFrame, dim: int, by: Sequence[str] = ()) -> DataFrame:
     """Per cluster: ``n_points``, its ``share`` of the labeling (noise included) and its ``centroid``."""
-    clusters = labelled.groupBy(*by, "cluster_no").agg(
-        F.count("*").alias("n_points"), mean_vector("features", dim).alias("centroid")
-    )
+    figures = F.count("*").alias("n_points"), mean_vector("features", dim).alias("centroid")
+    clusters = materialize(labelled.groupBy(*by, "cluster_no").agg(*figures))
     totals = clusters.groupBy(*by).agg(F.sum("n_points").alias("n_rows"))
     return attach(exclude_noise(clusters), totals, by).selectExpr(
         *by, "cluster_no", "n_points", "n_points / n_rows AS share", "centroid"

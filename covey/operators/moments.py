@@ -63,7 +63,9 @@ class RawSummary:
     def of(cls, vectors: np.ndarray) -> RawSummary:
         """The summary of the rows of a matrix, in which anything but a finite number is a gap."""
         known = np.isfinite(vectors)
-        lows, highs = vectors.min(axis=0, where=known, initial=np.inf), vectors.max(axis=0, where=known, initial=-np.inf)
+        lows, highs = vectors.min(axis=0, where=known, initial=np.inf), vectors.max(
+            axis=0, where=known, initial=-np.inf
+        )
         means = vectors.sum(axis=0, where=known) / np.maximum(known.sum(axis=0), 1)
         return cls(Moments.of(np.hstack([np.where(known, vectors, means), ~known])), lows, highs)
 

@@ -49,7 +49,9 @@ def assign_to_presets(points: DataFrame, centres: DataFrame, dim: int) -> DataFr
 
     points, n_points = materialize_counted(points)
     n_pages, n_lanes = math.ceil(centres.count() / _centres_per_task(centres, dim)), task_count(points, n_points)
-    visitors = points.withColumn("lane", F.pmod(F.xxhash64("id"), n_lanes)).withColumn("page", each_below(F.lit(n_pages)))
+    visitors = points.withColumn("lane", F.pmod(F.xxhash64("id"), n_lanes)).withColumn(
+        "page", each_below(F.lit(n_pages))
+    )
     pages = centres.withColumn("page", F.pmod(F.xxhash64("preset", "cluster_no"), n_pages))
     per_page = map_cogroups(
         visitors,
@@ -59,7 +61,9 @@ def assign_to_presets(points: DataFrame, centres: DataFrame, dim: int) -> DataFr
         _ASSIGNED_SCHEMA,
         max(n_pages, n_lanes),
     )
-    nearest = per_page.groupBy("preset", "id").agg(F.min(F.struct("squared_distance", "cluster_no", "offset")).alias("best"))
+    nearest = per_page.groupBy("preset", "id").agg(
+        F.min(F.struct("squared_distance", "cluster_no", "offset")).alias("best")
+    )
     return nearest.select("preset", "id", "best.cluster_no", "best.squared_distance", "best.offset")
 
 
@@ -75,7 +79,9 @@ def centre_totals(points: DataFrame, centres: DataFrame, dim: int, earlier: Data
 
     Every centre has a row. The totals are additive, so those of ``earlier`` points can be carried on.
     """
-    assigned = assign_to_presets(points, centres, dim).selectExpr("preset", "cluster_no", "1L", "squared_distance", "offset")
+    assigned = assign_to_presets(points, centres, dim).selectExpr(
+        "preset", "cluster_no", "1L", "squared_distance", "offset"
+    )
     return (
         (zero_totals(centres, dim) if earlier is None else earlier)
         .union(assigned)

@@ -15,7 +15,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.matrices import nearest_row, nearest_rows, paired_squares, quick_squares, runs_of
+from covey.functions.matrices import (
+    lowest_per_row,
+    nearest_pairs,
+    nearest_row,
+    nearest_rows,
+    paired_squares,
+    row_chunks,
+    runs_of,
+    shortlist,
+)
 from covey.functions.space import leaves
 from covey.functions.vectors import uniform
 from covey.limits import BROADCAST_VALUES
@@ -28,6 +37,7 @@ from covey.runtime import materialize, materialize_counted, rows_per_task, task_
 RECALL = 0.95
 
 _TRIAL_POINTS = 400
+_VISITORS_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
@@ -43,6 +53,14 @@ class _Cells:
         starts = np.cumsum(self.sizes) - self.sizes
         return (starts[cells] + np.rint(draws * (self.sizes[cells] - 1)).astype(np.int64)) // self.tile_rows
 
+    def tiles_holding(self, probes: np.ndarray) -> list[np.ndarray]:
+        """For each row of cells, the tiles that hold any of their points."""
+        cells, places = np.unique(probes, return_inverse=True)
+        firsts, lasts = self.tile_of(cells, 0.0), self.tile_of(cells, 1.0)
+        tiles = np.unique(np.concatenate([np.arange(first, last + 1) for first, last in zip(firsts, lasts)]))
+        holds = (firsts[:, None] <= tiles) & (tiles <= lasts[:, None])
+        return [tiles[wanted] for wanted in holds[places].any(axis=1)]
+
 
 def probing_search(candidates: DataFrame, dim: int, k: int, recall: float = RECALL, seed: int = 0) -> DataFrame:
     """A search for ``neighbour_lists`` that finds about the share ``recall`` of the true neighbours.
@@ -69,7 +87,7 @@ def probing_search(candidates: DataFrame, dim: int, k: int, recall: float = RECA
     schema = f"{LIST_SCHEMA}, features array<double>, radius double, probes array<int>, tiles array<int>"
     at_home = materialize(map_groups(filed, TILE_KEYS, partial(_start_lists, cells=cells, k=k), schema, partitions))
     visits = at_home.withColumn("tile", F.explode("tiles")).drop("neighbours", "tiles")
-    abroad = meet(visits, filed.drop("probes"), partial(_search_probes, k=k), LIST_SCHEMA, n_rows)
+    abroad = meet(visits, filed.drop("probes"), partial(_search_probes, k=k), LIST_SCHEMA, n_rows, partitions)
     return merge_lists(at_home, abroad, k)
 
 
@@ -106,16 +124,15 @@ def _start_lists(tile: Block, cells: _Cells, k: int):
         near, rows = near[np.argsort(tile["id"][near])], members[tile["copy_no"][members] == 1]
         if not len(rows):
             continue
-        found, squares = nearest_rows(tile["features"][rows], tile["features"][near], k)
+        seekers, found, squares = nearest_pairs(tile["features"][rows], tile["features"][near], k)
         is_full = len(near) >= k
         probes = tile["probes"][rows] if is_full else np.tile(np.arange(len(cells.sizes)), (len(rows), 1))
-        spans = zip(cells.tile_of(probes, 0.0).tolist(), (cells.tile_of(probes, 1.0) + 1).tolist())
         yield {
             **tile.pick("id", "features", rows=rows),
-            "neighbours": pack_lists(tile["id"][near[found]], squares),
-            "radius": np.sqrt(squares[:, -1]) if is_full else np.inf,
+            "neighbours": pack_lists(seekers, tile["id"][near[found]], squares)[1],
+            "radius": np.sqrt(squares[k - 1 :: k]) if is_full else np.inf,
             "probes": probes,
-            "tiles": [list({number for span in set(zip(*ends)) for number in range(*span)}) for ends in spans],
+            "tiles": [tiles.astype(np.int32) for tiles in cells.tiles_holding(probes)],
         }
 
 
@@ -123,20 +140,19 @@ def _search_probes(visitors: Block, residents: Block, k: int):
     """For each visitor, the ``k`` nearest residents within its radius among the cells that it probes."""
     residents = residents.sorted_by("id")
     members_of = dict(runs_of(residents["cell"]))
-    askers = np.repeat(np.arange(len(visitors)), visitors.lengths("probes"))
-    best, best_squares = np.full((len(visitors), k), -1), np.repeat(np.square(visitors["radius"])[:, None], k, axis=1)
-    for cell, requests in runs_of(visitors.flat("probes")):
-        if (members := members_of.get(cell)) is None:
-            continue
-        for chunk, squares, _ in quick_squares(visitors["features"][askers[requests]], residents["features"][members]):
-            rows = askers[requests[chunk]]
-            pool = np.hstack([best_squares[rows], squares])
-            kept = np.argpartition(pool, k - 1, axis=1)[:, :k]
-            held = np.take_along_axis(best[rows], np.minimum(kept, k - 1), axis=1)
-            best[rows] = np.where(kept < k, held, members[np.maximum(kept - k, 0)])
-            best_squares[rows] = np.take_along_axis(pool, kept, axis=1)
-    for rows in np.array_split(np.flatnonzero((best >= 0).any(axis=1)), len(visitors) // 256 + 1):
-        is_found, squares = best[rows] >= 0, np.zeros((len(rows), k))
-        seekers = visitors["features"][np.repeat(rows, is_found.sum(axis=1))]
-        squares[is_found] = paired_squares(seekers, residents["features"][best[rows][is_found]])
-        yield {"id": visitors["id"][rows], "neighbours": pack_lists(residents["id"][best[rows]], squares, is_found)}
+    for batch in map(Block, visitors.sorted_by("id").arrow.to_batches(_VISITORS_AT_ONCE)):
+        points, limits, others = batch["features"], np.square(batch["radius"]), residents["features"]
+        askers, shortlists = np.repeat(np.arange(len(batch)), batch.lengths("probes")), []
+        for cell, requests in runs_of(batch.flat("probes")):
+            if cell in members_of:
+                rows, members = askers[requests], members_of[cell]
+                seekers, found, squares = shortlist(points[rows], others[members], k, limits[rows])
+                shortlists.append((rows[seekers], members[found], squares))
+        if shortlists:
+            seekers, found, squares = map(np.concatenate, zip(*shortlists))
+            kept = lowest_per_row(seekers, squares, k)
+            seekers, found, squares = seekers[kept], found[kept], squares[kept]
+            for pairs in row_chunks(len(kept), points.shape[1]):
+                squares[pairs] = paired_squares(points[seekers[pairs]], others[found[pairs]])
+            gainers, lists = pack_lists(seekers, residents["id"][found], squares)
+            yield {"id": batch["id"][gainers], "neighbours": lists}

@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from covey.limits import BROADCAST_VALUES, TASK_ROWS
+from covey.limits import BROADCAST_VALUES, MAX_PARTITIONS, TASK_ROWS
 from covey.runtime import materialize, materialize_counted
 
+FINGERPRINT = ("digest_high", "digest_low")
+
 # Only this many of the heaviest keys are salted; any other key holds under a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -34,6 +36,22 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return _salted_join(rows, lookup, keys, how)
 
 
+def attach_by_features(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = (), how: str = "inner", width: int = 8
+) -> DataFrame:
+    """Like :func:`attach`, to hand the results for distinct points back to all of their copies."""
+    keys = [*keys, *FINGERPRINT]
+    return attach(fingerprinted(rows), fingerprinted(lookup).drop("features"), keys, how, width).drop(*FINGERPRINT)
+
+
+def fingerprinted(points: DataFrame) -> DataFrame:
+    """Add the columns ``FINGERPRINT``: a 128-bit digest of the features, far cheaper to sort and join on.
+
+    Among 10**12 distinct points, the chance that any two share a digest is about 10**-15.
+    """
+    return points.withColumns({name: F.xxhash64(F.lit(name), "features") for name in FINGERPRINT})
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = F.xxhash64(*keys).alias("key_hash")
     hot_keys = materialize(
@@ -90,7 +108,7 @@ def running_total(frame: DataFrame, by: Sequence[str], order: Sequence[str], amo
     only the range totals of a group meet in one task.
     """
     frame, n_rows = materialize_counted(frame)
-    n_ranges = math.ceil(n_rows / TASK_ROWS.of(frame))
+    n_ranges = min(math.ceil(n_rows / TASK_ROWS.of(frame)), MAX_PARTITIONS)
     if n_ranges <= 1:
         return frame.withColumn(name, _sum_before(amount, by, order))
     ranged = materialize(frame.repartitionByRange(n_ranges, *by, *order).withColumn("range_no", F.spark_partition_id()))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covey.functions.matrices import runs_of
-from covey.functions.space import Splits, boxes_in_reach, split
+from covey.functions.space import Boxes, LabelTest, Splits, leaves, split
 from covey.functions.vectors import uniform, vector
 from covey.limits import MAX_TILES, TASK_ROWS
 from covey.operators.blocks import Block, KernelRows, map_cogroups, map_groups, vector_function
@@ -36,19 +36,10 @@ TILE_KEYS = [GROUP, "tile"]
 WHOLE_GROUP = -1
 
 _SAMPLE_PER_TILE = 64
+_ROUTED_TOGETHER = 512
 
-# Decides from a visitor's label and a tile's lowest and highest label whether the visit can matter.
-LabelTest = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-
-
-def has_other_label(label: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    """The tile holds a point whose label is not the visitor's."""
-    return (lowest != label) | (highest != label)
-
-
-def has_lower_label(label: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
-    """The tile holds a point whose label is below the visitor's."""
-    return lowest < label
+# For every group that was cut: its occupied tiles, and their boxes.
+Directory = dict[int, tuple[np.ndarray, Boxes]]
 
 
 def with_group(points: DataFrame, group: str | None) -> DataFrame:
@@ -64,13 +55,13 @@ class Tiling:
     tile_rows: int
 
     @classmethod
-    def fit(cls, points: DataFrame, n_rows: int, tile_rows: int, position: Column, seed: int = 0) -> Tiling:
+    def fit(cls, points: DataFrame, n_rows: int, tile_rows: int, position: Column) -> Tiling:
         """Choose cuts from a sample of a few dozen positions per tile."""
         tile_rows = max(tile_rows, math.ceil(n_rows / MAX_TILES.of(points)))
         if round(n_rows / tile_rows) <= 1:
             return cls({}, tile_rows)
         per_tile = min(_SAMPLE_PER_TILE, tile_rows)
-        drawn = points.filter(uniform(seed, GROUP, "id") < per_tile / tile_rows)
+        drawn = points.filter(uniform(0, GROUP, "id") < per_tile / tile_rows)
         sample = Block(drawn.select(GROUP, "id", position.alias("position")).toArrow()).sorted_by("id")
         groups = ((group, rows) for group, rows in runs_of(sample[GROUP]) if round(len(rows) / per_tile) > 1)
         return cls({group: split(sample["position"][rows], per_tile)[0] for group, rows in groups}, tile_rows)
@@ -89,17 +80,6 @@ class Tiling:
         return tiles
 
 
-@dataclass(frozen=True)
-class Boxes:
-    """The bounding box and label range of each occupied tile of one group."""
-
-    tile: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    lowest_label: np.ndarray
-    highest_label: np.ndarray
-
-
 @dataclass(frozen=True)
 class Tiles:
     """Points with ``group_id`` and ``tile``, and optionally a whole-number ``label``.
@@ -127,7 +107,7 @@ class Tiles:
 
     def each_tile(self, kernel: Callable[[Block], KernelRows], schema: str) -> DataFrame:
         """Run ``kernel`` on the points of each tile."""
-        return map_groups(self.points, TILE_KEYS, kernel, schema, task_count(self.points, self.n_rows))
+        return map_groups(self.points, TILE_KEYS, kernel, schema, self._partitions(self.n_rows))
 
     def visit(
         self,
@@ -149,10 +129,15 @@ class Tiles:
         destinations = route(GROUP, self.on, "radius", "label" if wanted else GROUP)
         visits = visitors.withColumn("tile", F.explode(destinations) if self.directory else F.lit(WHOLE_GROUP))
         residents = self.points if residents is None else residents
-        return meet(visits, residents, kernel, schema, max(self.n_rows, n_visitors or 0))
+        n_rows = max(self.n_rows, n_visitors or 0)
+        return meet(visits, residents, kernel, schema, n_rows, self._partitions(n_rows))
+
+    def _partitions(self, n_rows: int) -> int:
+        # Tiles of different groups fall on partitions at random; spare partitions keep them from piling up.
+        return task_count(self.points, n_rows) * (3 if len(self.tiling.splits) > 1 else 1)
 
     @cached_property
-    def directory(self) -> dict[int, Boxes]:
+    def directory(self) -> Directory:
         """The boxes of every group that was cut."""
         if not self.tiling.splits:
             return {}
@@ -169,38 +154,44 @@ class Tiles:
             )
         )
         tiles = Block(summary.toArrow()).sorted_by("tile")
-        fields = ("tile", "low", "high", "lowest_label", "highest_label")
-        return {group: Boxes(*(tiles[name][rows] for name in fields)) for group, rows in runs_of(tiles[GROUP])}
+        return {
+            group: (tiles["tile"][rows], Boxes(**tiles.pick("low", "high", "lowest_label", "highest_label", rows=rows)))
+            for group, rows in runs_of(tiles[GROUP])
+        }
 
 
 def meet(
-    visits: DataFrame, residents: DataFrame, kernel: Callable[[Block, Block], KernelRows], schema: str, n_rows: int
+    visits: DataFrame,
+    residents: DataFrame,
+    kernel: Callable[[Block, Block], KernelRows],
+    schema: str,
+    n_rows: int,
+    partitions: int,
 ) -> DataFrame:
     """Run ``kernel`` on the visits and residents of each tile. No tile has more than ``n_rows`` visits."""
     keys = TILE_KEYS
     if n_rows > TASK_ROWS.of(visits):
         visits, residents = _in_lanes(visits, residents)
         keys = [GROUP, "lane", "tile"]
-    return map_cogroups(visits, residents, keys, kernel, schema, task_count(visits, n_rows)).drop("lane", "tile")
+    return map_cogroups(visits, residents, keys, kernel, schema, partitions).drop("lane", "tile")
 
 
-def _router(directory: dict[int, Boxes], wanted: LabelTest | None, nearest: int | None):
+def _router(directory: Directory, wanted: LabelTest | None, nearest: int | None):
     def route(groups, positions, radii, labels) -> pa.Array:
         senders, tiles = [], []
         for group, members in runs_of(groups):
-            if (boxes := directory.get(group)) is None:
+            if group not in directory:
                 senders.append(members)
                 tiles.append(np.full(len(members), WHOLE_GROUP))
                 continue
-            for rows, near, gaps in boxes_in_reach(positions[members], radii[members], boxes.low, boxes.high):
-                if wanted:
-                    useful = wanted(labels[members[rows], None], boxes.lowest_label[near], boxes.highest_label[near])
-                    gaps[~useful] = np.inf
+            occupied, boxes = directory[group]
+            for rows in (members[leaf] for leaf in leaves(positions[members], _ROUTED_TOGETHER)):
+                near, gaps = boxes.reached_by(positions[rows], radii[rows], labels[rows], wanted)
                 if nearest:
                     np.put_along_axis(gaps, np.argsort(gaps, axis=1, kind="stable")[:, nearest:], np.inf, axis=1)
                 row, box = np.nonzero(np.isfinite(gaps))
-                senders.append(members[rows[row]])
-                tiles.append(boxes.tile[near[box]])
+                senders.append(rows[row])
+                tiles.append(occupied[near[box]])
         senders, tiles = np.concatenate(senders), np.concatenate(tiles)
         order = np.argsort(senders, kind="stable")
         offsets = np.searchsorted(senders[order], np.arange(len(groups) + 1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from covey.functions.text import date_parts, epoch_seconds, is_blank, parse_currency, parse_date, parse_datetime
 from covey.functions.vectors import quoted
-from covey.operators.columns import assemble, clean_currency, drop_by_prefix, feature_columns, require_columns
+from covey.operators.columns import assemble, drop_by_prefix, evaluated_once, feature_columns, require_columns
 from covey.operators.moments import RawSummary, summarize
 from covey.operators.scaling import Scaler
 from covey.sources import layouts
@@ -38,20 +38,22 @@ ENGAGEMENT_FEATURES = ("published", *POST_COUNTS)
 DERIVED_SALES_PREFIX = "normalized"
 DERIVED_SALES_COLUMNS = ("min_qty", "max_qty")
 
+# Carries a copy of the raw row through parsing.
+_AS_READ = "as_read"
+
 
 @dataclass(frozen=True)
 class Dataset:
     """How to read one source table as features. All but fitting works on streams too.
 
-    ``parse`` adds the numeric feature columns, ``feature_names`` lists them, and ``rejection`` says why a
-    raw row cannot be used, or is null. If the dataset ``imputes``, gaps are filled with column means.
+    ``parse`` adds the numeric feature columns and a ``reason`` why the row cannot be used, or null.
+    ``feature_names`` lists the features. If the dataset ``imputes``, gaps are filled with column means.
     """
 
     name: str
     layout: Layout
     parse: Callable[[DataFrame], DataFrame]
     feature_names: Callable[[DataFrame], Sequence[str]]
-    rejection: Callable[[DataFrame], Column]
     imputes: bool
 
     def load(self, source: Source, output: Output) -> DataFrame:
@@ -64,11 +66,12 @@ class Dataset:
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The usable rows, parsed but still in their own units."""
-        return self.parse(raw.filter(self._reason(raw).isNull()))
+        return self._parsed(raw).filter("reason IS NULL").drop("reason")
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows as they came, with a ``reason``."""
-        return raw.withColumn("reason", self._reason(raw)).filter("reason IS NOT NULL")
+        parsed = self._parsed(raw, F.struct("*").alias(_AS_READ))
+        return parsed.filter("reason IS NOT NULL").select(f"{_AS_READ}.*", "reason")
 
     def unscaled_points(self, raw: DataFrame) -> DataFrame:
         """The usable rows as points in their own units, with any gaps left open."""
@@ -84,8 +87,8 @@ class Dataset:
         points = assemble(scaler.scale(kept, self.imputes), "row_id", scaler.names, ["kept"])
         return points.select("id", *(f"kept.{name}" for name in keep), "features")
 
-    def _reason(self, raw: DataFrame) -> Column:
-        return self.rejection(require_columns(raw, self.layout.columns, f"The {self.name} input"))
+    def _parsed(self, raw: DataFrame, *carried: Column) -> DataFrame:
+        return self.parse(require_columns(raw, self.layout.columns, f"The {self.name} input").select("*", *carried))
 
 
 def prepare(dataset: Dataset, source: Source, output: Output, keep: Sequence[str] = ()) -> DataFrame:
@@ -96,32 +99,38 @@ def prepare(dataset: Dataset, source: Source, output: Output, keep: Sequence[str
     return feature_columns(output.replace("points", points), scaler.names)
 
 
-def unreadable_stock_texts() -> Column:
-    """The names of the date and price columns of a raw stock row whose text is neither blank nor readable."""
-    parsed = {"week_date": parse_date("week_date")} | {name: parse_currency(name) for name in PRICES}
-    return F.array_compact(F.array(*(F.when(value.isNull() & ~is_blank(name), name) for name, value in parsed.items())))
-
-
 def _parse_stock(raw: DataFrame) -> DataFrame:
-    dated = clean_currency(raw, PRICES).withColumn("week_end", parse_date("week_date"))
-    return dated.withColumns(date_parts("week_end"))
-
-
-def _reject_stock(raw: DataFrame) -> Column:
-    return F.concat(F.lit("unreadable "), F.get(unreadable_stock_texts(), 0))
+    """Also adds ``n_unreadable``: how many of the date and price texts are neither blank nor readable."""
+    values = {"week_date": parse_date("week_date")} | {name: parse_currency(name) for name in PRICES}
+    parsed = evaluated_once(raw, {f"{name}_value": value for name, value in values.items()})
+    is_unreadable = {name: F.isnull(f"{name}_value") & ~is_blank(name) for name in values}
+    return parsed.withColumns(
+        {
+            **{name: F.col(f"{name}_value") for name in PRICES},
+            "week_end": F.col("week_date_value"),
+            **date_parts("week_date_value"),
+            "n_unreadable": sum(flag.cast("int") for flag in is_unreadable.values()),
+            "reason": F.coalesce(*(F.when(flag, f"unreadable {name}") for name, flag in is_unreadable.items())),
+        }
+    ).drop(*(f"{name}_value" for name in values))
 
 
 def _parse_posts(raw: DataFrame) -> DataFrame:
-    timed = raw.withColumn("published_at", parse_datetime("status_published"))
-    return timed.withColumn("published", epoch_seconds("published_at"))
-
-
-def _reject_posts(raw: DataFrame) -> Column:
-    return (
+    reason = (
         F.when(is_blank("status_published"), "missing status_published")
-        .when(parse_datetime("status_published").isNull(), "unreadable status_published")
+        .when(F.isnull("published_at"), "unreadable status_published")
         .otherwise(_first_missing(POST_COUNTS))
     )
+    timed = evaluated_once(raw, {"published_at": parse_datetime("status_published")})
+    return evaluated_once(timed, {"published": epoch_seconds("published_at"), "reason": reason})
+
+
+def _parse_sales(raw: DataFrame) -> DataFrame:
+    return evaluated_once(_drop_derived_sales(raw), {"reason": _first_missing(_sales_weeks(raw))})
+
+
+def _parse_plant_days(raw: DataFrame) -> DataFrame:
+    return raw.drop("day_text").withColumn("reason", F.lit(None).cast("string"))
 
 
 def _drop_derived_sales(raw: DataFrame) -> DataFrame:
@@ -129,7 +138,8 @@ def _drop_derived_sales(raw: DataFrame) -> DataFrame:
 
 
 def _sales_weeks(raw: DataFrame) -> list[str]:
-    return [name for name in _drop_derived_sales(raw).columns if name not in ("row_id", "product_code")]
+    not_weeks = {"row_id", "product_code", _AS_READ, *DERIVED_SALES_COLUMNS}
+    return [name for name in raw.columns if name not in not_weeks and not name.startswith(DERIVED_SALES_PREFIX)]
 
 
 def _first_missing(names: Sequence[str]) -> Column:
@@ -137,24 +147,8 @@ def _first_missing(names: Sequence[str]) -> Column:
     return F.expr(f"CASE {cases} END")
 
 
-STOCK = Dataset("stock", layouts.STOCK_WEEKS, _parse_stock, lambda raw: STOCK_FEATURES, _reject_stock, imputes=True)
-ENGAGEMENT = Dataset(
-    "engagement", layouts.SELLER_POSTS, _parse_posts, lambda raw: ENGAGEMENT_FEATURES, _reject_posts, imputes=False
-)
-SALES = Dataset(
-    "sales",
-    layouts.PRODUCT_WEEKS,
-    _drop_derived_sales,
-    _sales_weeks,
-    lambda raw: _first_missing(_sales_weeks(raw)),
-    imputes=False,
-)
-SENSOR = Dataset(
-    "sensor",
-    layouts.PLANT_DAYS,
-    lambda raw: raw.drop("day_text"),
-    lambda raw: PLANT_MEASURES,
-    lambda raw: F.lit(None).cast("string"),
-    imputes=True,
-)
+STOCK = Dataset("stock", layouts.STOCK_WEEKS, _parse_stock, lambda _: STOCK_FEATURES, imputes=True)
+ENGAGEMENT = Dataset("engagement", layouts.SELLER_POSTS, _parse_posts, lambda _: ENGAGEMENT_FEATURES, imputes=False)
+SALES = Dataset("sales", layouts.PRODUCT_WEEKS, _parse_sales, _sales_weeks, imputes=False)
+SENSOR = Dataset("sensor", layouts.PLANT_DAYS, _parse_plant_days, lambda _: PLANT_MEASURES, imputes=True)
 DATASETS = {dataset.name: dataset for dataset in (STOCK, ENGAGEMENT, SALES, SENSOR)}

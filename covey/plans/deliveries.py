@@ -68,7 +68,9 @@ def merge_products(initial: DataFrame, lines: DataFrame, output: Output) -> Data
     stored = output.read("products") if output.exists("products") else initial.select("product_code", "row_id", *WEEKS)
     arrivals = judged.accepted(["received_at"]).select("product_code", *_VERSION[:-1], *WEEKS)
     newest = F.max_by(F.struct(*WEEKS, *_VERSION[:-1]), F.struct(*_VERSION))
-    merged = union_results(stored, arrivals).groupBy("product_code").agg(newest.alias("newest"), F.max("row_id").alias("row_id"))
+    merged = union_results(stored, arrivals).groupBy("product_code").agg(
+        newest.alias("newest"), F.max("row_id").alias("row_id")
+    )
     origin = F.when(F.isnull("newest.file_id"), "kept").when(F.isnull("row_id"), "inserted").otherwise("updated")
     return output.replace("products", merged.select("product_code", origin.alias("origin"), "newest.*", "row_id"))
 

@@ -45,7 +45,9 @@ def score_runs(runs: DataFrame, dim: int, by: Sequence[str], output: Output) ->
         "centroids": lambda: centroids(scored, dim, by),
         "silhouette_profile": lambda: silhouette_profile(scored, by),
     }
-    concurrently(output.spark, lambda name: output.replace(name, tables[name]().withColumnRenamed("id", "row_id")), tables)
+    concurrently(
+        output.spark, lambda name: output.replace(name, tables[name]().withColumnRenamed("id", "row_id")), tables
+    )
     timed_rate = clustering_rate(dimension=F.lit(dim), seconds="fit_seconds")
     return scorecard(scored, dim, [*by, "fit_seconds"]).withColumn("timed_rate", timed_rate)
 
@@ -61,7 +63,9 @@ def export_members(labelled: DataFrame, labeling: str, output: Output) -> DataFr
 def format_report(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, ``algorithm`` and ``run_label`` with the time, squared error and mean silhouette as text."""
     texts = {"time_text": "fit_seconds", "sse_text": "sse", "csm_text": "csm"}
-    return runs.select(*keys, "algorithm", "run_label", *(report_number(value).alias(name) for name, value in texts.items()))
+    return runs.select(
+        *keys, "algorithm", "run_label", *(report_number(value).alias(name) for name, value in texts.items())
+    )
 
 
 def current_entries(log: DataFrame) -> DataFrame:

@@ -26,9 +26,17 @@ from covey.sources.output import Output
 # A refresh of stored centres saves its progress after this many steps.
 SAVE_EVERY = 10
 
+_PROGRESS_SCHEMA = "inputs string, preset string, positions array<array<double>>, n_steps int, is_settled boolean"
+
 
 def segment(
-    dataset: Dataset, raw: DataFrame, output: Output, n_components: int, k: int = 2, seed: int = 0, keep: Sequence[str] = ()
+    dataset: Dataset,
+    raw: DataFrame,
+    output: Output,
+    n_components: int,
+    k: int = 2,
+    seed: int = 0,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Publish every usable row's cluster as ``segments``, and the ``model`` that gives new rows the same numbers.
 
@@ -50,14 +58,18 @@ def describe_segments(points: DataFrame, centres: Centres, averages: Mapping[str
         F.sum("squared_distance").alias("inertia"),
         *(F.avg(column).alias(name) for name, column in averages.items()),
     )
-    return local_table(points.sparkSession, positions, "cluster_no int, features array<double>").join(figures, "cluster_no")
+    return local_table(points.sparkSession, positions, "cluster_no int, features array<double>").join(
+        figures, "cluster_no"
+    )
 
 
 def sweep_k(points: DataFrame, dim: int, ks: Sequence[int], output: Output) -> DataFrame:
     """Label the points for every k, and publish each fit's inertia, mean silhouette and rate as ``scores``."""
     fits = fit_kmeans(points, dim, ks)
     labelled = materialize(label_by_fits(points, fits))
-    scores = scorecard(estimate_silhouettes(labelled, dim, ["k"]), dim, ["k"]).join(_inertias(points, fits).drop("n_rows"), "k")
+    scores = scorecard(estimate_silhouettes(labelled, dim, ["k"]), dim, ["k"]).join(
+        _inertias(points, fits).drop("n_rows"), "k"
+    )
     output.replace("scores", scores.withColumn("rate", clustering_rate(sse="inertia", dimension=F.lit(dim))))
     return labelled
 
@@ -68,7 +80,13 @@ def elbow(points: DataFrame, dim: int, ks: Sequence[int]) -> DataFrame:
 
 
 def fit_and_apply(
-    dataset: Dataset, past: DataFrame, new: DataFrame, output: Output, n_components: int, k: int, keep: Sequence[str] = ()
+    dataset: Dataset,
+    past: DataFrame,
+    new: DataFrame,
+    output: Output,
+    n_components: int,
+    k: int,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Fit and save a ``model`` on the ``past`` rows alone; label them, and the ``new`` rows from its saved copy."""
     model = Model.fit(dataset, past, n_components)
@@ -125,14 +143,12 @@ def refresh_centres(
             for state, step in zip(states, final)
         ],
     }
-    schema = "preset string, n_steps int, centres array<struct<cluster_no: int, n_points: bigint, centre: array<double>>>"
-    refreshed = local_table(output.spark, columns, schema).selectExpr("preset", "n_steps", "inline(centres)")
+    centre = "struct<cluster_no: int, n_points: bigint, centre: array<double>>"
+    nested = local_table(output.spark, columns, f"preset string, n_steps int, centres array<{centre}>")
+    refreshed = nested.selectExpr("preset", "n_steps", "inline(centres)")
     return output.replace("centres", refreshed.select("preset", "cluster_no", "n_steps", "n_points", "centre"))
 
 
-_PROGRESS_SCHEMA = "inputs string, preset string, positions array<array<double>>, n_steps int, is_settled boolean"
-
-
 def _resume(presets: list[Preset], inputs: str, output: Output) -> list[_Progress]:
     """The saved state of each preset if it was reached from these very ``inputs``, else a fresh one."""
     rows = output.read("progress", schema=_PROGRESS_SCHEMA).filter(F.col("inputs") == inputs).take(len(presets))

@@ -72,14 +72,16 @@ def core_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 DENSITY_CLUSTERS_SQL = f"""
     WITH RECURSIVE points AS ({USABLE_POINTS_SQL}),
     near AS MATERIALIZED (
-        SELECT a.point_id, b.point_id AS other FROM points a, points b WHERE list_distance(a.features, b.features) <= 0.3),
+        SELECT a.point_id, b.point_id AS other
+        FROM points a, points b WHERE list_distance(a.features, b.features) <= 0.3),
     cores AS (SELECT point_id FROM near GROUP BY point_id HAVING count(*) >= 8),
     links AS MATERIALIZED (SELECT * FROM near WHERE point_id IN (FROM cores) AND other IN (FROM cores)),
     reach AS (
         SELECT point_id, point_id AS origin FROM links GROUP BY point_id HAVING min(other) = point_id
         UNION SELECT other, origin FROM reach JOIN links USING (point_id)),
     clusters AS (
-        SELECT point_id AS other, dense_rank() OVER (ORDER BY min(origin)) - 1 AS cluster_no FROM reach GROUP BY point_id)
+        SELECT point_id AS other, dense_rank() OVER (ORDER BY min(origin)) - 1 AS cluster_no
+        FROM reach GROUP BY point_id)
     SELECT point_id, coalesce(min(cluster_no), -1)::INT AS cluster_no, count(*) >= 8 AS is_core
     FROM near LEFT JOIN clusters USING (other) GROUP BY point_id
 """

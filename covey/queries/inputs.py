@@ -87,7 +87,9 @@ def centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide vectors that are exactly 64 finite numbers, with their label as ``cluster_no``."""
     rows = load(spark, data_dir, layouts.EMBEDDINGS).filter(is_finite_vector("embedding", EMBEDDING_DIM))
-    return rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("features"), F.col("label").alias("cluster_no"))
+    return rows.select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("features"), F.col("label").alias("cluster_no")
+    )
 
 
 def each(template: str, values: Sequence, separator: str = ", ") -> str:
@@ -97,6 +99,8 @@ def each(template: str, values: Sequence, separator: str = ", ") -> str:
 
 AXES = range(1, POINT_DIM + 1)
 
+FINITE_SQL = "CASE WHEN isfinite({0}) THEN {0} END AS {0}"
+
 USABLE_POINTS_SQL = """
     SELECT point_id, features FROM feature_points
     WHERE len(features) = 5 AND len([x FOR x IN features IF isfinite(x)]) = 5
@@ -124,7 +128,8 @@ USABLE_POSTS_SQL = rf"""
 _PRICE = r"try_cast(regexp_extract(translate(trim({0}, ' '), '$,', ''), '^-?\d+(\.\d+)?$') AS DOUBLE)"
 
 PARSED_STOCK_SQL = rf"""
-    SELECT * REPLACE ({each(_PRICE + " AS {0}", PRICES)}), day(week_end)::INT AS day_no, month(week_end)::INT AS month_no,
+    SELECT * REPLACE ({each(_PRICE + " AS {0}", PRICES)}),
+        day(week_end)::INT AS day_no, month(week_end)::INT AS month_no,
         (week_end IS NULL AND coalesce(trim(week_date, ' '), '') <> '')::INT
         + {each(f"({_PRICE} IS NULL AND coalesce(trim({{0}}, ' '), '') <> '')::INT", PRICES, " + ")} AS n_unreadable
     FROM (

@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from covey.functions import text
 from covey.operators import columns, scaling
 from covey.plans import datasets
 from covey.plans.datasets import ENGAGEMENT, ENGAGEMENT_FEATURES, SALES, SENSOR, STOCK, STOCK_FEATURES
 from covey.queries import inputs
-from covey.queries.inputs import COMPLETE_PRODUCTS_SQL, PARSED_STOCK_SQL, USABLE_POINTS_SQL, USABLE_POSTS_SQL, each
+from covey.queries.inputs import (
+    COMPLETE_PRODUCTS_SQL,
+    FINITE_SQL,
+    PARSED_STOCK_SQL,
+    USABLE_POINTS_SQL,
+    USABLE_POSTS_SQL,
+    each,
+)
 from covey.sources.layouts import PLANT_MEASURES, PRICES, WEEKS
 from covey.sources.output import Output
 from covey.sources.tables import load
@@ -43,8 +49,8 @@ def prepare_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_stock_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock row with its date and prices as typed values, and how many of those texts were unreadable."""
-    raw = load(spark, data_dir, STOCK.layout).withColumn("n_unreadable", F.size(datasets.unreadable_stock_texts()))
-    return STOCK.parse(raw).select("row_id", "stock", "week_end", "day_no", "month_no", *PRICES, "n_unreadable")
+    parsed = STOCK.parse(load(spark, data_dir, STOCK.layout))
+    return parsed.select("row_id", "stock", "week_end", "day_no", "month_no", *PRICES, "n_unreadable")
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,9 @@ def drop_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled sales matrix in long form: one row per product and position of its feature vector."""
-    return inputs.unscaled_sales(spark, data_dir).selectExpr("id AS row_id", "posexplode(features) AS (feature_no, amount)")
+    return inputs.unscaled_sales(spark, data_dir).selectExpr(
+        "id AS row_id", "posexplode(features) AS (feature_no, amount)"
+    )
 
 
 def feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def _scaled_sql(rows: str, keys: str, names: Sequence[str], window: str = "") ->
         "coalesce((coalesce({0}, avg({0}) OVER w) - min({0}::DOUBLE) OVER w)"
         " / nullif(max({0}::DOUBLE) OVER w - min({0}::DOUBLE) OVER w, 0), 0) AS {0}"
     )
-    finite = each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", names)
+    finite = each(FINITE_SQL, names)
     return f"SELECT {keys}, {each(scaled, names)} FROM (SELECT {keys}, {finite} FROM ({rows})) WINDOW w AS ({window})"
 
 
@@ -129,13 +137,15 @@ STOCK_MATRIX_SQL = _scaled_sql(f"FROM ({PARSED_STOCK_SQL}) WHERE n_unreadable =
 ENGAGEMENT_MATRIX_SQL = _scaled_sql(USABLE_POSTS_SQL, "row_id", ENGAGEMENT_FEATURES)
 SALES_MATRIX_SQL = _scaled_sql(COMPLETE_PRODUCTS_SQL, "row_id, product_code", WEEKS)
 SENSOR_MATRIX_SQL = _scaled_sql("FROM plant_days", "row_id", PLANT_MEASURES)
-SCALED_PER_SELLER_SQL = _scaled_sql(USABLE_POSTS_SQL, "row_id, seller_id", ENGAGEMENT_FEATURES, "PARTITION BY seller_id")
+SCALED_PER_SELLER_SQL = _scaled_sql(
+    USABLE_POSTS_SQL, "row_id, seller_id", ENGAGEMENT_FEATURES, "PARTITION BY seller_id"
+)
 
 CLEAN_STOCK_SQL = f"""
     SELECT row_id, stock, week_end, day_no, month_no, {", ".join(PRICES)}, n_unreadable FROM ({PARSED_STOCK_SQL})
 """
 
-_FINITE_MEASURES = f"SELECT row_id, {each('CASE WHEN isfinite({0}) THEN {0} END AS {0}', PLANT_MEASURES)} FROM plant_days"
+_FINITE_MEASURES = f"SELECT row_id, {each(FINITE_SQL, PLANT_MEASURES)} FROM plant_days"
 
 IMPUTED_MEASURES_SQL = f"""
     SELECT row_id, {each("coalesce({0}, avg({0}) OVER ()) AS {0}", PLANT_MEASURES)},

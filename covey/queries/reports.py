@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covey.functions import scores
 from covey.functions.vectors import finite
 from covey.plans import runs
-from covey.queries.inputs import each
+from covey.queries.inputs import FINITE_SQL, each
 from covey.sources.layouts import RUN_LOG
 from covey.sources.output import Output
 from covey.sources.tables import load
@@ -84,7 +84,7 @@ BEST_RUNS_SQL = f"""
 RUN_LABELS_SQL = f"SELECT DISTINCT entry_id, {_LABEL} AS run_label FROM run_log"
 
 STACKED_RESULTS_SQL = f"""
-    SELECT run_id, algorithm, dataset, {each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", ["sse", "csm"])},
+    SELECT run_id, algorithm, dataset, {each(FINITE_SQL, ["sse", "csm"])},
         CASE WHEN algorithm <> 'dbscan' THEN k END AS k,
         {each("CASE WHEN algorithm = 'dbscan' THEN {0} END AS {0}", ["eps", "min_samples"])},
         CASE WHEN algorithm = 'agglomerative' THEN linkage END AS linkage

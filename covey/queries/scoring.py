@@ -88,7 +88,9 @@ def noise_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most typical and the five most outlying members of every cluster, for inspection."""
-    return metrics.cluster_extremes(inputs.members(spark, data_dir), POINT_DIM, by=_BY).withColumnRenamed("id", "point_id")
+    return metrics.cluster_extremes(inputs.members(spark, data_dir), POINT_DIM, by=_BY).withColumnRenamed(
+        "id", "point_id"
+    )
 
 
 def labeling_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +124,8 @@ def _silhouettes_sql(members: str) -> str:
     return f"""
         WITH members AS MATERIALIZED ({members}),
         scorable AS (
-            SELECT labeling FROM members GROUP BY labeling HAVING count(DISTINCT cluster_no) BETWEEN 2 AND count(*) - 1),
+            SELECT labeling FROM members GROUP BY labeling
+            HAVING count(DISTINCT cluster_no) BETWEEN 2 AND count(*) - 1),
         means AS (
             SELECT labeling, p.point_id, p.cluster_no, q.cluster_no AS other,
                 avg(list_distance(p.features, q.features)) FILTER (p.point_id <> q.point_id) AS distance
@@ -132,7 +135,8 @@ def _silhouettes_sql(members: str) -> str:
                 min(distance) FILTER (other = cluster_no) AS a, min(distance) FILTER (other <> cluster_no) AS b
             FROM means GROUP BY ALL)
         SELECT labeling, point_id, cluster_no,
-            CASE WHEN labeling IN (FROM scorable) THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS silhouette
+            CASE WHEN labeling IN (FROM scorable)
+            THEN coalesce((b - a) / nullif(greatest(a, b), 0), 0) END AS silhouette
         FROM sides
     """
 
@@ -213,7 +217,8 @@ SCORECARD_SQL = f"""
 
 CLUSTER_EXTREMES_SQL = f"""
     SELECT labeling, cluster_no, side,
-        row_number() OVER (PARTITION BY labeling, cluster_no, side ORDER BY direction * distance, point_id)::INT AS rank_no,
+        row_number() OVER (PARTITION BY labeling, cluster_no, side ORDER BY direction * distance, point_id)::INT
+            AS rank_no,
         point_id, distance
     FROM (SELECT *, round(sqrt(squared_distance), 9) AS distance FROM ({CENTROID_DISTANCES_SQL})),
         (VALUES ('typical', 1), ('outlying', -1)) AS sides(side, direction)

@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from covey.limits import MIN_TASK_ROWS, TASK_ROWS
+from covey.limits import MAX_PARTITIONS, MIN_TASK_ROWS, TASK_ROWS
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +23,7 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -105,7 +106,7 @@ def rows_per_task(frame: DataFrame, n_rows: int) -> int:
 
 def task_count(frame: DataFrame, n_rows: int) -> int:
     """The number of partitions for distance work on ``n_rows`` rows."""
-    return max(1, math.ceil(n_rows / rows_per_task(frame, n_rows)))
+    return min(max(1, math.ceil(n_rows / rows_per_task(frame, n_rows))), MAX_PARTITIONS)
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from covey.functions.text import is_blank
 from covey.functions.vectors import finite, quoted
+from covey.operators.columns import evaluated_once
 from covey.operators.skew import attach, numbered
 from covey.runtime import materialize
 from covey.sources.layouts import NULL_TOKENS, Feed
@@ -68,7 +69,9 @@ def judge_lines(lines: DataFrame, feed: Feed) -> JudgedLines:
     verdict = (
         verdict.when(F.isnull("fields"), "unclosed quote")
         .when(F.col("n_fields") != len(feed.fields), F.format_string(f"%d fields, not {len(feed.fields)}", "n_fields"))
-        .when(F.col("unreadable") > 0, F.concat(F.lit("unreadable "), F.get(_texts(feed.fields), F.col("unreadable") - 1)))
+        .when(
+            F.col("unreadable") > 0, F.concat(F.lit("unreadable "), F.get(_texts(feed.fields), F.col("unreadable") - 1))
+        )
     )
     if feed.key is not None:
         verdict = verdict.when(F.isnull(F.get("fields", list(feed.fields).index(feed.key))), f"missing {feed.key}")
@@ -78,9 +81,8 @@ def judge_lines(lines: DataFrame, feed: Feed) -> JudgedLines:
     values = F.zip_with("texts", types, lambda text, data_type: _field_value(text, data_type, feed.null_tokens))
     valued = split.withColumns({"fields": values, "n_fields": F.size("texts")})
     checked = valued.withColumn("unreadable", F.array_position(F.zip_with("fields", types, _is_readable), False))
-    # A generator keeps later filters on the verdict from being pushed down and parsing each line again.
-    outcome = F.inline(F.array(F.struct("fields", verdict.otherwise(ACCEPTED).alias("verdict"))))
-    return JudgedLines(checked.select(*columns, outcome), feed)
+    judged = evaluated_once(checked, {"verdict": verdict.otherwise(ACCEPTED)})
+    return JudgedLines(judged.select(*columns, "fields", "verdict"), feed)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

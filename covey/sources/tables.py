@@ -38,7 +38,9 @@ class Source:
             raise ValueError(f"{layout.name} cannot be read as {self.file_format}.")
         feed = replace(layout.feed, header=self.header or layout.feed.header)
         judged = read_feed(spark, self.path, feed).materialized()
-        not_in_files = {name: F.lit(None).cast(kind) for name, kind in layout.columns.items() if name not in feed.fields}
+        not_in_files = {
+            name: F.lit(None).cast(kind) for name, kind in layout.columns.items() if name not in feed.fields
+        }
         row_id = F.shiftleft("file_id", _LINE_BITS) + F.col("line_no")
         rows = judged.accepted().withColumns({**not_in_files, "row_id": row_id})
         return rows.select(*not_in_files, *feed.fields), judged.rejected()

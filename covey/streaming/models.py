@@ -121,7 +121,9 @@ def learn_centres(
         saved = Block(output.replace("summary", summary, batch=batch).toArrow())
 
         means, weights = _condense(saved["features"], saved["weight"], k, RESTARTS, seed)
-        centres = {"cluster_no": np.arange(len(means)), "n_points": weights.sum(), "n_absorbed": weights, "features": means}
+        centres = {
+            "cluster_no": np.arange(len(means)), "n_points": weights.sum(), "n_absorbed": weights, "features": means
+        }
         output.replace("centres", local_table(output.spark, centres, _CENTRES_SCHEMA).coalesce(1), batch=batch)
 
     return for_each_batch(points, output, absorb, interval)
@@ -132,7 +134,9 @@ def learnt_centres(output: Output) -> DataFrame:
     return output.read("centres", schema=_CENTRES_SCHEMA)
 
 
-def _condense(points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _condense(
+    points: np.ndarray, weights: np.ndarray, k: int, restarts: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     """At most ``k`` weighted means, in ascending order, that together keep the whole weight."""
     centres = best_centres(points, weights, k, restarts, np.random.default_rng(seed))
     labels, _ = nearest_row(points, centres)

@@ -12,7 +12,11 @@ from covey.sources.output import Output
 
 
 def for_each_batch(
-    stream: DataFrame, output: Output, handle: Callable[[DataFrame, int], None], interval: str | None, mode: str = "append"
+    stream: DataFrame,
+    output: Output,
+    handle: Callable[[DataFrame, int], None],
+    interval: str | None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle(rows, batch)`` for every micro-batch.
 

@@ -17,7 +17,9 @@ from covey.streaming.sinks import for_each_batch
 
 _GAPS_SCHEMA = "received_day date, measure string, n_lines bigint, n_missing bigint, mean_value double"
 _SELLER_KEYS = ["seller_id", "feature"]
-_SELLER_SCHEMA = "seller_id bigint, feature string, n_posts bigint, min_value bigint, max_value bigint, mean_value double"
+_SELLER_SCHEMA = """
+    seller_id bigint, feature string, n_posts bigint, min_value bigint, max_value bigint, mean_value double
+"""
 _RESULTS_SCHEMA = """
     run_id bigint, entry_id bigint, study_id bigint, dataset string, algorithm string,
     fit_seconds double, sse double, csm double

@@ -138,7 +138,9 @@ def affinities(points, perplexity):
             for _ in range(70):
                 shares = np.exp(-np.sqrt(low * high) * (gaps - gaps[0]))
                 p = shares[shares > 1e-300] / shares.sum()
-                low, high = (np.sqrt(low * high), high) if -p @ np.log(p) > np.log(perplexity) else (low, np.sqrt(low * high))
+                low, high = (np.sqrt(low * high), high) if -p @ np.log(p) > np.log(perplexity) else (
+                    low, np.sqrt(low * high)
+                )
         for j, share in zip(nearest, shares / shares.sum()):
             pairs[min(i, j), max(i, j)] = pairs.get((min(i, j), max(i, j)), 0) + share / (2 * len(points))
     return pairs

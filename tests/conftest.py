@@ -8,6 +8,7 @@ import pytest
 
 from covey import limits
 from covey.runtime import build_session
+from covey.sources.output import Output
 
 TINY_LIMITS = {
     limits.TASK_ROWS: 60,
@@ -25,9 +26,11 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxPlanStringLength": "0",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     }
     session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -39,6 +42,11 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data"))
 
 
+@pytest.fixture
+def output(spark, tmp_path):
+    return Output(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture
 def configured(spark):
     """A context manager that changes Spark settings or size bounds for a while."""

@@ -20,6 +20,17 @@ def frame_of(spark, points, partitions=3, **columns):
     return materialize(local_table(spark, values, f"id bigint, features array<double>{extra}").repartition(partitions))
 
 
+def rows_of(spark, layout, rows):
+    """A table of the given layout from dictionaries; columns they leave out are null."""
+    return local_table(spark, {name: [row.get(name) for row in rows] for name in layout.columns}, layout.ddl)
+
+
+def listed(frame, *names):
+    """The rows as sorted tuples."""
+    chosen = frame.select(*names) if names else frame
+    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+
+
 def column(frame, name):
     """One column in id order; nulls in numbers become NaN."""
     values = [row[name] for row in sorted(frame.select("id", name).collect(), key=lambda row: row["id"])]
@@ -30,7 +41,9 @@ def awkward_points(n, dim, seed=0):
     """Blobs of unequal density, scattered outliers, a few pairs of twins and one pile of a third of all rows."""
     rng = np.random.default_rng(seed)
     blob = rng.integers(4, size=n)
-    points = rng.uniform(-2, 2, (4, dim))[blob] + rng.normal(size=(n, dim)) * np.array([0.03, 0.1, 0.2, 0.3])[blob, None]
+    points = rng.uniform(-2, 2, (4, dim))[blob] + rng.normal(size=(n, dim)) * np.array([0.03, 0.1, 0.2, 0.3])[
+        blob, None
+    ]
     points[: n // 15] = rng.uniform(-4, 4, (n // 15, dim))
     points[-(n // 3) :] = points[-1]
     points[n // 4 : n // 4 + 5] = points[n // 2 : n // 2 + 5]

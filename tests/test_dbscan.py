@@ -88,7 +88,9 @@ def test_new_points_take_the_lowest_cluster_in_reach(spark, tiny_tasks):
 def test_components_of_a_graph_too_large_for_one_task(spark, configured):
     path = [(0, node, node + 1) for node in range(100, 160)]
     star = [(0, 900, leaf) for leaf in range(300, 380)]
-    edges = spark.createDataFrame([*path, *star, (1, 100, 900), (1, 5, 5)], "group_id long, left_id long, right_id long")
+    edges = spark.createDataFrame(
+        [*path, *star, (1, 100, 900), (1, 5, 5)], "group_id long, left_id long, right_id long"
+    )
     with configured({limits.TASK_EDGES: 20}):
         found = {(group, node): component for group, node, component in connected_components(edges).collect()}
     assert found == {

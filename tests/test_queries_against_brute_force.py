@@ -125,7 +125,9 @@ def test_loadings_and_reconstruction_error(data):
         assert (row.loading, row.scaled_mean, row.component_variance) == pytest.approx(expected, abs=1e-9)
     found, needed = data.run(reduction.pca_reconstruction_error, "row_id"), np.argmax(shares.cumsum() >= 0.9) + 1
     assert set(found.n_components) == {needed}
-    assert found.squared_error.to_numpy() == pytest.approx((brute.project(days, 38)[:, needed:] ** 2).sum(axis=1), abs=1e-9)
+    assert found.squared_error.to_numpy() == pytest.approx(
+        (brute.project(days, 38)[:, needed:] ** 2).sum(axis=1), abs=1e-9
+    )
 
 
 def test_sales_segments(data):
@@ -220,7 +222,8 @@ def test_density_sweep(data):
 
 def test_approximate_density(data):
     found, points = data.run(density.dbscan_approximate, "row_id"), data.reduced("stock")
-    gaps, labels, is_core = np.sqrt(brute.squares(points, points)), found.cluster_no.to_numpy(), found.is_core.to_numpy()
+    gaps = np.sqrt(brute.squares(points, points))
+    labels, is_core = found.cluster_no.to_numpy(), found.is_core.to_numpy()
     assert is_core[(gaps <= 0.2).sum(axis=1) >= 6].all() and not is_core[(gaps <= 0.21).sum(axis=1) < 6].any()
     together = labels[:, None] == labels
     assert together[(gaps <= 0.2) & is_core & is_core[:, None]].all()
@@ -262,7 +265,9 @@ def test_hierarchies_of_supplied_points(data):
     average = data.run(hierarchies.agglomerative_average, "point_id")
     assert average.cluster_no.tolist() == brute.cut(brute.merges(points, "average"), 5).tolist()
 
-    single, labels = data.run(hierarchies.agglomerative_single, "point_id"), brute.cut(brute.merges(points, "single"), 5)
+    single, labels = data.run(hierarchies.agglomerative_single, "point_id"), brute.cut(
+        brute.merges(points, "single"), 5
+    )
     gaps = np.sqrt([brute.squares(points[labels == c], points[labels != c]).min() for c in range(5)])
     assert single.cluster_no.tolist() == labels.tolist() and single.gap.to_numpy() == pytest.approx(gaps[labels])
 
@@ -302,7 +307,9 @@ def test_approximate_neighbours_and_affinities(data):
     found = data.run(maps.nearest_neighbours_approximate, "row_id", "squared_distance", "neighbour_id")
     assert found.rank_no.tolist() == list(range(1, 62)) * len(points)
     assert not found.duplicated(["row_id", "neighbour_id"]).any() and (found.row_id != found.neighbour_id).all()
-    squares = brute.squares(points, points)[np.searchsorted(ids, found.row_id), np.searchsorted(ids, found.neighbour_id)]
+    squares = brute.squares(points, points)[
+        np.searchsorted(ids, found.row_id), np.searchsorted(ids, found.neighbour_id)
+    ]
     assert found.squared_distance.tolist() == squares.tolist()
     assert np.mean(squares.reshape(-1, 61) <= brute.neighbours(points, 61)[1][:, -1:]) >= 0.9
 
@@ -316,7 +323,9 @@ def test_maps_keep_neighbours_together(data):
     assert found.iloc[:, :-2].to_numpy().tolist() == products[["row_id", "product_code", *WEEKS]].to_numpy().tolist()
     for points, placed in ((matrix(products, WEEKS), found), (data.points(), data.run(maps.tsne_embed, "point_id"))):
         assert brute.trustworthiness(points, matrix(placed, "xy")) >= 0.9
-        assert brute.kept_neighbours(points, matrix(placed, "xy")) > brute.kept_neighbours(points, brute.project(points, 2))
+        assert brute.kept_neighbours(points, matrix(placed, "xy")) > brute.kept_neighbours(
+            points, brute.project(points, 2)
+        )
 
 
 def test_comparison(data):
