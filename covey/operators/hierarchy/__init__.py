@@ -5,7 +5,8 @@ id is its lowest point id, and equal heights go to the lowest pair of ids.
 
 * ``linkages`` defines the heights.
 * ``tree`` builds the merge table in passes, from ``panels`` (merges that a tile can prove on its own) and
-  ``mutual`` (merges across tiles). ``members`` measures complete and average heights from the points.
+  ``mutual`` (merges across tiles). ``searches`` finds partners within a panel, and ``members`` measures
+  complete and average heights from the points.
 * ``spanning`` does single linkage as a minimum spanning tree.
 * ``cuts`` turns a merge table into labels.
 * ``clustering`` holds the operators that tie these together.

@@ -71,9 +71,13 @@ class Components:
         explained = np.cumsum(self.ratios)
         return int(np.argmax(explained >= min(share, explained[-1]))) + 1
 
+    def score_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """The centred rows' coordinates along the components. Equal rows get equal scores."""
+        return project(vectors - self.mean, self.axes)
+
     def scores(self, features: Column | str = "features") -> Column:
-        """The centred vector's coordinates along the components. Equal vectors get equal scores."""
-        return vector_function(lambda vectors: project(vectors - self.mean, self.axes), "array<double>")(features)
+        """The scores of an array column."""
+        return vector_function(self.score_vectors, "array<double>")(features)
 
     def transform(self, points: DataFrame) -> DataFrame:
         """``points`` with their features replaced by their scores."""

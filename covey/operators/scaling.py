@@ -67,6 +67,12 @@ class Scaler:
                 scaled[name] = "0D" if impute else f"if({value} IS NULL, NULL, 0D)"
         return _replace(frame, scaled)
 
+    def scale_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        """Imputing and scaling for a matrix inside a task, with the same result as :meth:`scale`."""
+        means, lows, highs = np.array([self.means, self.lows, self.highs], dtype=float)
+        filled = np.where(np.isfinite(vectors), vectors, means)
+        return np.divide(filled - lows, highs - lows, out=np.zeros(vectors.shape), where=highs > lows)
+
     def _filled_sql(self) -> list[str]:
         return [f"coalesce({finite_sql(name)}, {double_sql(mean)})" for name, mean in zip(self.names, self.means)]
 
@@ -104,7 +110,7 @@ def minmax_scale_by(frame: DataFrame, names: Sequence[str], group: str) -> DataF
 def column_profile(frame: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per column (``measure``): counts of values and gaps, range, mean and sample deviation."""
     long_form = _finite_values(frame, names, *by).unpivot(list(by), list(map(quoted, names)), "measure", "value")
-    return long_form.groupBy(*by, "measure").agg(
+    profile = long_form.groupBy(*by, "measure").agg(
         F.count("value").alias("n_values"),
         F.count_if(F.isnull("value")).alias("n_missing"),
         F.min("value").alias("min_value"),
@@ -112,6 +118,11 @@ def column_profile(frame: DataFrame, names: Sequence[str], by: Sequence[str] = (
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
     )
+    if by:
+        return profile
+    # A table without rows still has its columns.
+    measures = frame.sparkSession.tvf.explode(F.lit(list(names))).toDF("measure")
+    return measures.join(profile, "measure", "left").fillna(0, ["n_values", "n_missing"])
 
 
 def _finite_values(frame: DataFrame, names: Sequence[str], *keys: str) -> DataFrame:

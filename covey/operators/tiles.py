@@ -55,7 +55,7 @@ class Tiling:
     tile_rows: int
 
     @classmethod
-    def fit(cls, points: DataFrame, n_rows: int, tile_rows: int, position: Column) -> Tiling:
+    def fit(cls, points: DataFrame, n_rows: int, tile_rows: int, position: Column, along_gaps: bool = False) -> Tiling:
         """Choose cuts from a sample of a few dozen positions per tile."""
         tile_rows = max(tile_rows, math.ceil(n_rows / MAX_TILES.of(points)))
         if round(n_rows / tile_rows) <= 1:
@@ -64,7 +64,8 @@ class Tiling:
         drawn = points.filter(uniform(0, GROUP, "id") < per_tile / tile_rows)
         sample = Block(drawn.select(GROUP, "id", position.alias("position")).toArrow()).sorted_by("id")
         groups = ((group, rows) for group, rows in runs_of(sample[GROUP]) if round(len(rows) / per_tile) > 1)
-        return cls({group: split(sample["position"][rows], per_tile)[0] for group, rows in groups}, tile_rows)
+        splits = {group: split(sample["position"][rows], per_tile, along_gaps)[0] for group, rows in groups}
+        return cls(splits, tile_rows)
 
     @property
     def n_tiles(self) -> int:

@@ -73,19 +73,17 @@ class Dataset:
         parsed = self._parsed(raw, F.struct("*").alias(_AS_READ))
         return parsed.filter("reason IS NOT NULL").select(f"{_AS_READ}.*", "reason")
 
-    def unscaled_points(self, raw: DataFrame) -> DataFrame:
+    def unscaled_points(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The usable rows as points in their own units, with any gaps left open."""
-        return assemble(self.accepted(raw), "row_id", self.feature_names(raw))
+        return assemble(self.accepted(raw), "row_id", self.feature_names(raw), keep)
 
     def summarize(self, raw: DataFrame) -> RawSummary:
         """The means, bounds and moments of the features over the usable rows."""
         return summarize(self.unscaled_points(raw), len(self.feature_names(raw)), RawSummary)
 
     def points(self, raw: DataFrame, scaler: Scaler, keep: Sequence[str] = ()) -> DataFrame:
-        """The usable rows as scaled points, with the columns ``keep`` in their own units."""
-        kept = self.accepted(raw).withColumn("kept", F.struct("row_id", *keep))
-        points = assemble(scaler.scale(kept, self.imputes), "row_id", scaler.names, ["kept"])
-        return points.select("id", *(f"kept.{name}" for name in keep), "features")
+        """The usable rows as scaled points, with the further columns ``keep``."""
+        return assemble(scaler.scale(self.accepted(raw), self.imputes), "row_id", scaler.names, keep)
 
     def _parsed(self, raw: DataFrame, *carried: Column) -> DataFrame:
         return self.parse(require_columns(raw, self.layout.columns, f"The {self.name} input").select("*", *carried))

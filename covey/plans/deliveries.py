@@ -92,9 +92,8 @@ def screen_readings(lines: DataFrame, states: Output, output: Output) -> DataFra
     model, cores = Model.load(states), states.read("core_points")
     judged = delivered(lines, PLANT_FEED).materialized()
     output.replace("quarantine", judged.rejected())
-    scaled = model.scaler.scale(judged.accepted(), impute=True)
-    scores = model.components.scores(vector(map(quoted, model.scaler.names)))
-    points = materialize(scaled.select("file_id", "line_no", scores.alias("features")))
+    scores = model.scores(vector(map(quoted, model.scaler.names)))
+    points = materialize(judged.accepted().select("file_id", "line_no", scores.alias("features")))
     any_core = cores.first()
     matched = match_to_cores(points, cores, any_core.eps) if any_core else points.withColumn("cluster_no", F.lit(NOISE))
     readings = output.replace("readings", matched)

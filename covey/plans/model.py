@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
-from covey.operators.blocks import local_table
+from covey.operators.blocks import local_table, vector_function
 from covey.operators.kmeans import Centres, fit_kmeans
 from covey.operators.pca import Components
 from covey.operators.scaling import Scaler
@@ -57,9 +57,15 @@ class Model:
         """The model with ``k`` centres fitted on its projected ``points``, numbered by ascending first score."""
         return replace(self, centres=fit_kmeans(points, self.dim, [k], seed=seed)[k].ascending())
 
+    def scores(self, features: Column | str = "features") -> Column:
+        """Raw feature vectors imputed, scaled and projected, all in one step on Arrow batches."""
+        scaler, components = self.scaler, self.components
+        chain = vector_function(lambda raw: components.score_vectors(scaler.scale_vectors(raw)), "array<double>")
+        return chain(features)
+
     def project(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The usable rows of a table or stream as points in component space."""
-        return self.components.transform(self.dataset.points(raw, self.scaler, keep))
+        return self.dataset.unscaled_points(raw, keep).withColumn("features", self.scores())
 
     def label(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The projected rows with their nearest centre's ``cluster_no`` and ``squared_distance``."""

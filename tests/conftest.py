@@ -1,6 +1,7 @@
 """The Spark session, the data folders, and size bounds small enough to make tiny tables behave like huge ones."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -32,7 +33,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
     }
-    session = build_session("local[8]", settings)
+    session = build_session("local[8, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,6 +43,17 @@ def data_dir(request):
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--data"))
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir):
+    """A query's result as an Arrow table. The selected tests name their queries, which all run side by side."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    queries = dict.fromkeys(query for test in tests for mark in test.iter_markers("runs") for query in mark.args)
+    with ThreadPoolExecutor(6) as pool:
+        futures = {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in queries}
+        yield lambda query: futures[query].result()
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def output(spark, tmp_path):
     return Output(spark, str(tmp_path / "output"))

@@ -6,6 +6,10 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+
+# Marks a test with the queries whose results it takes from the result_of fixture.
+runs = pytest.mark.runs.with_args
 
 
 @cache

@@ -111,9 +111,9 @@ def test_pruning_loses_no_pair_within_the_radius(points, radius):
 
 
 @quickly
-@given(lattices)
-def test_cells_contain_their_points(points):
-    splits, members = space.split(points, 5)
+@given(lattices, st.booleans())
+def test_cells_contain_their_points(points, along_gaps):
+    splits, members = space.split(points, 5, along_gaps)
     for cell, rows in enumerate(members):
         assert (splits.cell_of(points[rows]) == cell).all()
         assert ((splits.low[cell] < points[rows]) & (points[rows] <= splits.high[cell])).all()

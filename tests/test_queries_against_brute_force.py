@@ -13,7 +13,7 @@ from covey.queries.loading import PLANT_LINES_SQL
 from covey.sources.layouts import PLANT_MEASURES, WEEKS
 from tests import brute
 from tests.support import assert_good_kmeans
-from tests.tables import run_sql
+from tests.tables import run_sql, runs
 
 MATRICES = {
     "stock": (prepared.STOCK_MATRIX_SQL, STOCK_FEATURES),
@@ -27,12 +27,12 @@ WIDE_VECTORS_SQL = "FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x I
 class Data:
     """The tables of one data folder as NumPy matrices in id order, and query results as pandas frames."""
 
-    def __init__(self, spark, data_dir):
-        self.spark, self.data_dir = spark, data_dir
+    def __init__(self, result_of, data_dir):
+        self.result_of, self.data_dir = result_of, data_dir
         self.reduced, self.tree = cache(self._reduced), cache(self._tree)
 
     def run(self, query, *order):
-        return query(self.spark, self.data_dir).toArrow().to_pandas().sort_values(list(order))
+        return self.result_of(query).to_pandas().sort_values(list(order))
 
     def table(self, sql, order="row_id"):
         return run_sql(self.data_dir, f"FROM ({sql}) ORDER BY {order}").to_pandas()
@@ -55,8 +55,8 @@ class Data:
 
 
 @pytest.fixture(scope="module")
-def data(spark, data_dir):
-    return Data(spark, data_dir)
+def data(result_of, data_dir):
+    return Data(result_of, data_dir)
 
 
 def matrix(frame, names):
@@ -90,12 +90,14 @@ def assert_kmeans_scores(row, points, k):
     assert_rate(row, points.shape[1])
 
 
+@runs(reduction.pca_project)
 def test_projection(data):
     found = data.run(reduction.pca_project, "row_id")
     assert found.row_id.tolist() == data.ids("sales")
     assert scores(found) == pytest.approx(data.reduced("sales"), abs=1e-9)
 
 
+@runs(reduction.pca_variance_study, streams.stream_pca_variance)
 def test_variance_curves(data):
     found = data.run(reduction.pca_variance_study, "component")
     for name in MATRICES:
@@ -108,6 +110,7 @@ def test_variance_curves(data):
     assert set(streamed.n_rows) == {len(data.ids("sales"))}
 
 
+@runs(reduction.pca_variance_ratio, reduction.pca_cumulative_variance)
 def test_variance_of_supplied_vectors(data):
     ratios = data.run(reduction.pca_variance_ratio, "component").ratio
     assert ratios.to_numpy() == pytest.approx(brute.principal_axes(data.points())[0])
@@ -116,6 +119,7 @@ def test_variance_of_supplied_vectors(data):
     assert running.to_numpy() == pytest.approx(brute.principal_axes(vectors)[0].cumsum())
 
 
+@runs(reduction.pca_loadings, reduction.pca_reconstruction_error)
 def test_loadings_and_reconstruction_error(data):
     days = data.scaled("sensor")
     shares, axes = brute.principal_axes(days)
@@ -130,16 +134,19 @@ def test_loadings_and_reconstruction_error(data):
     )
 
 
+@runs(segmentation.kmeans_sales_segments)
 def test_sales_segments(data):
     found, points = data.run(segmentation.kmeans_sales_segments, "row_id"), data.reduced("sales")
     assert_good_kmeans(points, found.cluster_no.to_numpy(), 2)
     assert found.squared_distance.sum() == pytest.approx(brute.sse(points, found.cluster_no.to_numpy()))
 
 
+@runs(segmentation.kmeans_points)
 def test_kmeans_on_supplied_points(data):
     assert_good_kmeans(data.points(), data.run(segmentation.kmeans_points, "point_id").cluster_no.to_numpy(), 2)
 
 
+@runs(segmentation.kmeans_engagement_profile)
 def test_engagement_profile(data):
     found, points = data.run(segmentation.kmeans_engagement_profile, "cluster_no"), data.reduced("engagement")
     squares, posts = brute.squares(points, scores(found)), data.table(inputs.USABLE_POSTS_SQL)
@@ -151,6 +158,7 @@ def test_engagement_profile(data):
     assert scores(found) == pytest.approx(np.array([points[labels == c].mean(axis=0) for c in range(3)]), abs=0.005)
 
 
+@runs(streams.stream_score_posts)
 def test_posts_scored_on_the_stream(data):
     found, points = data.run(streams.stream_score_posts, "row_id"), data.reduced("engagement")
     assert scores(found) == pytest.approx(points, abs=1e-9)
@@ -158,6 +166,7 @@ def test_posts_scored_on_the_stream(data):
     assert found.groupby("cluster_no").pc1.mean().is_monotonic_increasing
 
 
+@runs(segmentation.kmeans_sweep, segmentation.sse_elbow)
 def test_kmeans_sweep_and_elbow(data):
     for k, found in data.run(segmentation.kmeans_sweep, "row_id").groupby("k"):
         assert_good_kmeans(data.reduced("sensor"), found.cluster_no.to_numpy(), k)
@@ -168,6 +177,7 @@ def test_kmeans_sweep_and_elbow(data):
         assert 0.75 * best <= row.sse <= 1.05 * best
 
 
+@runs(segmentation.kmeans_per_seller)
 def test_segments_per_seller(data):
     found, posts = data.run(segmentation.kmeans_per_seller, "row_id"), data.table(inputs.USABLE_POSTS_SQL)
     assert found.row_id.tolist() == posts.row_id.tolist()
@@ -176,6 +186,7 @@ def test_segments_per_seller(data):
         assert_good_kmeans(points, found.cluster_no[found.seller_id == seller].to_numpy(), 3)
 
 
+@runs(segmentation.kmeans_quarter_holdout)
 def test_second_quarter_is_held_out(data):
     rows = data.table(f"FROM ({inputs.PARSED_STOCK_SQL}) WHERE n_unreadable = 0 AND quarter_no IN (1, 2)")
     features, first = matrix(rows, STOCK_FEATURES), (rows.quarter_no == 1).to_numpy()
@@ -188,6 +199,7 @@ def test_second_quarter_is_held_out(data):
     assert found[first].groupby("cluster_no").pc1.mean().is_monotonic_increasing
 
 
+@runs(segmentation.kmeans_wide_vectors)
 def test_wide_vectors(data):
     scaled = brute.scale(np.stack(data.table(WIDE_VECTORS_SQL, "vec_id").embedding).astype(float))
     needed = np.argmax(brute.principal_axes(scaled)[0].cumsum() >= 0.9) + 1
@@ -196,6 +208,7 @@ def test_wide_vectors(data):
     assert_good_kmeans(brute.project(scaled, needed), found.cluster_no.to_numpy(), 10)
 
 
+@runs(segmentation.kmeans_warm_start)
 def test_warm_start(data):
     found, points = data.run(segmentation.kmeans_warm_start, "cluster_no"), data.points()
     for preset, stored in data.table(inputs.USABLE_CENTRES_SQL, "cluster_no").groupby("preset"):
@@ -206,6 +219,7 @@ def test_warm_start(data):
         assert (set(refreshed.n_steps), refreshed.cluster_no.tolist()) == ({n_steps}, stored.cluster_no.tolist())
 
 
+@runs(density.dbscan_engagement, density.core_distances)
 def test_density_of_posts_and_their_core_distances(data):
     points = data.reduced("engagement")
     assert_dbscan(data.run(density.dbscan_engagement, "row_id"), points, 0.07, 9)
@@ -213,6 +227,7 @@ def test_density_of_posts_and_their_core_distances(data):
     assert found == pytest.approx(np.sqrt(brute.neighbours(points, 8)[1][:, -1]), abs=1e-9)
 
 
+@runs(density.dbscan_sweep)
 def test_density_sweep(data):
     settings = data.run(density.dbscan_sweep, "row_id").groupby(["eps", "min_samples"])
     assert list(settings.groups) == [(0.35, 15), (0.35, 20), (0.4, 15), (0.4, 20)]
@@ -220,6 +235,7 @@ def test_density_sweep(data):
         assert_dbscan(found, data.reduced("sales"), eps, min_samples)
 
 
+@runs(density.dbscan_approximate)
 def test_approximate_density(data):
     found, points = data.run(density.dbscan_approximate, "row_id"), data.reduced("stock")
     gaps = np.sqrt(brute.squares(points, points))
@@ -231,6 +247,7 @@ def test_approximate_density(data):
     assert ((gaps <= 0.21) & is_core & together).any(axis=1)[labels >= 0].all()
 
 
+@runs(density.dbscan_per_plant, hierarchies.agglomerative_per_plant)
 def test_studies_per_plant(data):
     by_density = data.run(density.dbscan_per_plant, "row_id")
     by_linkage = data.run(hierarchies.agglomerative_per_plant, "row_id")
@@ -241,6 +258,7 @@ def test_studies_per_plant(data):
         assert by_linkage.cluster_no[by_linkage.plant_id == plant].tolist() == expected.tolist()
 
 
+@runs(density.dbscan_score_deliveries)
 def test_delivered_readings_meet_the_saved_states(data):
     days, readings = data.scaled("sensor"), matrix(data.table(PLANT_LINES_SQL, "file_id, line_no"), PLANT_MEASURES)
     scaled = brute.scale(readings, fitted_on=matrix(data.table("FROM plant_days"), PLANT_MEASURES))
@@ -252,6 +270,7 @@ def test_delivered_readings_meet_the_saved_states(data):
     assert found.cluster_no.tolist() == [labels[row].min() if row.any() else -1 for row in near]
 
 
+@runs(hierarchies.agglomerative_ward, hierarchies.agglomerative_complete)
 @pytest.mark.parametrize(
     ("query", "name", "linkage"),
     [(hierarchies.agglomerative_ward, "stock", "ward"), (hierarchies.agglomerative_complete, "sensor", "complete")],
@@ -260,6 +279,7 @@ def test_hierarchy_of_a_dataset(data, query, name, linkage):
     assert data.run(query, "row_id").cluster_no.tolist() == brute.cut(data.tree(name, linkage), 2).tolist()
 
 
+@runs(hierarchies.agglomerative_average, hierarchies.agglomerative_single, hierarchies.ward_merge_tree)
 def test_hierarchies_of_supplied_points(data):
     points, ids = data.points(), data.table(inputs.USABLE_POINTS_SQL, "point_id").point_id.to_numpy()
     average = data.run(hierarchies.agglomerative_average, "point_id")
@@ -275,6 +295,7 @@ def test_hierarchies_of_supplied_points(data):
     assert data.run(hierarchies.ward_merge_tree, "right_id").to_numpy() == pytest.approx(np.array(expected), rel=1e-9)
 
 
+@runs(hierarchies.agglomerative_sweep)
 def test_hierarchy_sweep(data):
     cuts = data.run(hierarchies.agglomerative_sweep, "row_id").groupby(["linkage", "k"])
     assert len(cuts) == 16
@@ -282,6 +303,7 @@ def test_hierarchy_sweep(data):
         assert found.cluster_no.tolist() == brute.cut(data.tree("sales", linkage), k).tolist()
 
 
+@runs(hierarchies.agglomerative_micro_clusters)
 def test_micro_clusters(data):
     found, points = data.run(hierarchies.agglomerative_micro_clusters, "row_id"), data.reduced("engagement")
     micro = found.micro_no.to_numpy()
@@ -292,6 +314,7 @@ def test_micro_clusters(data):
         assert found[f"{linkage}_no"].tolist() == brute.cut(brute.merges(moved, linkage), 3).tolist()
 
 
+@runs(scoring.silhouette_estimate)
 def test_silhouette_estimate(data):
     types = data.table(inputs.USABLE_POSTS_SQL).status_type.fillna("").str.strip(" ").str.lower().to_numpy()
     names, labels = np.unique(types[types != ""], return_inverse=True)
@@ -301,6 +324,7 @@ def test_silhouette_estimate(data):
     assert found.mean_silhouette.to_numpy() == pytest.approx(np.bincount(labels, exact) / np.bincount(labels), abs=0.01)
 
 
+@runs(maps.nearest_neighbours_approximate, maps.tsne_affinities)
 def test_approximate_neighbours_and_affinities(data):
     products = data.table(inputs.COMPLETE_PRODUCTS_SQL)
     points, ids = matrix(products, WEEKS), products.row_id.to_numpy()
@@ -318,6 +342,7 @@ def test_approximate_neighbours_and_affinities(data):
     assert dict(zip(zip(pairs.low_id, pairs.high_id), pairs.affinity)) == pytest.approx(expected, rel=1e-8, abs=1e-15)
 
 
+@runs(maps.sales_embedding, maps.tsne_embed)
 def test_maps_keep_neighbours_together(data):
     products, found = data.table(inputs.COMPLETE_PRODUCTS_SQL), data.run(maps.sales_embedding, "row_id")
     assert found.iloc[:, :-2].to_numpy().tolist() == products[["row_id", "product_code", *WEEKS]].to_numpy().tolist()
@@ -328,6 +353,7 @@ def test_maps_keep_neighbours_together(data):
         )
 
 
+@runs(studies.compare_algorithms)
 def test_comparison(data):
     found = data.run(studies.compare_algorithms, "dataset", "algorithm")
     assert len(found) == 12
@@ -339,6 +365,7 @@ def test_comparison(data):
         assert_kmeans_scores(centred, points, settings.k)
 
 
+@runs(studies.sales_parameter_sweep)
 def test_parameter_sweep(data):
     runs = {row.setting: row for row in data.run(studies.sales_parameter_sweep, "setting").itertuples()}
     points = data.reduced("sales")
@@ -351,6 +378,7 @@ def test_parameter_sweep(data):
         assert_scores(runs[f"{eps:.2f}/{min_samples}"], points, brute.dbscan(points, eps, min_samples)[0])
 
 
+@runs(studies.tune_dataset_parameters)
 def test_tuned_settings_give_usable_clusterings(data):
     found = data.run(studies.tune_dataset_parameters, "dataset")
     assert found.dataset.tolist() == sorted(MATRICES)

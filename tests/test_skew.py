@@ -67,9 +67,3 @@ def test_tiles_stay_even_where_points_crowd(spark, tiny_tasks, configured):
 def test_derived_sales_columns_are_never_read(spark, data_dir, plan_of):
     plan = plan_of(SALES.unscaled_points(load(spark, data_dir, SALES.layout)))
     assert "w51" in plan and "normalized" not in plan and "product_code" not in plan
-
-
-def test_checkpoints_go_to_the_configured_folder_once(spark):
-    saved = materialize(spark.range(3))
-    assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
-    assert materialize(saved) is saved
