@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 from dataclasses import fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +23,21 @@ from covey.plans.sweep import DEFAULT_GRID, Grid, sweep_parameters
 from covey.plans.tuning import as_overrides, tune_datasets
 from covey.runtime import build_session
 from covey.sources.delimited import read_feed
-from covey.sources.layouts import FEEDS
+from covey.sources.layouts import DELIVERY_LINES, FEEDS, RUN_LOG, SELLER_POSTS
 from covey.sources.output import Output
-from covey.sources.tables import CSV, PARQUET, Source
+from covey.sources.tables import CSV, PARQUET, Source, read_stream
+from covey.streaming import models, tables
 
 _SHOWN_ROWS = 30
 
+# For each table that a stream keeps current: the layout it reads, the job, and the table's reader.
+_STREAMS = {
+    "sensor_gaps": (DELIVERY_LINES, tables.load_plant_deliveries, tables.sensor_gaps),
+    "seller_statistics": (SELLER_POSTS, tables.track_seller_statistics, tables.seller_statistics),
+    "run_results": (RUN_LOG, tables.track_run_results, tables.run_results),
+    "variance_curve": (SALES.layout, partial(models.track_variance, SALES), models.variance_curve),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its main result."""
@@ -96,6 +106,13 @@ def _embed(options: argparse.Namespace, output: Output) -> DataFrame:
     return placed.select("row_id", "product_code", "x", "y")
 
 
+def _stream(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Keep a table current from the Parquet files that arrive in a folder, resuming where the last run stopped."""
+    layout, start, result = _STREAMS[options.table]
+    start(read_stream(output.spark, options.input, layout), output, options.interval).awaitTermination()
+    return result(output)
+
+
 def _source(options: argparse.Namespace) -> Source:
     return Source(options.input, options.format, options.header)
 
@@ -169,4 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--seed", type=int, default=SEED)
     sub.add_argument("--steps", type=int, default=STEPS)
     sub.add_argument("--approximate", action="store_true", help="find neighbours approximately, for large catalogues")
+
+    sub = command(_stream, inputs=())
+    sub.add_argument("--input", required=True, metavar="PATH")
+    sub.add_argument("--table", required=True, choices=_STREAMS)
+    sub.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
     return parser

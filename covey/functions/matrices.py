@@ -60,7 +60,8 @@ def quick_squares(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice,
     Yields the rows, their squared distances to all right points, and per row a bound on the rounding
     error of the small entries; that of the large ones is negligible in proportion.
     """
-    origin = right.mean(axis=0)
+    some = np.sort(right[:: len(right) // 16 + 1], axis=0)
+    origin = some[len(some) // 2]
     left, right = left - origin, right - origin
     left_norms, right_norms = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
     left_terms = np.column_stack([-2 * left, left_norms, np.ones(len(left))])

@@ -32,7 +32,7 @@ from covey.operators.blocks import Block, fold_blocks, map_groups, vector_functi
 from covey.operators.kmeans import lloyd_steps
 from covey.operators.neighbours import LIST_SCHEMA, exact_search, merge_lists, pack_lists
 from covey.operators.tiles import TILE_KEYS, meet
-from covey.runtime import materialize, materialize_counted, rows_per_task, task_count
+from covey.runtime import materialize, materialize_counted, rows_per_task, spread, task_count
 
 RECALL = 0.95
 
@@ -72,7 +72,7 @@ def probing_search(candidates: DataFrame, dim: int, k: int, recall: float = RECA
     if n_cells < 2:
         return exact_search(candidates, dim, k)
     partitions = task_count(candidates, n_rows)
-    candidates = materialize(candidates.repartition(partitions, "id"))
+    candidates = materialize(spread(candidates, n_rows))
     sample = Block(candidates.orderBy(uniform(seed, "id")).limit(n_cells + _TRIAL_POINTS).toArrow())["features"]
     cells = _fit_cells(candidates, sample[:n_cells], rows_per_task(candidates, n_rows))
     n_probes = _probes_needed(candidates, cells.centres, sample[n_cells:], k, recall)

@@ -111,6 +111,12 @@ def task_count(frame: DataFrame, n_rows: int) -> int:
     return min(max(1, math.ceil(n_rows / rows_per_task(frame, n_rows))), MAX_PARTITIONS)
 
 
+def spread(points: DataFrame, n_rows: int) -> DataFrame:
+    """Checkpointed points over enough partitions to keep every core busy; a large table is left as it is."""
+    wanted = min(task_count(points, n_rows), points.sparkSession.sparkContext.defaultParallelism)
+    return points if points.rdd.getNumPartitions() >= wanted else points.repartition(wanted, "id")
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit the Spark work of ``job`` for all ``items`` at once, and return the results in order."""
     with ThreadPoolExecutor() as pool:

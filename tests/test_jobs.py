@@ -102,6 +102,26 @@ def test_the_map_is_published_with_the_weekly_figures(spark, sales_csv, output):
     assert (brute.neighbours(places, 5)[0] // 20 == np.arange(40)[:, None] // 20).all()
 
 
+def test_files_are_loaded_and_a_stream_is_caught_up_from_the_command_line(spark, sales_csv, data_dir, output):
+    cli.main(["load", "--input", sales_csv, "--feed", "products", "--output", output.path])
+    assert (output.read("rows").count(), output.read("quarantine").first().reason) == (41, "2 fields, not 107")
+    for _ in range(2):
+        cli.main(
+            ["stream", "--input", f"{data_dir}/run_log.parquet", "--table", "run_results", "--output", output.path]
+        )
+    run_ids = load(spark, data_dir, layouts.RUN_LOG).select("run_id").distinct()
+    assert listed(output.read("run_results"), "run_id") == listed(run_ids)
+
+
+def test_tuned_settings_feed_the_comparison(spark, data_dir, output):
+    source = ["--sensor", inputs.source(data_dir, SENSOR).path]
+    cli.main(["tune", *source, "--output", output.location("tuned")])
+    cli.main(["compare", *source, "--tuned", output.location("tuned"), "--output", output.path])
+    names = ("pca_components", "eps", "min_samples")
+    used = output.read("scorecard").filter("algorithm = 'dbscan'")
+    assert listed(used, *names) == listed((output / "tuned").read("settings"), *names)
+
+
 def test_deliveries_may_be_applied_again_and_out_of_order(spark, output):
     stored = [{"row_id": n, "product_code": code, "w0": n} for n, code in enumerate(["a", "a", "b", "B"])]
     newer = {(1, 9): [PRODUCTS_FEED.header, *(product_line(c, [w] * 52) for c, w in [("b", 7), ("b", ""), ("c", 8)])]}
