@@ -55,12 +55,13 @@ def split(positions: np.ndarray, size: float, along_gaps: bool = False) -> tuple
 
     ``along_gaps`` prefers cuts between clumps of positions to cells of equal population.
     """
-    columns = np.ascontiguousarray(positions.T)
+    columns, choose_cut = np.ascontiguousarray(positions.T), _sparsest_cut if along_gaps else _even_cut
     everywhere = np.full(len(columns), np.inf)
     nodes, cells, pending = [None], [], [(0, np.arange(len(positions)), -everywhere, everywhere)]
     while pending:
         node, rows, low, high = pending.pop()
-        if (chosen := _choose_cut(columns, rows, round(len(rows) / size), along_gaps)) is None:
+        n_cells = round(len(rows) / size)
+        if n_cells <= 1 or (chosen := choose_cut(columns, rows, n_cells)) is None:
             nodes[node] = (0, 0.0, -1 - len(cells))
             cells.append((rows, low, high))
             continue
@@ -148,24 +149,24 @@ def near_blocks(
             yield rows[reaches], near
 
 
-def _choose_cut(columns: np.ndarray, rows: np.ndarray, n_cells: int, along_gaps: bool) -> tuple[int, float] | None:
-    """The axis and value at which to part ``rows`` that are to fill ``n_cells``; ``None`` if they stay together."""
-    if n_cells <= 1:
-        return None
+def _even_cut(columns: np.ndarray, rows: np.ndarray, n_cells: int) -> tuple[int, float] | None:
+    """The axis and value that part ``rows`` in the ratio of their future cells; ``None`` if all are equal."""
     for some_rows in (rows[:: len(rows) // 64 + 1], rows):
         spreads = (columns[:, some_rows] - columns[:, rows[:1]]).var(axis=1)
         if spreads.any():
-            values = np.sort(columns[spreads.argmax(), rows])
-            n_below = _best_divide(values, n_cells) if along_gaps else len(rows) * (n_cells // 2) // n_cells
-            n_below = min(n_below, np.searchsorted(values, values[-1]))
-            middle = (values[n_below - 1] + values[n_below]) / 2
-            return spreads.argmax(), middle if middle < values[-1] else values[n_below - 1]
+            values = columns[spreads.argmax(), rows]
+            below_top = values[values < values.max()]
+            place = min(len(rows) * (n_cells // 2) // n_cells, len(below_top)) - 1
+            return spreads.argmax(), np.partition(below_top, place)[place]
     return None
 
 
-def _best_divide(values: np.ndarray, n_cells: int) -> int:
-    """How many ascending values fall below the cut with most variance between its sides (Otsu, 1979)."""
-    fewest = max(len(values) // min(2 * n_cells, 8), 1)
-    counts = np.arange(fewest, len(values) - fewest + 1)
-    between = np.square(np.cumsum(values - values.mean())[counts - 1]) / (counts * (len(values) - counts))
-    return counts[between.argmax()]
+def _sparsest_cut(columns: np.ndarray, rows: np.ndarray, n_cells: int) -> tuple[int, float] | None:
+    """The cut on any axis where positions lie thinnest, weighed against how evenly it parts them."""
+    values, margin = np.sort(columns[:, rows], axis=1), len(rows) // 100
+    fewest = max(len(rows) // 12, margin + 1)
+    n_below = np.arange(fewest, len(rows) - fewest + 1)
+    before, after = values[:, n_below - 1 - margin], values[:, n_below + margin]
+    best = np.unravel_index(((after - before) * n_below * (len(rows) - n_below)).argmax(), before.shape)
+    middle = (before[best] + after[best]) / 2
+    return (best[0], middle) if middle < after[best] else _even_cut(columns, rows, n_cells)
