@@ -102,15 +102,14 @@ def _parse_stock(raw: DataFrame) -> DataFrame:
     values = {"week_date": parse_date("week_date")} | {name: parse_currency(name) for name in PRICES}
     parsed = evaluated_once(raw, {f"{name}_value": value for name, value in values.items()})
     is_unreadable = {name: F.isnull(f"{name}_value") & ~is_blank(name) for name in values}
-    return parsed.withColumns(
-        {
-            **{name: F.col(f"{name}_value") for name in PRICES},
-            "week_end": F.col("week_date_value"),
-            **date_parts("week_date_value"),
-            "n_unreadable": sum(flag.cast("int") for flag in is_unreadable.values()),
-            "reason": F.coalesce(*(F.when(flag, f"unreadable {name}") for name, flag in is_unreadable.items())),
-        }
-    ).drop(*(f"{name}_value" for name in values))
+    reason = F.coalesce(*(F.when(flag, f"unreadable {name}") for name, flag in is_unreadable.items()))
+    typed = {
+        **{name: F.col(f"{name}_value") for name in PRICES},
+        "week_end": F.col("week_date_value"),
+        **date_parts("week_date_value"),
+        "n_unreadable": sum(flag.cast("int") for flag in is_unreadable.values()),
+    }
+    return evaluated_once(parsed, {"reason": reason}).withColumns(typed).drop(*(f"{name}_value" for name in values))
 
 
 def _parse_posts(raw: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
+import re
 from functools import reduce
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -7,9 +9,10 @@ from covey.operators.columns import MissingColumnsError, assemble, drop_by_prefi
 from covey.operators.moments import RawSummary
 from covey.operators.pca import cumulative_variance, fit_components, pca, pca_by
 from covey.operators.scaling import Scaler, impute_mean, minmax_scale, minmax_scale_by
-from covey.plans.datasets import SALES, STOCK, prepare
+from covey.plans.datasets import DATASETS, SALES, STOCK, prepare
+from covey.plans.model import reduce_dataset
 from covey.sources.layouts import WEEKS
-from covey.sources.tables import Source
+from covey.sources.tables import CSV, Source, table_path
 from tests import brute
 from tests.support import awkward_points, column, frame_of, listed, rows_of
 
@@ -121,3 +124,15 @@ def test_any_number_of_derived_sales_columns_is_ignored_but_an_absent_week_is_an
     products.drop("w7").write.parquet(output.location("input"))
     with pytest.raises(MissingColumnsError, match="product_weeks table .* lacks the column.s. w7"):
         prepare(SALES, Source(output.location("input")), output)
+
+
+@pytest.mark.parametrize("dataset", DATASETS.values(), ids=DATASETS)
+def test_csv_files_give_the_same_points_as_the_table(spark, data_dir, tmp_path, output, dataset):
+    path, feed = tmp_path / "export.csv", dataset.layout.feed
+    rows = duckdb.read_parquet(table_path(data_dir, dataset.layout)).order("row_id").select(*feed.fields)
+    rows.write_csv(str(path), header=feed.header is not None)
+    path.write_text(re.sub(r"-?\b(nan|inf)\b", "NaN", path.read_text("utf-8")), "utf-8")
+
+    sources = Source(str(path), CSV), Source(table_path(data_dir, dataset.layout))
+    from_csv, from_table = (column(reduce_dataset(dataset, dataset.load(s, output), 2), "features") for s in sources)
+    assert from_csv == pytest.approx(from_table, abs=1e-9)
