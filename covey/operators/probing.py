@@ -21,6 +21,7 @@ from covey.functions.matrices import (
     nearest_row,
     nearest_rows,
     paired_squares,
+    quick_squares,
     row_chunks,
     runs_of,
     shortlist,
@@ -37,7 +38,7 @@ from covey.runtime import materialize, materialize_counted, rows_per_task, sprea
 RECALL = 0.95
 
 _TRIAL_POINTS = 400
-_VISITORS_AT_ONCE = 4_096
+_VISITORS_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,11 @@ class _Cells:
     sizes: np.ndarray
     tile_rows: int
 
+    def nearest(self, points: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` cells nearest to each point, its own first."""
+        chunks = quick_squares(points, self.centres)
+        return np.vstack([np.argsort(squares, axis=1)[:, :count].astype(np.int32) for _, squares, _ in chunks])
+
     def tile_of(self, cells: np.ndarray, draws: np.ndarray | float) -> np.ndarray:
         """The tile of a point in each cell; ``draws`` in [0, 1] spread a large cell over its tiles."""
         starts = np.cumsum(self.sizes) - self.sizes
@@ -71,20 +77,20 @@ def probing_search(candidates: DataFrame, dim: int, k: int, recall: float = RECA
     n_cells = min(math.isqrt(n_rows), n_rows // k, BROADCAST_VALUES.of(candidates) // dim)
     if n_cells < 2:
         return exact_search(candidates, dim, k)
-    partitions = task_count(candidates, n_rows)
     candidates = materialize(spread(candidates, n_rows))
     sample = Block(candidates.orderBy(uniform(seed, "id")).limit(n_cells + _TRIAL_POINTS).toArrow())["features"]
     cells = _fit_cells(candidates, sample[:n_cells], rows_per_task(candidates, n_rows))
+    partitions = task_count(candidates, n_rows)
     n_probes = _probes_needed(candidates, cells.centres, sample[n_cells:], k, recall)
 
-    probe = vector_function(lambda features: nearest_rows(features, cells.centres, n_probes)[0], "array<int>")
+    probe = vector_function(partial(cells.nearest, count=n_probes), "array<int>")
     tile_of = vector_function(cells.tile_of, "int")
     filed = materialize(
         candidates.withColumn("probes", probe("features"))
         .withColumn("cell", F.col("probes")[0])
         .withColumn("tile", tile_of("cell", uniform(seed + 1, "id")))
     )
-    schema = f"{LIST_SCHEMA}, features array<double>, radius double, probes array<int>, tiles array<int>"
+    schema = f"{LIST_SCHEMA}, features array<double>, radius double, cell int, probes array<int>, tiles array<int>"
     at_home = materialize(map_groups(filed, TILE_KEYS, partial(_start_lists, cells=cells, k=k), schema, partitions))
     visits = at_home.withColumn("tile", F.explode("tiles")).drop("neighbours", "tiles")
     abroad = meet(visits, filed.drop("probes"), partial(_search_probes, k=k), LIST_SCHEMA, n_rows, partitions)
@@ -128,7 +134,7 @@ def _start_lists(tile: Block, cells: _Cells, k: int):
         is_full = len(near) >= k
         probes = tile["probes"][rows] if is_full else np.tile(np.arange(len(cells.sizes)), (len(rows), 1))
         yield {
-            **tile.pick("id", "features", rows=rows),
+            **tile.pick("id", "features", "cell", rows=rows),
             "neighbours": pack_lists(seekers, tile["id"][near[found]], squares)[1],
             "radius": np.sqrt(squares[k - 1 :: k]) if is_full else np.inf,
             "probes": probes,
@@ -140,19 +146,36 @@ def _search_probes(visitors: Block, residents: Block, k: int):
     """For each visitor, the ``k`` nearest residents within its radius among the cells that it probes."""
     residents = residents.sorted_by("id")
     members_of = dict(runs_of(residents["cell"]))
-    for batch in map(Block, visitors.sorted_by("id").arrow.to_batches(_VISITORS_AT_ONCE)):
-        points, limits, others = batch["features"], np.square(batch["radius"]), residents["features"]
-        askers, shortlists = np.repeat(np.arange(len(batch)), batch.lengths("probes")), []
-        for cell, requests in runs_of(batch.flat("probes")):
-            if cell in members_of:
-                rows, members = askers[requests], members_of[cell]
-                seekers, found, squares = shortlist(points[rows], others[members], k, limits[rows])
-                shortlists.append((rows[seekers], members[found], squares))
-        if shortlists:
-            seekers, found, squares = map(np.concatenate, zip(*shortlists))
-            kept = lowest_per_row(seekers, squares, k)
-            seekers, found, squares = seekers[kept], found[kept], squares[kept]
-            for pairs in row_chunks(len(kept), points.shape[1]):
-                squares[pairs] = paired_squares(points[seekers[pairs]], others[found[pairs]])
-            gainers, lists = pack_lists(seekers, residents["id"][found], squares)
-            yield {"id": batch["id"][gainers], "neighbours": lists}
+    others = residents["features"]
+    # Visitors from the same cell probe much the same cells, which makes for few and large matrix products.
+    together = visitors.arrow.take(np.lexsort((visitors["id"], visitors["cell"])))
+    for batch in map(Block, together.to_batches(_VISITORS_AT_ONCE)):
+        seekers, found = _nearest_in_probes(batch, others, members_of, k)
+        squares = np.empty(len(found))
+        for pairs in row_chunks(len(found), others.shape[1]):
+            squares[pairs] = paired_squares(batch["features"][seekers[pairs]], others[found[pairs]])
+        gainers, lists = pack_lists(seekers, residents["id"][found], squares)
+        yield {"id": batch["id"][gainers], "neighbours": lists}
+
+
+def _nearest_in_probes(batch: Block, others: np.ndarray, members_of: dict[int, np.ndarray], k: int):
+    """Pairs of positions in ``batch`` and in ``others``, at most ``k`` for each of the former, in its order."""
+    limits, askers = np.square(batch["radius"]), np.repeat(np.arange(len(batch)), batch.lengths("probes"))
+    pool = [(askers[:0], askers[:0], limits[:0])]
+
+    def best_of_pool():
+        seekers, found, squares = map(np.concatenate, zip(*pool))
+        kept = lowest_per_row(seekers, squares, k)
+        return seekers[kept], found[kept], squares[kept]
+
+    for cell, requests in sorted(runs_of(batch.flat("probes")), key=lambda run: -len(run[1])):
+        if cell in members_of:
+            rows, members = askers[requests], members_of[cell]
+            seekers, found, squares = shortlist(batch["features"][rows], others[members], k, limits[rows])
+            pool.append((rows[seekers], members[found], squares))
+        if sum(len(squares) for _, _, squares in pool) > 2 * k * len(batch):
+            # Whoever has a full list by now accepts only nearer points from the remaining cells.
+            seekers, found, squares = best_of_pool()
+            pool, counts = [(seekers, found, squares)], np.bincount(seekers, minlength=len(batch))
+            limits[counts == k] = np.abs(squares[counts.cumsum()[counts == k] - 1])
+    return best_of_pool()[:2]
