@@ -18,6 +18,7 @@ from covey.plans.datasets import DATASETS, SALES, prepare
 from covey.plans.deliveries import load_lines
 from covey.plans.embedding import embed_sales
 from covey.plans.model import Model
+from covey.plans.runs import format_report
 from covey.plans.segments import segment
 from covey.plans.sweep import DEFAULT_GRID, Grid, sweep_parameters
 from covey.plans.tuning import as_overrides, tune_datasets
@@ -72,10 +73,8 @@ def _compare(options: argparse.Namespace, output: Output) -> DataFrame:
     overrides = as_overrides(Output(output.spark, options.tuned).read("settings")) if options.tuned else {}
     for dataset, setting, value in options.set:
         overrides.setdefault(dataset, {})[setting] = value
-    compare_algorithms(_sources(options), output, overrides)
-    return output.read("report").orderBy("algorithm", "dataset").select(
-        "algorithm", "run_label", "time_text", "sse_text", "csm_text"
-    )
+    scores = compare_algorithms(_sources(options), output, overrides)
+    return format_report(scores, []).orderBy("algorithm", "run_label")
 
 
 def _sweep(options: argparse.Namespace, output: Output) -> DataFrame:
