@@ -74,6 +74,11 @@ class Step:
         """The summed squared moves of the centres."""
         return float(np.square(self.means - self.centres.positions).sum())
 
+    @property
+    def keeps_order(self) -> bool:
+        """No centre passes another along the first axis, so numbering them by position is stable."""
+        return np.array_equal(self.means[:, 0].argsort(), self.centres.positions[:, 0].argsort())
+
 
 def lloyd_steps(
     points: DataFrame, fits: Sequence[np.ndarray], earlier: Sequence[np.ndarray] | None = None
@@ -264,8 +269,8 @@ def _refine(points: DataFrame, moving: dict[int, Step], settled_shift: float, ma
             few_changed = step.n_changed <= _SETTLED_CHANGES * step.centres.sizes.sum()
             if is_sound and not step.n_changed:
                 fits[k] = step
-            elif is_sound and few_changed and before.shift <= settled_shift:
-                # Both figures describe the earlier centres, so those are the ones known to have settled.
+            elif is_sound and few_changed and before.shift <= settled_shift and before.keeps_order:
+                # These figures describe the earlier centres, so those are the ones known to have settled.
                 fits[k] = before
             else:
                 moving[k] = step
