@@ -81,11 +81,7 @@ def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``frame`` and evaluate ``aggregates`` over it in the same pass."""
     shared_folder(frame.sparkSession)
-    observation, measures = Observation(), {**aggregates, "n_rows": F.count("*")}
-    saved = frame.observe(observation, *(value.alias(name) for name, value in measures.items())).checkpoint()
-    figures = observation.get
-    _CHECKPOINT_ROWS[saved] = figures["n_rows"]
-    return saved, figures
+    return _saved(frame, lambda observed: observed.checkpoint(), aggregates)
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -94,10 +90,29 @@ def stage(frame: DataFrame) -> DataFrame:
     A checkpoint inherits the optimizer's size estimate, which is multiplied at every join. Long loops
     of self-joins call this instead, so that each pass is planned from the true size.
     """
+    return stage_measured(frame)[0]
+
+
+def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`stage`, and evaluate ``aggregates`` over ``frame`` in the same pass."""
     spark = frame.sparkSession
     folder = fresh_folder(spark, "stage")
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+
+    def write(observed: DataFrame) -> DataFrame:
+        observed.write.parquet(folder)
+        return spark.read.schema(frame.schema).parquet(folder)
+
+    return _saved(frame, write, aggregates)
+
+
+def _saved(
+    frame: DataFrame, save: Callable[[DataFrame], DataFrame], aggregates: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation, measures = Observation(), {**aggregates, "n_rows": F.count("*")}
+    saved = save(frame.observe(observation, *(value.alias(name) for name, value in measures.items())))
+    figures = observation.get
+    _CHECKPOINT_ROWS[saved] = figures["n_rows"]
+    return saved, figures
 
 
 def rows_per_task(frame: DataFrame, n_rows: int) -> int:
