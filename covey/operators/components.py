@@ -12,7 +12,7 @@ from covey.limits import TASK_EDGES
 from covey.operators.blocks import Block, map_groups
 from covey.operators.skew import attach, top_rows
 from covey.operators.tiles import GROUP, TILE_KEYS, WHOLE_GROUP, Tiles
-from covey.runtime import materialize, materialize_counted, stage, task_count
+from covey.runtime import frees_stages, materialize, materialize_counted, stage, task_count
 
 EDGE_SCHEMA = "left_id bigint, right_id bigint"
 
@@ -23,6 +23,7 @@ _SCOUTED_TILES = 16
 _LINK_STEP = 512
 
 
+@frees_stages
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(group_id, id, component)`` for each end of the edges ``(group_id, left_id, right_id)``.
 
@@ -41,6 +42,7 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("component", column)).select(*rows.columns)
 
 
+@frees_stages
 def link_within(tiles: Tiles) -> DataFrame:
     """Label each point with the lowest id it can reach by hops of at most its group's ``radius``.
 

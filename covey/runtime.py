@@ -6,8 +6,11 @@ import math
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
@@ -40,6 +43,9 @@ _FOLDER_LOCK = threading.Lock()
 # The row counts of live checkpoints, by which operators avoid checkpointing what their caller just did.
 _CHECKPOINT_ROWS: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
+# The folders that the running operator has staged, if it frees them when it ends.
+_STAGED_FOLDERS: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with settings that suit these jobs. The operators run in any other session too."""
@@ -97,6 +103,7 @@ def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     """Like :func:`stage`, and evaluate ``aggregates`` over ``frame`` in the same pass."""
     spark = frame.sparkSession
     folder = fresh_folder(spark, "stage")
+    _STAGED_FOLDERS.get([]).append(folder)
 
     def write(observed: DataFrame) -> DataFrame:
         observed.write.parquet(folder)
@@ -105,6 +112,42 @@ def stage_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
     return _saved(frame, write, aggregates)
 
 
+def frees_stages(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: if the operator staged any tables, checkpoint its result and then delete just those tables."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        folders = []
+        token = _STAGED_FOLDERS.set(folders)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _STAGED_FOLDERS.reset(token)
+        if folders:
+            result, _ = materialize_measured(result)
+        for folder in folders:
+            file_system, path = hadoop_path(result.sparkSession, folder)
+            file_system.delete(path, True)
+        return result
+
+    return run
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while a loop rereads it. Whatever is lost there is read again from its source."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``location``, and its path object."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _saved(
     frame: DataFrame, save: Callable[[DataFrame], DataFrame], aggregates: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:

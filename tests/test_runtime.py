@@ -1,6 +1,8 @@
 """Where lineage is cut, and that results survive failed tasks."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +11,7 @@ from covey.operators import blocks
 from covey.operators.dbscan import dbscan
 from covey.operators.hierarchy import agglomerative
 from covey.operators.kmeans import fit_kmeans
-from covey.runtime import materialize, shared_folder
+from covey.runtime import frees_stages, materialize, shared_folder, stage
 from tests import brute
 from tests.support import awkward_points, column, frame_of
 
@@ -20,6 +22,19 @@ def test_checkpoints_go_to_the_configured_folder_once(spark):
     assert materialize(saved) is saved
 
 
+def test_an_operator_frees_the_tables_that_it_staged_and_no_others(spark):
+    callers, files = stage(spark.range(3)), []
+
+    @frees_stages
+    def doubled(rows):
+        staged = stage(rows.selectExpr("2 * id AS id"))
+        files.extend(staged.inputFiles())
+        return staged
+
+    assert sorted(row.id for row in doubled(callers).collect()) == [0, 2, 4] and callers.count() == 3
+    assert files and not any(Path(urlparse(name).path).exists() for name in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
