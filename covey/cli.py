@@ -8,29 +8,38 @@ from dataclasses import fields
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from covey.operators.hierarchy import LINKAGES
 from covey.operators.neighbours import exact_search
+from covey.operators.pca import VARIANCE_CUT_OFF
 from covey.operators.probing import probing_search
-from covey.operators.tsne import PERPLEXITY, SEED, STEPS
+from covey.operators.silhouette import TOLERANCE
+from covey.operators.tsne import MAX_STEPS, PERPLEXITY, SEED
 from covey.plans.comparison import DATASET_SETTINGS, Settings, compare_algorithms, variance_study
-from covey.plans.datasets import DATASETS, SALES, prepare
+from covey.plans.datasets import DATASETS, SALES, SENSOR, prepare
 from covey.plans.deliveries import load_lines
 from covey.plans.embedding import embed_sales
 from covey.plans.model import Model
+from covey.plans.own_table import Study, feed_output, load_undeclared, study_table
+from covey.plans.periods import publish_state_periods
 from covey.plans.runs import format_report
 from covey.plans.segments import segment
 from covey.plans.sweep import DEFAULT_GRID, Grid, sweep_parameters
 from covey.plans.tuning import as_overrides, tune_datasets
+from covey.plans.weekly_sales import build_product_weeks, refresh_segments
 from covey.runtime import build_session
-from covey.sources.delimited import read_feed
+from covey.sources.delimited import read_feed, read_lines
 from covey.sources.layouts import DELIVERY_LINES, FEEDS, RUN_LOG, SELLER_POSTS
 from covey.sources.output import Output
-from covey.sources.tables import CSV, PARQUET, Source, read_stream
+from covey.sources.tables import CSV, PARQUET, Source, read_stream, read_table
 from covey.streaming import models, tables
 
 _SHOWN_ROWS = 30
 
+# The name under which a folder of CSV files without a declared layout is loaded.
+_OWN_FEED = "input"
+
 # For each table that a stream keeps current: the layout it reads, the job, and the table's reader.
 _STREAMS = {
     "sensor_gaps": (DELIVERY_LINES, tables.load_plant_deliveries, tables.sensor_gaps),
@@ -53,6 +62,44 @@ def _load(options: argparse.Namespace, output: Output) -> DataFrame:
     return load_lines(read_feed(output.spark, options.input, feed), output)
 
 
+def _infer(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Find the columns and types of CSV files with a header, load them, and quarantine the lines that do not fit."""
+    lines = read_lines(output.spark, options.input).withColumn("feed", F.lit(_OWN_FEED))
+    return load_undeclared(lines, output).columns.drop("feed").orderBy("column_no")
+
+
+def _study(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Run the comparison on a table or CSV files of any layout, taking the numeric columns as features."""
+    if options.format == CSV:
+        _infer(options, output)
+        table, keys = feed_output(output, _OWN_FEED).read("rows"), [*options.keys, "file_id", "line_no"]
+    else:
+        table, keys = output.spark.read.parquet(options.input), options.keys
+    study = Study(settings=Settings(**_given(Settings, options)), **_given(Study, options))
+    if (scores := study_table(table, keys, output, study)) is None:
+        raise SystemExit("The input has no numeric column that varies.")
+    return format_report(scores, []).orderBy("algorithm")
+
+
+def _weeks(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Sum a Parquet log of sales into 52 weekly quantities per product and year."""
+    sales = output.spark.read.parquet(options.input)
+    return build_product_weeks(sales, output, options.product, options.sold_at, options.quantity)
+
+
+def _refresh(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Bring the product segments up to date after deliveries, and show how many products moved."""
+    stored, _ = _source(options).read(output.spark, SALES.layout)
+    lines = read_table(output.spark, options.deliveries, DELIVERY_LINES)
+    return refresh_segments(stored, lines, output).groupBy("movement").count()
+
+
+def _periods(options: argparse.Namespace, output: Output) -> DataFrame:
+    """Publish each plant's calendar of usual and abnormal periods."""
+    days, _ = _source(options).read(output.spark, SENSOR.layout)
+    return publish_state_periods(days.fillna({"plant_id": 0}), output).orderBy("plant_id", "first_day")
+
+
 def _prepare(options: argparse.Namespace, output: Output) -> DataFrame:
     """Turn one dataset into a feature matrix scaled to [0, 1]."""
     return prepare(DATASETS[options.dataset], _source(options), output)
@@ -60,7 +107,8 @@ def _prepare(options: argparse.Namespace, output: Output) -> DataFrame:
 
 def _variance(options: argparse.Namespace, output: Output) -> DataFrame:
     """Show how much variance each principal component of each dataset explains."""
-    return output.replace("variance", variance_study(output.spark, _sources(options))).orderBy("dataset", "component")
+    curves = variance_study(output.spark, _sources(options), options.cut_off)
+    return output.replace("variance", curves).orderBy("dataset", "component")
 
 
 def _tune(options: argparse.Namespace, output: Output) -> DataFrame:
@@ -73,13 +121,13 @@ def _compare(options: argparse.Namespace, output: Output) -> DataFrame:
     overrides = as_overrides(Output(output.spark, options.tuned).read("settings")) if options.tuned else {}
     for dataset, setting, value in options.set:
         overrides.setdefault(dataset, {})[setting] = value
-    scores = compare_algorithms(_sources(options), output, overrides)
+    scores = compare_algorithms(_sources(options), output, overrides, tolerance=options.tolerance)
     return format_report(scores, []).orderBy("algorithm", "run_label")
 
 
 def _sweep(options: argparse.Namespace, output: Output) -> DataFrame:
     """Fit and score a grid of settings on one dataset."""
-    grid = Grid(**{field.name: getattr(options, field.name) for field in fields(Grid)})
+    grid = Grid(**_given(Grid, options))
     return sweep_parameters(_source(options), output, grid, DATASETS[options.dataset]).orderBy("algorithm", "setting")
 
 
@@ -101,7 +149,7 @@ def _score(options: argparse.Namespace, output: Output) -> DataFrame:
 def _embed(options: argparse.Namespace, output: Output) -> DataFrame:
     """Lay products out on a flat t-SNE map."""
     search = probing_search if options.approximate else exact_search
-    placed = embed_sales(_source(options), output, options.perplexity, options.seed, options.steps, search)
+    placed = embed_sales(_source(options), output, options.perplexity, options.seed, options.max_steps, search)
     return placed.select("row_id", "product_code", "x", "y")
 
 
@@ -112,6 +160,10 @@ def _stream(options: argparse.Namespace, output: Output) -> DataFrame:
     return result(output)
 
 
+def _given(settings_class: type, options: argparse.Namespace) -> dict:
+    return {field.name: getattr(options, field.name) for field in fields(settings_class) if field.name in options}
+
+
 def _source(options: argparse.Namespace) -> Source:
     return Source(options.input, options.format, options.header)
 
@@ -151,17 +203,45 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--header" if len(inputs) == 1 else f"--{name}-header", metavar="LINE", help=header_help)
         return sub
 
+    def add_tolerance(sub: argparse.ArgumentParser, default: float | None) -> None:
+        sub.add_argument("--tolerance", type=float, default=default, help="error of mean silhouettes; 0 is exact")
+
+    def add_cut_off(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--cut-off", type=float, default=VARIANCE_CUT_OFF, help="share of the variance that is enough")
+
     sub = command(_load, inputs=())
     sub.add_argument("--input", required=True, metavar="PATH")
     sub.add_argument("--feed", required=True, choices=[feed.name for feed in FEEDS])
 
+    command(_infer, inputs=()).add_argument("--input", required=True, metavar="PATH")
+
+    sub = command(_study, inputs=())
+    sub.add_argument("--input", required=True, metavar="PATH")
+    sub.add_argument("--format", choices=[PARQUET, CSV], default=PARQUET)
+    for name in ("--keys", "--leave-out", "--leave-out-prefixes"):
+        sub.add_argument(name, nargs="*", default=[], metavar="NAME")
+    sub.add_argument("--n-components", type=int, help="components to keep, instead of those that reach the cut-off")
+    for name in ("k", "eps", "min_samples", "linkage", "restarts", "max_steps", "seed"):
+        default = getattr(Study().settings, name)
+        sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default)
+    add_cut_off(sub)
+    add_tolerance(sub, None)
+
+    sub = command(_weeks, inputs=())
+    sub.add_argument("--input", required=True, metavar="PATH")
+    for name in ("--product", "--sold-at", "--quantity"):
+        sub.add_argument(name, required=True, metavar="COLUMN")
+
+    command(_refresh).add_argument("--deliveries", required=True, metavar="PATH", help="table of delivered lines")
+    command(_periods)
     command(_prepare).add_argument("--dataset", required=True, choices=DATASETS)
-    command(_variance, list(DATASETS))
+    add_cut_off(command(_variance, list(DATASETS)))
     command(_tune, list(DATASETS))
 
     sub = command(_compare, list(DATASETS))
     sub.add_argument("--tuned", metavar="PATH", help="output folder of the tune job, to take settings from")
     sub.add_argument("--set", action="append", default=[], type=_override, metavar="DATASET.SETTING=VALUE")
+    add_tolerance(sub, TOLERANCE)
 
     sub = command(_sweep)
     sub.add_argument("--dataset", choices=DATASETS, default=SALES.name)
@@ -170,7 +250,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--eps-values", type=float, nargs="*", default=DEFAULT_GRID.eps_values)
     sub.add_argument("--min-samples-values", type=int, nargs="*", default=DEFAULT_GRID.min_samples_values)
     sub.add_argument("--linkages", choices=LINKAGES, nargs="*", default=DEFAULT_GRID.linkages)
+    sub.add_argument("--restarts", type=int, default=DEFAULT_GRID.restarts)
+    sub.add_argument("--max-steps", type=int, default=DEFAULT_GRID.max_steps)
     sub.add_argument("--seed", type=int, default=DEFAULT_GRID.seed)
+    add_cut_off(sub)
+    add_tolerance(sub, TOLERANCE)
 
     sub = command(_segment)
     sub.add_argument("--dataset", choices=DATASETS, default=SALES.name)
@@ -183,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_embed)
     sub.add_argument("--perplexity", type=float, default=PERPLEXITY)
     sub.add_argument("--seed", type=int, default=SEED)
-    sub.add_argument("--steps", type=int, default=STEPS)
+    sub.add_argument("--max-steps", "--steps", type=int, default=MAX_STEPS)
     sub.add_argument("--approximate", action="store_true", help="find neighbours approximately, for large catalogues")
 
     sub = command(_stream, inputs=())

@@ -140,6 +140,28 @@ def sums_by(labels: np.ndarray, values: np.ndarray, n_labels: int) -> np.ndarray
     return np.column_stack([np.bincount(labels, column, n_labels) for column in values.T])
 
 
+def best_assignment(gains: np.ndarray) -> np.ndarray:
+    """For each row of a square matrix its own column, such that the summed gain is highest (Kuhn, 1955)."""
+    size = len(gains)
+    owners, row_prices, column_prices = np.full(size + 1, -1), np.zeros(size), np.zeros(size + 1)
+    for row in range(size):
+        # The new row starts in a spare last column; the cheapest chain of moves ends in a column that is free.
+        owners[size], column = row, size
+        slack, came_from, seen = np.full(size, np.inf), np.full(size, size), np.zeros(size + 1, bool)
+        while owners[column] >= 0:
+            seen[column] = True
+            costs = -gains[owners[column]] - row_prices[owners[column]] - column_prices[:size]
+            cheaper = ~seen[:size] & (costs < slack)
+            slack[cheaper], came_from[cheaper] = costs[cheaper], column
+            column = np.where(seen[:size], np.inf, slack).argmin()
+            row_prices[owners[seen]] += slack[column]
+            column_prices[seen] -= slack[column]
+            slack = slack - slack[column]
+        while column != size:
+            owners[column], column = owners[came_from[column]], came_from[column]
+    return np.argsort(owners[:size])
+
+
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the sets of ``left[i]`` and ``right[i]``. ``roots`` maps each position to the lowest in its set."""
     while (apart := roots[left] != roots[right]).any():

@@ -14,6 +14,7 @@ _MONTH_FIRST_DATE = r"([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _SHORT_TIME = r"[0-9]{1,2}:[0-9]{2}"
 _FULL_TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_DAY_LABEL = r"\AD-([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -39,6 +40,13 @@ def parse_datetime(text: Column | str) -> Column:
     return _parse_calendar_text(text, f"{_MONTH_FIRST_DATE} {_SHORT_TIME}|{_ISO_DATE} {_FULL_TIME}", "timestamp_ntz")
 
 
+def parse_day_label(text: Column | str) -> Column:
+    """A real date written ``D-d/M/yy``. Years below 69 are 20yy, and the others 19yy."""
+    day, month, year = (F.regexp_extract(F.trim(text), _DAY_LABEL, part).try_cast("int") for part in (1, 2, 3))
+    full_year = year + F.when(year < 69, 2000).otherwise(1900)
+    return F.concat(full_year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
 def date_parts(date: Column | str) -> dict[str, Column]:
     """The columns ``day_no`` (day of month) and ``month_no``, ready for ``withColumns``."""
     return {"day_no": F.dayofmonth(date), "month_no": F.month(date)}

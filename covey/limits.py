@@ -41,8 +41,8 @@ PANEL_CLUSTERS = Limit("spark.covey.panelClusters", 2_200)
 # Edges of a graph that one task may resolve into components; larger graphs are contracted first.
 TASK_EDGES = Limit("spark.covey.taskEdges", 1_000_000)
 
-# Rows of the weighted sample on which k-means looks for its starting centres.
-SEEDING_ROWS = Limit("spark.covey.seedingRows", 4_000)
+# Nodes along one side of a t-SNE density grid, a multiple of 32; a larger map gets more grids.
+GRID_SIDE = Limit("spark.covey.gridSide", 512)
 
 # No stage is given more tasks than this; beyond it, each task works through several bounded groups.
 MAX_PARTITIONS = 200_000

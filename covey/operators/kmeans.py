@@ -1,34 +1,43 @@
 """k-means whose result does not depend on how the rows are partitioned.
 
-Restarts run in parallel tasks on a weighted sample. Their results compete on the whole table, and the
-winner is refined there by Lloyd steps until it has settled. One step is one scan without a shuffle of
-rows, and it advances any number of fits at once.
+Starts come from k-means|| over all rows (``seeding``). Every distinct restart then takes Lloyd steps on all
+rows until it has settled, and the lowest inertia wins. One step is one scan without a shuffle of rows, and it
+advances any number of fits at once.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covey.functions.matrices import nearest_row, sums_by
-from covey.functions.vectors import double_sql, mean_vector, total_variance, vector
-from covey.limits import BROADCAST_VALUES, SEEDING_ROWS, TASK_ROWS
+from covey.functions.vectors import double_sql, vector
+from covey.limits import BROADCAST_VALUES
 from covey.operators.blocks import Block, fold_blocks, map_groups, vector_function
-from covey.operators.seeding import MAX_STEPS, TOLERANCE, best_centres, weighted_sample
-from covey.operators.skew import attach, each_below
-from covey.runtime import materialize, materialize_counted, materialize_measured, stage, task_count
+from covey.operators.seeding import (
+    MAX_STEPS,
+    TOLERANCE,
+    cells_by,
+    cells_of,
+    finished_cells,
+    starting_centres,
+    variance_of,
+)
+from covey.operators.skew import attach, top_rows
+from covey.runtime import cached, frees_stages, materialize, materialize_counted, stage_measured, task_count
 
 RESTARTS = 20
 
-_RESTARTS_PER_TASK = 5
-_SAMPLE_PER_CENTRE = 100
-_COMPRESSION_STEPS = 4
+# A compression has settled once moving its centres lowers its inertia by less than this share.
+_SETTLED_COMPRESSION = 0.003
+
+# The nearest centre is found by generated code if the centres hold at most this many numbers, else by NumPy.
+_INLINE_VALUES = 64
 
 # Besides moving little, a settled fit changes the cluster of at most this share of the points in a step.
 _SETTLED_CHANGES = 0.005
@@ -50,11 +59,18 @@ class Centres:
         """The same centres, numbered as they appear in ``order``."""
         return replace(self, positions=self.positions[order], sizes=self.sizes[order])
 
+    def renumbered(self, numbers: np.ndarray) -> Centres:
+        """The centres under these distinct numbers. One that is skipped gets a centre that no point is nearest to."""
+        numbers = numbers[: len(self.positions)]
+        positions = np.full((numbers.max(initial=-1) + 1, self.positions.shape[1]), np.inf)
+        sizes = np.zeros(len(positions), dtype=np.int64)
+        positions[numbers], sizes[numbers] = self.positions, self.sizes
+        return replace(self, positions=positions, sizes=sizes)
+
     def transform(self, points: DataFrame) -> DataFrame:
         """Add the nearest centre's ``cluster_no`` (the lowest on ties) and the ``squared_distance`` to it."""
-        nearest = vector_function(lambda rows: np.column_stack(nearest_row(rows, self.positions)), "array<double>")
-        return points.withColumn("nearest", nearest("features")).selectExpr(
-            "* EXCEPT (nearest)", "int(nearest[0]) AS cluster_no", "nearest[1] AS squared_distance"
+        return points.withColumn("nearest", _nearest(self.positions)).selectExpr(
+            "* EXCEPT (nearest)", "int(nearest[1]) AS cluster_no", "nearest[0] AS squared_distance"
         )
 
 
@@ -74,6 +90,11 @@ class Step:
         """The summed squared moves of the centres."""
         return float(np.square(self.means - self.centres.positions).sum())
 
+    @property
+    def gain(self) -> float:
+        """By how much moving the centres lowers the inertia, before any point changes its cluster."""
+        return float(self.centres.sizes @ np.square(self.means - self.centres.positions).sum(axis=1))
+
     @property
     def keeps_order(self) -> bool:
         """No centre passes another along the first axis, so numbering them by position is stable."""
@@ -86,8 +107,12 @@ def lloyd_steps(
     """Take one step from each set of centres in ``fits``, all in one scan. A centre without points stays.
 
     ``n_changed`` counts the points that had another cluster under the ``earlier`` centres, if given.
+    Fits that are too many to send to a task at once take several scans.
     """
-    dim = fits[0].shape[1]
+    dim, half = fits[0].shape[1], len(fits) // 2
+    if half and sum(centres.size for centres in fits) > BROADCAST_VALUES.of(points):
+        pages = slice(half), slice(half, None)
+        return [step for page in pages for step in lloyd_steps(points, fits[page], earlier and earlier[page])]
     size, cost, changed, id_high, id_low, farthest = range(dim, dim + 6)
 
     def summarize_fit(block: Block, centres: np.ndarray, before: np.ndarray | None) -> np.ndarray:
@@ -142,139 +167,126 @@ def fit_kmeans(
         raise ValueError("k-means needs at least one cluster, one restart and one step.")
     if sum(ks) * dim > BROADCAST_VALUES.of(points):
         raise ValueError(f"{sum(ks)} centres of {dim} features exceed {BROADCAST_VALUES.setting}.")
-    points = materialize(points)
-    n_points, mean, variance = points.agg(*_spread(dim)).first()
-    if not n_points:
-        return dict.fromkeys(ks, Centres(np.empty((0, dim)), np.empty(0, dtype=np.int64), 0.0))
-
-    described = points.withColumns(
-        {"n_points": F.lit(n_points), "mean": vector(map(double_sql, mean)), "variance": F.lit(variance)}
-    )
-    starts = _starting_centres(described, dim, ks, restarts, max_steps, seed)
-    tried = zip(starts, lloyd_steps(points, [centres for _, centres in starts]))
-    best = {k: step for (k, _), step in sorted(tried, key=lambda entry: -entry[1].centres.inertia)}
-    settled_shift = TOLERANCE * variance / dim
-    fits = _refine(points, best, settled_shift, max_steps)
-
-    for fewer, k in pairwise(ks):
-        if fits[k].centres.inertia > fits[fewer].centres.inertia:
-            (restart,) = lloyd_steps(points, [fits[fewer].centres.positions])
-            fits |= _refine(points, {k: restart}, settled_shift, max_steps)
+    with cached(materialize(points).select("id", "features")) as points:
+        if (cells := cells_of(points, ks[-1], seed)) is None:
+            return dict.fromkeys(ks, _no_centres(dim))
+        settled_shift = TOLERANCE * variance_of(cells) / dim
+        starts = [(k, centres) for k in ks for centres in starting_centres(cells, k, restarts, seed, max_steps)]
+        fits = _best_settled(points, starts, settled_shift, max_steps)
+        for fewer, k in pairwise(ks):
+            if fits[k].centres.inertia > fits[fewer].centres.inertia:
+                fits |= _best_settled(points, [(k, fits[fewer].centres.positions)], settled_shift, max_steps)
     return {k: fits[k].centres.reordered(fits[k].lowest_ids.argsort()) for k in ks}
 
 
 def compress(points: DataFrame, dim: int, n_centres: int, seed: int = 0) -> Centres:
-    """Summarize the points by many centres. These only have to be compact, which a few steps achieve."""
-    return fit_kmeans(points, dim, [n_centres], restarts=1, max_steps=_COMPRESSION_STEPS, seed=seed)[n_centres]
-
-
-def kmeans(points: DataFrame, dim: int, k: int, restarts: int = RESTARTS, seed: int = 0) -> DataFrame:
+    """Summarize the points by many centres. These only have to be compact, so it is their inertia that must settle."""
+    with cached(materialize(points).select("id", "features")) as points:
+        if (cells := cells_of(points, n_centres, seed)) is None:
+            return _no_centres(dim)
+        (step,) = lloyd_steps(points, starting_centres(cells, n_centres, 1, seed, MAX_STEPS))
+        while not _is_complete(step, n_centres) or step.gain > _SETTLED_COMPRESSION * step.centres.inertia:
+            (step,) = lloyd_steps(points, [_next_centres(step, n_centres)])
+    return step.centres.reordered(step.lowest_ids.argsort())
+
+
+def kmeans(
+    points: DataFrame, dim: int, k: int, restarts: int = RESTARTS, max_steps: int = MAX_STEPS, seed: int = 0
+) -> DataFrame:
     """Add ``cluster_no``, numbered from 0 by each cluster's lowest id."""
     points = materialize(points)
-    return label_by_fits(points, fit_kmeans(points, dim, [k], restarts, seed=seed)).drop("k")
+    return label_by_fits(points, fit_kmeans(points, dim, [k], restarts, max_steps, seed)).drop("k")
 
 
 def label_by_fits(points: DataFrame, fits: dict[int, Centres]) -> DataFrame:
     """One row per point and ``k``, with the ``cluster_no`` of the nearest centre of that fit."""
-    positions = [centres.positions for centres in fits.values()]
-    nearest = vector_function(lambda rows: np.column_stack([nearest_row(rows, p)[0] for p in positions]), "array<int>")
-    each_fit = F.explode(F.map_from_arrays(F.lit(list(fits)), nearest("features"))).alias("k", "cluster_no")
+    numbers = F.array(*(_nearest(centres.positions)[1].cast("int") for centres in fits.values()))
+    each_fit = F.explode(F.map_from_arrays(F.lit(list(fits)), numbers)).alias("k", "cluster_no")
     return points.select("*", each_fit).select("k", *points.columns, "cluster_no")
 
 
+@frees_stages
 def kmeans_by(
     points: DataFrame, dim: int, k: int, group: str, restarts: int = RESTARTS, max_steps: int = MAX_STEPS, seed: int = 0
 ) -> DataFrame:
     """Add ``cluster_no`` from a separate fit for each value of the whole-number column ``group``.
 
-    A group that fits in a task is solved there. A larger one starts from a sample and is refined by
-    aggregations over all its rows. The centres stay in a table, so there may be any number of groups.
+    Groups of every size are seeded shard by shard, and their restarts refined by aggregations over all their
+    rows. The centres stay in a table, so there may be any number of groups.
     """
     points, n_rows = materialize_counted(points)
-    described = attach(points.select(group, "id", "features"), points.groupBy(group).agg(*_spread(dim)), [group])
-    described = described.withColumn("is_whole", F.col("n_points") <= TASK_ROWS.of(points))
-    sample = weighted_sample(described, dim, _sample_size(points, k), seed, F.col("is_whole")).drop("mean")
-
-    def solve(rows: Block):
-        centres = best_centres(rows["features"], rows["weight"], k, restarts, np.random.default_rng(seed), max_steps)
-        yield {"centres": centres.reshape(1, -1), "variance": rows["variance"][:1], "settled": rows["is_whole"][:1]}
-
-    schema = "centres array<double>, variance double, settled boolean"
-    fits = map_groups(sample, [group], solve, schema, task_count(points, n_rows))
-    fits, state = materialize_measured(fits, n_moving=F.count_if(~F.col("settled")))
-    if state["n_moving"]:
-        large = fits.filter("NOT settled")
-        their_points = materialize(attach(points.select(group, "id", "features"), large.select(group), [group]))
+
+    def start(rows: Block):
+        cells = finished_cells(rows["features"], rows["sums"])
+        starts = [centres.ravel() for centres in starting_centres(cells, k, restarts, seed, max_steps)]
+        yield {"restart": np.arange(len(starts)), "centres": starts, "variance": variance_of(cells)}
+
+    schema = "restart int, centres array<double>, variance double"
+    cells = cells_by(points, n_rows, dim, k, group, seed)
+    fits = map_groups(cells, [group], start, schema, task_count(points, n_rows))
+    fits = materialize(fits.withColumns({"inertia": F.lit(0.0), "settled": F.lit(False)}))
+    with cached(points.select(group, "features")) as members:
         for _ in range(max_steps):
-            moved = _step_by(their_points, large.filter("NOT settled"), dim, k, group)
-            large = stage(large.filter("settled").union(moved))
-            if large.filter("NOT settled").isEmpty():
+            moved = _step_by(members, fits.filter("NOT settled"), dim, k, group)
+            fits, state = stage_measured(fits.filter("settled").union(moved), n_moving=F.count_if(~F.col("settled")))
+            if not state["n_moving"]:
                 break
-        fits = fits.filter("settled").union(large)
-    labelled = _nearest_in_row(attach(points, fits.select(group, "centres"), [group], width=k * dim), dim)
+    best = top_rows(fits, [group], ["inertia", "restart"], 1).select(group, "centres")
+    labelled = _nearest_in_row(attach(points, best, [group], width=k * dim), dim)
     return _number_by_lowest_id(labelled, group).select(*points.columns, "cluster_no")
 
 
-def _number_by_lowest_id(labelled: DataFrame, group: str) -> DataFrame:
-    keys = [group, "cluster_no"]
-    number = F.row_number().over(Window.partitionBy(group).orderBy("lowest_id")) - 1
-    numbers = labelled.groupBy(*keys).agg(F.min("id").alias("lowest_id")).select(*keys, number.alias("number"))
-    return attach(labelled, numbers, keys, width=3).withColumn("cluster_no", F.col("number")).drop("number")
-
+def _no_centres(dim: int) -> Centres:
+    return Centres(np.empty((0, dim)), np.empty(0, dtype=np.int64), 0.0)
 
-def _spread(dim: int):
-    return (
-        F.count("*").alias("n_points"),
-        mean_vector("features", dim).alias("mean"),
-        total_variance("features", dim).alias("variance"),
-    )
 
+def _nearest(positions: np.ndarray) -> Column:
+    """The squared distance from ``features`` to the nearest centre and that centre's number, as an array."""
+    numbers = np.flatnonzero(np.isfinite(positions).all(axis=-1))
 
-def _sample_size(points: DataFrame, k: int) -> int:
-    return max(SEEDING_ROWS.of(points), _SAMPLE_PER_CENTRE * k)
+    def search(rows: np.ndarray) -> np.ndarray:
+        nearest, squares = nearest_row(rows, positions[numbers])
+        return np.column_stack([squares, numbers[nearest]])
 
+    def option_sql(number: int) -> str:
+        square = " + ".join(f"pow(features[{i}] - {double_sql(x)}, 2)" for i, x in enumerate(positions[number]))
+        return f"array({square}, {number}D)"
 
-def _starting_centres(
-    described: DataFrame, dim: int, ks: list[int], restarts: int, max_steps: int, seed: int
-) -> list[tuple[int, np.ndarray]]:
-    """For each k, the best centres that each of a few tasks found on the sample."""
-    size = _sample_size(described, ks[-1])
-    sample = weighted_sample(described, dim, size, seed, F.col("n_points") <= size)
-    n_tasks = len(ks) * math.ceil(restarts / _RESTARTS_PER_TASK)
+    if 0 < positions.size <= _INLINE_VALUES:
+        return F.expr(f"array_min(array({', '.join(map(option_sql, numbers))}))")
+    return vector_function(search, "array<double>")("features")
 
-    def solve(rows: Block):
-        attempt, which = divmod(int(rows["task"][0]), len(ks))
-        share = min(_RESTARTS_PER_TASK, restarts - attempt * _RESTARTS_PER_TASK)
-        rng = np.random.default_rng([seed, ks[which], attempt])
-        centres = best_centres(rows["features"], rows["weight"], ks[which], share, rng, max_steps)
-        yield {"k": ks[which], "centres": centres.reshape(1, -1)}
 
-    copies = sample.select("features", "weight", each_below(F.lit(n_tasks)).alias("task"))
-    partitions = min(n_tasks, described.sparkSession.sparkContext.defaultParallelism)
-    found = map_groups(copies, ["task"], solve, "k int, centres array<double>", partitions).collect()
-    return [(row.k, np.reshape(row.centres, (-1, dim))) for row in sorted(found)]
+def _number_by_lowest_id(labelled: DataFrame, group: str) -> DataFrame:
+    keys = [group, "cluster_no"]
+    number = F.row_number().over(Window.partitionBy(group).orderBy("lowest_id")) - 1
+    numbers = labelled.groupBy(*keys).agg(F.min("id").alias("lowest_id")).select(*keys, number.alias("number"))
+    return attach(labelled, numbers, keys, width=3).withColumn("cluster_no", F.col("number")).drop("number")
 
 
-def _refine(points: DataFrame, moving: dict[int, Step], settled_shift: float, max_steps: int) -> dict[int, Step]:
-    """Continue each fit from its last step until it has settled."""
-    fits = {}
+def _best_settled(
+    points: DataFrame, starts: Sequence[tuple[int, np.ndarray]], settled_shift: float, max_steps: int
+) -> dict[int, Step]:
+    """Advance all starts together, each until it has settled, and keep for every k the one with the lowest inertia."""
+    ks, positions = zip(*starts)
+    moving, settled = list(zip(ks, lloyd_steps(points, positions))), []
     for _ in range(max_steps - 1):
         if not moving:
             break
-        proposals = [_next_centres(step, k) for k, step in moving.items()]
-        outcomes = lloyd_steps(points, proposals, [step.centres.positions for step in moving.values()])
-        earlier, moving = moving, {}
-        for (k, before), step in zip(earlier.items(), outcomes):
+        proposals = [_next_centres(step, k) for k, step in moving]
+        outcomes = lloyd_steps(points, proposals, [step.centres.positions for _, step in moving])
+        earlier, moving = moving, []
+        for (k, before), step in zip(earlier, outcomes):
             is_sound = _is_complete(before, k) and _is_complete(step, k)
             few_changed = step.n_changed <= _SETTLED_CHANGES * step.centres.sizes.sum()
             if is_sound and not step.n_changed:
-                fits[k] = step
+                settled.append((k, step))
             elif is_sound and few_changed and before.shift <= settled_shift and before.keeps_order:
                 # These figures describe the earlier centres, so those are the ones known to have settled.
-                fits[k] = before
+                settled.append((k, before))
             else:
-                moving[k] = step
-    return fits | moving
+                moving.append((k, step))
+    return dict(sorted(settled + moving, key=lambda fit: -fit[1].centres.inertia))
 
 
 def _is_complete(step: Step, k: int) -> bool:
@@ -303,18 +315,20 @@ def _step_by(points: DataFrame, fits: DataFrame, dim: int, k: int, group: str) -
     assigned = _nearest_in_row(attach(points, fits, [group], width=k * dim), dim)
     centre = [f"centres[cluster_no * {dim} + {i}]" for i in range(dim)]
     moves = [f"avg(features[{i}] - {centre[i]})" for i in range(dim)]
-    clusters = assigned.groupBy(group, "variance", "cluster_no").agg(
+    clusters = assigned.groupBy(group, "restart", "variance", "cluster_no").agg(
         vector(f"min({position}) + {move}" for position, move in zip(centre, moves)).alias("mean"),
         F.expr(" + ".join(f"pow({move}, 2)" for move in moves)).alias("shift"),
         F.max(F.struct("square", "features")).alias("farthest"),
+        F.sum("square").alias("inertia"),
     )
     means = F.flatten(F.sort_array(F.collect_list(F.struct("cluster_no", "mean")))["mean"])
     is_lacking = (F.count("*") < k) & (F.max("farthest")["square"] > 0)
     is_calm = F.sum("shift") <= TOLERANCE * F.col("variance") / dim
     return (
-        clusters.groupBy(group, "variance")
+        clusters.groupBy(group, "restart", "variance")
         .agg(
             F.when(is_lacking, F.concat(means, F.max("farthest")["features"])).otherwise(means).alias("centres"),
+            F.sum("inertia").alias("inertia"),
             (is_calm & ~is_lacking).alias("settled"),
         )
         .select(*fits.columns)

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.matrices import nearest_row
+from covey.functions.matrices import nearest_row, sums_by
 from covey.functions.vectors import vector
 from covey.limits import BROADCAST_VALUES
 from covey.operators.blocks import Block, map_blocks, map_cogroups
@@ -18,6 +18,7 @@ from covey.operators.skew import each_below
 from covey.runtime import materialize_counted, task_count
 
 _ASSIGNED_SCHEMA = "preset string, id bigint, cluster_no int, squared_distance double, offset array<double>"
+_TOTALS_SCHEMA = "preset string, cluster_no int, n_points bigint, inertia double, offset array<double>"
 
 
 @dataclass(frozen=True)
@@ -79,9 +80,12 @@ def centre_totals(points: DataFrame, centres: DataFrame, dim: int, earlier: Data
 
     Every centre has a row. The totals are additive, so those of ``earlier`` points can be carried on.
     """
-    assigned = assign_to_presets(points, centres, dim).selectExpr(
-        "preset", "cluster_no", "1L", "squared_distance", "offset"
-    )
+    presets = small_presets(centres, dim)
+    if presets is not None:
+        assigned = map_blocks(points.select("features"), lambda block: _add_up(block, presets), _TOTALS_SCHEMA)
+    else:
+        each_point = assign_to_presets(points, centres, dim)
+        assigned = each_point.selectExpr("preset", "cluster_no", "1L", "squared_distance", "offset")
     return (
         (zero_totals(centres, dim) if earlier is None else earlier)
         .union(assigned)
@@ -118,6 +122,19 @@ def _presets(rows: Block) -> list[Preset]:
     return [Preset(name, rows["cluster_no"][members], rows["centre"][members]) for name, members in runs]
 
 
+def _add_up(block: Block, presets: list[Preset]):
+    for preset in presets:
+        nearest, squares = nearest_row(block["features"], preset.positions)
+        used, codes, counts = np.unique(nearest, return_inverse=True, return_counts=True)
+        yield {
+            "preset": preset.name,
+            "cluster_no": preset.cluster_nos[used],
+            "n_points": counts,
+            "inertia": np.bincount(codes, squares),
+            "offset": sums_by(codes, block["features"] - preset.positions[nearest], len(used)),
+        }
+
+
 def _assign(block: Block, presets: list[Preset]):
     for preset in presets:
         nearest, squares = nearest_row(block["features"], preset.positions)

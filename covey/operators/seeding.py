@@ -1,40 +1,152 @@
-"""Starting centres for k-means, from k-means++ restarts on a bounded, weighted sample."""
+"""Starting centres for k-means, by k-means|| over all rows (Bahmani and others, 2012).
+
+A few scans each draw candidates in proportion to the squared distance from those drawn before, so small remote
+clusters are not missed. A last scan reduces every row to the *cell* of its nearest candidate, and k-means++ restarts on
+the cells' weighted means give the starts. Draws are hashes of the row id, so partitioning has no effect.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.vectors import squared_distance, uniform
+from covey.functions.matrices import nearest_row, sums_by
+from covey.functions.vectors import uniform, vector
+from covey.limits import TASK_ROWS
+from covey.operators.blocks import Block, fold_blocks, map_cogroups, map_groups
+from covey.operators.skew import attach, each_below, top_rows
+from covey.runtime import materialize, task_count
 
 # A fit has settled once its centres move, in summed squares, by this share of the mean feature variance.
 TOLERANCE = 1e-4
 MAX_STEPS = 300
 
+_DRAWING_SCANS, _FEWEST_DRAWS = 3, 300
 
-def weighted_sample(points: DataFrame, dim: int, size: int, seed: int, take_whole: Column) -> DataFrame:
-    """About ``size`` points per group, with a ``weight`` that makes them stand for all of it.
+# Entries of the distance matrices of the restarts that are advanced together.
+_MATRIX_ENTRIES = 1 << 24
+
+
+def cells_of(points: DataFrame, k: int, seed: int) -> np.ndarray | None:
+    """One row per cell: its mean, its number of points, and their summed squared distance to it. ``None`` if empty."""
+    candidates, n_draws = None, _draws_for(k)
+    for scan in range(_DRAWING_SCANS):
+        drawn = fold_blocks(
+            points.select("features", _luck(seed, scan)),
+            partial(_draw, candidates=candidates, n_draws=n_draws),
+            lambda left, right: _earliest(np.vstack([left, right]), n_draws),
+        )
+        if drawn is None:
+            return None
+        candidates = np.unique(drawn[:, 1:] if candidates is None else np.vstack([candidates, drawn[:, 1:]]), axis=0)
+    sums = fold_blocks(points.select("features"), partial(_cell_sums, candidates=candidates))
+    return finished_cells(candidates, sums)
+
+
+def cells_by(points: DataFrame, n_rows: int, dim: int, k: int, group: str, seed: int) -> DataFrame:
+    """``(group, features, sums)``: each group's candidates, with what :func:`finished_cells` needs of their cells."""
+    n_shards = F.ceil(F.count("*") / TASK_ROWS.of(points)).alias("n_shards")
+    sized = attach(points.select(group, "id", "features"), points.groupBy(group).agg(n_shards), [group])
+    sharded = materialize(sized.withColumn("shard", F.pmod(F.xxhash64("id"), "n_shards")))
+    keys, partitions, n_draws = [group, "shard"], task_count(points, n_rows), _draws_for(k)
+
+    def draw(rows: Block, earlier: Block | None = None):
+        drawn = _draw(rows, earlier and earlier["features"], n_draws)
+        drawn = drawn[np.isfinite(drawn[:, 0])]
+        yield {"n_shards": rows["n_shards"][0], "wait": drawn[:, 0], "features": drawn[:, 1:]}
+
+    def measure(rows: Block, drawn: Block):
+        distinct = np.unique(drawn["features"], axis=0)
+        yield {"features": distinct, "sums": _cell_sums(rows, distinct)}
+
+    def to_every_shard(drawn: DataFrame) -> DataFrame:
+        return drawn.withColumn("shard", each_below("n_shards"))
+
+    candidates, schema = None, "n_shards bigint, wait double, features array<double>"
+    for scan in range(_DRAWING_SCANS):
+        rows = sharded.select("*", _luck(seed, scan))
+        if candidates is None:
+            candidates = top_rows(map_groups(rows, keys, draw, schema, partitions), [group], ["wait"], n_draws)
+        else:
+            drawn = map_cogroups(rows, to_every_shard(candidates), keys, draw, schema, partitions)
+            candidates = candidates.union(top_rows(drawn, [group], ["wait"], n_draws))
+        candidates = materialize(candidates)
+    schema = "features array<double>, sums array<double>"
+    parts = map_cogroups(sharded, to_every_shard(candidates), keys, measure, schema, partitions)
+    return parts.groupBy(group, "features").agg(vector(f"sum(sums[{i}])" for i in range(dim + 2)).alias("sums"))
+
+
+def finished_cells(candidates: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """The rows of :func:`cells_of`, from the summed offsets, count and squares around each candidate."""
+    candidates, sums = candidates[sums[:, -2] > 0], sums[sums[:, -2] > 0]
+    moves, counts = sums[:, :-2] / sums[:, [-2]], sums[:, -2]
+    return np.column_stack([candidates + moves, counts, np.maximum(sums[:, -1] - counts * (moves**2).sum(axis=1), 0)])
+
+
+def variance_of(cells: np.ndarray) -> float:
+    """The mean squared distance of all points to their mean."""
+    means, counts = cells[:, :-2], cells[:, -2]
+    between = counts @ np.square(means - np.average(means, axis=0, weights=counts)).sum(axis=1)
+    return float((between + cells[:, -1].sum()) / counts.sum())
 
-    Half of the draws favour points far from the mean, so small remote clusters are not missed (Bachem,
-    Lucic and Krause, 2018). Rows carry their group's ``n_points``, ``mean`` and total ``variance``.
-    """
-    remoteness = F.coalesce(F.try_divide(squared_distance("features", "mean", dim), "variance"), F.lit(1.0))
-    chance = F.when(take_whole, 1.0).otherwise(F.least(size * (1 + remoteness) / (2 * F.col("n_points")), F.lit(1.0)))
-    return points.withColumn("weight", 1 / chance).filter(uniform(seed, "id") * F.col("weight") < 1)
+
+def starting_centres(cells: np.ndarray, k: int, restarts: int, seed: int, max_steps: int) -> list[np.ndarray]:
+    """The centres of each restart. Restarts that split the cells in the same way count once."""
+    means, counts, rng = cells[:, :-2], cells[:, -2], np.random.default_rng([seed, k])
+    together, distinct = max(1, _MATRIX_ENTRIES // (k * len(cells))), {}
+    for done in range(0, restarts, together):
+        for centres in _restarted(means, counts, k, min(together, restarts - done), rng, max_steps):
+            _, first_cells, labels = np.unique(nearest_row(means, centres)[0], return_index=True, return_inverse=True)
+            distinct.setdefault(first_cells[labels].tobytes(), centres)
+    return list(distinct.values())
 
 
 def best_centres(
     points: np.ndarray, weights: np.ndarray, k: int, restarts: int, rng: np.random.Generator, max_steps: int = MAX_STEPS
 ) -> np.ndarray:
-    """The best of several k-means++ fits to one block of weighted points, all advanced together.
+    """The best of several k-means++ fits to one block of weighted points."""
+    return _restarted(points, weights, k, restarts, rng, max_steps)[0]
+
+
+def _draws_for(k: int) -> int:
+    return max(_FEWEST_DRAWS, 3 * k)
+
+
+def _luck(seed: int, scan: int) -> Column:
+    return uniform(seed, "id", F.lit(scan)).alias("luck")
+
+
+def _draw(rows: Block, candidates: np.ndarray | None, n_draws: int) -> np.ndarray:
+    """The rows with the shortest waits, behind those waits; a wait is exponential at the rate of the row's weight."""
+    weights = np.ones(len(rows)) if candidates is None else nearest_row(rows["features"], candidates)[1]
+    waits = np.divide(-np.log1p(-rows["luck"]), weights, out=np.full(len(rows), np.inf), where=weights > 0)
+    return _earliest(np.column_stack([waits, rows["features"]]), n_draws)
+
+
+def _earliest(drawn: np.ndarray, count: int) -> np.ndarray:
+    return drawn[np.argsort(drawn[:, 0])[:count]]
+
+
+def _cell_sums(rows: Block, candidates: np.ndarray) -> np.ndarray:
+    labels, squares = nearest_row(rows["features"], candidates)
+    amounts = np.column_stack([rows["features"] - candidates[labels], np.ones(len(rows)), squares])
+    return sums_by(labels, amounts, len(candidates))
+
+
+def _restarted(
+    points: np.ndarray, weights: np.ndarray, k: int, restarts: int, rng: np.random.Generator, max_steps: int
+) -> np.ndarray:
+    """Several k-means++ fits to one block of weighted points, all advanced together; the best comes first.
 
     Gives fewer than ``k`` centres if distinct points run out. The order of the rows has no effect.
     """
     points, piles = np.unique(points + 0.0, axis=0, return_inverse=True)
     weights = np.bincount(piles, weights)
     if len(points) <= k:
-        return points
+        return points[None]
     origin = np.average(points, axis=0, weights=weights)
     points = points - origin
     norms = np.square(points).sum(axis=1)
@@ -57,7 +169,7 @@ def best_centres(
         centres[moving] = means
         if not len(moving := moving[shifts > settled_shift]):
             break
-    return centres[costs.argmin()] + origin
+    return centres[costs.argsort(kind="stable")] + origin
 
 
 def _plus_plus(points, weights, k, restarts, rng, squares_to) -> np.ndarray:

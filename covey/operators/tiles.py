@@ -95,10 +95,10 @@ class Tiles:
     on: str = "features"
 
     @classmethod
-    def of(cls, points: DataFrame, on: str = "features") -> Tiles:
+    def of(cls, points: DataFrame, on: str = "features", tile_rows: int | None = None) -> Tiles:
         """Tile points that have ``group_id`` and ``id``. Piles of equal points must be collapsed first."""
         points, n_rows = materialize_counted(points)
-        tiling = Tiling.fit(points, n_rows, rows_per_task(points, n_rows), F.col(on))
+        tiling = Tiling.fit(points, n_rows, tile_rows or rows_per_task(points, n_rows), F.col(on))
         tile = vector_function(tiling.locate, "int")(GROUP, on) if tiling.splits else F.lit(WHOLE_GROUP)
         return cls(points.withColumn("tile", tile), n_rows, tiling, on)
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from covey.functions.scores import AGGLOMERATIVE, DBSCAN, KMEANS, run_label
 from covey.operators.dbscan import dbscan
 from covey.operators.hierarchy import COMPLETE, WARD, agglomerative
-from covey.operators.kmeans import kmeans
-from covey.operators.pca import cumulative_variance
+from covey.operators.kmeans import RESTARTS, kmeans
+from covey.operators.pca import VARIANCE_CUT_OFF, cumulative_variance
+from covey.operators.seeding import MAX_STEPS
+from covey.operators.silhouette import TOLERANCE
 from covey.plans.datasets import DATASETS, Dataset
 from covey.plans.model import Model, reduce_dataset
 from covey.plans.runs import format_report, score_runs, timed_fit, union_results
@@ -33,6 +35,8 @@ class Settings:
     min_samples: int = 8
     linkage: str = WARD
     agglomerative_k: int | None = None
+    restarts: int = RESTARTS
+    max_steps: int = MAX_STEPS
     seed: int = 0
 
 
@@ -48,7 +52,9 @@ DATASET_SETTINGS = {
 Algorithm = Callable[[DataFrame, Settings], DataFrame]
 
 STANDARD_ALGORITHMS: Mapping[str, Algorithm] = {
-    KMEANS: lambda points, chosen: kmeans(points, chosen.pca_components, chosen.k, seed=chosen.seed),
+    KMEANS: lambda points, chosen: kmeans(
+        points, chosen.pca_components, chosen.k, chosen.restarts, chosen.max_steps, chosen.seed
+    ),
     DBSCAN: lambda points, chosen: dbscan(points, chosen.eps, chosen.min_samples),
     AGGLOMERATIVE: lambda points, chosen: agglomerative(points, [chosen.agglomerative_k or chosen.k], chosen.linkage),
 }
@@ -60,12 +66,13 @@ def compare_algorithms(
     overrides: Mapping[str, Mapping[str, Any]] | None = None,
     algorithms: Mapping[str, Algorithm] = STANDARD_ALGORITHMS,
     datasets: Mapping[str, Dataset] = DATASETS,
+    tolerance: float | None = TOLERANCE,
 ) -> DataFrame:
     """Run the study on the datasets named in ``sources`` and return its scorecard, one row per run.
 
     ``overrides`` changes settings per dataset, as in ``{"sales": {"k": 3}}``. The output gets ``scorecard``
     and a formatted ``report``, each with one folder per algorithm, and per dataset its rejected rows and
-    the labels, centroids and silhouette profiles of its runs.
+    the labels, centroids and silhouette profiles of its runs. A ``tolerance`` of ``None`` makes silhouettes exact.
     """
     overrides = overrides or {}
     if unknown := sorted((set(sources) - set(datasets)) | (set(overrides) - set(sources))):
@@ -76,20 +83,13 @@ def compare_algorithms(
         raw = datasets[name].load(sources[name], output / name)
         return reduce_dataset(datasets[name], raw, settings[name].pca_components)
 
-    def fitted(name: str, points: DataFrame) -> DataFrame:
-        return union_results(
-            *(
-                timed_fit(partial(fit, points, settings[name])).withColumn("algorithm", F.lit(algorithm))
-                for algorithm, fit in algorithms.items()
-            )
-        )
-
     # Fits run one after another, so that none is timed while another competes for the cluster.
-    runs = {name: fitted(name, points) for name, points in zip(sources, concurrently(output.spark, reduced, sources))}
+    points = dict(zip(sources, concurrently(output.spark, reduced, sources)))
+    runs = {name: fit_algorithms(points[name], settings[name], algorithms) for name in sources}
 
     def scored(name: str) -> DataFrame:
-        scores = score_runs(runs[name], settings[name].pca_components, ["algorithm"], output / name)
-        return _described(scores, name, settings[name])
+        scores = score_runs(runs[name], settings[name].pca_components, ["algorithm"], output / name, tolerance)
+        return describe_runs(scores, name, settings[name])
 
     scores = union_results(*concurrently(output.spark, scored, sources))
     scores = output.replace("scorecard", scores, partition_by=["algorithm"])
@@ -97,17 +97,25 @@ def compare_algorithms(
     return scores
 
 
-def variance_study(spark: SparkSession, sources: Mapping[str, Source]) -> DataFrame:
-    """Per dataset and principal component: its share of the variance, the running share, and the 90% mark."""
+def fit_algorithms(
+    points: DataFrame, settings: Settings, algorithms: Mapping[str, Algorithm] = STANDARD_ALGORITHMS
+) -> DataFrame:
+    """The points as each ``algorithm`` labels them, with the time that it took."""
+    runs = {name: timed_fit(partial(fit, points, settings)) for name, fit in algorithms.items()}
+    return union_results(*(labelled.withColumn("algorithm", F.lit(name)) for name, labelled in runs.items()))
+
+
+def variance_study(spark: SparkSession, sources: Mapping[str, Source], cut_off: float = VARIANCE_CUT_OFF) -> DataFrame:
+    """Per dataset and principal component: its share of the variance, the running share, and if that is enough."""
 
     def spectrum(name: str) -> DataFrame:
         raw, _ = sources[name].read(spark, DATASETS[name].layout)
         return Model.fit(DATASETS[name], raw).components.spectrum(spark).select(F.lit(name).alias("dataset"), "*")
 
-    return cumulative_variance(union_results(*concurrently(spark, spectrum, sources)), ["dataset"])
+    return cumulative_variance(union_results(*concurrently(spark, spectrum, sources)), ["dataset"], cut_off)
 
 
-def _described(scores: DataFrame, dataset: str, settings: Settings) -> DataFrame:
+def describe_runs(scores: DataFrame, dataset: str, settings: Settings) -> DataFrame:
     """Add the dataset's name, the settings that apply to each run, and its label."""
     algorithm = F.col("algorithm")
     k = F.when(algorithm == KMEANS, settings.k).when(algorithm == AGGLOMERATIVE, settings.agglomerative_k or settings.k)

@@ -13,8 +13,9 @@ from covey.functions.vectors import quoted
 from covey.operators.columns import assemble, drop_by_prefix, evaluated_once, feature_columns, require_columns
 from covey.operators.moments import RawSummary, summarize
 from covey.operators.scaling import Scaler
+from covey.runtime import materialize
 from covey.sources import layouts
-from covey.sources.layouts import PLANT_MEASURES, POST_COUNTS, PRICES, Layout
+from covey.sources.layouts import PLANT_MEASURES, POST_COUNTS, PRICES, WEEKS, Layout
 from covey.sources.output import Output
 from covey.sources.tables import Source
 
@@ -38,8 +39,8 @@ ENGAGEMENT_FEATURES = ("published", *POST_COUNTS)
 DERIVED_SALES_PREFIX = "normalized"
 DERIVED_SALES_COLUMNS = ("min_qty", "max_qty")
 
-# Carries a copy of the raw row through parsing.
-_AS_READ = "as_read"
+# Carries a copy of the raw row through parsing, and so marks rows that have been parsed.
+_AS_READ = "_as_read"
 
 
 @dataclass(frozen=True)
@@ -47,52 +48,65 @@ class Dataset:
     """How to read one source table as features. All but fitting works on streams too.
 
     ``parse`` adds the numeric feature columns and a ``reason`` why the row cannot be used, or null.
-    ``feature_names`` lists the features. If the dataset ``imputes``, gaps are filled with column means.
+    If the dataset ``imputes``, gaps in its ``features`` are filled with column means. Every method takes rows
+    as they were read, or as :meth:`parsed` or :meth:`load` gave them.
     """
 
     name: str
     layout: Layout
     parse: Callable[[DataFrame], DataFrame]
-    feature_names: Callable[[DataFrame], Sequence[str]]
+    features: Sequence[str]
     imputes: bool
 
     def load(self, source: Source, output: Output) -> DataFrame:
-        """Read the raw rows, and set aside unreadable lines and unusable rows with their reasons."""
+        """Read and parse the rows once, and set aside unreadable lines and unusable rows with their reasons."""
         raw, bad_lines = source.read(output.spark, self.layout)
         if bad_lines is not None:
             output.replace("quarantine", bad_lines)
-        output.replace("rejected", self.rejected(raw))
-        return raw
+        parsed = materialize(self.parsed(raw))
+        output.replace("rejected", self.rejected(parsed))
+        return parsed
+
+    def parsed(self, raw: DataFrame) -> DataFrame:
+        """All rows with their features and ``reason``; an unusable row also keeps its declared columns as they came."""
+        if _AS_READ in raw.columns:
+            return raw
+        declared = require_columns(raw, self.layout.columns, f"The {self.name} input")
+        parsed = self.parse(declared.withColumn(_AS_READ, F.expr(f"struct({', '.join(self.layout.columns)})")))
+        return parsed.withColumn(_AS_READ, F.when(F.col("reason").isNotNull(), F.col(_AS_READ)))
+
+    def narrowed(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like :meth:`parsed`, but newly parsed rows keep only what fitting and projecting read."""
+        if _AS_READ in raw.columns:
+            return raw
+        needed = dict.fromkeys(["row_id", *keep, *self.features, "reason"])
+        return self.parsed(raw).selectExpr(*needed, f"NULL AS {_AS_READ}")
 
     def accepted(self, raw: DataFrame) -> DataFrame:
         """The usable rows, parsed but still in their own units."""
-        return self._parsed(raw).filter("reason IS NULL").drop("reason")
+        return self.parsed(raw).filter("reason IS NULL").drop("reason", _AS_READ)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The other rows as they came, with a ``reason``."""
-        parsed = self._parsed(raw, F.struct("*").alias(_AS_READ))
-        return parsed.filter("reason IS NOT NULL").select(f"{_AS_READ}.*", "reason")
+        return self.parsed(raw).filter("reason IS NOT NULL").select(f"{_AS_READ}.*", "reason")
 
     def unscaled_points(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The usable rows as points in their own units, with any gaps left open."""
-        return assemble(self.accepted(raw), "row_id", self.feature_names(raw), keep)
+        return assemble(self.accepted(raw), "row_id", self.features, keep)
 
     def summarize(self, raw: DataFrame) -> RawSummary:
         """The means, bounds and moments of the features over the usable rows."""
-        return summarize(self.unscaled_points(raw), len(self.feature_names(raw)), RawSummary)
+        return summarize(self.unscaled_points(raw), len(self.features), RawSummary)
 
     def points(self, raw: DataFrame, scaler: Scaler, keep: Sequence[str] = ()) -> DataFrame:
         """The usable rows as scaled points, with the further columns ``keep``."""
         return assemble(scaler.scale(self.accepted(raw), self.imputes), "row_id", scaler.names, keep)
 
-    def _parsed(self, raw: DataFrame, *carried: Column) -> DataFrame:
-        return self.parse(require_columns(raw, self.layout.columns, f"The {self.name} input").select("*", *carried))
-
 
 def prepare(dataset: Dataset, source: Source, output: Output, keep: Sequence[str] = ()) -> DataFrame:
     """Publish a dataset's ``points`` and its ``rejected`` rows; returns the matrix with named columns."""
     raw = dataset.load(source, output)
-    scaler = Scaler.fit(dataset.accepted(raw), dataset.feature_names(raw))
+    scaler = Scaler.fit(dataset.accepted(raw), dataset.features)
     points = dataset.points(raw, scaler, keep).withColumnRenamed("id", "row_id")
     return feature_columns(output.replace("points", points), scaler.names)
 
@@ -123,7 +137,7 @@ def _parse_posts(raw: DataFrame) -> DataFrame:
 
 
 def _parse_sales(raw: DataFrame) -> DataFrame:
-    return evaluated_once(_drop_derived_sales(raw), {"reason": _first_missing(_sales_weeks(raw))})
+    return evaluated_once(_drop_derived_sales(raw), {"reason": _first_missing(WEEKS)})
 
 
 def _parse_plant_days(raw: DataFrame) -> DataFrame:
@@ -134,18 +148,13 @@ def _drop_derived_sales(raw: DataFrame) -> DataFrame:
     return drop_by_prefix(raw, DERIVED_SALES_PREFIX, also=DERIVED_SALES_COLUMNS)
 
 
-def _sales_weeks(raw: DataFrame) -> list[str]:
-    not_weeks = {"row_id", "product_code", _AS_READ, *DERIVED_SALES_COLUMNS}
-    return [name for name in raw.columns if name not in not_weeks and not name.startswith(DERIVED_SALES_PREFIX)]
-
-
 def _first_missing(names: Sequence[str]) -> Column:
     cases = " ".join(f"WHEN {quoted(name)} IS NULL THEN {f'missing {name}'!r}" for name in names)
     return F.expr(f"CASE {cases} END")
 
 
-STOCK = Dataset("stock", layouts.STOCK_WEEKS, _parse_stock, lambda _: STOCK_FEATURES, imputes=True)
-ENGAGEMENT = Dataset("engagement", layouts.SELLER_POSTS, _parse_posts, lambda _: ENGAGEMENT_FEATURES, imputes=False)
-SALES = Dataset("sales", layouts.PRODUCT_WEEKS, _parse_sales, _sales_weeks, imputes=False)
-SENSOR = Dataset("sensor", layouts.PLANT_DAYS, _parse_plant_days, lambda _: PLANT_MEASURES, imputes=True)
+STOCK = Dataset("stock", layouts.STOCK_WEEKS, _parse_stock, STOCK_FEATURES, imputes=True)
+ENGAGEMENT = Dataset("engagement", layouts.SELLER_POSTS, _parse_posts, ENGAGEMENT_FEATURES, imputes=False)
+SALES = Dataset("sales", layouts.PRODUCT_WEEKS, _parse_sales, WEEKS, imputes=False)
+SENSOR = Dataset("sensor", layouts.PLANT_DAYS, _parse_plant_days, PLANT_MEASURES, imputes=True)
 DATASETS = {dataset.name: dataset for dataset in (STOCK, ENGAGEMENT, SALES, SENSOR)}

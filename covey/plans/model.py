@@ -38,9 +38,8 @@ class Model:
     @classmethod
     def fit(cls, dataset: Dataset, raw: DataFrame, n_components: int | None = None) -> Model:
         """Learn the scaling and the top ``n_components`` (by default all), in a single scan."""
-        names = dataset.feature_names(raw)
         summary = dataset.summarize(raw)
-        scaler = Scaler.from_statistics(names, summary.means, summary.lows, summary.highs)
+        scaler = Scaler.from_statistics(dataset.features, summary.means, summary.lows, summary.highs)
         model = cls(dataset, scaler, Components.from_moments(summary.scaled()))
         return model if n_components is None else model.reduced_to(n_components)
 
@@ -89,7 +88,8 @@ class Model:
 
 def reduce_dataset(dataset: Dataset, raw: DataFrame, n_components: int, keep: Sequence[str] = ()) -> DataFrame:
     """Clean, scale and project a dataset, and checkpoint the points for the passes that follow."""
-    return materialize(Model.fit(dataset, raw, n_components).project(raw, keep))
+    parsed = materialize(dataset.narrowed(raw, keep))
+    return materialize(Model.fit(dataset, parsed, n_components).project(parsed, keep))
 
 
 def _plain(part: Scaler | Components | Centres) -> dict:

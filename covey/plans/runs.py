@@ -12,7 +12,7 @@ from covey.functions.scores import ALGORITHMS, clustering_rate, report_number, r
 from covey.operators.charts import silhouette_profile
 from covey.operators.columns import feature_columns
 from covey.operators.metrics import centroids, exclude_noise, scorecard
-from covey.operators.silhouette import estimate_silhouettes
+from covey.operators.silhouette import TOLERANCE, estimate_silhouettes, silhouette_samples
 from covey.operators.skew import latest_rows
 from covey.runtime import concurrently, materialize
 from covey.sources.output import Output, folder_name
@@ -33,15 +33,18 @@ def union_results(*tables: DataFrame) -> DataFrame:
     return stacked
 
 
-def score_runs(runs: DataFrame, dim: int, by: Sequence[str], output: Output) -> DataFrame:
+def score_runs(
+    runs: DataFrame, dim: int, by: Sequence[str], output: Output, tolerance: float | None = TOLERANCE
+) -> DataFrame:
     """The scorecard of timed runs, told apart by ``by``, with the tables behind their charts published.
 
-    ``labels`` has every row's cluster and first two coordinates, ``centroids`` the cluster means, and
-    ``silhouette_profile`` the sorted silhouettes, which are estimates.
+    ``labels`` has every row's cluster, silhouette and first two coordinates, ``centroids`` the cluster means, and
+    ``silhouette_profile`` the sorted silhouettes. Their means are within ``tolerance``; ``None`` makes them exact.
     """
-    scored = materialize(estimate_silhouettes(runs.select(*by, "fit_seconds", "id", "features", "cluster_no"), dim, by))
+    runs = runs.select(*by, "fit_seconds", "id", "features", "cluster_no")
+    scored = materialize(estimate_silhouettes(runs, dim, by, tolerance) if tolerance else silhouette_samples(runs, by))
     tables = {
-        "labels": lambda: feature_columns(scored.select(*by, "id", "cluster_no", "features"), ["x", "y"]),
+        "labels": lambda: feature_columns(scored.select(*by, "id", "cluster_no", "silhouette", "features"), ["x", "y"]),
         "centroids": lambda: centroids(scored, dim, by),
         "silhouette_profile": lambda: silhouette_profile(scored, by),
     }

@@ -10,6 +10,7 @@ from covey.operators.dbscan import approximate_dbscan, dbscan, dbscan_grid
 from covey.plans import deliveries
 from covey.plans.comparison import DATASET_SETTINGS, Settings
 from covey.plans.datasets import ENGAGEMENT, SALES, SENSOR, STOCK
+from covey.plans.periods import publish_state_periods
 from covey.plans.sweep import DEFAULT_GRID
 from covey.queries import inputs
 from covey.queries.inputs import USABLE_POINTS_SQL
@@ -46,6 +47,11 @@ def dbscan_per_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.selectExpr("id AS row_id", "plant_id", "cluster_no", "is_core")
 
 
+def plant_state_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each plant's unbroken usual and abnormal periods, the measure that marks each, and the state that followed."""
+    return publish_state_periods(load(spark, data_dir, SENSOR.layout), Output.scratch(spark, "state-periods"))
+
+
 def dbscan_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crowded stock weeks clustered with 5% slack in the radius, which bounds the work by their volume."""
     points, settings = inputs.reduced(spark, data_dir, STOCK), DATASET_SETTINGS[STOCK.name]

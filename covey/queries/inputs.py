@@ -43,7 +43,7 @@ def reduced(spark: SparkSession, data_dir: str, dataset: Dataset, keep: Sequence
 def reduced_by(spark: SparkSession, data_dir: str, dataset: Dataset, group: str) -> DataFrame:
     """Like :func:`reduced`, but each value of ``group`` has its own means, bounds and components."""
     raw = load(spark, data_dir, dataset.layout)
-    names = dataset.feature_names(raw)
+    names = dataset.features
     points = assemble(minmax_scale_by(dataset.accepted(raw), names, group), "row_id", names, [group])
     return pca_by(points, len(names), DATASET_SETTINGS[dataset.name].pca_components, group)
 
@@ -114,15 +114,17 @@ USABLE_CENTRES_SQL = """
 
 COMPLETE_PRODUCTS_SQL = f"SELECT * FROM product_weeks WHERE {each('{0} IS NOT NULL', WEEKS, ' AND ')}"
 
-USABLE_POSTS_SQL = rf"""
-    SELECT * FROM (
-        SELECT *, epoch(published_at)::BIGINT AS published FROM (
-            SELECT *, CASE WHEN regexp_full_match(
-                    trim(status_published, ' '), '\d\d?/\d\d?/\d{{4}} \d\d?:\d\d|\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d'
-                ) THEN try_strptime(trim(status_published, ' '), ['%m/%d/%Y %H:%M', '%Y-%m-%d %H:%M:%S'])
-                END AS published_at
-            FROM seller_posts))
-    WHERE published IS NOT NULL AND {each("{0} IS NOT NULL", POST_COUNTS, " AND ")}
+TIMED_POSTS_SQL = r"""
+    SELECT *, epoch(published_at)::BIGINT AS published FROM (
+        SELECT *, CASE WHEN regexp_full_match(
+                trim(status_published, ' '), '\d\d?/\d\d?/\d{4} \d\d?:\d\d|\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+            ) THEN try_strptime(trim(status_published, ' '), ['%m/%d/%Y %H:%M', '%Y-%m-%d %H:%M:%S'])
+            END AS published_at
+        FROM seller_posts)
+"""
+
+USABLE_POSTS_SQL = f"""
+    SELECT * FROM ({TIMED_POSTS_SQL}) WHERE published IS NOT NULL AND {each("{0} IS NOT NULL", POST_COUNTS, " AND ")}
 """
 
 _PRICE = r"try_cast(regexp_extract(translate(trim({0}, ' '), '$,', ''), '^-?\d+(\.\d+)?$') AS DOUBLE)"

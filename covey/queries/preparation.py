@@ -111,13 +111,14 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_datetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of each usable post as a timestamp without zone, from either of its two spellings."""
-    return ENGAGEMENT.accepted(load(spark, data_dir, ENGAGEMENT.layout)).select("row_id", "published_at")
+    """The time of every post as a timestamp without zone, from either of its two spellings; null if unreadable."""
+    published_at = text.parse_datetime("status_published").alias("published_at")
+    return load(spark, data_dir, ENGAGEMENT.layout).select("row_id", published_at)
 
 
 def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of each usable post in seconds since 1970, the form in which it becomes a feature."""
-    return ENGAGEMENT.accepted(load(spark, data_dir, ENGAGEMENT.layout)).select("row_id", "published")
+    """The time of every post in seconds since 1970, the form in which it becomes a feature; null if unreadable."""
+    return parse_datetime(spark, data_dir).select("row_id", text.epoch_seconds("published_at").alias("published"))
 
 
 def _measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +173,5 @@ LONG_SALES_MATRIX_SQL = f"""
 POINT_COORDINATES_SQL = f"SELECT point_id, {each('features[{0} + 1] AS f{0}', range(5))} FROM ({USABLE_POINTS_SQL})"
 STOCK_PRICES_SQL = f"SELECT row_id, {', '.join(PRICES)} FROM ({PARSED_STOCK_SQL})"
 STOCK_DATE_PARTS_SQL = f"SELECT row_id, day_no, month_no FROM ({PARSED_STOCK_SQL})"
-POST_TIMES_SQL = f"SELECT row_id, published_at FROM ({USABLE_POSTS_SQL})"
-POST_SECONDS_SQL = f"SELECT row_id, published FROM ({USABLE_POSTS_SQL})"
+POST_TIMES_SQL = f"SELECT row_id, published_at FROM ({inputs.TIMED_POSTS_SQL})"
+POST_SECONDS_SQL = f"SELECT row_id, published FROM ({inputs.TIMED_POSTS_SQL})"

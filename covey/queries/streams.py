@@ -20,6 +20,9 @@ from covey.sources.output import Output
 from covey.sources.tables import load, read_stream, table_path
 from covey.streaming import models, tables
 
+POINT_BATCHES = 3
+STREAM_CENTRES = 3
+
 
 def stream_plant_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's gaps and mean per day of receipt, kept while plant files are loaded continuously."""
@@ -69,6 +72,15 @@ def stream_centre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.centre_drift(output).drop("offset")
 
 
+def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three centres learnt in one pass over the feature points, whose files arrive in several batches."""
+    layout, output = layouts.FEATURE_POINTS, Output.scratch(spark, "stream-centres")
+    files_per_batch = max(1, len(load(spark, data_dir, layout).inputFiles()) // POINT_BATCHES)
+    points = inputs.usable_points(read_stream(spark, table_path(data_dir, layout), layout, files_per_batch))
+    models.learn_centres(points, POINT_DIM, STREAM_CENTRES, output).awaitTermination()
+    return feature_columns(models.learnt_centres(output), numbered_names("c", POINT_DIM))
+
+
 def _stream(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     return read_stream(spark, table_path(data_dir, layout), layout)
 

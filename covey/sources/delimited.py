@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from covey.functions.text import is_blank
 from covey.functions.vectors import finite, quoted
 from covey.operators.columns import evaluated_once
-from covey.operators.skew import attach, numbered
+from covey.operators.skew import attach, numbered, running_total
 from covey.runtime import materialize
 from covey.sources.layouts import NULL_TOKENS, Feed
 
@@ -26,8 +26,8 @@ _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'\G *+(?:"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+),'
 _QUOTED_FIELD = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
-_INTEGER = r"\A-?[0-9]+\z"
-_DOUBLE = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+INTEGER = r"\A-?[0-9]+\z"
+DOUBLE = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def judge_lines(lines: DataFrame, feed: Feed) -> JudgedLines:
         verdict = verdict.when(F.isnull(F.get("fields", list(feed.fields).index(feed.key))), f"missing {feed.key}")
 
     types = _texts(feed.fields.values())
-    split = lines.withColumn("texts", _split_fields(F.col("line_text")))
+    split = lines.withColumn("texts", split_fields("line_text"))
     values = F.zip_with("texts", types, lambda text, data_type: _field_value(text, data_type, feed.null_tokens))
     valued = split.withColumns({"fields": values, "n_fields": F.size("texts")})
     checked = valued.withColumn("unreadable", F.array_position(F.zip_with("fields", types, _is_readable), False))
@@ -89,6 +89,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_id, line_no, file_path, line_text)`` for all UTF-8 text files at ``path``.
 
     Large files are read in parallel splits. Files count from 1 by path, and lines from 1 within a file.
+    Only the number of lines in each split is shuffled; the text stays where it was read.
     """
     scanned = materialize(
         spark.read.text(path).select(
@@ -98,10 +99,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    files = numbered(scanned.select("file_path").distinct(), [], ["file_path"], "file_index")
-    lines = numbered(scanned, ["file_path"], ["split_start", "read_order"], "line_index")
-    return attach(lines, files, ["file_path"], width=32).selectExpr(
-        "file_index + 1 AS file_id", "int(line_index + 1) AS line_no", "file_path", "line_text"
+    split_keys = ["file_path", "split_start"]
+    splits = scanned.groupBy(*split_keys).agg(F.count("*").alias("n_lines"), F.min("read_order").alias("first_read"))
+    splits = running_total(splits, ["file_path"], ["split_start"], F.col("n_lines"), "lines_before")
+    files = numbered(splits.select("file_path").distinct(), [], ["file_path"], "file_index")
+    return attach(scanned, splits.join(files, "file_path"), split_keys, width=32).selectExpr(
+        "file_index + 1 AS file_id",
+        "int(lines_before + read_order - first_read + 1) AS line_no",
+        "file_path",
+        "line_text",
     )
 
 
@@ -137,19 +143,19 @@ def read_csv(
     return typed if key is None else typed.withColumnRenamed(typed.columns[key], "id")
 
 
-def _texts(values) -> Column:
-    """A constant array of texts that hold no line break."""
-    return F.split(F.lit("\n".join(values)), "\n")
-
-
-def _split_fields(line: Column) -> Column:
-    """The line's fields without leading spaces and enclosing quotes; null if a quote is left open."""
-    terminated = F.concat(line, F.lit(","))
+def split_fields(name: str) -> Column:
+    """The fields of a column of lines, without leading spaces and enclosing quotes; null if a quote is left open."""
+    line, terminated = F.col(name), F.concat(name, F.lit(","))
     pieces = F.regexp_extract_all(terminated, F.lit(_FIELD), 0)
     is_complete = F.length(F.array_join(pieces, "")) == F.length(terminated)
     return F.when(~line.contains('"'), F.split(F.ltrim(line), ", *")).when(is_complete, F.transform(pieces, _unquote))
 
 
+def _texts(values) -> Column:
+    """A constant array of texts that hold no line break."""
+    return F.split(F.lit("\n".join(values)), "\n")
+
+
 def _unquote(piece: Column) -> Column:
     field = F.ltrim(F.left(piece, F.length(piece) - 1))
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
@@ -164,7 +170,7 @@ def _field_value(text: Column, data_type: Column, null_tokens: Sequence[str]) ->
 def _is_readable(value: Column, data_type: Column) -> Column:
     return (
         F.when(value.isNull() | (data_type == "string"), True)
-        .when(data_type == "double", value.rlike(_DOUBLE) & finite(value.try_cast("double")).isNotNull())
-        .when(data_type == "int", value.rlike(_INTEGER) & value.try_cast("int").isNotNull())
-        .otherwise(value.rlike(_INTEGER) & value.try_cast("bigint").isNotNull())
+        .when(data_type == "double", value.rlike(DOUBLE) & finite(value.try_cast("double")).isNotNull())
+        .when(data_type == "int", value.rlike(INTEGER) & value.try_cast("int").isNotNull())
+        .otherwise(value.rlike(INTEGER) & value.try_cast("bigint").isNotNull())
     )

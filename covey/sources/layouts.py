@@ -110,6 +110,7 @@ POINT_LABELS = Layout(
 POINT_VIEWS = Layout("point_views", {"point_id": "bigint", "view_name": "string", "x": "double", "y": "double"})
 PRESET_CENTRES = Layout("preset_centres", {"preset": "string", "cluster_no": "int", "centre": "array<double>"})
 EMBEDDINGS = Layout("embeddings", {"vec_id": "bigint", "embedding": "array<double>", "label": "int"})
+SALES_LOG = Layout("lineitem", {"l_partkey": "bigint", "l_quantity": "double"})
 RUN_LOG = Layout(
     "run_log",
     {

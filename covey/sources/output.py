@@ -1,40 +1,44 @@
 """Publish result tables so that readers never see half a write.
 
-Every write goes to a new Parquet folder, ``<output>/<table>/<number>-<kind>``, and counts once Spark has
-marked it with ``_SUCCESS``. A rerun replaces a table by superseding its earlier folders, a stopped run
-leaves the previous table in force, and nothing is ever deleted. A table has one writer at a time.
+Every write goes to a new Parquet folder, ``<output>/<table>/<number>``, and counts once ``manifest.json`` beside
+it names that folder. A rerun replaces a table by superseding its earlier folders, a stopped run leaves the
+previous table in force, and no data is ever deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
 from functools import reduce
+from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covey.operators.skew import latest_rows
-from covey.runtime import fresh_folder
+from covey.runtime import fresh_folder, hadoop_path
 
-_FULL, _CHANGES = "full", "changes"
-_FOLDER = re.compile(rf"(\d+)-({_FULL}|{_CHANGES})(?:-batch(\d+))?")
+# The spare is written first, so one of the two is whole wherever a writer stops.
+MANIFEST, _SPARE_MANIFEST = "manifest.json", "manifest.spare.json"
 
 # An upserted table is rewritten in full once it consists of this many folders.
 _MAX_FOLDERS = 16
 
 # Longest text that still serves, unchanged, as the name of a partition folder.
 _MAX_FOLDER_NAME = 64
+_NOT_PLAIN = r"[^A-Za-z0-9_-]"
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
-    path: str
-    is_full: bool
-    batch: int
-    is_finished: bool
+class _Manifest:
+    """The folders that make up a table, oldest first, and the last micro-batch among them."""
+
+    folders: list[str] = field(default_factory=list)
+    batch: int = -1
 
 
 @dataclass(frozen=True)
@@ -65,82 +69,95 @@ class Output:
     ) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         if not self.holds(name, batch):
-            self._write(name, rows, _FULL, batch, partition_by)
-        stored = self.spark.read.schema(rows.schema).parquet(self._versions(name)[-1].path)
+            self._write(name, rows, True, batch, partition_by)
+        stored = self.spark.read.schema(rows.schema).parquet(self.folders(name)[-1])
         return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if not self.holds(name, batch):
-            self._write(name, rows, _CHANGES, batch)
+            self._write(name, rows, False, batch)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert or replace ``rows`` by ``keys``. Only the changes are written, until they pile up."""
         if self.holds(name, batch):
             return
-        self._write(name, rows, _CHANGES, batch)
-        if len(self._versions(name)) >= _MAX_FOLDERS:
-            self._write(name, self.read(name, keys), _FULL, batch)
+        self._write(name, rows, False, batch)
+        if len(self.folders(name)) >= _MAX_FOLDERS:
+            self._write(name, self.read(name, keys), True, batch)
 
     def read(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> DataFrame:
         """The table's current rows.
 
         An upserted table needs its ``keys``. With a ``schema``, a table not written yet reads as empty.
         """
-        versions = self._versions(name)
-        if not versions:
+        folders = self.folders(name)
+        if not folders:
             if schema is None:
                 raise FileNotFoundError(f"No table has been published at {self.location(name)}.")
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema or self.spark.read.parquet(versions[-1].path).schema)
-        if not keys or len(versions) == 1:
-            return reader.parquet(*(version.path for version in versions))
-        layers = [reader.parquet(version.path).withColumn("version_no", F.lit(version.number)) for version in versions]
+        reader = self.spark.read.schema(schema or self.spark.read.parquet(folders[-1]).schema)
+        if not keys or len(folders) == 1:
+            return reader.parquet(*folders)
+        layers = [reader.parquet(folder).withColumn("version_no", F.lit(age)) for age, folder in enumerate(folders)]
         return latest_rows(reduce(DataFrame.union, layers), keys, ["version_no"]).select(*layers[0].columns[:-1])
 
     def exists(self, name: str) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self._versions(name))
+        return bool(self.folders(name))
 
     def holds(self, name: str, batch: int | None) -> bool:
         """Whether the table already includes this micro-batch."""
-        if batch is None:
-            return False
-        return batch <= next((version.batch for version in self._newest_first(name) if version.is_finished), -1)
+        return batch is not None and batch <= self._manifest(name).batch
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up the table now, for other tools to read. Older ones may be expired."""
-        return [version.path for version in self._versions(name)]
-
-    def _write(self, name: str, rows: DataFrame, kind: str, batch: int | None, partition_by: Sequence[str] = ()):
-        number = 1 + next((version.number for version in self._newest_first(name)), 0)
-        folder = f"{self.location(name)}/{number:08d}-{kind}" + ("" if batch is None else f"-batch{batch}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
-
-    def _versions(self, name: str) -> list[_Version]:
-        """The finished folders from the last full one on, oldest first."""
-        current = []
-        for version in self._newest_first(name):
-            if version.is_finished:
-                current.append(version)
-                if version.is_full:
-                    break
-        return current[::-1]
-
-    def _newest_first(self, name: str) -> Iterator[_Version]:
-        """The table's folders on any Hadoop file system, looked at only as far as the caller reads."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        pattern = hadoop_path(re.sub(r"([\\*?\[\]{}])", r"\\\1", self.location(name)) + "/*")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        for status in reversed(file_system.globStatus(pattern) or []):
-            if found := _FOLDER.fullmatch(status.getPath().getName()):
-                number, kind, batch = found.groups("-1")
-                is_finished = file_system.exists(hadoop_path(status.getPath(), "_SUCCESS"))
-                yield _Version(int(number), f"{self.location(name)}/{found[0]}", kind == _FULL, int(batch), is_finished)
+        """The Parquet folders that make up the table now. Others may be expired."""
+        return [self.location(f"{name}/{folder}") for folder in self._manifest(name).folders]
+
+    def _write(self, name: str, rows: DataFrame, replaces: bool, batch: int | None, partition_by: Sequence[str] = ()):
+        earlier = self._manifest(name).folders
+        # A stopped run may have left a folder that no manifest names.
+        unused = (f"{number:08d}" for number in count(int(earlier[-1]) + 1 if earlier else 1))
+        folder = next(candidate for candidate in unused if not self._is_present(f"{name}/{candidate}"))
+        rows.write.partitionBy(*partition_by).parquet(self.location(f"{name}/{folder}"))
+
+        manifest = _Manifest([folder] if replaces else [*earlier, folder], -1 if batch is None else batch)
+        for copy in (_SPARE_MANIFEST, MANIFEST):
+            file_system, path = hadoop_path(self.spark, self.location(f"{name}/{copy}"))
+            stream = file_system.create(path, True)
+            try:
+                stream.write(json.dumps(asdict(manifest)).encode())
+            finally:
+                stream.close()
+
+    def _manifest(self, name: str) -> _Manifest:
+        if not self._is_present(f"{name}/{MANIFEST}"):
+            return _Manifest()
+        try:
+            return self._read_manifest(f"{name}/{MANIFEST}")
+        except (json.JSONDecodeError, Py4JJavaError):
+            return self._read_manifest(f"{name}/{_SPARE_MANIFEST}")
+
+    def _read_manifest(self, name: str) -> _Manifest:
+        file_system, path = hadoop_path(self.spark, self.location(name))
+        stream = file_system.open(path)
+        try:
+            return _Manifest(**json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _is_present(self, name: str) -> bool:
+        file_system, path = hadoop_path(self.spark, self.location(name))
+        return file_system.exists(path)
 
 
 def folder_name(text: str) -> Column:
     """A partition value for a free-text column: the text itself if it is plain and short, else with a digest."""
-    plain = F.left(F.regexp_replace(text, r"[^A-Za-z0-9_-]", "_"), F.lit(_MAX_FOLDER_NAME))
+    plain = F.left(F.regexp_replace(text, _NOT_PLAIN, "_"), F.lit(_MAX_FOLDER_NAME))
     return F.when((plain == F.col(text)) & (plain != ""), plain).otherwise(F.concat_ws(".", plain, F.md5(text)))
+
+
+def safe_name(text: str) -> str:
+    """What :func:`folder_name` gives for one text."""
+    plain = re.sub(_NOT_PLAIN, "_", text)[:_MAX_FOLDER_NAME]
+    return plain if plain == text != "" else f"{plain}.{hashlib.md5(text.encode()).hexdigest()}"

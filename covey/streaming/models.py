@@ -38,20 +38,20 @@ def track_variance(dataset: Dataset, rows: DataFrame, output: Output, interval:
     """
 
     def stored() -> RawSummary:
-        return RawSummary.unpacked(np.array(output.read("summary", schema=_MOMENTS_SCHEMA).first().packed))
+        return RawSummary.unpacked(np.array(output.read("moments", schema=_MOMENTS_SCHEMA).first().packed))
 
     def absorb(raw: DataFrame, batch: int) -> None:
-        if output.holds("summary", batch):
+        if output.holds("moments", batch):
             summary = stored()
         else:
-            summary = stored() + dataset.summarize(raw) if output.exists("summary") else dataset.summarize(raw)
+            summary = stored() + dataset.summarize(raw) if output.exists("moments") else dataset.summarize(raw)
             state = local_table(output.spark, {"packed": [summary.packed().tolist()]}, _MOMENTS_SCHEMA)
-            output.replace("summary", state, batch=batch)
+            output.replace("moments", state, batch=batch)
         components = Components.from_moments(summary.scaled())
         curve = cumulative_variance(components.spectrum(output.spark))
         output.replace("variance_curve", curve.withColumn("n_rows", F.lit(components.n_rows).cast("long")), batch=batch)
 
-    return for_each_batch(rows, output, absorb, interval)
+    return for_each_batch(rows, output, "variance_curve", absorb, interval)
 
 
 def variance_curve(output: Output) -> DataFrame:
@@ -89,7 +89,7 @@ def watch_drift(
 
     if not output.exists("drift"):
         publish(zero_totals(centres, dim), None)
-    return for_each_batch(points, output, absorb, interval)
+    return for_each_batch(points, output, "drift", absorb, interval)
 
 
 def centre_drift(output: Output) -> DataFrame:
@@ -126,7 +126,7 @@ def learn_centres(
         }
         output.replace("centres", local_table(output.spark, centres, _CENTRES_SCHEMA).coalesce(1), batch=batch)
 
-    return for_each_batch(points, output, absorb, interval)
+    return for_each_batch(points, output, "centres", absorb, interval)
 
 
 def learnt_centres(output: Output) -> DataFrame:

@@ -14,16 +14,17 @@ from covey.sources.output import Output
 def for_each_batch(
     stream: DataFrame,
     output: Output,
+    name: str,
     handle: Callable[[DataFrame, int], None],
     interval: str | None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``handle(rows, batch)`` for every micro-batch.
+    """Call ``handle(rows, batch)`` for every micro-batch. The job keeps its offsets and state under ``name``.
 
     The rows are computed exactly once first. That commits the stream's state even if ``handle`` finds the
     batch already written, and lets it use the rows as often as it likes.
     """
-    writer = _writer(stream, output, "batches", interval).outputMode(mode)
+    writer = _writer(stream, output, name, interval).outputMode(mode)
     return writer.foreachBatch(lambda rows, batch: handle(materialize(rows), batch)).start()
 
 

@@ -51,7 +51,7 @@ def load_plant_deliveries(lines: DataFrame, output: Output, interval: str | None
         output.replace("sensor_gaps", totals, batch=batch)
 
     first_arrivals = lines.filter(F.col("feed") == PLANT_FEED.name).dropDuplicates(["file_id", "line_no"])
-    return for_each_batch(first_arrivals, output, load, interval)
+    return for_each_batch(first_arrivals, output, "sensor_gaps", load, interval)
 
 
 def sensor_gaps(output: Output) -> DataFrame:
@@ -71,7 +71,7 @@ def track_seller_statistics(posts: DataFrame, output: Output, interval: str | No
     def store(changed: DataFrame, batch: int) -> None:
         output.upsert("seller_statistics", changed.selectExpr("seller_id", "inline(figures)"), _SELLER_KEYS, batch)
 
-    return for_each_batch(sellers, output, store, interval, mode="update")
+    return for_each_batch(sellers, output, "seller_statistics", store, interval, mode="update")
 
 
 def seller_statistics(output: Output) -> DataFrame:
@@ -87,7 +87,7 @@ def track_run_results(log: DataFrame, output: Output, interval: str | None = Non
     def store(changed: DataFrame, batch: int) -> None:
         output.upsert("run_results", changed, ["run_id"], batch)
 
-    return for_each_batch(results, output, store, interval, mode="update")
+    return for_each_batch(results, output, "run_results", store, interval, mode="update")
 
 
 def run_results(output: Output) -> DataFrame:

@@ -125,23 +125,27 @@ def neighbours(points, k):
     return nearest, np.take_along_axis(gaps, nearest, axis=1)
 
 
+def shares(gaps, perplexity):
+    """Gaussian weights that sum to 1 over ascending squared distances, at that perplexity where it can be reached."""
+    if len(gaps) <= perplexity:
+        weights = np.ones(len(gaps))
+    elif np.sum(gaps == gaps[0]) >= perplexity:
+        weights = 1.0 * (gaps == gaps[0])
+    else:
+        low, high = 1e-20, 1e20
+        for _ in range(70):
+            middle = np.sqrt(low * high)
+            weights = np.exp(-middle * (gaps - gaps[0]))
+            p = weights[weights > 1e-300] / weights.sum()
+            low, high = (middle, high) if -p @ np.log(p) > np.log(perplexity) else (low, middle)
+    return weights / weights.sum()
+
+
 def affinities(points, perplexity):
     """``{(i, j): affinity}`` for i < j."""
     pairs = {}
     for i, (nearest, gaps) in enumerate(zip(*neighbours(points, 3 * perplexity + 1))):
-        if len(gaps) <= perplexity:
-            shares = np.ones(len(gaps))
-        elif np.sum(gaps == gaps[0]) >= perplexity:
-            shares = 1.0 * (gaps == gaps[0])
-        else:
-            low, high = 1e-20, 1e20
-            for _ in range(70):
-                shares = np.exp(-np.sqrt(low * high) * (gaps - gaps[0]))
-                p = shares[shares > 1e-300] / shares.sum()
-                low, high = (np.sqrt(low * high), high) if -p @ np.log(p) > np.log(perplexity) else (
-                    low, np.sqrt(low * high)
-                )
-        for j, share in zip(nearest, shares / shares.sum()):
+        for j, share in zip(nearest, shares(gaps, perplexity)):
             pairs[min(i, j), max(i, j)] = pairs.get((min(i, j), max(i, j)), 0) + share / (2 * len(points))
     return pairs
 

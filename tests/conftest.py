@@ -15,7 +15,6 @@ TINY_LIMITS = {
     limits.TASK_ROWS: 60,
     limits.MIN_TASK_ROWS: 30,
     limits.PANEL_CLUSTERS: 40,
-    limits.SEEDING_ROWS: 150,
 }
 
 

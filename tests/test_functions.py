@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -117,3 +118,16 @@ def test_cells_contain_their_points(points, along_gaps):
     for cell, rows in enumerate(members):
         assert (splits.cell_of(points[rows]) == cell).all()
         assert ((splits.low[cell] < points[rows]) & (points[rows] <= splits.high[cell])).all()
+
+
+@given(arrays(float, (5, 5), elements=st.integers(0, 9)))
+def test_no_assignment_beats_the_best_one(gains):
+    chosen = matrices.best_assignment(gains)
+    assert sorted(chosen) == list(range(5))
+    assert gains[range(5), chosen].sum() == max(gains[range(5), other].sum() for other in permutations(range(5)))
+
+
+def test_day_labels(spark):
+    days = {" D-2/3/68 ": date(2068, 3, 2), "D-02/03/69": date(1969, 3, 2), "D-29/2/23": None, "2/3/23": None}
+    labels = spark.createDataFrame(zip(days), "label string")
+    assert dict(labels.select("label", text.parse_day_label("label")).collect()) == days

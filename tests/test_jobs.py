@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from covey import cli
-from covey.plans import deliveries, runs, segments, trees
+from covey.plans import deliveries, runs, segments, trees, weekly_sales
 from covey.plans.comparison import compare_algorithms
 from covey.plans.datasets import SENSOR
 from covey.queries import inputs
@@ -60,7 +60,7 @@ def test_comparison_from_csv_with_an_override(spark, sales_csv, output, capsys):
     sales = output / "sales"
     assert listed(sales.read("quarantine"), "line_no") == [(43,)]
     assert listed(sales.read("rejected"), "product_code", "reason") == [("gap", "missing w0")]
-    assert sales.read("labels").columns == ["algorithm", "row_id", "cluster_no", "x", "y"]
+    assert sales.read("labels").columns == ["algorithm", "row_id", "cluster_no", "silhouette", "x", "y"]
     counts = [
         sales.read(name).filter("algorithm = 'kmeans'").count()
         for name in ("labels", "centroids", "silhouette_profile")
@@ -85,6 +85,34 @@ def test_a_second_sweep_leaves_one_row_per_run(spark, sales_csv, output):
     assert listed(output.read("variance_curve"), "component", "reached")[0] == (1, True)
 
 
+def test_a_study_runs_from_the_command_line_on_files_of_a_new_layout(spark, tmp_path, output, capsys):
+    lines = [f"bird {n},{n},{n // 15 * 40 + n % 3}.5,{'?' if n == 3 else n // 15 * 900 + n % 7}" for n in range(30)]
+    (tmp_path / "birds.csv").write_text("\n".join(["name,ring_no,wing.cm,mass (g)", *lines, "short"]))
+    source = ["--input", str(tmp_path / "birds.csv"), "--format", "csv", "--leave-out-prefixes", "ring"]
+    cli.main(["study", *source, "--cut-off", "0.8", "--restarts", "3", "--output", output.path])
+    assert "table (ward)" in capsys.readouterr().out
+    left_out = dict(listed(output.read("left_out")))
+    assert left_out == {"file_id": "key", "line_no": "key", "name": "not numeric", "ring_no": "by request"}
+    sizes = listed(output.read("scorecard"), "n_rows", "n_features", "pca_components", "n_clusters")
+    assert sizes == [(30, 2, 1, 2)] * 3
+    assert listed(output.read("variance_curve"), "component", "cut_off", "reached")[0] == (1, 0.8, True)
+    assert listed(output.read("quarantine"), "line_no") == [(32,)]
+
+
+def test_transactions_become_weeks_whatever_the_time_zone(spark, configured, output):
+    sales = spark.sql("""
+        SELECT product, timestamp(sold_at) AS sold_at, double(sold) AS sold FROM VALUES
+            (1, '2024-01-07 23:30:00Z', '2'), (1, '2024-01-08 00:30:00Z', '-1'), (1, '2024-12-31 23:30:00Z', '5'),
+            (NULL, '2024-01-01', '1'), (1, NULL, '1'), (1, '2024-01-01', 'NaN') AS log(product, sold_at, sold)
+    """)
+    with configured({"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        weeks = weekly_sales.build_product_weeks(sales, output, "product", "sold_at", "sold")
+    assert listed(weeks) == [(1, 2024, 2, -1, *[0] * 49, 5, -1, 5)]
+    assert subfolders(output, "product_weeks") == ["sales_year=2024"]
+    reasons = [reason for (reason,) in listed(output.read("set_aside"), "reason")]
+    assert reasons == ["missing product", "missing sold_at", "unusable sold"]
+
+
 def test_a_saved_model_gives_its_rows_the_same_segments(spark, sales_csv, output):
     source = ["--input", sales_csv, "--format", "csv"]
     cli.main(["segment", *source, "--output", output.path])

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from covey.operators import charts, metrics
 from covey.operators.silhouette import silhouette_samples
@@ -39,3 +40,18 @@ def test_agreement_ignores_numbering(spark):
     indices = {a + b: rest for a, b, *rest in found.collect()}
     assert (indices["ab"], indices["ac"], indices["ef"]) == ([4, 1, 1], [4, 1 / 3, -0.5], [2, 1, 1])
     assert "ad" not in indices
+
+
+def test_extremes_and_coverage_by_hand(spark):
+    line = frame_of(spark, [[0.0], [1.0], [5.0], [9.0]], cluster_no=[0, 0, 0, -1])
+    assert listed(metrics.cluster_extremes(line, 1, n=1)) == [(0, "outlying", 1, -14, 3.0), (0, "typical", 1, -17, 1.0)]
+    labels = spark.createDataFrame([(-20,), (-11,), (77,)], "id bigint")
+    coverage = metrics.label_coverage(line, labels, F.col("features")[0] < 9)
+    assert listed(coverage, "n_labels", "n_matched", "n_unusable", "n_orphans", "n_unlabelled") == [(3, 1, 1, 1, 2)]
+
+
+def test_a_view_that_swaps_two_points_loses_their_neighbours(spark):
+    flat = {"true": [0, 1, 10, 11, 20, 21], "swapped": [0, 1, 10, 20, 11, 21]}
+    rows = [(view, n, [float(flat["true"][n])], float(x), 0.0) for view, xs in flat.items() for n, x in enumerate(xs)]
+    placed = spark.createDataFrame(rows, "view string, id bigint, features array<double>, x double, y double")
+    assert listed(charts.neighbour_recall(placed, 1, "view", k=1)) == [("swapped", 6, 2, 1 / 3), ("true", 6, 6, 1.0)]

@@ -117,9 +117,10 @@ def test_unreadable_stock_rows_are_set_aside_as_they_came(spark, output):
     assert output.read("points").columns == ["row_id", "features"]
 
 
-def test_any_number_of_derived_sales_columns_is_ignored_but_an_absent_week_is_an_error(spark, output):
+def test_further_sales_columns_are_ignored_but_an_absent_week_is_an_error(spark, output):
     products = rows_of(spark, SALES.layout, [{"row_id": 1, **dict.fromkeys(WEEKS[1:], 3)}])
-    assert SALES.feature_names(products.selectExpr("*", "1 AS normalized_60", "2 AS normalized")) == list(WEEKS)
+    wider = products.fillna(3).selectExpr("*", "1 AS normalized_60", "2 AS normalized", "int(NULL) AS store_id")
+    assert listed(SALES.unscaled_points(wider)) == [(1, [3.0] * len(WEEKS))]
     assert listed(SALES.rejected(products), "reason") == [("missing w0",)]
     products.drop("w7").write.parquet(output.location("input"))
     with pytest.raises(MissingColumnsError, match="product_weeks table .* lacks the column.s. w7"):

@@ -1,20 +1,42 @@
 """The queries that SQL cannot state, compared with single-machine versions of their definitions."""
 
+import csv
+import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from covey.plans.comparison import DATASET_SETTINGS
+from covey.plans.comparison import Settings
 from covey.plans.datasets import ENGAGEMENT_FEATURES, STOCK_FEATURES
-from covey.queries import density, hierarchies, inputs, maps, reduction, scoring, segmentation, streams, studies
+from covey.queries import (
+    density,
+    hierarchies,
+    inputs,
+    maps,
+    reduction,
+    sales,
+    scoring,
+    segmentation,
+    streams,
+    studies,
+    undeclared,
+)
 from covey.queries import preparation as prepared
-from covey.queries.loading import PLANT_LINES_SQL
+from covey.queries.loading import MERGED_PRODUCTS_SQL, PLANT_LINES_SQL
 from covey.sources.layouts import PLANT_MEASURES, WEEKS
 from tests import brute
 from tests.support import assert_good_kmeans
 from tests.tables import run_sql, runs
 
+DATASET_SETTINGS = {
+    "stock": Settings(pca_components=3, k=2, eps=0.2, min_samples=6, linkage="ward"),
+    "engagement": Settings(pca_components=3, k=3, eps=0.07, min_samples=9, linkage="ward"),
+    "sales": Settings(pca_components=5, k=2, eps=0.4, min_samples=20, linkage="ward"),
+    "sensor": Settings(pca_components=2, k=2, eps=0.17, min_samples=4, linkage="complete"),
+}
 MATRICES = {
     "stock": (prepared.STOCK_MATRIX_SQL, STOCK_FEATURES),
     "engagement": (prepared.ENGAGEMENT_MATRIX_SQL, ENGAGEMENT_FEATURES),
@@ -123,7 +145,9 @@ def test_variance_of_supplied_vectors(data):
 def test_loadings_and_reconstruction_error(data):
     days = data.scaled("sensor")
     shares, axes = brute.principal_axes(days)
-    for row in data.run(reduction.pca_loadings, "component").itertuples():
+    loadings = data.run(reduction.pca_loadings, "component")
+    assert len(loadings) == 76
+    for row in loadings.itertuples():
         j, variance = PLANT_MEASURES.index(row.measure), data.reduced("sensor")[:, row.component - 1].var(ddof=1)
         expected = axes[row.component - 1, j], days[:, j].mean(), variance
         assert (row.loading, row.scaled_mean, row.component_variance) == pytest.approx(expected, abs=1e-9)
@@ -168,7 +192,9 @@ def test_posts_scored_on_the_stream(data):
 
 @runs(segmentation.kmeans_sweep, segmentation.sse_elbow)
 def test_kmeans_sweep_and_elbow(data):
-    for k, found in data.run(segmentation.kmeans_sweep, "row_id").groupby("k"):
+    sweep = data.run(segmentation.kmeans_sweep, "row_id")
+    assert set(sweep.k) == {2, 3, 4, 5}
+    for k, found in sweep.groupby("k"):
         assert_good_kmeans(data.reduced("sensor"), found.cluster_no.to_numpy(), k)
     curve = data.run(segmentation.sse_elbow, "k")
     assert curve.k.tolist() == list(range(1, 11)) and curve.sse.is_monotonic_decreasing
@@ -245,6 +271,10 @@ def test_approximate_density(data):
     assert together[(gaps <= 0.2) & is_core & is_core[:, None]].all()
     assert (labels >= 0)[((gaps <= 0.2) & is_core).any(axis=1)].all()
     assert ((gaps <= 0.21) & is_core & together).any(axis=1)[labels >= 0].all()
+    chains = brute.dbscan(points[is_core], 0.21, 1)[0]
+    numbers, first_cores = np.unique(labels[is_core], return_index=True)
+    assert (chains == chains[first_cores][labels[is_core]]).all()
+    assert numbers.tolist() == list(range(len(numbers))) and (np.diff(first_cores) > 0).all()
 
 
 @runs(density.dbscan_per_plant, hierarchies.agglomerative_per_plant)
@@ -384,7 +414,117 @@ def test_tuned_settings_give_usable_clusterings(data):
     assert found.dataset.tolist() == sorted(MATRICES)
     for row in found.itertuples():
         scaled = data.scaled(row.dataset)
-        assert row.pca_components == min(np.argmax(brute.principal_axes(scaled)[0].cumsum() >= 0.9) + 1, 5)
+        explained = brute.principal_axes(scaled)[0].cumsum()
+        assert row.pca_components == np.argmax(explained >= 0.9) + 1
+        assert row.explained == pytest.approx(explained[row.pca_components - 1])
         assert 2 <= row.k <= 5 and row.linkage in ("single", "complete", "ward", "average")
         _, is_core = brute.dbscan(brute.project(scaled, row.pca_components), row.eps, row.min_samples)
         assert 0.3 < is_core.mean() <= 1
+
+
+@runs(maps.view_place_points)
+def test_points_are_placed_among_their_neighbours(data):
+    found, points = data.run(maps.view_place_points, "view_name", "point_id"), data.points()
+    sql = f"FROM point_views JOIN ({inputs.USABLE_POINTS_SQL}) USING (point_id) WHERE isfinite(x) AND isfinite(y)"
+    views = data.table(sql, "point_id").groupby("view_name")
+    assert len(found) == len(views) * len(points) and found.placed.any()
+    for name, members in views:
+        rows, spots = found[found.view_name == name], matrix(members, "xy")
+        assert matrix(rows[~rows.placed], "xy").tolist() == spots.tolist()
+        gaps = brute.squares(points[rows.placed], np.stack(members.features))
+        for row, squares in zip(rows[rows.placed].itertuples(), gaps):
+            nearest = np.argsort(squares, kind="stable")[:61]
+            expected = *brute.shares(squares[nearest], 20) @ spots[nearest], np.sqrt(squares.min())
+            assert (row.x, row.y, row.nearest_distance) == pytest.approx(expected, abs=1e-7)
+
+
+@runs(density.plant_state_periods)
+def test_plant_state_periods(data):
+    days, expected = data.table("FROM plant_days"), []
+    days["day"] = pd.to_datetime(days.day_text.str.strip(" "), format="D-%d/%m/%y", errors="coerce")
+    for plant, rows in days.groupby("plant_id"):
+        scaled = brute.scale(matrix(rows, PLANT_MEASURES))
+        states = brute.dbscan(brute.project(scaled, 2), 0.17, 4)[0]
+        standing, one_day = {day: at for at, day in enumerate(rows.day) if day is not pd.NaT}, pd.Timedelta(days=1)
+        state_on = {day: states[at] for day, at in standing.items()}.get
+        for first in (day for day in sorted(standing) if state_on(day - one_day) != state_on(day)):
+            period = [first]
+            while state_on(period[-1] + one_day) == state_on(first):
+                period.append(period[-1] + one_day)
+            shifts = (scaled[[standing[day] for day in period]].mean(axis=0) - scaled.mean(axis=0)).round(9)
+            top, span = np.abs(shifts).argmax(), (first.date(), period[-1].date(), len(period))
+            marks = PLANT_MEASURES[top], pytest.approx(shifts[top], abs=2e-9)
+            expected.append((plant, *span, state_on(first), state_on(period[-1] + one_day), *marks))
+    found = data.result_of(density.plant_state_periods).to_pylist()
+    assert sorted(tuple(row.values()) for row in found) == expected
+
+
+@runs(sales.refresh_sales_segments)
+def test_refreshed_segments(data):
+    found = data.run(sales.refresh_sales_segments, "product_code").set_index("product_code")
+    latest_sql = "FROM product_weeks QUALIFY row_id = max(row_id) OVER (PARTITION BY product_code)"
+    merged = data.table(MERGED_PRODUCTS_SQL, "product_code")
+    assert found.origin.to_dict() == dict(zip(merged.product_code, merged.origin))
+    for side, products in (("old_no", data.table(latest_sql)), ("new_no", merged)):
+        complete = products.dropna(subset=list(WEEKS))
+        points, labels = brute.project(brute.scale(matrix(complete, WEEKS)), 5), found[side][complete.product_code]
+        assert found[side].count() == len(complete)
+        assert_good_kmeans(points, labels.to_numpy(int), 2, numbered_by_first_row=side == "old_no")
+    sides = [found.old_no == found.new_no, found.old_no + found.new_no == 1, found.new_no.notna(), found.old_no.notna()]
+    assert found.movement.tolist() == np.select(sides, ["stayed", "moved", "entered", "left"], "unplaced").tolist()
+    assert sides[0].sum() >= sides[1].sum()
+
+
+def undeclared_feeds(data):
+    """Per feed with a header: its accepted lines as texts under the header's names, with null tokens as ``None``."""
+
+    def fields(line):
+        *values, after = next(csv.reader([f"{line},end"], skipinitialspace=True))
+        return values if after == "end" else None
+
+    lines = data.table("SELECT DISTINCT * FROM delivery_lines WHERE trim(line_text, ' ') <> ''", "file_id, line_no")
+    for feed, rows in lines[lines.feed != "plant"].groupby("feed"):
+        firsts = rows[rows.line_no == 1]
+        for header, _ in Counter(filter(fields, firsts.line_text)).most_common(1):
+            rows = rows[rows.file_id.isin(firsts.file_id[firsts.line_text == header]) & (rows.line_no > 1)]
+            split = [values for values in map(fields, rows.line_text) if values and len(values) == len(fields(header))]
+            table = pd.DataFrame(split, columns=fields(header), dtype=object)
+            yield feed, table.mask(table.isin(["", "?", "NA", "N/A", "NaN", "NULL"]), None)
+
+
+def count_numbers(values, pattern=r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *"):
+    return sum(bool(re.fullmatch(pattern, value)) for value in values.dropna())
+
+
+@runs(undeclared.csv_infer_schema)
+def test_inferred_columns(data):
+    expected = []
+    for feed, table in undeclared_feeds(data):
+        for number, (name, values) in enumerate(table.items(), 1):
+            fitting = {"empty": 0, "bigint": count_numbers(values, "-?[0-9]{1,18} *"), "double": count_numbers(values)}
+            kind = next((kind for kind, count in fitting.items() if count == values.count()), "string")
+            expected.append([feed, number, name, kind, values.count(), values.isna().sum(), fitting["double"]])
+    assert data.run(undeclared.csv_infer_schema, "feed", "column_no").to_numpy().tolist() == expected
+
+
+@runs(undeclared.study_own_table)
+def test_study_of_undeclared_tables(data):
+    found = data.run(undeclared.study_own_table, "file_id", "line_no")
+    assert len(found)
+    for feed, table in undeclared_feeds(data):
+        numeric = [name for name, values in table.items() if 0 < values.count() == count_numbers(values)]
+        names = [name for name in numeric if not re.fullmatch("min_qty|max_qty|normalized.*", name)]
+        rows, scaled = found[found.feed == feed], brute.scale(matrix(table, names)) if names else np.zeros(1)
+        if not scaled.any():
+            assert rows.empty
+            continue
+        explained = brute.principal_axes(scaled)[0].cumsum()
+        dim = np.argmax(explained >= 0.9) + 1
+        points, reduction = brute.project(scaled, dim), matrix(rows, ["n_features", "n_components", "explained"])
+        assert reduction == pytest.approx(np.tile([len(names), dim, explained[dim - 1]], (len(table), 1)))
+        assert_good_kmeans(points, rows.kmeans_no.to_numpy(), 2)
+        assert rows.dbscan_no.tolist() == brute.dbscan(points, 0.3, 8)[0].tolist()
+        assert rows.ward_no.tolist() == brute.cut(brute.merges(points, "ward"), 2).tolist()
+        for run in ("kmeans", "dbscan", "ward"):
+            exact = brute.silhouettes(points, rows[f"{run}_no"].to_numpy())
+            assert rows[f"{run}_silhouette"].to_numpy() == pytest.approx(exact, abs=1e-7, nan_ok=True)

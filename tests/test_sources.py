@@ -1,11 +1,14 @@
 """Reading CSV text and publishing tables. All broken lines here are made up for the tests."""
 
+import json
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from covey.sources.delimited import judge_lines, read_csv, read_feed
+from covey.sources.delimited import judge_lines, read_csv, read_feed, read_lines
+from covey.sources.inference import infer_layouts
 from covey.sources.layouts import NULL_TOKENS, STOCK_WEEKS, Feed
 from covey.sources.output import Output, folder_name
 from covey.sources.tables import CSV, Source
@@ -69,6 +72,45 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, configure
     assert rows == [(file_id, n, f"{name}ü", n, None) for file_id, name in enumerate("ab", 1) for n in range(1, 200, 2)]
 
 
+def test_numbering_lines_shuffles_no_text(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("x\ny\n")
+    frame_class, stored = type(spark.range(1)), []
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    lines = read_lines(spark, str(tmp_path))
+
+    def shuffled(plan):
+        own = [plan.output().toString()] if plan.nodeName() == "Exchange" else []
+        return own + [names for i in range(plan.children().size()) for names in shuffled(plan.children().apply(i))]
+
+    assert sum("line_text" in frame.columns for frame in stored) == 1
+    assert not any("line_text" in names for names in shuffled(lines._jdf.queryExecution().executedPlan().initialPlan()))
+
+
+def test_an_undeclared_layout_comes_from_the_commonest_header(spark):
+    header = 'n,"a,b",n,,big,price'
+    files = {
+        1: ["other", "1"],
+        2: [header, '1 ,2.5,"x",,9223372036854775808,$3', " ", "1,2", '1,"open'],
+        3: [header, "-7,1e3,?,NA,1,4"],
+    }
+    rows = [("f", file_id, n, line) for file_id, lines in files.items() for n, line in enumerate(lines, 1)]
+    rows += [("bare", 4, 1, "only"), ("broken", 5, 1, '"open'), ("headless", 6, 2, "1")]
+    found = infer_layouts(spark.createDataFrame(rows, "feed string, file_id bigint, line_no int, line_text string"))
+    assert listed(found.columns) == [
+        ("bare", 1, "only", "empty", 0, 0, 0),
+        ("f", 1, "n", "bigint", 2, 0, 2),
+        ("f", 2, "a,b", "double", 2, 0, 2),
+        ("f", 3, "n", "string", 1, 1, 0),
+        ("f", 4, "", "empty", 0, 2, 0),
+        ("f", 5, "big", "double", 2, 0, 2),
+        ("f", 6, "price", "string", 2, 0, 1),
+    ]
+    assert found.table("f").columns == ["file_id", "line_no", "n", "a,b", "n_3", "_4", "big", "price"]
+    assert listed(found.table("f")) == [(2, 2, 1, 2.5, "x", None, 2.0**63, "$3"), (3, 2, -7, 1e3, None, None, 1.0, "4")]
+    assert listed(found.rejected(), "file_id", "line_no") == [(1, 1), (1, 2), (2, 4), (2, 5), (5, 1), (6, 2)]
+
+
 def test_a_table_is_read_from_csv_under_another_header(spark, tmp_path):
     header = ",".join(f"field {i}" for i in range(16))
     (tmp_path / "weeks.csv").write_text(
@@ -101,6 +143,16 @@ def test_a_rerun_replaces_a_table_and_a_failed_one_does_not(spark, tmp_path):
     assert listed(spark.read.parquet(*output.folders("numbers"))) == [(0,)]
 
 
+def test_other_tools_find_the_live_folders_in_the_manifest_and_a_torn_one_is_survived(spark, output):
+    output.replace("numbers", spark.range(5))
+    output.replace("numbers", spark.range(2))
+    manifest = Path(output.location("numbers"), "manifest.json")
+    live = [str(manifest.with_name(folder)) for folder in json.loads(manifest.read_text())["folders"]]
+    assert listed(spark.read.parquet(*live)) == [(0,), (1,)]
+    manifest.write_text('{"fold')
+    assert output.folders("numbers") == live
+
+
 def test_a_table_that_was_never_written(output):
     assert output.read("absent", schema="id long").isEmpty()
     with pytest.raises(FileNotFoundError):

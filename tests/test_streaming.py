@@ -115,3 +115,21 @@ def test_every_post_is_scored_or_rejected_once_across_restarts(arrive, spark, ou
             query.awaitTermination()
     assert listed(models.scored_rows(output)) == listed(model.label(posts))
     assert listed(spark.read.parquet(output.location("rejected"))) == listed(ENGAGEMENT.rejected(posts))
+
+
+def test_two_jobs_that_share_an_output_keep_their_own_offsets(spark, data_dir, output):
+    jobs = [
+        (layouts.RUN_LOG, tables.track_run_results, tables.run_results, streams.RUN_RESULTS_SQL),
+        (layouts.SELLER_POSTS, tables.track_seller_statistics, tables.seller_statistics, streams.SELLER_STATISTICS_SQL),
+    ]
+    for layout, start, result, sql in jobs:
+        start(read_stream(spark, table_path(data_dir, layout), layout), output).awaitTermination()
+        assert_same_table(result(output), run_sql(data_dir, sql))
+
+
+def test_the_k_means_query_streams_the_files_of_its_table(spark, data_dir, tmp_path):
+    load(spark, data_dir, layouts.FEATURE_POINTS).repartition(3).write.parquet(str(tmp_path / "feature_points.parquet"))
+    points = column(inputs.points(spark, data_dir), "features")
+    found = np.array(listed(streams.stream_kmeans(spark, str(tmp_path))))
+    assert found[:, 0].tolist() == [0, 1, 2] and set(found[:, 1]) == {found[:, 2].sum()} == {len(points)}
+    assert brute.squares(points, found[:, 3:]).min(axis=1).sum() <= 1.1 * brute.best_kmeans_sse(points, 3)
