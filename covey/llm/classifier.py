@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covey.llm.batches import Columns, as_lists, flat_bytes, flat_lists, map_batches, map_texts, run_sums
+from covey.llm.batches import Columns, as_lists, flat_bytes, flat_lists, map_texts, run_sums, text_function
 from covey.llm.rows import texts_of
+from covey.llm.sketches import Similarity
 from covey.llm.words import distinct_per_run, ngrams, plain_words
 from covey.operators.skew import top_rows
 from covey.runtime import materialize, materialize_measured
@@ -29,6 +29,13 @@ _N_SHAPES = len(_BYTE_CLASSES) + 3
 # A share enters the model as a broken line with these corners.
 _KNOTS = np.array([0, 0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.45, 0.6, 0.8, 1])
 
+# The beginning of a word counts as a word too, so that a rare form shares the evidence of its stem.
+_STEM_BYTES = 6
+
+# The log likelihood that a telling word gains, which one word in a few thousand does by chance, and how many
+# telling words in a text the model can tell apart.
+_LEAST_GAIN, _COUNTED_HITS = 6.5, 6
+
 _RIDGE = 0.1
 
 # The log odds of a flaw before any example is seen: a document has the benefit of the doubt.
@@ -45,8 +52,7 @@ class Classifier:
 
     def predict(self, texts: pa.Array) -> Columns:
         """``p_quality`` and ``p_toxic`` for a slice of texts."""
-        shapes, words, offsets, _ = _describe(texts)
-        flaws = _sigmoid(_UNINFORMED + _design(shapes, _presence(words, offsets, self.vocabulary)) @ self.weights)
+        flaws = _sigmoid(_UNINFORMED + _design(*_describe(texts, self.vocabulary)) @ self.weights)
         return {f"p_{name}": chance if flaw else 1 - chance for (name, flaw), chance in zip(FLAWS.items(), flaws.T)}
 
 
@@ -57,22 +63,16 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_examples: int = 20_00
     are used; only their features are collected. Where a document's labels disagree, the flaw counts.
     """
     counts = {f"n_{name}": F.count(name) for name in FLAWS} | {f"n_bad_{name}": F.sum(name) for name in FLAWS}
-    examples, totals = materialize_measured(
-        _examples(docs, labels, max_examples), n_tests=F.sum(F.size("words")), **counts
-    )
+    examples, totals = materialize_measured(_examples(docs, labels, max_examples), **counts)
     vocabulary = _telling_words(examples, {name: value or 0 for name, value in totals.items()}, max_words)
 
-    def narrow(batches):
-        for rows in batches:
-            flags = np.packbits(_presence(*flat_lists(rows["words"]), vocabulary), axis=1)
-            yield {"flags": [row.tobytes() for row in flags], **{name: rows[name] for name in collected}}
-
-    collected = ["doc_id", "shapes", *FLAWS]
-    schema = f"flags binary, {examples.select(collected).schema.toDDL()}"
-    sample = map_batches(examples, narrow, schema).toArrow().sort_by("doc_id")
-    flags = np.frombuffer(b"".join(sample["flags"].to_pylist()), np.uint8)
-    presence = np.unpackbits(flags.reshape(sample.num_rows, -(-len(vocabulary) // 8)), axis=1)[:, : len(vocabulary)]
-    design = _design(flat_lists(sample["shapes"].combine_chunks())[0].reshape(-1, _N_SHAPES), presence)
+    def features(texts: pa.Array) -> Columns:
+        shapes, flags = _describe(texts, vocabulary)
+        return {"shapes": list(shapes), "flags": list(flags)}
+
+    sample = map_texts(examples, features, "shapes array<double>, flags array<boolean>").toArrow().sort_by("doc_id")
+    widths = {"shapes": _N_SHAPES, "flags": len(vocabulary) + _COUNTED_HITS}
+    design = _design(*(flat_lists(sample[name].combine_chunks())[0].reshape(-1, n) for name, n in widths.items()))
     flaws = np.column_stack([sample[name].cast(pa.float64()).fill_null(np.nan).to_numpy() for name in FLAWS])
     weights = np.column_stack([_logistic_regression(design, flaw) for flaw in flaws.T])
     untrained = (1 - _sigmoid(_UNINFORMED)) ** len(FLAWS)
@@ -85,19 +85,19 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = labels.groupBy("doc_id").agg(*flaws).join(docs.select("doc_id"), "doc_id", "left_semi")
     by_chance = [F.xxhash64("doc_id"), "doc_id"]
     chosen = materialize(labelled.orderBy(*by_chance).limit(max_examples))
+    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id").withColumn("text", F.make_valid_utf8("text"))
+    related = texts.withColumn("family", text_function(_least_trigrams, "bigint")(F.col("text")))
+    one_per_family = top_rows(related, ["family"], [*by_chance, "text"], 1).drop("rank_no")
+    return top_rows(one_per_family, ["doc_id"], ["family"], 1).select(texts.columns)
 
-    def features(texts: pa.Array) -> Columns:
-        shapes, words, offsets, family = _describe(texts)
-        return {"shapes": list(shapes), "words": as_lists(words, offsets), "family": family}
 
-    texts = texts_of(docs).join(F.broadcast(chosen), "doc_id").withColumn("text", F.make_valid_utf8("text"))
-    described = map_texts(texts, features, "shapes array<double>, words array<bigint>, family bigint")
-    one_per_family = top_rows(described, ["family"], by_chance, 1).drop("rank_no")
-    return top_rows(one_per_family, ["doc_id"], ["family"], 1).drop("rank_no")
+def _least_trigrams(texts: pa.Array) -> pa.Array:
+    shingles, offsets = Similarity(shingle_words=3).shingle_sets(texts)
+    return pa.array(np.append(shingles.view(np.int64), 0)[offsets[:-1]] * (np.diff(offsets) > 0))
 
 
 def _telling_words(examples: DataFrame, totals: dict[str, int], max_words: int) -> np.ndarray:
-    """The words that go with a flaw more strongly than any would by chance, by a likelihood-ratio test."""
+    """The words that go with a flaw more strongly than chance allows, by a likelihood-ratio test."""
 
     def log_likelihood(n_bad: Column, n: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / n)).otherwise(0.0) for part in (n_bad, n - n_bad))
@@ -109,25 +109,31 @@ def _telling_words(examples: DataFrame, totals: dict[str, int], max_words: int)
         gain = apart - log_likelihood(every_bad, every)
         return F.struct(F.lit(name).alias("flaw"), F.when(n_bad * every > every_bad * n, gain).alias("gain"))
 
+    def distinct_forms(texts: pa.Array) -> Columns:
+        forms, offsets = plain_words(texts, [_STEM_BYTES])
+        return {"words": as_lists(*distinct_per_run(forms.ravel().view(np.int64), offsets * forms.shape[1]))}
+
     gains = (
-        examples.select(F.explode("words").alias("word"), *FLAWS)
+        map_texts(examples, distinct_forms, "words array<bigint>")
+        .select(F.explode("words").alias("word"), *FLAWS)
         .groupBy("word")
         .agg(F.array(*map(evidence, FLAWS)).alias("gains"))
         .select("word", F.inline("gains"))
-        .filter(F.col("gain") > math.log(1 + totals["n_tests"]))
+        .filter(F.col("gain") > _LEAST_GAIN)
     )
     best = top_rows(gains, ["flaw"], [F.desc("gain"), "word"], max_words).select("word").collect()
     return np.unique(np.array([row.word for row in best], np.int64))
 
 
-def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per text: its shares of byte classes and of repetition, its distinct words with offsets, its least trigram."""
+def _describe(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: its shares of byte classes and of repetition, and the flags of its telling words."""
     data, byte_offsets = flat_bytes(texts)
     classes = np.frombuffer(data.tobytes().translate(_CLASS_OF_BYTE), np.uint8)
     in_class = (np.flatnonzero(classes == number + 1) for number in range(len(_BYTE_CLASSES)))
     counts = [np.diff(np.searchsorted(places, byte_offsets)) for places in in_class]
 
-    words, offsets = plain_words(texts)
+    forms, offsets = plain_words(texts, [_STEM_BYTES])
+    words, forms = forms[:, 0].copy(), forms.view(np.int64)
     n_words, n_bytes = np.diff(offsets), np.maximum(np.diff(byte_offsets), 1)
     words_left = np.repeat(offsets[1:], n_words) - np.arange(len(words))
     n_stutters = run_sums((words == np.roll(words, -1)) & (words_left > 1), offsets)
@@ -138,24 +144,23 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
     # Shares are pulled towards zero in very short texts, where one character would swing them.
     shapes = [*(count / (n_bytes + 50) for count in counts), *(count / (n_words + 10) for count in repeats)]
-    family = np.append(trigrams, np.uint64(0))[trigram_offsets[:-1]] * (n_words > 0)
-    distinct, distinct_offsets = distinct_per_run(words.view(np.int64), offsets)
-    return np.column_stack([*shapes, n_words / n_bytes]), distinct, distinct_offsets, family.view(np.int64)
+    return np.column_stack([*shapes, n_words / n_bytes]), _word_flags(forms, offsets, vocabulary)
 
 
-def _presence(words: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Whether each text holds each word of the vocabulary."""
+def _word_flags(forms: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Whether each text holds each entry of the vocabulary, then whether over 0, 1, 2 ... of its words are in it."""
     presence, may_be_known = np.zeros((len(offsets) - 1, len(vocabulary)), bool), np.zeros(1 << 16, bool)
     may_be_known[vocabulary & 0xFFFF] = True
-    places = np.flatnonzero(may_be_known[words & 0xFFFF])
-    places = places[np.isin(words[places], vocabulary)]
-    presence[np.searchsorted(offsets, places, "right") - 1, np.searchsorted(vocabulary, words[places])] = True
-    return presence
+    places = np.flatnonzero(may_be_known[forms & 0xFFFF])
+    word, form = np.divmod(places[np.isin(forms.ravel()[places], vocabulary)], forms.shape[1])
+    presence[np.searchsorted(offsets, word, "right") - 1, np.searchsorted(vocabulary, forms[word, form])] = True
+    n_hits = np.diff(np.searchsorted(np.unique(word), offsets))
+    return np.hstack([presence, n_hits[:, None] > np.arange(_COUNTED_HITS)])
 
 
-def _design(shapes: np.ndarray, presence: np.ndarray) -> np.ndarray:
+def _design(shapes: np.ndarray, flags: np.ndarray) -> np.ndarray:
     ramps = (np.clip((share[:, None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1) for share in shapes.T)
-    return np.hstack([np.ones((len(shapes), 1)), *ramps, presence], dtype=np.float32)
+    return np.hstack([np.ones((len(shapes), 1)), *ramps, flags], dtype=np.float32)
 
 
 def _logistic_regression(design: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covey.llm.rows import or_empty
 from covey.operators.skew import attach, latest_rows, top_rows
-from covey.runtime import materialize, stage, stage_measured
+from covey.runtime import frees_stages, materialize, stage, stage_measured
 
 # ``tree`` wraps the tree's id in a struct, so that a null id joins like any other.
 _MESSAGE = ["tree", "message_id"]
@@ -46,8 +46,14 @@ def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
     )
     nodes = materialize(latest_rows(rows, _MESSAGE, ["score", "text", "role", "parent_id"]))
-    *ladder, rooted = _climb(nodes)
+    turns = _turns_of_best_paths(nodes, n_paths).join(nodes, _MESSAGE)
+    return turns.select("tree.tree_id", "leaf_id", "path_rank", "path_score", "turn", "role", "text")
+
 
+@frees_stages
+def _turns_of_best_paths(nodes: DataFrame, n_paths: int) -> DataFrame:
+    """Rank the leaves, then list the messages above each chosen one by jumps of halving length."""
+    *ladder, rooted = _climb(nodes)
     answered = nodes.select("tree", F.col("parent_id").alias("message_id")).distinct()
     leaves = rooted.filter("ancestor IS NULL").join(answered, _MESSAGE, "left_anti")
     leaves = leaves.withColumns({"path_score": F.col("total") / F.col("depth"), "leaf_id": F.col("message_id")})
@@ -61,7 +67,7 @@ def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
         jumps = rung.filter("ancestor IS NOT NULL").select(*_MESSAGE, "ancestor")
         turns = attach(stage(turns), jumps, _MESSAGE, "left").select(*path, F.inline(F.array(here, above)))
         turns = turns.filter("turn >= 0")
-    return turns.join(nodes, _MESSAGE).select("tree.tree_id", *path[1:], "turn", "role", "text")
+    return turns
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:

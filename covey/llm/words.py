@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,10 +60,11 @@ def spaced_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _hash_words(np.frombuffer(lowered, np.uint8), in_word, offsets, offsets)
 
 
-def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def plain_words(texts: pa.Array, stems: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the runs of letters and digits in any case, and each text's offset among them.
 
-    Every kana and Han character is a word of its own, since those scripts use no spaces.
+    Every kana and Han character is a word of its own, since those scripts use no spaces. With ``stems``, each word
+    gives a row: its own hash, then those of its first so many bytes.
     """
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     folded = data.tobytes().replace("ß".encode(), b"ss")
@@ -73,7 +76,7 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     marks = wide[(data[wide] <= 0xE3) & (data[wide + 1] == 0x80)]
     in_word[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
     unspaced = wide[data[wide] >= 0xE3]
-    return _hash_words(data, in_word, offsets, np.concatenate([offsets, unspaced, unspaced + 3]))
+    return _hash_words(data, in_word, offsets, np.concatenate([offsets, unspaced, unspaced + 3]), stems)
 
 
 def ngrams(words: np.ndarray, width: int) -> np.ndarray:
@@ -98,10 +101,14 @@ def distinct_per_run(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
 
 
 def _hash_words(
-    data: np.ndarray, in_word: np.ndarray, offsets: np.ndarray, breaks: np.ndarray
+    data: np.ndarray, in_word: np.ndarray, offsets: np.ndarray, breaks: np.ndarray, stems: Sequence[int] = ()
 ) -> tuple[np.ndarray, np.ndarray]:
     is_gap = np.ones(len(data) + 1, bool)
     is_gap[1:-1] = ~(in_word[1:] & in_word[:-1])
     is_gap[breaks] = True
     starts, lasts = np.flatnonzero(in_word & is_gap[:-1]), np.flatnonzero(in_word & is_gap[1:])
-    return hash_ranges(data, starts, lasts + 1 - starts), np.searchsorted(starts, offsets)
+    sizes = lasts + 1 - starts
+    hashes = hash_ranges(data, starts, sizes)
+    if stems:
+        hashes = np.column_stack([hashes, *(hash_ranges(data, starts, np.minimum(sizes, stem)) for stem in stems)])
+    return hashes, np.searchsorted(starts, offsets)

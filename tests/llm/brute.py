@@ -121,3 +121,13 @@ def duplicate_groups(texts, width, percent):
         for shingle in own:
             holders[shingle].append(doc_id)
     return {doc_id: (len(sets[doc_id]), root(doc_id)) for doc_id in texts}
+
+
+def conversation_digests(rows):
+    """From ``(conv_id, turn, role, text)``: id, turns, their digest, and the length and digest of assistant text."""
+    conversations = defaultdict(list)
+    for conv_id, _, role, text in sorted(rows, key=lambda row: [(value is None, value) for value in row[1:]]):
+        conversations[conv_id].append((role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        loss = "".join(text for role, text in turns if role == "assistant")
+        yield conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for role, text in turns)), len(loss), sha256(loss)
