@@ -16,6 +16,7 @@ from covey.llm.near_duplicates import drop_near_duplicates
 from covey.llm.pii import mask_pii
 from covey.llm.quality import drop_low_quality
 from covey.llm.queries import DOCUMENT_SITE, piece_vocabulary, table
+from covey.llm.rows import or_empty
 from covey.llm.sketches import Similarity
 from covey.llm.tokens import encode_texts
 from covey.runtime import stage
@@ -37,8 +38,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date wherever there is a text."""
-    return mask_pii(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Replace personal data by placeholders, and change ``n_chars`` by as much as the text changes."""
+    n_chars, length = F.col("n_chars"), F.length(or_empty("text"))
+    return mask_pii(docs.withColumn("n_chars", n_chars - length)).withColumn("n_chars", n_chars + length)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
