@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
 from typing import NamedTuple
@@ -64,10 +65,20 @@ class Line(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """An open element. ``block`` and ``box`` name and number its nearest block; ``outer_box`` is the next one."""
+
     name: str
     block: str
     place: int
     zone: int
+    box: int = 0
+    outer_box: int = 0
+
+
+class _Found(NamedTuple):
+    text: str
+    owner: _Element
+    number: int
 
 
 def read_lines(page: str) -> tuple[list[Line], bool]:
@@ -76,7 +87,18 @@ def read_lines(page: str) -> tuple[list[Line], bool]:
     If the page marks an article or a main column, only the lines in it count. Outside an article, lines that are
     mostly links are menus. Unclosed and stray tags are tolerated, and a ``<br>`` ends a line.
     """
-    reader, position = _Reader(), 0
+    reader = _read(page, _Reader(trusts_wrappers=True))
+    if not reader.has_article and not any(reader.lines.values()):
+        # A wrapper with a name such as "sidebar-layout" may have hidden the content that the page does mark.
+        reader = _read(page, _Reader(trusts_wrappers=False))
+        reader.lines[UNMARKED] = []
+    zones = reader.lines
+    found = zones[ARTICLE] if reader.has_article else reader.body_of(zones[MAIN] or zones[UNMARKED])
+    return [Line(text, owner.place, owner.block in _HEADINGS) for text, owner, _ in found], reader.has_article
+
+
+def _read(page: str, reader: _Reader) -> _Reader:
+    position = 0
     while token := _TOKEN.search(page, position):
         reader.add_text(page[position : token.start()])
         position = token.end()
@@ -92,15 +114,14 @@ def read_lines(page: str) -> tuple[list[Line], bool]:
             reader.open(name, attributes)
     reader.add_text(page[position:])
     reader.end_line()
-    if reader.has_article:
-        return reader.lines[ARTICLE], True
-    return reader.lines[MAIN] or reader.lines[UNMARKED], False
+    return reader
 
 
 class _Reader:
-    """The open elements and the lines so far, by zone."""
+    """The open elements and the lines so far by zone, and for each block how many lines there were at its end."""
 
-    def __init__(self):
+    def __init__(self, trusts_wrappers: bool):
+        self.trusts_wrappers, self.n_lines, self.box_ends = trusts_wrappers, 0, [math.inf]
         self.stack, self.n_open = [_Element("", "", 0, UNMARKED)], Counter()
         self.lines, self.has_article = {UNMARKED: [], MAIN: [], ARTICLE: []}, False
         self.parts, self.owner, self.linked_chars = [], self.stack[0], 0
@@ -123,7 +144,8 @@ class _Reader:
         is_heading = owner.block in _HEADINGS
         may_be_menu = self.linked_chars and owner.zone != ARTICLE and not is_heading
         if words and not (may_be_menu and self.linked_chars >= 0.7 * sum(map(len, words))):
-            self.lines[owner.zone].append(Line(" ".join(words), owner.place, is_heading))
+            self.lines[owner.zone].append(_Found(" ".join(words), owner, self.n_lines))
+            self.n_lines += 1
         self.parts, self.linked_chars = [], 0
 
     def open(self, name: str, raw_attributes: str) -> None:
@@ -135,12 +157,14 @@ class _Reader:
         if name in _VOID or raw_attributes == "/" or raw_attributes.endswith((" /", '"/', "'/")):
             return
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(raw_attributes)}
-        _, block, place, zone = self.stack[-1]
+        _, block, place, zone, box, outer_box = self.stack[-1]
         if is_block:
             block, place = name, xxhash.xxh32_intdigest(f"{name}.{attributes.get('class', '')}".encode(), place)
-        zone = _zone(name, attributes, zone)
+            box, outer_box = len(self.box_ends), box
+            self.box_ends.append(math.inf)
+        zone = _zone(name, attributes, zone, self.trusts_wrappers or zone != UNMARKED)
         self.has_article |= zone == ARTICLE
-        self.stack.append(_Element(name, block, place, zone))
+        self.stack.append(_Element(name, block, place, zone, box, outer_box))
         self.n_open[name] += 1
 
     def close(self, name: str) -> None:
@@ -148,10 +172,29 @@ class _Reader:
             self.end_line()
         n_open = self.n_open[name]
         while n_open and self.n_open[name] == n_open:
-            self.n_open[self.stack.pop().name] -= 1
-
-
-def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
+            closed = self.stack.pop()
+            self.n_open[closed.name] -= 1
+            if closed.name in _BLOCKS:
+                self.box_ends[closed.box] = self.n_lines
+
+    def body_of(self, lines: list[_Found]) -> list[_Found]:
+        """The lines from the title to the end of the blocks that hold it, the line after it, and the most text.
+
+        Comments and teasers after that differ from page to page, so no comparison of pages could remove them.
+        """
+        titles = [at for at, (_, owner, _) in enumerate(lines) if owner.block == "h1"]
+        if not titles:
+            return lines
+        chars = Counter()
+        for text, owner, _ in lines[titles[-1] :]:
+            chars[owner.place, owner.outer_box] += len(text)
+        place, _ = max(chars, key=chars.get)
+        opening = lines[titles[-1] : titles[-1] + 2]
+        end = max(self.box_ends[line.owner.outer_box] for line in lines if line in opening or line.owner.place == place)
+        return [line for line in lines[titles[0] :] if line.number < end]
+
+
+def _zone(name: str, attributes: dict[str, str], outer: int, trusts_names: bool) -> int:
     """The zone of an element inside the zone ``outer``."""
     role = attributes.get("role", "").lower()
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
@@ -166,7 +209,8 @@ def _zone(name: str, attributes: dict[str, str], outer: int) -> int:
     # The id of a heading is usually made from its text.
     names = f"{attributes.get('class', '')} {'' if name in _HEADINGS else attributes.get('id', '')}".split()
     parts = {part.lower() for each in names if not each.startswith(_DESCRIBING) for part in _NAME_PART.findall(each)}
-    if not _FURNITURE_NAMES.isdisjoint(parts) or outer != ARTICLE and (name == "header" or "header" in parts):
+    is_named_furniture = not _FURNITURE_NAMES.isdisjoint(parts) or outer != ARTICLE and "header" in parts
+    if trusts_names and is_named_furniture or outer != ARTICLE and name == "header":
         return FURNITURE
     if name == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         return ARTICLE

@@ -42,6 +42,17 @@ def test_lines_of_one_page(page, lines):
     assert [line.text for line in read_lines(page)[0]] == lines
 
 
+def test_an_unmarked_article_runs_from_its_title_to_the_end_of_its_block():
+    article = "<div class=a><h1>Title</h1><p>Lead<ul><li>The longest line of them all</ul><p>Last</div>"
+    page = f"<div class=b><p>Teaser</div>{article}<div class=c><div><p>First!</div><div><p>I disagree</div></div>"
+    assert [line.text for line in read_lines(page)[0]] == ["Title", "Lead", "The longest line of them all", "Last"]
+
+
+def test_a_wrapper_named_like_furniture_does_not_hide_a_marked_article():
+    page = '<div class="sidebar-layout"><p>no<article><p>yes<div class="ad">no</div></article></div>'
+    assert [line.text for line in read_lines(page)[0]] == ["yes"]
+
+
 def test_unmarked_templates_go_even_where_a_host_spans_many_ranges(spark, configured):
     def page(section, number):
         return f"<div>Welcome</div><div>All about {section}</div><p>Story {number}<p>End of {number}<div>Bye</div>"
