@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from covey.functions.scores import clustering_rate
 from covey.functions.vectors import total_variance
-from covey.limits import BROADCAST_VALUES
 from covey.operators.blocks import local_table
 from covey.operators.kmeans import Centres, fit_kmeans, label_by_fits, lloyd_steps
 from covey.operators.metrics import distance_to_centroid, scorecard
-from covey.operators.presets import Preset, small_presets
+from covey.operators.presets import Preset, centre_totals, small_presets
 from covey.operators.seeding import MAX_STEPS, TOLERANCE
 from covey.operators.silhouette import estimate_silhouettes
+from covey.operators.skew import attach
 from covey.plans.datasets import Dataset
 from covey.plans.model import Model
 from covey.runtime import materialize, materialize_measured
@@ -27,6 +27,7 @@ from covey.sources.output import Output
 SAVE_EVERY = 10
 
 _PROGRESS_SCHEMA = "inputs string, preset string, positions array<array<double>>, n_steps int, is_settled boolean"
+_PAGED_SCHEMA = "inputs string, preset string, cluster_no int, centre array<double>, n_steps int, is_settled boolean"
 
 
 def segment(
@@ -114,22 +115,25 @@ def refresh_centres(
     All presets share each scan. Progress is saved every few steps, and a later call on the same points and
     centres resumes from it. Publishes ``centres`` with ``n_steps``, ``n_points`` and the new ``centre``.
     """
-    presets = small_presets(centres, dim)
-    if presets is None:
-        raise ValueError(f"Refresh fewer presets at a time, or raise {BROADCAST_VALUES.setting}.")
     points, facts = materialize_measured(
         points.select("id", "features"),
         variance=total_variance("features", dim),
         digest=F.bit_xor(F.xxhash64("id", "features")),
     )
     inputs = f"{facts['digest']}/{centres.agg(F.bit_xor(F.xxhash64('preset', 'cluster_no', 'centre'))).first()[0]}"
+    settled_shift = TOLERANCE * (facts["variance"] or 0.0) / dim
+    if (presets := small_presets(centres, dim)) is None:
+        start = centres.select(F.lit(inputs), "preset", "cluster_no", "centre", F.lit(0), F.lit(False))
+        saved = output.read("paged_progress", schema=_PAGED_SCHEMA).filter(F.col("inputs") == inputs)
+        progress = start.toDF(*saved.columns) if saved.isEmpty() else saved
+        return _refresh_in_pages(points, progress, dim, output, max_steps, settled_shift)
     states = _resume(presets, inputs, output)
 
     steps_taken = 0
     while moving := [state for state in states if not state.is_settled and state.n_steps < max_steps]:
         for state, step in zip(moving, lloyd_steps(points, [state.positions for state in moving])):
             state.positions, state.n_steps = step.means, state.n_steps + 1
-            state.is_settled = step.shift <= TOLERANCE * (facts["variance"] or 0.0) / dim
+            state.is_settled = step.shift <= settled_shift
         if (steps_taken := steps_taken + 1) % SAVE_EVERY == 0:
             _save_progress(states, inputs, output)
     _save_progress(states, inputs, output)
@@ -149,6 +153,26 @@ def refresh_centres(
     return output.replace("centres", refreshed.select("preset", "cluster_no", "n_steps", "n_points", "centre"))
 
 
+def _refresh_in_pages(
+    points: DataFrame, progress: DataFrame, dim: int, output: Output, max_steps: int, settled_shift: float
+) -> DataFrame:
+    """The same steps for centres too many to send to every task. They stay in a table, saved after each step."""
+    keys, is_moving = ["preset", "cluster_no"], ~F.col("is_settled") & (F.col("n_steps") < max_steps)
+    move = F.expr("transform(offset, x -> x / greatest(n_points, 1))")
+    after_step = {
+        "centre": F.expr("zip_with(centre, move, (x, y) -> x + y)"),
+        "n_steps": F.col("n_steps") + 1,
+        "is_settled": F.col("shift") <= settled_shift,
+    }
+    while not (moving := progress.filter(is_moving)).isEmpty():
+        moves = materialize(moving.join(centre_totals(points, moving, dim), keys).withColumn("move", move))
+        shifts = moves.groupBy("preset").agg(F.expr("sum(aggregate(move, 0D, (total, x) -> total + x * x)) AS shift"))
+        moved = attach(moves, shifts, ["preset"]).withColumns(after_step).select(progress.columns)
+        progress = output.replace("paged_progress", moved.union(progress.filter(~is_moving)))
+    final = progress.join(centre_totals(points, progress, dim), keys)
+    return output.replace("centres", final.select(*keys, "n_steps", "n_points", "centre"))
+
+
 def _resume(presets: list[Preset], inputs: str, output: Output) -> list[_Progress]:
     """The saved state of each preset if it was reached from these very ``inputs``, else a fresh one."""
     rows = output.read("progress", schema=_PROGRESS_SCHEMA).filter(F.col("inputs") == inputs).take(len(presets))

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covey import cli
-from covey.plans import deliveries, runs, segments, trees, weekly_sales
+from covey import cli, limits
+from covey.plans import deliveries, runs, segments, sweep, trees, weekly_sales
 from covey.plans.comparison import compare_algorithms
 from covey.plans.datasets import SENSOR
 from covey.queries import inputs
@@ -76,9 +76,10 @@ def test_comparison_takes_any_algorithm_and_refuses_unknown_datasets(data_dir, o
         compare_algorithms(sources, output, {"weather": {"k": 4}})
 
 
-def test_a_second_sweep_leaves_one_row_per_run(spark, sales_csv, output):
+def test_a_second_sweep_reuses_finished_fits_and_leaves_one_row_per_run(spark, sales_csv, output, monkeypatch):
     arguments = ["sweep", "--input", sales_csv, "--format", "csv", "--output", output.path, "--eps-values"]
     cli.main([*arguments, "--ks", "2", "3", "--linkages"])
+    monkeypatch.setattr(sweep, "kmeans", lambda *_: pytest.fail("A finished run was fitted again."))
     cli.main([*arguments, "--ks", "2", "--linkages", "ward"])
     assert listed(output.read("scorecard"), "setting") == [("k=2",), ("ward/k=2",)]
     assert output.read("labels").count() == 80
@@ -205,6 +206,14 @@ def test_a_stopped_refresh_resumes_but_not_on_other_points(spark, output, monkey
         assert np.array(positions) == pytest.approx(expected)
 
 
+def test_centres_too_many_to_broadcast_are_refreshed_in_pages(spark, configured, output):
+    points, start = np.array([[0.0], [1.0], [7.0], [9.0]]), np.array([[0.0], [2.0], [50.0]])
+    centres = spark.createDataFrame([("p", n, c) for n, c in enumerate(start.tolist())], layouts.PRESET_CENTRES.ddl)
+    with configured({limits.BROADCAST_VALUES: 2}):
+        refreshed = segments.refresh_centres(frame_of(spark, points), centres, 1, output)
+    assert listed(refreshed) == [("p", 0, 2, 2, [0.5]), ("p", 1, 2, 2, [8.0]), ("p", 2, 2, 0, [50.0])]
+
+
 def test_the_k_sweep_stores_its_scores(spark, output):
     points = awkward_points(100, 2)
     labelled = segments.sweep_k(frame_of(spark, points), 2, [2, 3], output)
