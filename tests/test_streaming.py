@@ -124,7 +124,7 @@ def test_two_jobs_that_share_an_output_keep_their_own_offsets(spark, data_dir, o
     ]
     for layout, start, result, sql in jobs:
         start(read_stream(spark, table_path(data_dir, layout), layout), output).awaitTermination()
-        assert_same_table(result(output), run_sql(data_dir, sql))
+        assert_same_table(result(output).toArrow(), run_sql(data_dir, sql))
 
 
 def test_the_k_means_query_streams_the_files_of_its_table(spark, data_dir, tmp_path):
