@@ -7,15 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from covey import limits
 from covey.runtime import build_session
 from covey.sources.output import Output
-
-TINY_LIMITS = {
-    limits.TASK_ROWS: 60,
-    limits.MIN_TASK_ROWS: 30,
-    limits.PANEL_CLUSTERS: 40,
-}
+from tests.support import TINY_LIMITS
 
 
 def pytest_addoption(parser):

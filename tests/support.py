@@ -2,10 +2,17 @@
 
 import numpy as np
 
+from covey import limits
 from covey.operators.blocks import local_table
 from covey.runtime import materialize
 from tests import brute
 
+TINY_LIMITS = {
+    limits.TASK_ROWS: 60,
+    limits.MIN_TASK_ROWS: 30,
+    limits.PANEL_CLUSTERS: 40,
+}
+
 
 def ids_of(points):
     """Ids in row order, with gaps and some below zero."""

@@ -223,6 +223,17 @@ def test_the_k_sweep_stores_its_scores(spark, output):
         assert rate == pytest.approx(inertia * k / 2 * np.exp(-csm) / csm, abs=1e-5)
 
 
+def test_the_best_run_is_chosen_among_current_entries(spark):
+    same = {"study_id": 1, "dataset": "d", "algorithm": "kmeans", "pca_components": 2, "n_clusters": 2, "csm": 1.0}
+    runs_and_errors = [(1, 1.0), (1, 9.0), (2, 3.0), (3, 3.0), (4, None)]
+    log = [
+        {**same, "entry_id": n, "run_id": run_id, "sse": sse, "finished_at": datetime(2023, 1, n)}
+        for n, (run_id, sse) in enumerate(runs_and_errors, 1)
+    ]
+    best = runs.best_runs(rows_of(spark, layouts.RUN_LOG, log))
+    assert listed(best, "run_id", "rate", "n_runs") == [(2, round(3 / np.e, 5), 3)]
+
+
 def test_a_stored_tree_is_cut_without_refitting(spark, output):
     points = awkward_points(60, 2)
     trees.store_tree(frame_of(spark, points), output)

@@ -55,3 +55,9 @@ def test_a_view_that_swaps_two_points_loses_their_neighbours(spark):
     rows = [(view, n, [float(flat["true"][n])], float(x), 0.0) for view, xs in flat.items() for n, x in enumerate(xs)]
     placed = spark.createDataFrame(rows, "view string, id bigint, features array<double>, x double, y double")
     assert listed(charts.neighbour_recall(placed, 1, "view", k=1)) == [("swapped", 6, 2, 1 / 3), ("true", 6, 6, 1.0)]
+
+
+def test_map_cells_by_hand(spark):
+    labelled = frame_of(spark, [[0.0, 0.1], [0.1, 0.0], [0.12, 0.12], [-0.01, 0.125]], cluster_no=[0, 0, -1, 0])
+    cells = listed(charts.cluster_map_cells(labelled), "cell_x", "cell_y", "cluster_no", "n_points", "share")
+    assert cells == [(-1, 1, 0, 1, 1.0), (0, 0, -1, 1, 1 / 3), (0, 0, 0, 2, 2 / 3)]

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from covey import limits
 from covey.plans.comparison import Settings
 from covey.plans.datasets import ENGAGEMENT_FEATURES, STOCK_FEATURES
 from covey.queries import (
@@ -28,7 +29,7 @@ from covey.queries import preparation as prepared
 from covey.queries.loading import MERGED_PRODUCTS_SQL, PLANT_LINES_SQL
 from covey.sources.layouts import PLANT_MEASURES, WEEKS
 from tests import brute
-from tests.support import assert_good_kmeans
+from tests.support import TINY_LIMITS, assert_good_kmeans
 from tests.tables import run_sql, runs
 
 DATASET_SETTINGS = {
@@ -528,3 +529,17 @@ def test_study_of_undeclared_tables(data):
         for run in ("kmeans", "dbscan", "ward"):
             exact = brute.silhouettes(points, rows[f"{run}_no"].to_numpy())
             assert rows[f"{run}_silhouette"].to_numpy() == pytest.approx(exact, abs=1e-7, nan_ok=True)
+
+
+def test_clustering_queries_when_no_table_fits_a_task(spark, data, data_dir):
+    small, points = spark.newSession(), data.points()
+    for limit, value in {**TINY_LIMITS, limits.BROADCAST_VALUES: 100}.items():
+        small.conf.set(limit.setting, value)
+
+    def run(query):
+        return query(small, data_dir).toArrow().to_pandas().sort_values("point_id")
+
+    assert_good_kmeans(points, run(segmentation.kmeans_points).cluster_no.to_numpy(), 2)
+    assert_dbscan(run(density.dbscan_points), points, 0.3, 8)
+    expected = brute.cut(brute.merges(points, "single"), 5)
+    assert run(hierarchies.agglomerative_single).cluster_no.tolist() == expected.tolist()
