@@ -13,20 +13,20 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covey.llm.batches import Columns, map_batches, map_texts, pick
 from covey.llm.markup import read_lines
 from covey.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, or_empty, row_key
 from covey.llm.urls import url_host, url_path
-from covey.operators.skew import attach
+from covey.operators.skew import attach, running_total
 from covey.runtime import materialize, materialize_measured
 
 # Pages looked at on either side in path order, and how many of them a page is compared with.
 _REACH, _PARTNERS = 2, 2
 
-_PAGES_AT_ONCE = 64
+_STRETCH_PAGES, _PAGES_AT_ONCE = 24, 64
 _LINES_SCHEMA = "lines array<struct<text: string, place: bigint, is_heading: boolean>>, in_article boolean"
 
 
@@ -42,14 +42,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select(*row_key("page_id", "url", "html"), "page_id", "url", html)
     parsed = map_texts(keyed, _read_pages, _LINES_SCHEMA)
 
+    layout = F.transform("lines", lambda line: line.withField("chars", F.length(line["text"])).dropFields("text"))
     outlines = parsed.select(
         *ROW_KEY,
         url_host(F.col("url")).alias("host"),
         url_path(F.col("url")).alias("path"),
         F.transform("lines", lambda line: F.xxhash64(line["text"])).alias("hashes"),
-        F.transform("lines", lambda line: line.withField("chars", F.length(line["text"])).dropFields("text")).alias(
-            "layout"
-        ),
+        layout.alias("layout"),
         "in_article",
     )
     paired = _with_neighbours(materialize(outlines).filter("host != '' AND size(hashes) > 0"))
@@ -99,26 +98,25 @@ def _read_pages(pages: pa.Array) -> Columns:
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
     """Add ``neighbours``: the path and hashes of the pages next to each one in its host's path order.
 
-    The pages are sorted into even ranges, so a large host spans many tasks. Only the few pages at the ends of each
-    range meet again by host, to find their neighbours across the cuts.
+    A distributed sort numbers the pages. They then meet in short stretches, each with a copy of the pages just
+    outside it, so a host of any size is spread over all tasks.
     """
-    order = ["path", *ROW_KEY]
-    ranged = outlines.repartitionByRange("host", *order).dropDuplicates(["host", *order])
-    ranged = materialize(ranged.withColumn("range_no", F.spark_partition_id()))
-    in_range, in_host = (Window.partitionBy(*keys).orderBy(*order) for keys in (["range_no", "host"], ["host"]))
-
-    def neighbours(window: WindowSpec) -> Column:
-        steps = (sign * distance for distance in range(1, _REACH + 1) for sign in (1, -1))
-        return F.array_compact(F.array(*(F.lag(F.struct("path", "hashes"), step).over(window) for step in steps)))
-
-    def near_end(distance: int) -> Column:
-        return F.lag("path", distance).over(in_range).isNull() | F.lead("path", distance).over(in_range).isNull()
-
-    marked = ranged.withColumns({"at_end": near_end(_REACH), "seen_from_end": near_end(2 * _REACH)})
-    inner = ranged.withColumns({"at_end": near_end(_REACH), "neighbours": neighbours(in_range)}).filter("NOT at_end")
-    outer = marked.filter("seen_from_end").withColumn("neighbours", neighbours(in_host)).filter("at_end")
-    columns = [*outlines.columns, "neighbours"]
-    return inner.select(columns).union(outer.select(columns))
+    order = ["host", "path", *ROW_KEY]
+    ranged = outlines.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+    positions = {"range_no": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(positions))
+    ranges = ranged.groupBy("range_no").agg(F.count("*").alias("size"), F.min("at").alias("first_at"))
+    ranges = running_total(ranges, [], ["range_no"], F.col("size"), "n_before")
+    pages = attach(ranged, ranges, ["range_no"]).select(*outlines.columns, F.expr("n_before + at - first_at AS at"))
+
+    def stretch(shift: int) -> Column:
+        return F.floor((F.col("at") + shift) / _STRETCH_PAGES)
+
+    in_order = Window.partitionBy("stretch", "host").orderBy("at")
+    steps = (sign * distance for distance in range(1, _REACH + 1) for sign in (1, -1))
+    neighbours = F.array_compact(F.array(*(F.lag(F.struct("path", "hashes"), step).over(in_order) for step in steps)))
+    copies = pages.withColumn("stretch", F.explode(F.sequence(stretch(-_REACH), stretch(_REACH))))
+    return copies.withColumn("neighbours", neighbours).filter(F.col("stretch") == stretch(0)).drop("stretch", "at")
 
 
 def _difference_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
