@@ -68,8 +68,8 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     shard_bytes = SHARD_BYTES.of(docs)
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    n_ranges = math.ceil(n_bytes / (shard_bytes * _SHARDS_PER_RANGE))
     usual_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(math.ceil(n_bytes / (shard_bytes * _SHARDS_PER_RANGE)), usual_tasks)
     n_tasks = min(max(n_ranges // _RANGES_PER_TASK, usual_tasks), MAX_PARTITIONS)
 
     pieces = map_batches(
