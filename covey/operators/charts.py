@@ -37,7 +37,7 @@ def silhouette_profile(scored: DataFrame, by: Sequence[str] = (), gap: int = BAN
     keys = [*by, "cluster_no"]
     values = exclude_noise(scored).filter("silhouette IS NOT NULL").select(*keys, "id", "silhouette")
     ranked = numbered(values, keys, ["silhouette", "id"], "place")
-    placed = attach(ranked, silhouette_bands(ranked, by, gap).select(*keys, "y_lower"), keys)
+    placed = attach(ranked, silhouette_bands(values, by, gap).select(*keys, "y_lower"), keys)
     return placed.selectExpr(*by, "y_lower + place AS y_position", "cluster_no", "id", "silhouette")
 
 

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort, aggregate and broadcast clears at least one page, which by default is up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a method longer than this, which stages over dozens of columns would exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -170,9 +172,10 @@ def task_count(frame: DataFrame, n_rows: int) -> int:
 
 
 def spread(points: DataFrame, n_rows: int) -> DataFrame:
-    """Checkpointed points over enough partitions to keep every core busy; a large table is left as it is."""
-    wanted = min(task_count(points, n_rows), points.sparkSession.sparkContext.defaultParallelism)
-    return points if points.rdd.getNumPartitions() >= wanted else points.repartition(wanted, "id")
+    """Checkpointed points over enough partitions to keep every core busy, and no more than their rows are worth."""
+    worthwhile = task_count(points, n_rows)
+    wanted = min(worthwhile, points.sparkSession.sparkContext.defaultParallelism)
+    return points.coalesce(worthwhile) if points.rdd.getNumPartitions() >= wanted else points.repartition(wanted, "id")
 
 
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
