@@ -34,7 +34,7 @@ def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
 
     A path's score is the mean score of its messages, with null and NaN as 0; ties go to the lower leaf id. Turns count
     from 0 at the root. A message whose parent is null or absent is a root. Messages without an id, and those in or
-    below a cycle, lie on no path. Of rows with one id, the highest by score and then by text counts. Null roles and
+    below a cycle, lie on no path. Of rows with one id, the highest by score, parent and text counts. Null roles and
     texts are empty, and the rows without a ``tree_id`` form one tree.
     """
     rows = messages.filter(F.col("message_id").isNotNull()).select(
@@ -45,8 +45,9 @@ def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
         or_empty("text").alias("text"),
         F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
     )
-    nodes = materialize(latest_rows(rows, _MESSAGE, ["score", "text", "role", "parent_id"]))
-    turns = _turns_of_best_paths(nodes, n_paths).join(nodes, _MESSAGE)
+    nodes = materialize(latest_rows(rows.drop("role", "text"), _MESSAGE, ["score", "parent_id"]))
+    turns = _turns_of_best_paths(nodes, n_paths).join(rows, _MESSAGE)
+    turns = top_rows(turns, [*_MESSAGE, "leaf_id"], list(map(F.desc, ["score", "parent_id", "text", "role"])), 1)
     return turns.select("tree.tree_id", "leaf_id", "path_rank", "path_score", "turn", "role", "text")
 
 
