@@ -201,7 +201,8 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     guests = pairs.groupBy("tile").agg(involved.alias("nodes")).select("tile", F.explode("nodes").alias("node"))
     tiles = guests.join(contents, "node").unionByName(pairs, allowMissingColumns=True)
     kernel = partial(_compare_tiles, similarity=similarity)
-    return map_batches(tiles.repartition("tile").sortWithinPartitions("tile"), kernel, EDGE_SCHEMA)
+    # Tiles differ much in size. Ranges fill the tasks evenly, where hashing would give some of them several full tiles.
+    return map_batches(tiles.repartitionByRange("tile").sortWithinPartitions("tile"), kernel, EDGE_SCHEMA)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[Columns]:
