@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -79,7 +78,6 @@ def signatures(windows: np.ndarray, n_walks: int, seed: int) -> np.ndarray:
     return sampled.reshape(-1, _COORDINATES, n_windows).sum(axis=1, dtype=np.uint32).T
 
 
-@lru_cache
 def walks_needed(n_words: int, leak: Leak) -> int:
     """The fewest walks at which randomly edited passages of this length collide at the target rate."""
     generator, size = np.random.default_rng(leak.seed), int(window_size(np.int64(n_words)))

@@ -2,10 +2,13 @@
 
 import random
 import re
+import subprocess
+import sys
 
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from covey.llm.decontamination import BENCHMARK_BYTES, drop_contaminated, find_leaks
 from covey.llm.edits import Leak, PassageIndex, closest_run
@@ -69,6 +72,12 @@ def test_leaks_are_found_in_any_spelling_and_block(spark, configured):
     assert kept.dtypes == docs.dtypes and unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
 
 
+def test_the_index_loads_on_an_executor_without_this_package(tmp_path):
+    shipped = cloudpickle.dumps(PassageIndex([1], pa.array([prose(20)]), Leak()).search)
+    script = "import pickle, sys; sys.modules['covey'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), frame(spark, [(1, prose(20))], ITEMS)).count() == 0
     assert drop_contaminated(documents(spark, ODD_ROWS), frame(spark, [], ITEMS)).count() == len(ODD_ROWS)
