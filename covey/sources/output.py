@@ -25,7 +25,7 @@ from covey.runtime import fresh_folder, hadoop_path
 # The spare is written first, so one of the two is whole wherever a writer stops.
 MANIFEST, _SPARE_MANIFEST = "manifest.json", "manifest.spare.json"
 
-# An upserted table is rewritten in full once it consists of this many folders.
+# An upserted table is rewritten in full at this many folders, and so many appended ones of a tier are merged.
 _MAX_FOLDERS = 16
 
 # Longest text that still serves, unchanged, as the name of a partition folder.
@@ -35,10 +35,14 @@ _NOT_PLAIN = r"[^A-Za-z0-9_-]"
 
 @dataclass(frozen=True)
 class _Manifest:
-    """The folders that make up a table, oldest first, and the last micro-batch among them."""
+    """The folders that make up a table, oldest first, and the last micro-batch among them.
+
+    ``tiers`` says of the folders that came from merging others how often their rows were merged.
+    """
 
     folders: list[str] = field(default_factory=list)
     batch: int = -1
+    tiers: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -69,22 +73,31 @@ class Output:
     ) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return them as stored."""
         if not self.holds(name, batch):
-            self._write(name, rows, True, batch, partition_by)
+            self._write(name, rows, batch, kept=0, partition_by=partition_by)
         stored = self.spark.read.schema(rows.schema).parquet(self.folders(name)[-1])
         return stored.select(*rows.columns) if partition_by else stored
 
     def append(self, name: str, rows: DataFrame, batch: int | None = None) -> None:
-        """Add ``rows`` to the table."""
+        """Add ``rows`` to the table.
+
+        Folders are merged in tiers, so their number and the rewrites of a row grow with the logarithm of the appends.
+        """
         if not self.holds(name, batch):
-            self._write(name, rows, False, batch)
+            self._write(name, rows, batch)
+        while len((manifest := self._manifest(name)).folders) >= _MAX_FOLDERS:
+            tiers = {manifest.tiers.get(folder, 0) for folder in manifest.folders[-_MAX_FOLDERS:]}
+            if len(tiers) > 1:
+                return
+            merged = self.spark.read.schema(rows.schema).parquet(*self.folders(name)[-_MAX_FOLDERS:])
+            self._write(name, merged, manifest.batch, kept=-_MAX_FOLDERS, tier=tiers.pop() + 1)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
         """Insert or replace ``rows`` by ``keys``. Only the changes are written, until they pile up."""
         if self.holds(name, batch):
             return
-        self._write(name, rows, False, batch)
+        self._write(name, rows, batch)
         if len(self.folders(name)) >= _MAX_FOLDERS:
-            self._write(name, self.read(name, keys), True, batch)
+            self._write(name, self.read(name, keys), batch, kept=0)
 
     def read(self, name: str, keys: Sequence[str] = (), schema: str | None = None) -> DataFrame:
         """The table's current rows.
@@ -114,14 +127,26 @@ class Output:
         """The Parquet folders that make up the table now. Others may be expired."""
         return [self.location(f"{name}/{folder}") for folder in self._manifest(name).folders]
 
-    def _write(self, name: str, rows: DataFrame, replaces: bool, batch: int | None, partition_by: Sequence[str] = ()):
-        earlier = self._manifest(name).folders
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        batch: int | None,
+        kept: int | None = None,
+        partition_by: Sequence[str] = (),
+        tier: int = 0,
+    ) -> None:
+        """Publish a new folder after the earlier ones ``[:kept]``; the rest are superseded."""
+        before = self._manifest(name)
+        earlier = before.folders
         # A stopped run may have left a folder that no manifest names.
         unused = (f"{number:08d}" for number in count(int(earlier[-1]) + 1 if earlier else 1))
         folder = next(candidate for candidate in unused if not self._is_present(f"{name}/{candidate}"))
         rows.write.partitionBy(*partition_by).parquet(self.location(f"{name}/{folder}"))
 
-        manifest = _Manifest([folder] if replaces else [*earlier, folder], -1 if batch is None else batch)
+        folders = [*earlier[:kept], folder]
+        tiers = {each: merges for each, merges in {**before.tiers, folder: tier}.items() if merges and each in folders}
+        manifest = _Manifest(folders, -1 if batch is None else batch, tiers)
         for copy in (_SPARE_MANIFEST, MANIFEST):
             file_system, path = hadoop_path(self.spark, self.location(f"{name}/{copy}"))
             stream = file_system.create(path, True)

@@ -169,6 +169,14 @@ def test_replayed_batches_change_nothing_and_upserts_are_compacted(spark, output
     assert len(output.folders("latest")) == 3
 
 
+def test_appended_folders_are_merged_in_tiers(spark, output, monkeypatch):
+    monkeypatch.setattr("covey.sources.output._MAX_FOLDERS", 3)
+    for batch in (*range(9), 8, *range(9, 13), 2):
+        output.append("log", spark.range(batch, batch + 1, numPartitions=1), batch)
+    assert listed(output.read("log")) == [(batch,) for batch in range(13)]
+    assert [spark.read.parquet(folder).count() for folder in output.folders("log")] == [9, 3, 1]
+
+
 def test_any_text_gets_a_folder_name_of_its_own(spark):
     texts = ["plain", "", "a/b", "a_b", "é", "x" * 300, "x" * 301]
     names = [name for (name,) in spark.createDataFrame(zip(texts), "t string").select(folder_name("t")).collect()]
