@@ -26,6 +26,9 @@ KernelRows = Iterable[Mapping[str, Any]]
 # Partial results that are combined in one place at each level of a fold.
 _FAN_IN = 64
 
+# The column that names the partition to which a row was dealt.
+_SLOT = "dealt_slot"
+
 
 class Block:
     """Rows inside a task, whose columns are read as NumPy arrays; array columns come as matrices."""
@@ -60,6 +63,10 @@ class Block:
         """Some columns, ready to be passed on in a kernel's output."""
         return {name: self[name][rows] for name in names}
 
+    def unchanged(self, *names: str) -> dict[str, pa.Array]:
+        """Whole columns of any type, nulls included, ready to be passed on in a kernel's output."""
+        return {name: self.arrow[name].combine_chunks() for name in names}
+
     def sorted_by(self, *names: str) -> Block:
         """The same rows in ascending order of ``names``. A shuffle delivers them in any order."""
         return Block(self.arrow.sort_by([(name, "ascending") for name in names]))
@@ -166,14 +173,20 @@ def vector_function(function: Callable[..., np.ndarray], return_type: str) -> Ca
     return F.arrow_udf(run, return_type)
 
 
-def _dealt(frame: DataFrame, keys: Sequence[str], partitions: int) -> GroupedData:
-    """Group by ``keys`` over a fixed number of partitions, which adaptive execution leaves alone."""
+def deal(frame: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Partition by ``keys`` as :func:`map_groups` does, in a way that adaptive execution leaves alone.
+
+    A table that was dealt and then cached takes part in any number of such calls without another shuffle.
+    """
     partitions = min(partitions, MAX_PARTITIONS)
     offset = F.hash(F.lit(0), *keys[:-1]).cast("long")
     slot = F.pmod(offset + F.pmod(F.col(keys[-1]), partitions), partitions).cast("int")
     # toDF gives the columns new identities; a cogroup of two views of one table needs that to keep them apart.
-    slotted = frame.select("*", slot).toDF(*frame.columns, "slot")
-    return slotted.repartitionById(partitions, "slot").groupBy(*keys, "slot")
+    return frame.select("*", slot).toDF(*frame.columns, _SLOT).repartitionById(partitions, _SLOT)
+
+
+def _dealt(frame: DataFrame, keys: Sequence[str], partitions: int) -> GroupedData:
+    return (frame if _SLOT in frame.columns else deal(frame, keys, partitions)).groupBy(*keys, _SLOT)
 
 
 def _schemas(schema: str, frame: DataFrame | None = None, keys: Sequence[str] = ()) -> tuple[StructType, pa.Schema]:

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from covey import limits
+from covey.operators.blocks import deal, map_cogroups
 from covey.operators.skew import attach, attach_by_features, numbered, running_total, top_rows
 from covey.operators.tiles import Tiles, with_group
 from covey.plans.datasets import SALES
-from covey.runtime import materialize
+from covey.runtime import cached, materialize
 from covey.sources.tables import load
 from tests.support import awkward_points, frame_of, listed
 
@@ -64,6 +65,18 @@ def test_tiles_stay_even_where_points_crowd(spark, tiny_tasks, configured):
         assert Tiles.of(points).tiling.n_tiles <= 6
 
 
+def test_a_dealt_and_cached_table_is_not_shuffled_again(spark, skewed, plan_of):
+    def sizes(left, right):
+        yield {"n_left": len(left), "n_right": len(right)}
+
+    with cached(deal(materialize(skewed), ["key"], 4)) as dealt:
+        dealt.count()
+        met = map_cogroups(dealt, skewed, ["key"], sizes, "n_left int, n_right int", 4)
+        above_the_cache = plan_of(met).split("InMemoryTableScan")[0]
+        assert "Exchange" not in above_the_cache
+        assert listed(met) == listed(skewed.groupBy("key").agg(F.count("*"), F.count("id")))
+
+
 def test_derived_sales_columns_are_never_read(spark, data_dir, plan_of):
     plan = plan_of(SALES.unscaled_points(load(spark, data_dir, SALES.layout)))
     assert "w51" in plan and "normalized" not in plan and "product_code" not in plan
