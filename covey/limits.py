@@ -32,7 +32,7 @@ TASK_ROWS = Limit("spark.covey.taskRows", 100_000)
 # Fewest rows that are worth a task of their own in distance work.
 MIN_TASK_ROWS = Limit("spark.covey.minTaskRows", 1_000)
 
-# Most tiles that space is cut into, which bounds the tile directory that tasks receive.
+# Most entries of the tile directory that tasks receive; beyond it, each entry is a region of several tiles.
 MAX_TILES = Limit("spark.covey.maxTiles", 65_536)
 
 # Clusters whose mutual heights one task keeps as a square matrix.

@@ -51,12 +51,12 @@ def link_within(tiles: Tiles) -> DataFrame:
     """
     schema = "id bigint, features array<double>, radius double, label bigint"
     points = materialize(tiles.each_tile(_link_residents, schema))
-    if not tiles.tiling.splits:
+    if not tiles.n_tiles:
         return points
     was_cut = F.col("tile") != WHOLE_GROUP
 
     # Where the radius spans many tiles, one scout per tile and label joins them far more cheaply.
-    while tiles.tiling.n_tiles > _SCOUTED_TILES:
+    while tiles.n_tiles > _SCOUTED_TILES:
         scouts = top_rows(points.filter(was_cut), [*TILE_KEYS, "label"], ["id"], 1)
         links, n_links = materialize_counted(
             tiles.holding(points).visit(scouts, _link_visitors, EDGE_SCHEMA, has_other_label, _SCOUTED_TILES)

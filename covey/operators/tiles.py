@@ -5,8 +5,9 @@ small tiles, so no tile is hot. A *visitor* is a row with a position and a radiu
 the tiles whose bounding box it reaches, and meets their points in a cogroup.
 
 Independent studies share one table through ``group_id``. A group that fits one tile is left whole, and
-only larger groups are cut. The directory that tasks receive therefore has at most about
-``spark.covey.maxTiles`` entries, whatever the number of rows or groups.
+only larger groups are cut. The directory that tasks receive has at most about ``spark.covey.maxTiles``
+entries, whatever the number of rows or groups. Where that is too few, it lists *regions*, each of which is
+cut into tiles on the executors. Their boxes stay in a table, and a visitor finds them by one more shuffle.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covey.functions.matrices import runs_of
@@ -26,7 +27,7 @@ from covey.functions.space import Boxes, LabelTest, Splits, leaves, split
 from covey.functions.vectors import uniform, vector
 from covey.limits import MAX_TILES, TASK_ROWS
 from covey.operators.blocks import Block, KernelRows, map_cogroups, map_groups, vector_function
-from covey.operators.skew import attach, each_below
+from covey.operators.skew import attach, each_below, top_rows
 from covey.runtime import materialize, materialize_counted, rows_per_task, task_count
 
 GROUP = "group_id"
@@ -37,8 +38,10 @@ WHOLE_GROUP = -1
 
 _SAMPLE_PER_TILE = 64
 _ROUTED_TOGETHER = 512
+_HIGHEST_TILE = 2**31 - 1
+_BOX_COLUMNS = ("low", "high", "lowest_label", "highest_label")
 
-# For every group that was cut: its occupied tiles, and their boxes.
+# For every group that was cut: its occupied tiles or regions, and their boxes.
 Directory = dict[int, tuple[np.ndarray, Boxes]]
 
 
@@ -60,9 +63,12 @@ class Tiling:
         tile_rows = max(tile_rows, math.ceil(n_rows / MAX_TILES.of(points)))
         if round(n_rows / tile_rows) <= 1:
             return cls({}, tile_rows)
-        per_tile = min(_SAMPLE_PER_TILE, tile_rows)
-        drawn = points.filter(uniform(0, GROUP, "id") < per_tile / tile_rows)
-        sample = Block(drawn.select(GROUP, "id", position.alias("position")).toArrow()).sorted_by("id")
+        drawn, per_tile = _sample(points, tile_rows)
+        drawn = drawn.select(GROUP, "id", position.alias("position"))
+        if n_rows * per_tile / tile_rows > TASK_ROWS.of(points):
+            n_drawn = F.count("*").over(Window.partitionBy(GROUP))
+            drawn = drawn.withColumn("n_drawn", n_drawn).filter(F.col("n_drawn") >= 1.5 * per_tile)
+        sample = Block(drawn.toArrow()).sorted_by("id")
         groups = ((group, rows) for group, rows in runs_of(sample[GROUP]) if round(len(rows) / per_tile) > 1)
         splits = {group: split(sample["position"][rows], per_tile, along_gaps)[0] for group, rows in groups}
         return cls(splits, tile_rows)
@@ -86,21 +92,44 @@ class Tiles:
     """Points with ``group_id`` and ``tile``, and optionally a whole-number ``label``.
 
     ``on`` names the column that positions them. Distances between positions must never exceed those
-    between features, as holds for the features themselves and for any projection of them.
+    between features, as holds for the features themselves and for any projection of them. If the ``tiling``
+    makes regions, each of them owns ``stride`` tile numbers.
     """
 
     points: DataFrame
     n_rows: int
     tiling: Tiling
     on: str = "features"
+    stride: int | None = None
 
     @classmethod
     def of(cls, points: DataFrame, on: str = "features", tile_rows: int | None = None) -> Tiles:
         """Tile points that have ``group_id`` and ``id``. Piles of equal points must be collapsed first."""
         points, n_rows = materialize_counted(points)
-        tiling = Tiling.fit(points, n_rows, tile_rows or rows_per_task(points, n_rows), F.col(on))
+        tile_rows = tile_rows or rows_per_task(points, n_rows)
+        tiling = Tiling.fit(points, n_rows, tile_rows, F.col(on))
         tile = vector_function(tiling.locate, "int")(GROUP, on) if tiling.splits else F.lit(WHOLE_GROUP)
-        return cls(points.withColumn("tile", tile), n_rows, tiling, on)
+        points = points.withColumn("tile", tile)
+        if tiling.tile_rows == tile_rows:
+            return cls(points, n_rows, tiling, on)
+
+        # An odd stride keeps the first tiles of all regions from falling on the same few partitions.
+        stride = (_HIGHEST_TILE // (tiling.n_tiles + 1) - 1) | 1
+
+        def number(rows: Block, cuts: Splits, cells: np.ndarray):
+            region = int(rows["tile"][0])
+            stays_whole = region == WHOLE_GROUP and len(cuts.low) == 1
+            return {"cell": WHOLE_GROUP if stays_whole else (region + 1) * stride + cells % stride}
+
+        cut = subdivide(points, n_rows, tile_rows, lambda rows: rows[on], number, "cell int")
+        return cls(materialize(cut.withColumnRenamed("cell", "tile")), n_rows, tiling, on, stride)
+
+    @property
+    def n_tiles(self) -> int:
+        """About the most tiles that any group has; 0 if it is certain that none was cut."""
+        if self.stride is None:
+            return self.tiling.n_tiles
+        return max(self.tiling.n_tiles, 1) * math.ceil(self.tiling.tile_rows / rows_per_task(self.points, self.n_rows))
 
     def holding(self, points: DataFrame) -> Tiles:
         """The same tiles over a subset or relabelling of the points, with boxes and labels measured anew."""
@@ -131,8 +160,27 @@ class Tiles:
         visits = visitors.withColumn("tile", F.explode(destinations) if self.directory else F.lit(WHOLE_GROUP))
         residents = self.points if residents is None else residents
         n_rows = max(self.n_rows, n_visitors or 0)
+        if self.stride is not None:
+            visits = self._forwarded(visits, wanted, nearest, n_rows)
         return meet(visits, residents, kernel, schema, n_rows, self._partitions(n_rows))
 
+    def _forwarded(self, visits: DataFrame, wanted: LabelTest | None, nearest: int | None, n_rows: int) -> DataFrame:
+        """Turn each visit to a region into visits to those of its tiles that are in reach."""
+        carried, on = visits.drop(*TILE_KEYS).schema, self.on
+
+        def forward(arrivals: Block, tiles: Block):
+            tiles = tiles.sorted_by("cell")
+            route = _router({tiles[GROUP][0]: (tiles["cell"], Boxes(**tiles.pick(*_BOX_COLUMNS)))}, wanted, nearest)
+            cells = route(arrivals[GROUP], arrivals[on], arrivals["radius"], arrivals["label" if wanted else GROUP])
+            yield {**arrivals.unchanged(*carried.names), "cells": cells}
+
+        boxes = self._boxes.withColumns({"cell": F.col("tile"), "tile": self._region()})
+        routed = meet(visits, boxes, forward, f"{carried.toDDL()}, cells array<int>", n_rows, self._partitions(n_rows))
+        return materialize(routed).withColumn("tile", F.explode("cells")).drop("cells")
+
+    def _region(self) -> Column:
+        return F.expr(f"int(tile div {self.stride} - 1)")
+
     def _partitions(self, n_rows: int) -> int:
         # Tiles of different groups fall on partitions at random; spare partitions keep them from piling up.
         return task_count(self.points, n_rows) * (3 if len(self.tiling.splits) > 1 else 1)
@@ -142,24 +190,54 @@ class Tiles:
         """The boxes of every group that was cut."""
         if not self.tiling.splits:
             return {}
-        axes = range(next(iter(self.tiling.splits.values())).low.shape[1])
-        label = "label" if "label" in self.points.columns else "tile"
-        summary = (
-            self.points.filter(F.col("tile") != WHOLE_GROUP)
-            .groupBy(*TILE_KEYS)
-            .agg(
-                vector(f"min({self.on}[{axis}])" for axis in axes).alias("low"),
-                vector(f"max({self.on}[{axis}])" for axis in axes).alias("high"),
-                F.min(label).alias("lowest_label"),
-                F.max(label).alias("highest_label"),
-            )
-        )
-        tiles = Block(summary.toArrow()).sorted_by("tile")
+        boxes = self._boxes
+        if self.stride is not None:
+            boxes = _enclosed(boxes.withColumn("tile", self._region()), self._n_axes)
+        tiles = Block(boxes.filter(F.col("tile") != WHOLE_GROUP).toArrow()).sorted_by("tile")
         return {
-            group: (tiles["tile"][rows], Boxes(**tiles.pick("low", "high", "lowest_label", "highest_label", rows=rows)))
+            group: (tiles["tile"][rows], Boxes(**tiles.pick(*_BOX_COLUMNS, rows=rows)))
             for group, rows in runs_of(tiles[GROUP])
         }
 
+    @cached_property
+    def _boxes(self) -> DataFrame:
+        """The bounding box of each tile, and the range of its labels."""
+        label = "label" if "label" in self.points.columns else "tile"
+        alone = self.points.select(*TILE_KEYS, self.on, self.on, label, label).toDF(*TILE_KEYS, *_BOX_COLUMNS)
+        boxes = _enclosed(alone, self._n_axes)
+        return boxes if self.stride is None else materialize(boxes)
+
+    @cached_property
+    def _n_axes(self) -> int:
+        if self.tiling.splits:
+            return next(iter(self.tiling.splits.values())).low.shape[1]
+        return (self.points.select(F.size(self.on)).first() or [1])[0]
+
+
+def subdivide(
+    points: DataFrame,
+    n_rows: int,
+    cell_rows: int,
+    positions_of: Callable[[Block], np.ndarray],
+    describe: Callable[[Block, Splits, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """Cut each tile into cells of about ``cell_rows`` points, without gathering it in one task.
+
+    The points come in lanes, and every lane derives the same cuts from the tile's sample. ``tile`` is replaced by
+    the columns of ``schema``, which ``describe`` gives from a lane's points, the cuts and each point's cell.
+    """
+    carried = points.drop(*TILE_KEYS).schema
+    drawn, per_cell = _sample(points, cell_rows)
+    one_of_each = top_rows(points, TILE_KEYS, ["id"], 1).select(*points.columns)
+
+    def cut(rows: Block, sample: Block):
+        cuts, _ = split(positions_of(sample.sorted_by("id")), per_cell)
+        yield {**rows.unchanged(*carried.names), **describe(rows, cuts, cuts.cell_of(positions_of(rows)))}
+
+    sample = materialize(drawn.union(one_of_each))
+    return meet(points, sample, cut, f"{carried.toDDL()}, {schema}", n_rows, task_count(points, n_rows))
+
 
 def meet(
     visits: DataFrame,
@@ -177,6 +255,22 @@ def meet(
     return map_cogroups(visits, residents, keys, kernel, schema, partitions).drop("lane", "tile")
 
 
+def _sample(points: DataFrame, tile_rows: int) -> tuple[DataFrame, int]:
+    """The points from which cuts are chosen, and how many of them stand for one tile."""
+    per_tile = min(_SAMPLE_PER_TILE, tile_rows)
+    return points.filter(uniform(0, GROUP, "id") < per_tile / tile_rows), per_tile
+
+
+def _enclosed(boxes: DataFrame, n_axes: int) -> DataFrame:
+    """One box around all ``boxes`` of each tile."""
+    return boxes.groupBy(*TILE_KEYS).agg(
+        vector(f"min(low[{axis}])" for axis in range(n_axes)).alias("low"),
+        vector(f"max(high[{axis}])" for axis in range(n_axes)).alias("high"),
+        F.min("lowest_label").alias("lowest_label"),
+        F.max("highest_label").alias("highest_label"),
+    )
+
+
 def _router(directory: Directory, wanted: LabelTest | None, nearest: int | None):
     def route(groups, positions, radii, labels) -> pa.Array:
         senders, tiles = [], []
