@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covey.llm.expressions import byte_slice, indexes, let, offsets, span_fields
-from covey.llm.reply_trees import best_paths
+from covey.llm.reply_trees import best_paths, conversation_paths
 
 
 @dataclass(frozen=True)
@@ -92,9 +92,16 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = ChatTemplat
     See ``best_paths`` for the input and its odd cases. ``loss_spans`` has one span per turn of the learner, even for
     an empty text, and is empty if the learner never speaks. One path makes one row, and nothing larger is gathered.
     """
-    turn = F.struct("turn", *(F.make_valid_utf8(name).alias(name) for name in ("role", "text")))
-    path = ["tree_id", "leaf_id", "path_rank", "path_score"]
-    paths = best_paths(messages, n_paths).groupBy(*path).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return _rendered(best_paths(messages, n_paths), template)
+
+
+def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like :func:`format_reply_trees`, for rows of ``(conv_id, turn, role, text)``; see ``conversation_paths``."""
+    return _rendered(conversation_paths(conversations), template)
+
+
+def _rendered(paths: DataFrame, template: ChatTemplate) -> DataFrame:
+    path = paths.drop("turns").columns
     return paths.select(*path, let(F.col("turns"), template.render).alias("chat")).select(*path, "chat.*")
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covey.llm.chat import ChatTemplate, format_reply_trees
+from covey.llm.chat import ChatTemplate, format_conversations
 from covey.llm.classifier import fit_classifier
 from covey.llm.decontamination import find_leaks
 from covey.llm.extraction import extract_text
@@ -17,7 +17,6 @@ from covey.llm.pieces import Vocabulary
 from covey.llm.pii import DETECTORS, find_pii
 from covey.llm.quality import Site, score_quality
 from covey.llm.repeats import remove_repeats
-from covey.llm.reply_trees import as_reply_trees
 from covey.llm.rows import ROW_KEY
 from covey.llm.rules import judge_by_rules
 from covey.llm.sketches import Similarity
@@ -117,7 +116,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_round_trip(conversations: DataFrame) -> DataFrame:
     """Format rows of ``(conv_id, turn, role, text)``, and digest the turns and loss text read back from the output."""
     template = ChatTemplate()
-    read_back = format_reply_trees(as_reply_trees(conversations), template).select(
+    read_back = format_conversations(conversations, template).select(
         F.col("tree_id").alias("conv_id"),
         template.read_turns(F.col("text")).alias("turns"),
         F.array_join(template.read_masked(F.col("text"), F.col("loss_spans")), "").alias("loss"),

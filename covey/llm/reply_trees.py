@@ -1,54 +1,90 @@
 """Choose the best root-to-leaf paths of reply trees.
 
-Messages are rows of ``(tree_id, message_id, parent_id, role, text, score)``. Self-joins double the distance that each
-message looks up its tree, so a depth of d takes log2(d) passes. No tree is gathered in one task, and a message with
-very many replies is a salted join key.
+Messages are rows of ``(tree_id, message_id, parent_id, role, text, score)``. Self-joins on the ids alone double the
+distance that each message looks up its tree, so a depth of d takes log2(d) passes; a message with very many replies is
+a salted join key. The texts of an ordinary tree are then shuffled once. Those of a tree with more than
+``spark.covey.taskRows`` rows are spread by message, and only the ones on a chosen path are brought together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from covey.limits import TASK_ROWS
 from covey.llm.rows import or_empty
-from covey.operators.skew import attach, latest_rows, top_rows
-from covey.runtime import frees_stages, materialize, stage, stage_measured
+from covey.operators.skew import attach, top_rows
+from covey.runtime import frees_stages, materialize, materialize_counted, stage, stage_measured
 
 # ``tree`` wraps the tree's id in a struct, so that a null id joins like any other.
 _MESSAGE = ["tree", "message_id"]
+_PATH = ["leaf_id", "path_rank", "path_score"]
 
+_LAST_TURN = 2**63 - 1
 
-def as_reply_trees(conversations: DataFrame) -> DataFrame:
-    """Rows of ``(conv_id, turn, role, text)`` as trees in which each row answers the one before.
 
-    Every row is a message, repeated ones too. Rows are ordered by turn with null last, then by role and text.
+def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
+    """``(tree_id, leaf_id, path_rank, path_score, turns)`` for the ``n_paths`` best paths of each tree.
+
+    ``turns`` lists ``(role, text)`` from the root down. A path's score is the mean score of its messages, with null and
+    NaN as 0; ties go to the lower leaf id. A message whose parent is null or absent is a root. Messages without an id,
+    and those in or below a cycle, lie on no path. Of rows with one id, the highest by score, parent and text counts.
+    Null roles and texts are empty, and the rows without a ``tree_id`` form one tree.
     """
-    rows = conversations.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
-    in_order = Window.partitionBy("tree_id").orderBy(*(F.asc_nulls_last(name) for name in ("turn", "role", "text")))
-    number = F.row_number().over(in_order)
-    return rows.withColumns({"message_id": number, "parent_id": F.nullif(number - 1, F.lit(0)), "score": F.lit(0.0)})
+    score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
+    rows = messages.filter(F.col("message_id").isNotNull()).select(
+        F.struct("tree_id").alias("tree"), "message_id", F.struct(score, "parent_id").alias("link"), "role", "text"
+    )
+    nodes = rows.groupBy(*_MESSAGE).agg(F.max("link").alias("link"), F.count("*").alias("n_rows"))
+    highest = F.max(F.struct("link", or_empty("text").alias("text"), "role"))
+    return _paths(nodes.select(*_MESSAGE, "link.*", "n_rows"), rows, F.array(highest), n_paths)
 
 
-def best_paths(messages: DataFrame, n_paths: int = 1) -> DataFrame:
-    """``(tree_id, leaf_id, path_rank, path_score, turn, role, text)`` for the ``n_paths`` best paths of each tree.
+def conversation_paths(conversations: DataFrame) -> DataFrame:
+    """Like :func:`best_paths`, for rows of ``(conv_id, turn, role, text)`` in which each turn answers the one before.
 
-    A path's score is the mean score of its messages, with null and NaN as 0; ties go to the lower leaf id. Turns count
-    from 0 at the root. A message whose parent is null or absent is a root. Messages without an id, and those in or
-    below a cycle, lie on no path. Of rows with one id, the highest by score, parent and text counts. Null roles and
-    texts are empty, and the rows without a ``tree_id`` form one tree.
+    Every row is kept, repeated ones too. Rows are ordered by turn with null last, then by role and text.
     """
-    rows = messages.filter(F.col("message_id").isNotNull()).select(
-        F.struct("tree_id").alias("tree"),
-        "message_id",
-        "parent_id",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
+    rows = conversations.select(
+        F.struct(F.col("conv_id").alias("tree_id")).alias("tree"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("message_id"),
+        "role",
+        "text",
     )
-    nodes = materialize(latest_rows(rows.drop("role", "text"), _MESSAGE, ["score", "parent_id"]))
-    turns = _turns_of_best_paths(nodes, n_paths).join(rows, _MESSAGE)
-    turns = top_rows(turns, [*_MESSAGE, "leaf_id"], list(map(F.desc, ["score", "parent_id", "text", "role"])), 1)
-    return turns.select("tree.tree_id", "leaf_id", "path_rank", "path_score", "turn", "role", "text")
+    before = F.lag("message_id").over(Window.partitionBy("tree").orderBy("message_id"))
+    nodes = rows.groupBy(*_MESSAGE).agg(F.count("*").alias("n_rows"))
+    said = F.struct(F.isnull("role"), "role", F.isnull("text"), "text")
+    in_order = F.sort_array(F.collect_list(F.when(F.isnull("seat"), said)))
+    return _paths(nodes.withColumns({"parent_id": before, "score": F.lit(0.0)}), rows, in_order, 1)
+
+
+def _paths(nodes: DataFrame, rows: DataFrame, said: Column, n_paths: int) -> DataFrame:
+    """The best paths through ``nodes`` with their texts.
+
+    The ``rows`` of a message meet one further row for each ``seat`` that it has on a path. The aggregate ``said``
+    makes of them the message's array of roles and texts.
+    """
+
+    def gather(rows: DataFrame) -> DataFrame:
+        plain = F.transform(said, lambda one: F.struct(*(_as_text(one[name]).alias(name) for name in ("role", "text"))))
+        messages = rows.groupBy(*_MESSAGE).agg(F.collect_list("seat").alias("seats"), plain.alias("said"))
+        turns = F.flatten(F.sort_array(F.collect_list(F.struct("turn", "said")))["said"])
+        paths = messages.select("tree", F.inline("seats"), "said").groupBy("tree", *_PATH).agg(turns.alias("turns"))
+        return paths.select("tree.tree_id", *_PATH, "turns")
+
+    nodes = materialize(nodes)
+    seats = _turns_of_best_paths(nodes, n_paths).select(*_MESSAGE, F.struct(*_PATH, "turn").alias("seat"))
+    rows = rows.unionByName(seats, allowMissingColumns=True)
+    sizes = nodes.groupBy("tree").agg(F.sum("n_rows").alias("n_rows"))
+    large, n_large = materialize_counted(sizes.filter(F.col("n_rows") > TASK_ROWS.of(nodes)).select("tree"))
+    if not n_large:
+        return gather(rows.repartition("tree"))
+    ordinary = gather(attach(rows, large, ["tree"], "left_anti", width=1).repartition("tree"))
+    return ordinary.union(gather(attach(rows, large, ["tree"], "left_semi", width=1)))
+
+
+def _as_text(value: Column) -> Column:
+    return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
 
 
 @frees_stages
@@ -60,7 +96,7 @@ def _turns_of_best_paths(nodes: DataFrame, n_paths: int) -> DataFrame:
     leaves = leaves.withColumns({"path_score": F.col("total") / F.col("depth"), "leaf_id": F.col("message_id")})
     chosen = top_rows(leaves, ["tree"], [F.desc("path_score"), "leaf_id"], n_paths, "path_rank")
 
-    path = ["tree", "leaf_id", "path_rank", "path_score"]
+    path = ["tree", *_PATH]
     turns = chosen.select(*path, "message_id", (F.col("depth") - 1).alias("turn"))
     for level, rung in reversed(list(enumerate(ladder))):
         here = F.struct("message_id", "turn")
@@ -85,11 +121,14 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         if figures["n_climbing"] in (0, n_climbing):
             return ladder
         n_climbing = figures["n_climbing"]
-        upper = rung.selectExpr("tree", "message_id AS ancestor", "struct(ancestor, depth, total) AS upper")
-        climbed = attach(rung.filter("ancestor IS NOT NULL"), upper, ["tree", "ancestor"], "left").selectExpr(
-            *_MESSAGE,
-            "upper.ancestor",
-            "depth + coalesce(upper.depth, 0) AS depth",
-            "total + coalesce(upper.total, 0) AS total",
+        climbers = rung.filter("ancestor IS NOT NULL").selectExpr(
+            "tree", "ancestor AS message_id", "struct(message_id, depth, total) AS below"
+        )
+        climbed = attach(climbers, rung, _MESSAGE, "left").selectExpr(
+            "tree",
+            "below.message_id",
+            "ancestor",
+            "below.depth + coalesce(depth, 0) AS depth",
+            "below.total + coalesce(total, 0) AS total",
         )
         rung = climbed.unionByName(rung.filter("ancestor IS NULL"))

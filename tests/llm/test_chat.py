@@ -45,7 +45,8 @@ def test_the_best_paths_of_bushy_trees_without_broadcasts(spark, configured):
 
     rows = [(tree, n, parents[n], "user", str(n), score) for (tree, n), score in scores.items()]
     with configured({limits.BROADCAST_VALUES: 0, limits.TASK_ROWS: 3}):
-        found = best_paths(frame(spark, rows, MESSAGES), 3).select("tree_id", "path_rank", "turn", "text").collect()
+        paths = best_paths(frame(spark, rows, MESSAGES), 3)
+        found = paths.select("tree_id", "path_rank", F.posexplode("turns.text")).collect()
     assert unordered(found) == unordered(
         (tree, rank, turn, str(n))
         for tree in range(12)
@@ -67,6 +68,13 @@ def test_odd_trees_and_the_loss_mask(spark):
     assert chats[None].loss_spans == []
 
 
+def test_a_conversation_too_large_for_one_task_stands_beside_ordinary_ones(spark, configured):
+    rows = [(1, turn % 2, "assistant", str(turn)) for turn in range(9)] + [(None, 0, "user", "a"), (2, 0, None, None)]
+    with configured({limits.TASK_ROWS: 5}):
+        found = conversation_round_trip(frame(spark, rows, TURNS)).drop("formatted_chars").collect()
+    assert unordered(found) == unordered(brute.conversation_digests(rows))
+
+
 def test_conversations_come_back_whole(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"line\n{turn} <|im_end|>") for turn in range(0, 57, 3)]
     rows += [(2, 0, "user", None), (2, 0, "user", None), (2, None, "assistant", LONG_TEXT), (2, 5, None, "\\")]
