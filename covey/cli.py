@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from covey.operators.descent import descent_search
 from covey.operators.hierarchy import LINKAGES
 from covey.operators.neighbours import exact_search
 from covey.operators.pca import VARIANCE_CUT_OFF
@@ -148,7 +149,7 @@ def _score(options: argparse.Namespace, output: Output) -> DataFrame:
 
 def _embed(options: argparse.Namespace, output: Output) -> DataFrame:
     """Lay products out on a flat t-SNE map."""
-    search = probing_search if options.approximate else exact_search
+    search = {None: exact_search, "descent": descent_search, "probing": probing_search}[options.approximate]
     placed = embed_sales(_source(options), output, options.perplexity, options.seed, options.max_steps, search)
     return placed.select("row_id", "product_code", "x", "y")
 
@@ -268,7 +269,13 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--perplexity", type=float, default=PERPLEXITY)
     sub.add_argument("--seed", type=int, default=SEED)
     sub.add_argument("--max-steps", "--steps", type=int, default=MAX_STEPS)
-    sub.add_argument("--approximate", action="store_true", help="find neighbours approximately, for large catalogues")
+    sub.add_argument(
+        "--approximate",
+        nargs="?",
+        const="descent",
+        choices=["descent", "probing"],
+        help="find neighbours approximately: by descent for the largest catalogues, by probing for middling ones",
+    )
 
     sub = command(_stream, inputs=())
     sub.add_argument("--input", required=True, metavar="PATH")
