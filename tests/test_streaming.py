@@ -41,8 +41,8 @@ def run_with_a_stop(arrive, monkeypatch):
     def run(layout, start, late=(0,)):
         write = Output._write
 
-        def write_then_stop(self, name, rows, kind, batch, *partitions):
-            write(self, name, rows, kind, batch, *partitions)
+        def write_then_stop(self, name, rows, batch, **options):
+            write(self, name, rows, batch, **options)
             if batch == 1:
                 raise RuntimeError("stopped for the test")
 
