@@ -30,7 +30,8 @@ def test_no_task_grows_with_the_table(spark):
     def sizes(visitors, residents):
         yield {"n_visitors": len(visitors), "n_residents": len(residents)}
 
-    met = tiles.visit(tiles.points.withColumn("radius", F.lit(0.05)), sizes, "n_visitors int, n_residents int").collect()
+    visitors = tiles.points.withColumn("radius", F.lit(0.05))
+    met = tiles.visit(visitors, sizes, "n_visitors int, n_residents int").collect()
     assert [len(regions) for regions, _ in tiles.directory.values()] == [2]
     assert max(row.n_residents for row in met) <= 1.1 * TINY_LIMITS[limits.TASK_ROWS]
     assert sum(row.n_residents for row in met) == len(points)
