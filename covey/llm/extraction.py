@@ -2,7 +2,8 @@
 
 Pages of one host whose paths are close share a template. Each page is reduced to text lines (``markup``), paired with
 the two pages of its host that are nearest by path, and aligned with each by longest common subsequence. The lines
-that it shares with them are template, and go. Only hashes of lines take part in the pairing.
+that it shares with them are template, and go. Only hashes of lines take part in the pairing, and pages of one host
+with the same lines take part as one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,49 +19,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covey.llm.batches import Columns, map_batches, map_texts, pick
-from covey.llm.markup import read_lines
-from covey.llm.rows import ROW_KEY, ROW_KEY_SCHEMA, or_empty, row_key
+from covey.llm.expressions import indexes, let
+from covey.llm.markup import Line, read_lines
+from covey.llm.rows import ROW_KEY, or_empty, row_key
 from covey.llm.urls import url_host, url_path
-from covey.operators.skew import attach, running_total
-from covey.runtime import materialize, materialize_measured
+from covey.operators.skew import attach, running_total, top_rows
+from covey.runtime import materialize, materialize_counted, materialize_measured
 
-# Pages looked at on either side in path order, and how many of them a page is compared with.
+# Candidates on either side in path order, and how many of them a page is compared with.
 _REACH, _PARTNERS = 2, 2
 
-_STRETCH_PAGES, _PAGES_AT_ONCE = 24, 64
-_LINES_SCHEMA = "lines array<struct<text: string, place: bigint, is_heading: boolean>>, in_article boolean"
+_STRETCH_PAGES, _PAGES_AT_ONCE, _WIDENING = 24, 64, 8
+_LINES_SCHEMA = "lines array<struct<text: string, place: bigint, is_heading: boolean>>, article_place bigint"
+
+# A 128-bit digest of a page's host and lines, which its copies share whatever their URL and markup.
+_COPY_KEY = ["copy_high", "copy_low"]
+_SHARED_SCHEMA = "copy_high bigint, copy_low bigint, lacks_partners boolean, shared array<int>"
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``(page_id, url, text, n_shared_lines)`` for every row of ``(page_id, url, html)``.
 
     The text has one line per block, in page order, with references decoded and white space made single. It is empty
-    for null or empty html. A page without a host, or alone on it, is cleaned by its markup only. A neighbour that
-    shares every line is a copy, as a repeated row is, and is passed over. Inside a marked article, shared headings and
-    paragraphs are quotations and stay; there, only lines in blocks that hold no text of the page's own can go.
+    for null or empty html. A page without a host, or alone on it, is cleaned by its markup only. Pages of a host with
+    the same lines are copies, and are differenced once, at the first of their paths. Neighbours that hold every line
+    of a page are passed over, however many there are. Inside a marked article, shared headings and paragraphs are
+    quotations and stay; there, only lines in blocks that hold no text of the page's own can go.
     """
     html = F.make_valid_utf8(or_empty("html")).alias("text")
     keyed = pages.select(*row_key("page_id", "url", "html"), "page_id", "url", html)
-    parsed = map_texts(keyed, _read_pages, _LINES_SCHEMA)
-
-    layout = F.transform("lines", lambda line: line.withField("chars", F.length(line["text"])).dropFields("text"))
-    outlines = parsed.select(
-        *ROW_KEY,
-        url_host(F.col("url")).alias("host"),
-        url_path(F.col("url")).alias("path"),
-        F.transform("lines", lambda line: F.xxhash64(line["text"])).alias("hashes"),
-        layout.alias("layout"),
-        "in_article",
+    hashes = F.transform("lines", lambda line: F.xxhash64(line["text"]))
+    parsed = (
+        map_texts(keyed, _read_pages, _LINES_SCHEMA)
+        .withColumns({"host": url_host(F.col("url")), "hashes": hashes})
+        .withColumns({name: F.xxhash64(F.lit(name), "host", "hashes") for name in _COPY_KEY})
     )
-    paired = _with_neighbours(materialize(outlines).filter("host != '' AND size(hashes) > 0"))
-    overlapping = paired.filter(F.exists("neighbours", lambda other: F.arrays_overlap("hashes", other["hashes"])))
-    shared = map_batches(overlapping, _difference_pages, f"{ROW_KEY_SCHEMA}, shared array<int>")
-    shared, figures = materialize_measured(shared.filter("size(shared) > 0"), width=F.ceil(F.avg(F.size("shared"))))
+
+    outlines = parsed.select(*ROW_KEY, *_COPY_KEY, "host", url_path(F.col("url")).alias("path"), "hashes")
+    outlines = materialize(outlines).filter("host != '' AND size(hashes) > 0")
+    distinct = top_rows(outlines, _COPY_KEY, ["path", *ROW_KEY], 1).drop("rank_no")
+    shared = _shared_lines(_in_path_order(materialize(distinct)))
+    shared, figures = materialize_measured(shared, width=F.ceil(F.avg(F.size("shared"))))
 
     # Parsing again costs less than storing every text, or sending it through the shuffles above.
-    cleaned = attach(parsed, shared, ROW_KEY, "left", width=len(ROW_KEY) + (figures["width"] or 0))
-    dropped = F.coalesce("shared", F.array().cast("array<int>"))
-    kept = F.array_except(F.transform("lines", lambda _, number: number), dropped)
+    cleaned = parsed.select("page_id", "url", "lines", "article_place", *_COPY_KEY)
+    cleaned = attach(cleaned, shared, _COPY_KEY, "left", width=len(_COPY_KEY) + (figures["width"] or 0))
+    dropped = _template_lines(F.col("lines"), F.col("shared"), F.col("article_place"))
+    kept = F.array_except(indexes(F.size("lines")), dropped)
     text = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]["text"]), "\n")
     return cleaned.select("page_id", "url", text.alias("text"), F.size(dropped).cast("long").alias("n_shared_lines"))
 
@@ -91,52 +97,126 @@ def _prefix_scores(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _read_pages(pages: pa.Array) -> Columns:
-    lines, in_article = zip(*map(read_lines, pages.to_pylist()))
-    return {"lines": lines, "in_article": in_article}
+    read = list(map(read_lines, pages.to_pylist()))
+    places = [_fullest_place(lines) if in_article else None for lines, in_article in read]
+    return {"lines": [lines for lines, _ in read], "article_place": places}
 
 
-def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Add ``neighbours``: the path and hashes of the pages next to each one in its host's path order.
+def _fullest_place(lines: Sequence[Line]) -> int | None:
+    """The block with the most text outside headings."""
+    chars = Counter()
+    for line in lines:
+        chars[line.place] += 0 if line.is_heading else len(line.text)
+    return max(chars, key=chars.get, default=None)
 
-    A distributed sort numbers the pages. They then meet in short stretches, each with a copy of the pages just
-    outside it, so a host of any size is spread over all tasks.
-    """
+
+def _in_path_order(outlines: DataFrame) -> DataFrame:
+    """Number the pages by host and path, in the column ``at``, with a distributed sort."""
     order = ["host", "path", *ROW_KEY]
-    ranged = outlines.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+    ranged = outlines.repartitionByRange(*order).sortWithinPartitions(*order)
     positions = {"range_no": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
     ranged = materialize(ranged.withColumns(positions))
     ranges = ranged.groupBy("range_no").agg(F.count("*").alias("size"), F.min("at").alias("first_at"))
     ranges = running_total(ranges, [], ["range_no"], F.col("size"), "n_before")
-    pages = attach(ranged, ranges, ["range_no"]).select(*outlines.columns, F.expr("n_before + at - first_at AS at"))
+    at = F.expr("n_before + at - first_at AS at")
+    return attach(ranged, ranges, ["range_no"]).select(*_COPY_KEY, "host", "path", "hashes", at)
 
-    def stretch(shift: int) -> Column:
-        return F.floor((F.col("at") + shift) / _STRETCH_PAGES)
 
-    in_order = Window.partitionBy("stretch", "host").orderBy("at")
+def _shared_lines(pages: DataFrame) -> DataFrame:
+    """The copy key and ``shared`` line numbers of the pages that have lines in common with all their partners."""
+    near, figures = materialize_measured(_differenced(_with_neighbours(pages)), n_lacking=F.count_if("lacks_partners"))
+    parts = [near.filter("NOT lacks_partners")]
+    if figures["n_lacking"]:
+        lacking = pages.join(near.filter("lacks_partners"), _COPY_KEY, "left_semi")
+        parts.extend(map(_differenced, _with_far_neighbours(lacking, pages)))
+    return reduce(DataFrame.unionByName, parts).drop("lacks_partners")
+
+
+def _with_neighbours(pages: DataFrame) -> DataFrame:
+    """Add ``neighbours``: the path and hashes of the pages next to each one in its host's path order.
+
+    The pages meet in short stretches, each with a copy of the pages just outside it, so a host of any size is spread
+    over all tasks. A page ``lacks_partners`` if too few are left once those that hold all its lines are passed over.
+    """
+    at, in_order = F.col("at"), Window.partitionBy("stretch", "host").orderBy("at")
     steps = (sign * distance for distance in range(1, _REACH + 1) for sign in (1, -1))
-    neighbours = F.array_compact(F.array(*(F.lag(F.struct("path", "hashes"), step).over(in_order) for step in steps)))
-    copies = pages.withColumn("stretch", F.explode(F.sequence(stretch(-_REACH), stretch(_REACH))))
-    return copies.withColumn("neighbours", neighbours).filter(F.col("stretch") == stretch(0)).drop("stretch", "at")
+    adjacent = F.array_compact(F.array(*(F.lag(F.struct("path", "hashes"), step).over(in_order) for step in steps)))
+    return (
+        pages.withColumn("stretch", F.explode(F.sequence(_stretch(at - _REACH), _stretch(at + _REACH))))
+        .withColumn("adjacent", adjacent)
+        .filter(F.col("stretch") == _stretch(at))
+        .withColumn("neighbours", F.filter("adjacent", lambda other: ~_holds(other["hashes"], F.col("hashes"))))
+        .withColumn("lacks_partners", F.size("neighbours") < F.least(F.size("adjacent"), F.lit(_PARTNERS)))
+    )
+
+
+def _with_far_neighbours(lacking: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
+    """The ``lacking`` pages with ``neighbours``, sought ever further until there are enough or the host ends."""
+    hosts = pages.groupBy("host").agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    lacking, n_lacking = materialize_counted(attach(lacking, hosts, ["host"]))
+    at, other_at, radius = F.col("at"), F.col("other_at"), _STRETCH_PAGES
+    other = F.struct("path", "hashes").alias("other")
+    others = pages.select("host", _stretch(at).alias("stretch"), at.alias("other_at"), other)
+    neighbours = F.sort_array(F.collect_list(F.struct("distance", "is_after", "other")))["other"].alias("neighbours")
+    while n_lacking:
+        low, high = F.greatest(at - radius, "first_at"), F.least(at + radius, "last_at")
+        met = (
+            lacking.withColumn("stretch", F.explode(F.sequence(_stretch(low), _stretch(high))))
+            .join(others.hint("merge"), ["host", "stretch"])
+            .filter(other_at.between(low, high) & ~_holds(F.col("other.hashes"), F.col("hashes")))
+            .select("at", "other", F.abs(other_at - at).alias("distance"), (other_at > at).alias("is_after"))
+        )
+        nearest = top_rows(met, ["at", "is_after"], ["distance"], _REACH).groupBy("at").agg(neighbours)
+        has_further = (low > F.col("first_at")) | (high < F.col("last_at"))
+        lacks_partners = has_further & (F.coalesce(F.array_size("neighbours"), F.lit(0)) < _PARTNERS)
+        searched = materialize(lacking.join(nearest, "at", "left").withColumn("lacks_partners", lacks_partners))
+        yield searched.filter("NOT lacks_partners")
+        lacking, n_lacking = materialize_counted(searched.filter("lacks_partners").select(*lacking.columns))
+        radius *= _WIDENING
+
+
+def _stretch(at: Column) -> Column:
+    return F.floor(at / _STRETCH_PAGES)
+
+
+def _holds(other: Column, own: Column) -> Column:
+    """Whether all of the hashes ``own`` occur in ``other``, in their order."""
+    n_met = F.aggregate(other, F.lit(0), lambda count, line: count + F.get(own, count).eqNullSafe(line).cast("int"))
+    return (F.size(other) >= F.size(own)) & (n_met == F.size(own))
+
+
+def _differenced(paired: DataFrame) -> DataFrame:
+    """``_SHARED_SCHEMA`` for the pages that share lines or still lack partners."""
+    overlaps = F.exists("neighbours", lambda other: F.arrays_overlap("hashes", other["hashes"]))
+    paired = paired.select(*_COPY_KEY, "lacks_partners", "path", "hashes", "neighbours")
+    shared = map_batches(paired.filter(F.col("lacks_partners") | overlaps), _difference_pages, _SHARED_SCHEMA)
+    return shared.filter("lacks_partners OR size(shared) > 0")
 
 
 def _difference_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         for first in range(0, batch.num_rows, _PAGES_AT_ONCE):
             pages = batch.slice(first, _PAGES_AT_ONCE)
-            yield {**pick(pages, ROW_KEY), "shared": [_template_lines(page) for page in pages.to_pylist()]}
+            shared = [_common_lines(page) for page in pages.to_pylist()]
+            yield {**pick(pages, [*_COPY_KEY, "lacks_partners"]), "shared": shared}
 
 
-def _template_lines(page: dict) -> list[int]:
+def _common_lines(page: dict) -> list[int]:
     """The numbers of the lines that the page shares with each of its partners."""
     nearest = sorted(page["neighbours"], key=lambda other: -len(os.path.commonprefix([page["path"], other["path"]])))
-    alignments = (set(common_subsequence(page["hashes"], other["hashes"])) for other in nearest)
-    alignments = [lines for lines in alignments if len(lines) < len(page["hashes"])][:_PARTNERS]
-    shared = set.intersection(*alignments) if alignments else set()
-    if not page["in_article"]:
-        return sorted(shared)
-
-    layout, chars = page["layout"], Counter()
-    for line in layout:
-        chars[line["place"]] += 0 if line["is_heading"] else line["chars"]
-    body = {max(chars, key=chars.get), *(line["place"] for number, line in enumerate(layout) if number not in shared)}
-    return sorted(number for number in shared if not (layout[number]["is_heading"] or layout[number]["place"] in body))
+    alignments = [set(common_subsequence(page["hashes"], other["hashes"])) for other in nearest[:_PARTNERS]]
+    return sorted(set.intersection(*alignments)) if alignments else []
+
+
+def _template_lines(lines: Column, shared: Column, article_place: Column) -> Column:
+    """The numbers of the lines that go: all the shared ones, except the headings and body of a marked article."""
+
+    def outside(body: Column) -> Column:
+        return F.filter(shared, lambda at: ~(lines[at]["is_heading"] | F.array_contains(body, lines[at]["place"])))
+
+    own_places = F.transform(F.array_except(indexes(F.size(lines)), shared), lambda at: lines[at]["place"])
+    return (
+        F.when(shared.isNull(), F.array().cast("array<int>"))
+        .when(article_place.isNull(), shared)
+        .otherwise(let(F.array_union(own_places, F.array(article_place)), outside))
+    )

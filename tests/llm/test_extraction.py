@@ -66,6 +66,34 @@ def test_unmarked_templates_go_even_where_a_host_spans_many_ranges(spark, config
         assert texts(spark, rows) == unordered(expected)
 
 
+def story(number, wrapper="div", extra=""):
+    body = f"<{wrapper}><p>Story {number}<p>End of {number}{extra}</div>"
+    return f"<div>Welcome</div><div>All about cats</div>{body}<div>Bye</div>"
+
+
+@pytest.mark.parametrize(
+    ("wrapper", "settings"),
+    [("div", {}), ("div class=v{}", {"spark.covey.broadcastValues": 1})],
+    ids=["same-markup", "own-markup-shuffled"],
+)
+def test_every_copy_in_a_long_run_loses_the_template(spark, configured, wrapper, settings):
+    rows = [(n, f"https://pets.example/cats/{n}", story(n)) for n in (3, 4, 6, 7)]
+    copies = [(n, f"https://pets.example/cats/5?utm={n}#top", story(5, wrapper.format(n))) for n in range(100, 160)]
+    expected = [(n, f"Story {n}\nEnd of {n}") for n, _, _ in rows] + [(n, "Story 5\nEnd of 5") for n, _, _ in copies]
+    rows.append((99, "https://other.example/cats/5", story(5)))
+    expected.append((99, "Welcome\nAll about cats\nStory 5\nEnd of 5\nBye"))
+    with configured(settings):
+        assert texts(spark, rows + copies) == unordered(expected)
+
+
+def test_partners_are_found_beyond_a_long_run_of_pages_that_hold_every_line(spark):
+    rows = [(n, "https://pets.example/cats/5", story(5, extra=f"<p>Update {n}" * (n != 140))) for n in range(100, 180)]
+    rows += [(n, f"https://pets.example/cats/{n}", story(n)) for n in (4, 6)]
+    rows += [(1, "https://other.example/a", "<p>Same"), (2, "https://other.example/b", "<p>Same<p>More")]
+    found = texts(spark, rows)
+    assert len(found) == len(rows) and {(140, "Story 5\nEnd of 5"), (1, "Same")} <= set(found)
+
+
 def test_an_article_loses_its_shared_box_but_keeps_a_shared_paragraph(spark):
     page = "<article><h1>Title</h1><p>Own {}<p>A famous quotation<div class=x7>Follow us</div></article>"
     rows = [(n, f"http://news.example/{n}", page.format(n)) for n in range(3)]
