@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covey.limits import Limit
@@ -15,26 +15,43 @@ from covey.operators.skew import running_total
 from covey.runtime import materialize, materialize_measured
 
 # Bytes of benchmark text in one index, not counting its last item. An index is about twelve times that size.
+# The bytes of a long item count once for each of the overlapping passages that can hold them.
 BENCHMARK_BYTES = Limit("spark.covey.llm.benchmarkBytes", 8_000_000)
 
+# Close enough to the index's own words to tell long items when blocks are sized.
+_WORD = r"[\u3040-\u9fff]|[\p{L}\p{N}&&[^\u3040-\u9fff]]+"
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """``(doc_id, contaminated, matches)`` for every document, against the benchmark's ``(item_id, text)``.
+    """``(doc_id, contaminated, matches, short_matches)`` for every document, against the items ``(item_id, text)``.
 
     A match gives the item, the words of its passage, the word edits of its closest copy, and the number of the text's
-    words up to the end of that copy. Null, empty and short items match nothing, repeated items count once, and an
-    item without an id matches under a null id. Against an empty benchmark every document is clean.
+    words up to the end of that copy. Unedited copies of items under ``leak.min_words`` are the ``short_matches``, and
+    do not make a document contaminated. Null and empty items match nothing, repeated items count once, and an item
+    without an id matches under a null id. Against an empty benchmark every document is clean.
 
     Documents are never shuffled: the benchmark goes to them, in blocks of bounded size that take one pass each.
     """
     return _with_matches(docs.select("doc_id", "text"), benchmark, leak).select(
-        "doc.doc_id", (F.size("matches") > 0).alias("contaminated"), F.sort_array("matches").alias("matches")
+        "doc.doc_id",
+        _is_contaminated().alias("contaminated"),
+        _sorted_matches(is_short=False).alias("matches"),
+        _sorted_matches(is_short=True).alias("short_matches"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
-    """The documents, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return _with_matches(docs, benchmark, leak).filter(F.size("matches") == 0).select("doc.*")
+    """The documents, with all their columns, that :func:`find_leaks` does not find contaminated."""
+    return _with_matches(docs, benchmark, leak).filter(~_is_contaminated()).select("doc.*")
+
+
+def _is_contaminated() -> Column:
+    return F.exists("matches", lambda match: ~match["is_short"])
+
+
+def _sorted_matches(is_short: bool) -> Column:
+    chosen = F.filter("matches", lambda match: match["is_short"] == is_short)
+    return F.sort_array(F.transform(chosen, lambda match: match.dropFields("is_short")))
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFrame:
@@ -47,7 +64,10 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, leak: Leak) -> DataFram
 
 def _indexes(benchmark: DataFrame, leak: Leak) -> Iterator[PassageIndex]:
     items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    items = running_total(items.filter("text != ''").distinct(), [], ["item_id", "text"], F.octet_length("text"), "at")
+    overlap = -(-leak.max_words // (leak.max_edits(leak.max_words) + 1))
+    is_long = F.regexp_count("text", F.lit(_WORD)) > leak.max_words
+    n_bytes = F.octet_length("text").cast("long") * F.when(is_long, overlap).otherwise(1)
+    items = running_total(items.filter("text != ''").distinct(), [], ["item_id", "text"], n_bytes, "at")
     block = F.floor(F.col("at") / BENCHMARK_BYTES.of(benchmark))
     items, figures = materialize_measured(items, last_block=F.coalesce(F.max(block), F.lit(-1)))
     for block_no in range(figures["last_block"] + 1):

@@ -18,10 +18,12 @@ import pyarrow as pa
 from covey.llm.batches import expand, group_offsets, offsets_of
 from covey.llm.words import ngrams, plain_words, random_numbers
 
-MATCHES_TYPE = "array<struct<item_id: bigint, n_words: int, n_edits: int, end_word: int>>"
-_MATCH = pa.struct({"item_id": pa.int64(), "n_words": pa.int32(), "n_edits": pa.int32(), "end_word": pa.int32()})
+MATCHES_TYPE = "array<struct<item_id: bigint, n_words: int, n_edits: int, end_word: int, is_short: boolean>>"
+_MATCH = pa.struct(
+    {"item_id": pa.int64(), **dict.fromkeys(["n_words", "n_edits", "end_word"], pa.int32()), "is_short": pa.bool_()}
+)
 
-_GRAM_WORDS = 3
+_GRAM_WORDS, _ANCHOR_WORDS = 3, 16
 _TABLES_PER_WALK, _COORDINATES, _MAX_WALKS = 8, 3, 256
 _TRIALS, _WINDOWS_AT_ONCE = 2000, 500
 
@@ -33,7 +35,9 @@ class Leak:
     Words are runs of letters and digits, in any case. A passage is found where inserting, deleting or replacing at
     most ``edit_percent`` of its words gives a run of the text's words. Unedited copies are always found, and copies
     with the most edits allowed at the rate ``target_recall``. Items over ``max_words`` are cut into equal passages,
-    each of which counts; items under ``min_words`` occur in clean text by chance, and match nothing.
+    each of which counts. They overlap so closely that an unedited excerpt as long as a passage less its edits is always
+    found, wherever in the item it starts. Items under ``min_words`` occur in clean text by chance: their unedited
+    copies are reported apart, and are no leaks.
     """
 
     edit_percent: int = 20
@@ -57,6 +61,15 @@ def window_size(n_words: np.ndarray) -> np.ndarray:
     return n_words >> dropped << dropped
 
 
+def cut_passages(n_words: np.ndarray, leak: Leak) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, start and end of every passage. Starts lie at most one word more apart than the edits allowed."""
+    n_parts = np.maximum(-(-n_words // leak.max_words), 1)
+    n_steps = -(-n_words // (n_parts * (leak.max_edits(n_words // n_parts) + 1)))
+    items, step = expand(np.where(n_words >= leak.min_words, (n_parts - 1) * n_steps + 1, 0))
+    starts, ends = (n_words[items] * cut // (n_parts * n_steps)[items] for cut in (step, step + n_steps[items]))
+    return items, starts, ends
+
+
 def signatures(windows: np.ndarray, n_walks: int, seed: int) -> np.ndarray:
     """For each row of word hashes, one key per hash table: a hash of a few coordinates of one of its CGK walks."""
     n_windows, size = windows.shape
@@ -163,6 +176,28 @@ class _Tables:
             yield starts[some], signatures(windows, self.n_walks, self.seed)
 
 
+class _Runs:
+    """Runs of words of one length, each with the number of its owner, to be found unedited."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, owners: np.ndarray, size: int):
+        keys = ngrams(words, size)[starts[owners]]
+        order = np.argsort(keys)
+        self.size, self.keys, self.owners, self.known = size, keys[order], owners[order], _KeySet(keys)
+
+    def find(self, words: np.ndarray, offsets: np.ndarray, once_per_text: bool = False) -> tuple[np.ndarray, ...]:
+        """The owner, text and start of each copy."""
+        keys = ngrams(words, self.size)
+        starts = np.flatnonzero(self.known.may_hold(keys))
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        low, high = (np.searchsorted(self.keys, keys[starts], side) for side in ("left", "right"))
+        found = np.flatnonzero((low < high) & (starts + self.size <= offsets[texts + 1]))
+        if once_per_text:
+            found = found[np.unique(texts[found] << 32 | low[found], return_index=True)[1]]
+        which, place = expand((high - low)[found])
+        found = found[which]
+        return self.owners[low[found] + place], texts[found], starts[found]
+
+
 class PassageIndex:
     """A block of benchmark items, ready to be looked for in slices of texts."""
 
@@ -170,17 +205,22 @@ class PassageIndex:
         self.leak, self.item_ids = leak, list(item_ids)
         self.words, offsets = plain_words(texts)
         n_words = np.diff(offsets)
-        n_passages = np.where(n_words >= leak.min_words, -(-n_words // leak.max_words), 0)
-        self.items, part = expand(n_passages)
-        self.starts, self.ends = (
-            offsets[self.items] + n_words[self.items] * cut // n_passages[self.items] for cut in (part, part + 1)
-        )
+        self.items, starts, ends = cut_passages(n_words, leak)
+        self.starts, self.ends = offsets[self.items] + starts, offsets[self.items] + ends
         self.grams = _KeySet(ngrams(self.words, _GRAM_WORDS))
         lengths = self.ends - self.starts
         sizes = window_size(lengths)
         self.tables = [
             _Tables(self.words, self.starts, lengths, np.flatnonzero(sizes == size), leak) for size in np.unique(sizes)
         ]
+        short_sizes = np.unique(n_words[(n_words > 0) & (n_words < leak.min_words)]).tolist()
+        self.short_items = [_Runs(self.words, offsets, np.flatnonzero(n_words == size), size) for size in short_sizes]
+
+        # An excerpt may lack either end of a passage, which walks can miss, but it always holds the middle.
+        self.anchors, partial, allowed = None, np.flatnonzero(lengths < n_words[self.items]), leak.max_edits(lengths)
+        if len(partial):
+            size = min(int((lengths - 2 * allowed)[partial].min()), _ANCHOR_WORDS)
+            self.anchors = _Runs(self.words, self.starts + allowed, partial, size)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text a list of ``MATCHES_TYPE``, with the closest copy of every item that it holds.
@@ -195,10 +235,18 @@ class PassageIndex:
             in_reach = n_known[tables.reach : tables.reach + len(words)] - n_known[: len(words)]
             starts = np.flatnonzero(in_reach >= tables.min_grams)
             collisions.extend(tables.collisions(words, starts, offsets[np.searchsorted(offsets, starts, "right")]))
+        if self.anchors:
+            passages, _, starts = self.anchors.find(words, offsets)
+            collisions.append(passages << 32 | starts)
 
         matches = [{} for _ in range(len(texts))]
         for text_no, item, n_edits, end, length in sorted(self._verified(np.concatenate(collisions), words, offsets)):
-            matches[text_no].setdefault(item, (self.item_ids[item], length, n_edits, end))
+            matches[text_no].setdefault(item, (self.item_ids[item], length, n_edits, end, False))
+        for runs in self.short_items:
+            items, text_nos, starts = runs.find(words, offsets, once_per_text=True)
+            ends = starts + runs.size - offsets[text_nos]
+            for item, text_no, end in zip(items.tolist(), text_nos.tolist(), ends.tolist()):
+                matches[text_no][item] = (self.item_ids[item], runs.size, 0, end, True)
         return pa.array([list(found.values()) for found in matches], pa.list_(_MATCH))
 
     def _verified(self, collisions: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:

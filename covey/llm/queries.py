@@ -74,7 +74,10 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, which ones, and the word edits of the closest copy."""
+    """Whether each document contains benchmark items, which ones, and the word edits of the closest copy.
+
+    Items too short to count as leaks are listed apart, in ``short_item_ids``.
+    """
     leaks = find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return leaks.select(
         "doc_id",
@@ -82,6 +85,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("matches").cast("long").alias("n_items"),
         F.col("matches.item_id").alias("item_ids"),
         F.array_min("matches.n_edits").alias("fewest_edits"),
+        F.col("short_matches.item_id").alias("short_item_ids"),
     )
 
 

@@ -6,6 +6,7 @@ import subprocess
 import sys
 
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
@@ -72,6 +73,32 @@ def test_leaks_are_found_in_any_spelling_and_block(spark, configured):
     assert kept.dtypes == docs.dtypes and unordered(kept.select("doc_id", "text").collect()) == unordered(clean)
 
 
+@pytest.mark.parametrize(
+    ("n_words", "n_quoted", "n_matches"), [(128, 102, 1), (128, 52, 1), (128, 51, 0), (65, 27, 1), (333, 45, 1)]
+)
+def test_an_excerpt_of_a_long_item_counts_the_same_wherever_it_starts(n_words, n_quoted, n_matches):
+    words = [f"word{number}" for number in range(n_words)]
+    index = PassageIndex([1], pa.array([" ".join(words)]), Leak())
+    excerpts = [" ".join(words[start : start + n_quoted]) for start in range(n_words - n_quoted + 1)]
+    excerpts += [f"{prose(30, 1)} {excerpt} {prose(30, 2)}" for excerpt in excerpts]
+    assert {len(matches) for matches in index.search(pa.array(excerpts)).to_pylist()} == {n_matches}
+
+
+def test_short_items_are_reported_apart_and_drop_nothing(spark):
+    items = [(1, "Who painted the red barn?"), (2, "who painted the RED barn"), (3, "Zebra"), (4, prose(20)), (5, "?")]
+    rows = [
+        (1, "So, who painted the red barn? Who painted the red barn!", False, [], [1, 2], [6, 6]),
+        (2, f"{prose(20)} zebra", True, [4], [3], [21]),
+        (3, "Who painted the blue barn? Zebras? Who painted", False, [], [], []),
+        (4, "the red barn", False, [], [], []),
+    ]
+    docs, benchmark = documents(spark, [row[:2] for row in rows], 1), frame(spark, items, ITEMS)
+    columns = ["doc_id", "contaminated", "matches.item_id", "short_matches.item_id", "short_matches.end_word"]
+    found = find_leaks(docs.sortWithinPartitions("doc_id"), benchmark).select(*columns).collect()
+    assert unordered(found) == unordered((row[0], *row[2:]) for row in rows)
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [1, 3, 4]
+
+
 def test_the_index_loads_on_an_executor_without_this_package(tmp_path):
     shipped = cloudpickle.dumps(PassageIndex([1], pa.array([prose(20)]), Leak()).search)
     script = "import pickle, sys; sys.modules['covey'] = None; pickle.load(sys.stdin.buffer)"
