@@ -19,6 +19,7 @@ THRESHOLD = 0.5
 
 _CUE_WEIGHT, _DOUBT_WEIGHT = 0.35, 0.3
 _CHARS_BEFORE, _CHARS_AFTER = 40, 20
+_MAX_CHAR_BYTES = 4
 
 # Words near which a number is more likely to name a thing than a person.
 _DOUBTS = ("version", "build", "order", "invoice", "serial", "isbn", "sku", "tracking")
@@ -179,12 +180,12 @@ def _ranked_spans(text: Column, detector: Detector, rank: int) -> Column:
     Spark reports no match positions, so they are added up from the lengths of the matches and the gaps between them.
     """
 
-    def describe(parts: Column, places: Column, number: Column) -> Column:
+    def describe(data: Column, places: Column, number: Column) -> Column:
         start, end = places[2 * number + 1], places[2 * number + 2]
         span = F.struct(
             F.lit(detector.kind).alias("kind"),
             *span_fields(start, end),
-            _score(detector, parts[2 * number], parts[2 * number + 2]).alias("score"),
+            _score(detector, _context(data, start["bytes"], end["bytes"])).alias("score"),
             F.lit(detector.base).alias("base"),
         )
         return F.struct(start["chars"].alias("start"), F.lit(rank).alias("rank"), span.alias("span"))
@@ -194,17 +195,25 @@ def _ranked_spans(text: Column, detector: Detector, rank: int) -> Column:
         gaps = F.split(text, detector.pattern)
         in_turn = F.flatten(F.zip_with(gaps, matches, lambda gap, match: F.array(gap, F.coalesce(match, F.lit("")))))
 
-        def describe_all(parts: Column) -> Column:
-            return let(offsets(parts), lambda places: F.transform(confirmed, lambda n: describe(parts, places, n)))
+        def describe_all(data: Column) -> Column:
+            return let(offsets(in_turn), lambda places: F.transform(confirmed, lambda n: describe(data, places, n)))
 
-        return F.when(F.size(matches) > 0, let(in_turn, describe_all)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, let(text.cast("binary"), describe_all)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(detector.pattern), 0), locate)
 
 
-def _score(detector: Detector, before: Column, after: Column) -> Column:
-    context = F.concat_ws(" ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER)))
+def _context(data: Column, start: Column, end: Column) -> Column:
+    """The characters on either side of the span between two byte offsets of binary ``data``.
 
+    The slices are wide enough that a character split at their far end falls outside the context.
+    """
+    before = byte_slice(data, F.greatest(start - _MAX_CHAR_BYTES * _CHARS_BEFORE, F.lit(0)), start)
+    after = byte_slice(data, end, end + _MAX_CHAR_BYTES * _CHARS_AFTER)
+    return F.concat_ws(" ", F.right(before, F.lit(_CHARS_BEFORE)), F.left(after, F.lit(_CHARS_AFTER)))
+
+
+def _score(detector: Detector, context: Column) -> Column:
     def weigh(words: Sequence[str], weight: float) -> Column:
         is_near = context.rlike(rf"(?iU)\b(?:{'|'.join(words)})\b") if words else F.lit(False)
         return F.when(is_near, weight).otherwise(0.0)

@@ -43,6 +43,28 @@ def test_context_moves_the_score_of_a_base_span_but_never_drops_it(spark):
     assert [span.score for (span,) in found] == [0.95, 0.6, 0.3]
 
 
+def test_one_cue_serves_every_number_in_its_range(spark):
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890, 345-67-8901": "SSN: [SSN], [SSN], [SSN]",
+        "SSN: 666-45-6789, 234-56-7890": "SSN: 666-45-6789, [SSN]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "call 202-555-0143 or 202-555-0144": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "routing 111000025, 111000025": "routing [ROUTING], [ROUTING]",
+        "Visa 4222222222222, 4222222222222": "Visa [SHORT_CARD], [SHORT_CARD]",
+    }
+    masked = mask_pii(documents(spark, list(enumerate(cases)))).select("doc_id", "text")
+    assert [row.text for row in sorted(masked.collect())] == list(cases.values())
+
+
+def test_the_range_of_a_cue_is_counted_in_characters(spark):
+    cases = {}
+    for filler in " §€😀":
+        for excess in (0, 1):
+            cases[f"{'😀' * 50}SSN{filler * (37 + excess)}123-45-6789"] = 1 - excess
+            cases[f"123-45-6789{filler * (17 + excess)}SSN{'😀' * 50}"] = 1 - excess
+    assert [len(spans) for spans in spans_of(spark, cases)] == list(cases.values())
+
+
 def test_long_runs_neither_overflow_nor_stall(spark):
     texts = ["7" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c"]
     assert [[span.end for span in spans] for spans in spans_of(spark, texts)] == [[], [], [], [200_003]]
