@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by NN-descent (Dong, Charikar and Li, 2011), run until a measured recall.
 
-A neighbour's neighbour is likely to be a neighbour. In each pass every point gathers a *circle*: a random few of the
-points that it lists, and of those that list it. The members of a circle are compared, and each keeps whatever beats
-its list. Each pass also cuts space along fresh random directions and searches within those tiles, which starts the
-lists and leads them out of dead ends.
+A neighbour's neighbour is likely to be a neighbour. Each pass cuts space into small tiles along freshly rotated axes.
+A tile's *circle* is its own points and all that any of them lists, and each of its points searches the whole circle.
+Sharing one circle per tile turns the comparisons into matrix products, and a point travels once to each tile that
+lists it. A circle includes the old lists, so the new ones replace them without a merge.
 
 What a pass costs per point is bounded by the size of a circle, however large the table. Some hundred points are
 searched exactly, and passes go on until their lists hold the wanted share of their true neighbours.
@@ -11,35 +11,42 @@ searched exactly, and passes go on until their lists hold the wanted share of th
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import count
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from covey.functions.matrices import lowest_per_row, nearest_pairs, nearest_rows, paired_squares, project, row_chunks
+from covey.functions.matrices import nearest_rows, project
+from covey.functions.nearest import NearestIndex
 from covey.functions.space import SLACK
 from covey.functions.vectors import uniform
 from covey.limits import TASK_ROWS
-from covey.operators.blocks import Block, fold_blocks, local_table, map_cogroups, vector_function
-from covey.operators.neighbours import LIST_SCHEMA, exact_search, merge_lists, pack_lists
-from covey.operators.skew import attach, top_rows
+from covey.operators.blocks import Block, fold_blocks, local_table, map_cogroups, map_groups, vector_function
+from covey.operators.neighbours import LIST_SCHEMA, exact_search, pack_lists
+from covey.operators.pca import fit_components
+from covey.operators.skew import attach
 from covey.operators.tiles import GROUP, TILE_KEYS, Tiles
-from covey.runtime import frees_stages, materialize, materialize_counted, rows_per_task, stage_measured, task_count
+from covey.runtime import frees_stages, materialize, materialize_counted, rows_per_task, stage_measured
 
 RECALL = 0.95
 
 _TRIAL_POINTS = 400
 _DIRECTIONS = 8
 
-# The points that a circle takes from each of its two sides. Shorter lists are lengthened to this while searching.
-_HALF_CIRCLE = 30
+# Shorter lists are lengthened to this while searching.
+_SHORTEST_LIST = 30
+
+# A circle would hold this many times the rows of a task if no two lists of its tile overlapped.
+_CIRCLE_TASKS = 4
 
 # The descent is stuck once this many passes together have added less than this to the recall.
 _PATIENCE, _LEAST_GAIN = 3, 0.003
 
-_POINT_COLUMNS = (GROUP, "id", "features", "copy_no", "true_limit", "home")
+_CARRIED = {"features": "array<double>", "copy_no": "int", "true_limit": "double"}
 
 
 @frees_stages
@@ -50,18 +57,16 @@ def descent_search(candidates: DataFrame, dim: int, k: int, recall: float = RECA
     stuck below that recall, the exact search takes over.
     """
     candidates, n_rows = materialize_counted(candidates)
-    k, length = min(k, n_rows), min(max(k, _HALF_CIRCLE), n_rows)
+    k, length = min(k, n_rows), min(max(k, _SHORTEST_LIST), n_rows)
     if k < 2:
         return exact_search(candidates, dim, 1)
-    # A tile receives the members of all its points' circles, so it holds that many times fewer points than a task.
-    tile_rows = max(min(rows_per_task(candidates, n_rows), TASK_ROWS.of(candidates) // _HALF_CIRCLE), 2 * length)
-    directions = np.random.default_rng(seed)
-
-    def in_fresh_tiles() -> DataFrame:
-        return _search_tiles(candidates, directions.normal(size=(_DIRECTIONS, dim)), tile_rows, length)
+    most_rows = _CIRCLE_TASKS * TASK_ROWS.of(candidates) // length
+    tile_rows = max(min(rows_per_task(candidates, n_rows), most_rows), 2 * length)
+    axes, rng = fit_components(candidates, dim).top(min(dim, _DIRECTIONS)).axes, np.random.default_rng(seed)
+    vectors = materialize(candidates.select("id", "features"))
 
-    points = candidates.join(F.broadcast(_true_limits(candidates, k, seed)), "id", "left")
-    lists, offers = points.join(in_fresh_tiles().withColumnRenamed("tile", "home"), [GROUP, "id"]), in_fresh_tiles()
+    seekers = candidates.join(F.broadcast(_true_limits(candidates, k, seed)), "id", "left")
+    seekers = seekers.withColumn("limit", F.lit(np.inf))
     is_true = F.filter(F.slice("neighbours.squared_distance", 2, k - 1), lambda square: square <= F.col("true_limit"))
     measures = {
         "recall": F.avg(F.when(F.col("true_limit").isNotNull(), F.size(is_true) / (k - 1))),
@@ -69,13 +74,15 @@ def descent_search(candidates: DataFrame, dim: int, k: int, recall: float = RECA
     }
     recalls = []
     for pass_no in count():
-        lists, found = stage_measured(merge_lists(lists, offers, length, _POINT_COLUMNS), **measures)
+        rotated = np.linalg.qr(rng.normal(size=(len(axes), len(axes))))[0] @ axes
+        lists, found = stage_measured(_search_circles(seekers, vectors, rotated, tile_rows, length), **measures)
         recalls.append(found["recall"])
         if found["recall"] >= recall and found["shortest"] >= k:
             return lists.filter("copy_no = 1").selectExpr(GROUP, "features", f"slice(neighbours, 1, {k}) AS neighbours")
         if pass_no >= _PATIENCE and recalls[-1] - recalls[-1 - _PATIENCE] < _LEAST_GAIN:
             return exact_search(candidates, dim, k)
-        offers = _search_circles(lists, n_rows, dim, length, seed + pass_no).union(in_fresh_tiles().drop("tile"))
+        limit = F.coalesce(F.get("neighbours.squared_distance", length - 1), F.lit(np.inf)).alias("limit")
+        seekers = lists.select(GROUP, "id", *_CARRIED, F.col("neighbours.neighbour_id").alias("known"), limit)
 
 
 def _true_limits(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -90,75 +97,27 @@ def _true_limits(points: DataFrame, k: int, seed: int) -> DataFrame:
     return local_table(points.sparkSession, limits, "id bigint, true_limit double")
 
 
-def _search_tiles(points: DataFrame, directions: np.ndarray, tile_rows: int, k: int) -> DataFrame:
-    """Each point's ``tile`` when space is cut across ``directions``, and its nearest ``neighbours`` there."""
+def _search_circles(seekers: DataFrame, vectors: DataFrame, axes: np.ndarray, tile_rows: int, k: int) -> DataFrame:
+    """Each seeker's ``neighbours`` in its circle, when space is cut across ``axes``. At first nothing is ``known``."""
+    position = vector_function(partial(project, axes=axes), "array<double>")("features")
+    tiles = Tiles.of(seekers.withColumn("position", position), "position", tile_rows)
+    hosts, partitions = tiles.points.drop("known"), math.ceil(tiles.n_rows / tile_rows)
+    guests = hosts.select(*TILE_KEYS, "id", "features")
+    if "known" in seekers.columns:
+        invited = map_groups(tiles.points.select(*TILE_KEYS, "id", "known"), TILE_KEYS, _invite, "id long", partitions)
+        guests = attach(materialize(invited), vectors, ["id"], width=1 + axes.shape[1]).select(guests.columns)
+    schema = ", ".join([LIST_SCHEMA, *(f"{name} {kind}" for name, kind in _CARRIED.items())])
+    search = partial(_search_circle, axes=axes, k=k)
+    return map_cogroups(hosts, guests, TILE_KEYS, search, schema, partitions).drop("tile")
 
-    def search(tile: Block):
-        tile = tile.sorted_by("id")
-        for rows in row_chunks(len(tile), k):
-            seekers, found, squares = nearest_pairs(tile["features"][rows], tile["features"], k)
-            yield {"id": tile["id"][rows], "neighbours": pack_lists(seekers, tile["id"][found], squares)[1]}
 
-    position = vector_function(partial(project, axes=directions), "array<double>")("features")
-    placed = points.select(GROUP, "id", "features", position.alias("position"))
-    return Tiles.of(placed, "position", tile_rows).each_tile(search, LIST_SCHEMA)
+def _invite(hosts: Block):
+    yield {"id": pc.unique(np.concatenate([hosts["id"], hosts.flat("known")]))}
 
 
-def _search_circles(lists: DataFrame, n_rows: int, dim: int, k: int, seed: int) -> DataFrame:
-    """The new ``neighbours`` that points meet in circles. A point travels once to each tile that has it in any."""
-    circles = materialize(_circles(lists, k, seed))
-    invited = circles.select("tile", F.explode("members").alias("id")).distinct()
-    limit = F.coalesce(F.get("neighbours.squared_distance", k - 1), F.lit(np.inf))
-    guests = attach(invited, lists, ["id"], width=dim + 2 * k).select(
-        *TILE_KEYS, "id", "features", F.col("neighbours.neighbour_id").alias("known"), limit.alias("limit")
-    )
-    compare = partial(_compare_members, k=k)
-    return map_cogroups(circles, guests, TILE_KEYS, compare, LIST_SCHEMA, task_count(lists, n_rows)).drop("tile")
-
-
-def _circles(lists: DataFrame, k: int, seed: int) -> DataFrame:
-    """``(group_id, tile, members)`` per point. Those who list a hub are thinned out before they are shuffled."""
-    listed = F.filter("neighbours.neighbour_id", lambda other: uniform(seed, "id", other) < _HALF_CIRCLE / k)
-    links = lists.select(F.explode("neighbours.neighbour_id").alias("target"), "id")
-    listers = (
-        top_rows(links, ["target"], [uniform(seed, "target", "id")], _HALF_CIRCLE)
-        .groupBy("target")
-        .agg(F.collect_list("id").alias("listers"))
-        .withColumnRenamed("target", "id")
-    )
-    own_side = lists.select(GROUP, F.col("home").alias("tile"), "id", listed.alias("listed"))
-    members = F.array_union(F.array_prepend("listed", F.col("id")), F.coalesce("listers", F.array()))
-    return own_side.join(listers, "id", "left").select(*TILE_KEYS, members.alias("members"))
-
-
-def _compare_members(circles: Block, guests: Block, k: int):
-    """For each guest, the ``k`` nearest of the fellow members that are within its limit and new to it."""
-    guests = guests.sorted_by("id")
-    ids, features = guests["id"], guests["features"]
-    known, knowers = guests.flat("known"), np.repeat(np.arange(len(ids)), guests.lengths("known"))
-    places = np.searchsorted(ids, known) % len(ids)
-    old_pairs = (knowers * len(ids) + places)[ids[places] == known]
-    seekers, found = np.divmod(np.setdiff1d(_close_pairs(circles, guests), old_pairs, assume_unique=True), len(ids))
-
-    squares = np.empty(len(found))
-    for pairs in row_chunks(len(found), features.shape[1]):
-        squares[pairs] = paired_squares(features[seekers[pairs]], features[found[pairs]])
-    kept = lowest_per_row(seekers, squares, k)
-    gainers, lists = pack_lists(seekers[kept], ids[found[kept]], squares[kept])
-    yield {"id": ids[gainers], "neighbours": lists}
-
-
-def _close_pairs(circles: Block, guests: Block) -> np.ndarray:
-    """The distinct ``seeker * len(guests) + other`` of guests who share a circle, within the seeker's limit."""
-    sizes = circles.lengths("members")
-    # A small circle is filled up with its last member, so that all have the same shape.
-    seats = (sizes.cumsum() - sizes)[:, None] + np.minimum(np.arange(sizes.max()), sizes[:, None] - 1)
-    seated, pairs = np.searchsorted(guests["id"], circles.flat("members"))[seats], []
-    for members in (seated[rows] for rows in row_chunks(len(seated), seated.shape[1] ** 2)):
-        steps = guests["features"][members] - guests["features"][members[:, :1]]
-        norms = np.einsum("ijk,ijk->ij", steps, steps)
-        squares = norms[:, :, None] + norms[:, None] - 2 * steps @ steps.transpose(0, 2, 1)
-        codes = members[:, :, None] * len(guests) + members[:, None]
-        pairs.append(codes[squares <= guests["limit"][members][:, :, None]])
-    pairs = np.sort(np.concatenate(pairs))
-    return pairs[np.diff(pairs, prepend=-1) > 0]
+def _search_circle(hosts: Block, guests: Block, axes: np.ndarray, k: int):
+    positions = np.vstack([project(Block(batch)["features"], axes) for batch in guests.arrow.to_batches(2_048)])
+    index = NearestIndex(guests["id"], guests["features"], positions, k)
+    for seekers, found, squares in index.search(hosts["features"], hosts["position"], hosts["limit"]):
+        rows, lists = pack_lists(seekers, guests["id"][found], squares)
+        yield {**Block(hosts.arrow.take(rows)).unchanged("id", *_CARRIED), "neighbours": lists}
