@@ -2,9 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from covey.operators import blocks, descent, neighbours
-from tests.support import awkward_points, frame_of
+from covey.operators import blocks, descent, neighbours, shared_distances
+from covey.operators.silhouette import silhouette_samples
+from tests import brute
+from tests.support import awkward_points, column, frame_of
 
 
 def block_of(**columns):
@@ -40,3 +43,11 @@ def test_the_descent_never_broadcasts_neighbour_lists(spark, monkeypatch):
     assert len(passes) > 1
     for (lists,), _ in passes[1:]:
         assert not {"neighbours", "found"} & broadcast_columns(lists._jdf.queryExecution().executedPlan().initialPlan())
+
+
+def test_blocks_return_sums_only_for_the_clusters_that_they_hold(spark, tiny_tasks, monkeypatch):
+    points, labels = np.random.default_rng(0).normal(size=(180, 3)), np.arange(180) % 30
+    calls = calls_of(monkeypatch, shared_distances, "map_groups")
+    scored = silhouette_samples(frame_of(spark, points, cluster_no=labels))
+    assert column(scored, "silhouette") == pytest.approx(brute.silhouettes(points, labels), abs=1e-9)
+    assert calls[0][1].selectExpr("sum(size(sums))").first()[0] <= 2 * 180 * 30
