@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from covey.operators import blocks, descent, neighbours, shared_distances
+from covey.operators.hierarchy import panels
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
 from tests.support import awkward_points, column, frame_of
@@ -45,6 +46,23 @@ def test_the_descent_never_broadcasts_neighbour_lists(spark, monkeypatch):
         assert not {"neighbours", "found"} & broadcast_columns(lists._jdf.queryExecution().executedPlan().initialPlan())
 
 
+@pytest.mark.parametrize("linkage", ["average", "complete"])
+def test_a_dense_panel_merges_on_until_few_clusters_are_left(linkage):
+    n, dim = 30_000, 5
+    points = np.random.default_rng(0).normal(size=(n, dim))
+    walls = {"low": np.full((n, dim), -np.inf), "high": np.full((n, dim), np.inf)}
+    panel = block_of(id=np.arange(n), size=np.ones(n), features=points, height=np.zeros(n), **walls)
+    (outcome,) = panels._merge_panel(panel, None, linkage, np.eye(dim), use_matrix=False)
+    assert outcome["is_active"].sum() <= 800
+    held, absorbed = {i: [i] for i in range(n)}, np.flatnonzero(~outcome["is_active"])
+    for child in absorbed[np.argsort(outcome["size"][absorbed])]:
+        kept = held[outcome["parent"][child]]
+        if outcome["size"][child] > 40:
+            gaps = np.sqrt(brute.squares(points[kept], points[held[child]]))
+            assert outcome["height"][child] == pytest.approx(gaps.mean() if linkage == "average" else gaps.max(), 1e-11)
+        kept += held.pop(child)
+
+
 def test_blocks_return_sums_only_for_the_clusters_that_they_hold(spark, tiny_tasks, monkeypatch):
     points, labels = np.random.default_rng(0).normal(size=(180, 3)), np.arange(180) % 30
     calls = calls_of(monkeypatch, shared_distances, "map_groups")
