@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, shared_distances
-from covey.operators.hierarchy import panels
+from covey.operators.hierarchy import members, panels
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
-from tests.support import awkward_points, column, frame_of
+from tests.support import awkward_points, column, frame_of, lattice_points
 
 
 def block_of(**columns):
@@ -63,6 +64,17 @@ def test_a_dense_panel_merges_on_until_few_clusters_are_left(linkage):
         kept += held.pop(child)
 
 
+@pytest.mark.parametrize("points", [awkward_points(900, 5) + 1e4, lattice_points(900, 3, 6) / 10], ids=["far", "ties"])
+def test_largest_distances_are_exact_although_few_are_measured(monkeypatch, points):
+    clusters, everyone = np.repeat([1, 4, 9], 300), np.arange(900)
+    measured = calls_of(monkeypatch, members, "exact_squares")
+    block = block_of(cluster=clusters, id=everyone, features=points, weight=np.ones(900))
+    heights = members.height_matrix(np.array([1, 4, 9]), np.full(3, 300.0), block, "complete")
+    expected = np.sqrt(matrices.exact_squares(points, points).reshape(3, 300, 3, 300).max(axis=(1, 3)))
+    assert (heights == expected)[~np.eye(3, dtype=bool)].all()
+    assert sum(squares.size for _, squares in measured) < 3 * 300**2 / 2
+
+
 def test_blocks_return_sums_only_for_the_clusters_that_they_hold(spark, tiny_tasks, monkeypatch):
     points, labels = np.random.default_rng(0).normal(size=(180, 3)), np.arange(180) % 30
     calls = calls_of(monkeypatch, shared_distances, "map_groups")
