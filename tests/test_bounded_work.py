@@ -1,5 +1,7 @@
 """Work and memory per task stay bounded where they could grow with the table. All points are made up."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from covey.operators import blocks, descent, neighbours, shared_distances
 from covey.operators.hierarchy import members, panels
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
-from tests.support import awkward_points, column, frame_of, lattice_points
+from tests.support import awkward_points, column, frame_of, ids_of, lattice_points
 
 
 def block_of(**columns):
@@ -81,3 +83,29 @@ def test_blocks_return_sums_only_for_the_clusters_that_they_hold(spark, tiny_tas
     scored = silhouette_samples(frame_of(spark, points, cluster_no=labels))
     assert column(scored, "silhouette") == pytest.approx(brute.silhouettes(points, labels), abs=1e-9)
     assert calls[0][1].selectExpr("sum(size(sums))").first()[0] <= 2 * 180 * 30
+
+
+def peak_megabytes(parts):
+    """The most memory that a kernel takes while its output is passed on."""
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in parts)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_visitors_search_a_large_wide_tile_in_little_memory():
+    points = np.random.default_rng(0).normal(size=(30_400, 52))
+    visitors = block_of(id=np.arange(400), features=points[:400], radius=np.full(400, 8.5))
+    residents = block_of(id=np.arange(400, 30_400), features=points[400:])
+    assert peak_megabytes(neighbours._search_abroad(visitors, residents, 62, "features")) < 60
+
+
+@pytest.mark.parametrize(("factor", "offset"), [(1, 0), (1e-30, 0), (1e25, 0), (1, 1e9)])
+def test_single_precision_hides_no_neighbour(factor, offset):
+    points = np.vstack([awkward_points(1200, 4), np.full(4, 1e20)]) * factor + offset
+    tile = block_of(id=ids_of(points), features=points, radius=np.full(len(points), np.inf))
+    expected = ids_of(points)[np.argsort(matrices.exact_squares(points, points), kind="stable")[:, :20]]
+    (found,) = neighbours._search_abroad(tile, tile, 20, "features")
+    assert found["neighbours"].flatten().field("neighbour_id").to_pylist() == expected.ravel().tolist()
