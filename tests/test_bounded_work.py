@@ -109,3 +109,11 @@ def test_single_precision_hides_no_neighbour(factor, offset):
     expected = ids_of(points)[np.argsort(matrices.exact_squares(points, points), kind="stable")[:, :20]]
     (found,) = neighbours._search_abroad(tile, tile, 20, "features")
     assert found["neighbours"].flatten().field("neighbour_id").to_pylist() == expected.ravel().tolist()
+
+
+def test_a_large_result_of_a_kernel_is_not_copied():
+    parts = [{"value": np.zeros(1 << 20)} for _ in range(3)]
+    before = pa.total_allocated_bytes()
+    table = blocks._to_table(parts, pa.schema([("value", pa.float64())]), {})
+    assert table.num_rows == 3 << 20
+    assert pa.total_allocated_bytes() - before < table.nbytes / 10
