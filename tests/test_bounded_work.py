@@ -5,9 +5,10 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from covey.functions import matrices
-from covey.operators import blocks, descent, neighbours, shared_distances
+from covey.operators import blocks, descent, neighbours, shared_distances, tiles
 from covey.operators.hierarchy import members, panels
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
@@ -117,3 +118,15 @@ def test_a_large_result_of_a_kernel_is_not_copied():
     table = blocks._to_table(parts, pa.schema([("value", pa.float64())]), {})
     assert table.num_rows == 3 << 20
     assert pa.total_allocated_bytes() - before < table.nbytes / 10
+
+
+def test_the_lanes_of_a_crowded_tile_go_to_many_tasks(spark, tiny_tasks):
+    visits = spark.range(2400).selectExpr("0L AS group_id", "0 AS tile", "id")
+
+    def count_visitors(visitors, _):
+        yield {"task": TaskContext.get().partitionId(), "n": len(visitors)}
+
+    met = tiles.meet(visits, visits.filter("id < 5"), count_visitors, "task int, n int", 2400, 1)
+    loads = [total for _, total in met.groupBy("task").sum("n").collect()]
+    assert sum(loads) == 2400
+    assert max(loads) <= 600
