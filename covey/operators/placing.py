@@ -34,30 +34,21 @@ def complete_views(points: DataFrame, views: DataFrame, perplexity: float = PERP
     in_every_view = points.withColumn(GROUP, each_below(F.lit(n_views)))
     lacking = materialize(in_every_view.join(members, [GROUP, "id"], "left_anti"))
     seekers = materialize(lacking.groupBy(GROUP, "features").agg(F.min("id").alias("id")))
-    lists = nearest_members(seekers, members, int(3 * perplexity + 1))
-    shares = map_blocks(
-        lists.selectExpr(GROUP, "id", "neighbours.neighbour_id AS others", "neighbours.squared_distance AS squares"),
+    lists = nearest_members(seekers, members, int(3 * perplexity + 1), carried=("x", "y"))
+    spots = map_blocks(
+        lists.selectExpr(GROUP, "id", "neighbours.x", "neighbours.y", "neighbours.squared_distance AS squares"),
         partial(_weigh_neighbours, perplexity=perplexity),
-        f"{GROUP} bigint, seeker bigint, id bigint, share double, square double",
-    )
-    spots = (
-        attach(shares, members.select(GROUP, "id", "x", "y"), [GROUP, "id"], width=4)
-        .groupBy(GROUP, F.col("seeker").alias("id"))
-        .agg(*(F.sum(F.col("share") * F.col(axis)).alias(axis) for axis in "xy"), F.sqrt(F.min("square")).alias("gap"))
+        f"{GROUP} bigint, id bigint, x double, y double, gap double",
     )
     placed = attach_by_features(lacking, seekers.join(spots, [GROUP, "id"]).drop("id"), [GROUP])
     return kept.union(attach(placed, names, [GROUP]).select("view_name", "id", "x", "y", F.lit(True), "gap"))
 
 
 def _weigh_neighbours(lists: Block, perplexity: float):
-    lengths = lists.lengths("others")
+    lengths = lists.lengths("squares")
     for length, rows in runs_of(lengths):
         entries = (lengths.cumsum() - lengths)[rows, None] + np.arange(length)
         squares = lists.flat("squares")[entries]
-        yield {
-            GROUP: lists[GROUP][rows].repeat(length),
-            "seeker": lists["id"][rows].repeat(length),
-            "id": lists.flat("others")[entries].ravel(),
-            "share": neighbour_shares(squares, perplexity).ravel(),
-            "square": squares.ravel(),
-        }
+        shares = neighbour_shares(squares, perplexity)
+        spots = {axis: (shares * lists.flat(axis)[entries]).sum(axis=1) for axis in "xy"}
+        yield {**lists.pick(GROUP, "id", rows=rows), **spots, "gap": np.sqrt(squares[:, 0])}

@@ -8,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 
 from covey.functions import matrices
-from covey.operators import blocks, descent, neighbours, shared_distances, tiles
+from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
 from covey.operators.hierarchy import members, panels
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
@@ -130,3 +130,14 @@ def test_the_lanes_of_a_crowded_tile_go_to_many_tasks(spark, tiny_tasks):
     loads = [total for _, total in met.groupBy("task").sum("n").collect()]
     assert sum(loads) == 2400
     assert max(loads) <= 600
+
+
+def test_placing_points_joins_no_row_per_neighbour(spark, tiny_tasks, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(300, 3))
+    frame, joins = frame_of(spark, points), calls_of(monkeypatch, placing, "attach")
+    view = frame.filter("id % 2 = 0").selectExpr("'flat' AS view_name", "id", "features[0] AS x", "features[1] AS y")
+    squares = brute.squares(points[1::2], points[::2])
+    nearest = np.argsort(squares)[:, :61]
+    expected = tsne.neighbour_shares(np.take_along_axis(squares, nearest, axis=1), 20) * points[::2, 0][nearest]
+    assert column(placing.complete_views(frame, view), "x")[1::2] == pytest.approx(expected.sum(axis=1))
+    assert max(arguments[0].count() for arguments, _ in joins) <= len(points)
