@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
 from covey.operators.hierarchy import members, panels
+from covey.operators.mesh import Mesh
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
 from tests.support import awkward_points, column, frame_of, ids_of, lattice_points
@@ -120,6 +121,17 @@ def test_a_large_result_of_a_kernel_is_not_copied():
     assert pa.total_allocated_bytes() - before < table.nbytes / 10
 
 
+def test_a_map_tile_needs_few_bytes_per_edge():
+    n, rng = 20_000, np.random.default_rng(0)
+    x, y = rng.normal(size=(2, n))
+    edges = {"others": rng.integers(n, size=(n, 100)), "affinities": np.full((n, 100), 0.01 / n, np.float32)}
+    springs = block_of(id=rng.permutation(n), weight=np.ones(n), wanted_by=np.zeros((n, 1), np.int32), **edges)
+    mesh = Mesh.covering(np.full(2, -5.0), np.full(2, 5.0), 64)
+    masses = np.arange(mesh.top.side**2), mesh.top.density(x + 1j * y, np.ones(n))
+    steps = tsne._descend(springs, block_of(id=np.arange(n), x=x, y=y), mesh, masses, float(n * n), 2)
+    assert peak_megabytes(steps) < 30
+
+
 def test_the_lanes_of_a_crowded_tile_go_to_many_tasks(spark, tiny_tasks):
     visits = spark.range(2400).selectExpr("0L AS group_id", "0 AS tile", "id")
 
