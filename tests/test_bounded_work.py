@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from covey import limits
 from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
-from covey.operators.hierarchy import members, panels
+from covey.operators.hierarchy import members, merge_tree, panels, tree
 from covey.operators.mesh import Mesh
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
@@ -153,3 +154,11 @@ def test_placing_points_joins_no_row_per_neighbour(spark, tiny_tasks, monkeypatc
     expected = tsne.neighbour_shares(np.take_along_axis(squares, nearest, axis=1), 20) * points[::2, 0][nearest]
     assert column(placing.complete_views(frame, view), "x")[1::2] == pytest.approx(expected.sum(axis=1))
     assert max(arguments[0].count() for arguments, _ in joins) <= len(points)
+
+
+def test_ward_panels_grow_when_walls_block_them(spark, configured, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(240, 12))
+    monkeypatch.delattr(tree, "merge_mutual_nearest")
+    with configured({limits.TASK_ROWS: 60, limits.MIN_TASK_ROWS: 60, limits.PANEL_CLUSTERS: 40}):
+        found = sorted(row.height for row in merge_tree(frame_of(spark, points), "ward").collect())
+    assert found == pytest.approx(sorted(height for _, _, height, _ in brute.merges(points, "ward")))
