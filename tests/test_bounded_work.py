@@ -11,6 +11,7 @@ from covey import limits
 from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
 from covey.operators.hierarchy import members, merge_tree, panels, tree
+from covey.operators.kmeans import lloyd_steps
 from covey.operators.mesh import Mesh
 from covey.operators.silhouette import silhouette_samples
 from tests import brute
@@ -162,3 +163,12 @@ def test_ward_panels_grow_when_walls_block_them(spark, configured, monkeypatch):
     with configured({limits.TASK_ROWS: 60, limits.MIN_TASK_ROWS: 60, limits.PANEL_CLUSTERS: 40}):
         found = sorted(row.height for row in merge_tree(frame_of(spark, points), "ward").collect())
     assert found == pytest.approx(sorted(height for _, _, height, _ in brute.merges(points, "ward")))
+
+
+def test_a_step_of_many_wide_fits_collects_one_summary(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(600, 60))
+    frame, fits = frame_of(spark, points, partitions=6), np.split(points[:200], 20)
+    collected = calls_of(monkeypatch, type(frame), "toArrow")
+    for centres, step in zip(fits, lloyd_steps(frame, fits)):
+        assert step.centres.inertia == pytest.approx(brute.squares(points, centres).min(axis=1).sum())
+    assert [table.num_rows for _, table in collected] == [1]
