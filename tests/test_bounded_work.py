@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from covey import limits
 from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
-from covey.operators.hierarchy import members, merge_tree, panels, tree
+from covey.operators.hierarchy import members, merge_tree, panels, searches, tree
 from covey.operators.kmeans import lloyd_steps
 from covey.operators.mesh import Mesh
 from covey.operators.silhouette import silhouette_samples
@@ -172,3 +172,27 @@ def test_a_step_of_many_wide_fits_collects_one_summary(spark, monkeypatch):
     for centres, step in zip(fits, lloyd_steps(frame, fits)):
         assert step.centres.inertia == pytest.approx(brute.squares(points, centres).min(axis=1).sum())
     assert [table.num_rows for _, table in collected] == [1]
+
+
+def test_largest_distances_skip_the_points_near_a_cluster(monkeypatch):
+    rng = np.random.default_rng(0)
+    cluster, others = rng.random((300, 5)), rng.random((4000, 5)) + np.repeat(3 * rng.normal(size=(4, 5)), 1000, axis=0)
+    chunked = calls_of(monkeypatch, members, "row_chunks")
+    found = members.largest_distances(cluster, others, np.arange(0, 4000, 1000))
+    assert (found == np.sqrt(matrices.exact_squares(others, cluster).reshape(4, -1).max(axis=1))).all()
+    assert max(n_rows for (n_rows, _), _ in chunked) < len(others) / 3
+
+
+def test_complete_linkage_reads_few_clusters_in_full(monkeypatch):
+    n, dim = 12_000, 5
+    points = np.random.default_rng(0).normal(size=(n, dim))
+    owners = matrices.nearest_row(points, points[:200])[0]
+    sizes, everyone = np.bincount(owners).astype(float), np.arange(200)
+    means = matrices.sums_by(owners, points, 200) / sizes[:, None]
+    search = searches.NearbySearch(means, sizes, "complete", (points, np.ones(n), owners))
+    read = calls_of(monkeypatch, search, "_heights_to")
+    ((seekers, partners, _),) = search.nearest(everyone, everyone)
+    block = block_of(cluster=owners, id=np.arange(n), features=points, weight=np.ones(n))
+    heights = members.height_matrix(everyone, sizes, block, "complete") + np.diag(np.full(200, np.inf))
+    assert (partners == heights.argmin(axis=1)[seekers]).all()
+    assert sum(len(clusters) for (clusters, _), _ in read) < 50 * 200
