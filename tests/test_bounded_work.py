@@ -10,10 +10,12 @@ from pyspark import TaskContext
 from covey import limits
 from covey.functions import matrices
 from covey.operators import blocks, descent, neighbours, placing, shared_distances, tiles, tsne
+from covey.operators.charts import silhouette_profile
 from covey.operators.hierarchy import members, merge_tree, panels, searches, tree
 from covey.operators.kmeans import lloyd_steps
 from covey.operators.mesh import Mesh
 from covey.operators.silhouette import silhouette_samples
+from covey.operators.skew import numbered
 from tests import brute
 from tests.support import awkward_points, column, frame_of, ids_of, lattice_points
 
@@ -196,3 +198,23 @@ def test_complete_linkage_reads_few_clusters_in_full(monkeypatch):
     heights = members.height_matrix(everyone, sizes, block, "complete") + np.diag(np.full(200, np.inf))
     assert (partners == heights.argmin(axis=1)[seekers]).all()
     assert sum(len(clusters) for (clusters, _), _ in read) < 50 * 200
+
+
+def test_a_profile_reads_its_silhouettes_once(spark, tiny_tasks):
+    values, reads = np.random.default_rng(0).random((200, 1)).round(1), spark.sparkContext.accumulator(0)
+
+    def score(block):
+        reads.add(len(block))
+        yield {**block.pick("id", "cluster_no"), "silhouette": block["features"][:, 0]}
+
+    points = frame_of(spark, values, cluster_no=np.arange(200) // 150)
+    profile = silhouette_profile(blocks.map_blocks(points, score, "id bigint, cluster_no int, silhouette double"))
+    expected = zip([*range(10, 160), *range(170, 220)], [*sorted(values[:150, 0]), *sorted(values[150:, 0])])
+    assert sorted(map(tuple, profile.select("y_position", "silhouette").collect())) == list(expected)
+    assert reads.value == 200
+
+
+def test_numbering_puts_only_range_totals_through_a_window(spark, tiny_tasks):
+    ranked = numbered(spark.range(500).selectExpr("id % 3 AS key", "-id AS id"), ["key"], ["id"], "place")
+    assert sorted(map(tuple, ranked.collect())) == sorted((i % 3, -i, (499 - i) // 3) for i in range(500))
+    assert "logical.Window" not in ranked._jdf.queryExecution().optimizedPlan().toJSON()
