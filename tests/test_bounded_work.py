@@ -218,3 +218,22 @@ def test_numbering_puts_only_range_totals_through_a_window(spark, tiny_tasks):
     ranked = numbered(spark.range(500).selectExpr("id % 3 AS key", "-id AS id"), ["key"], ["id"], "place")
     assert sorted(map(tuple, ranked.collect())) == sorted((i % 3, -i, (499 - i) // 3) for i in range(500))
     assert "logical.Window" not in ranked._jdf.queryExecution().optimizedPlan().toJSON()
+
+
+def test_blocks_travel_packed_and_without_labelings_that_have_no_silhouettes(spark, tiny_tasks, monkeypatch):
+    points, labels = np.random.default_rng(0).normal(size=(180, 3)), np.arange(180) % 3
+    runs = [frame_of(spark, points, cluster_no=labels * run, run=np.full(180, run)) for run in (0, 1)]
+    calls = calls_of(monkeypatch, shared_distances, "map_groups")
+    scored = silhouette_samples(runs[0].union(runs[1]), ["run"])
+    assert np.isnan(column(scored.filter("run = 0"), "silhouette")).all()
+    assert column(scored.filter("run = 1"), "silhouette") == pytest.approx(brute.silhouettes(points, labels), abs=1e-9)
+    (copies, *_), sums = calls[0]
+    assert copies.count() < len(points)
+    assert sums.selectExpr("explode(seats)").distinct().count() == 3
+
+
+def test_blocks_of_several_slabs_give_exact_silhouettes(spark, configured):
+    points, labels = awkward_points(300, 3), np.arange(300) % 4
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        found = column(silhouette_samples(frame_of(spark, points, cluster_no=labels)), "silhouette")
+    assert found == pytest.approx(brute.silhouettes(points, labels), abs=1e-9)
