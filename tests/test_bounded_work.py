@@ -237,3 +237,18 @@ def test_blocks_of_several_slabs_give_exact_silhouettes(spark, configured):
     with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
         found = column(silhouette_samples(frame_of(spark, points, cluster_no=labels)), "silhouette")
     assert found == pytest.approx(brute.silhouettes(points, labels), abs=1e-9)
+
+
+def test_gaussian_widths_take_few_trials(monkeypatch):
+    squares = np.sort(np.random.default_rng(0).lognormal(sigma=np.linspace(0.01, 8, 300)[:, None], size=(300, 61)))
+    trials = calls_of(monkeypatch, np, "exp")
+    shares = tsne.neighbour_shares(squares, 20)
+    assert sum(values.size for _, values in trials) < 12 * squares.size
+    assert -(shares * np.log(np.maximum(shares, 1e-300))).sum(axis=1) == pytest.approx(np.log(20), abs=1e-11)
+
+
+def test_the_shares_of_a_hub_are_spread_over_all_buckets():
+    lists = block_of(id=8 * np.arange(4000), neighbour_id=np.full((4000, 1), -5), squared_distance=np.ones((4000, 1)))
+    loads = [part["shares"].size for part in tsne._bucket_shares(lists, 20, 8)]
+    assert len(loads) == 8 and sum(loads) == 4000
+    assert max(loads) < 600
