@@ -252,3 +252,11 @@ def test_the_shares_of_a_hub_are_spread_over_all_buckets():
     loads = [part["shares"].size for part in tsne._bucket_shares(lists, 20, 8)]
     assert len(loads) == 8 and sum(loads) == 4000
     assert max(loads) < 600
+
+
+def test_few_centres_are_measured_without_a_shortlist(monkeypatch):
+    points = lattice_points(500, 3, 4)
+    squares, shortlists = brute.squares(points, points[:5]), calls_of(monkeypatch, matrices, "shortlist")
+    nearest, least = matrices.nearest_row(points, points[:5])
+    assert (nearest == squares.argmin(axis=1)).all() and (least == squares.min(axis=1)).all()
+    assert not shortlists
