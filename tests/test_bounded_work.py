@@ -260,3 +260,11 @@ def test_few_centres_are_measured_without_a_shortlist(monkeypatch):
     nearest, least = matrices.nearest_row(points, points[:5])
     assert (nearest == squares.argmin(axis=1)).all() and (least == squares.min(axis=1)).all()
     assert not shortlists
+
+
+def test_only_rows_with_a_short_distance_are_searched_for_it(monkeypatch):
+    left, right = np.random.default_rng(0).normal(size=(2, 1000, 3))
+    left[::20] = right[::20]
+    expected, searched = np.sqrt(brute.squares(left, right)).sum(axis=1), calls_of(monkeypatch, np, "flatnonzero")
+    assert matrices.distance_sums(left, right, np.ones(1000)) == pytest.approx(expected, rel=1e-13)
+    assert sum(mask.size for (mask,), _ in searched) < 1000 * 1000 / 10
